@@ -14,7 +14,7 @@ from cuadre.functions.money import MONEY, without_trailing_zeros
 
 _MAX_WHOLE_DIGITS = 15
 _NUMBER = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?\z"
-_ORDINARY_NUMBER = rf"^-?[1-9][0-9]{{0,{_MAX_WHOLE_DIGITS - 1}}}+(?:\.[0-9]*+)?\z"
+_ALREADY_EXACT = rf"^-?[1-9][0-9]{{0,{_MAX_WHOLE_DIGITS - 1}}}+(?:\.[0-9]*[1-9])?\z"
 
 # An amount such as 1E-999999999 keeps an exponent instead of being spelled out in a gigabyte of zeros.
 _MAX_LEADING_ZEROS = 10_000
@@ -22,28 +22,32 @@ _MAX_LEADING_ZEROS = 10_000
 
 def exact_amount(text: Column) -> Column:
     """The exact text of a number below 10^15 with optional sign, point and exponent; null for anything else."""
-    return F.when(text.rlike(_ORDINARY_NUMBER), without_trailing_zeros(text)).when(
-        text.rlike(_NUMBER), _spelled_out(text)
-    )
+    # The one-element array hands the parts to a function without working them out again for each use.
+    rewritten = F.transform(F.array(_scientific(text)), _spelled_out)[0]
+    return F.when(text.rlike(_ALREADY_EXACT), text).when(text.rlike(_NUMBER), rewritten)
 
 
-def _spelled_out(number: Column) -> Column:
-    """Write any number as 0.DIGITS times a power of ten, then move the point by that power."""
+def _scientific(number: Column) -> Column:
+    """A number as its ``sign`` and 0.``digits`` times ten to the ``power``. Zero has no digits."""
     unpadded = F.regexp_replace(number, r"^[+\-0.]++|\.|[eE].*", "")
-    digits = F.rtrim(unpadded, F.lit("0"))
-    exponent = F.regexp_replace(number, r"^[^eE]++[eE]?([+-]?)", "$10").try_cast("int").cast("bigint")
-    power = exponent + F.length(unpadded) - F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
-    magnitude = (
-        F.when(power < -_MAX_LEADING_ZEROS, F.concat(F.lit("0."), digits, F.lit("E"), power.cast("string")))
-        .when(power <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), (-power).cast("int")), digits))
-        .when(power <= _MAX_WHOLE_DIGITS, _with_point_after(digits, power.cast("int")))
+    exponent = F.when(number.rlike("[eE]"), F.regexp_extract(number, "[eE](.*)", 1).try_cast("int")).otherwise(0)
+    decimals = F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
+    return F.struct(
+        F.when(number.startswith("-"), "-").otherwise("").alias("sign"),
+        F.rtrim(unpadded, F.lit("0")).alias("digits"),
+        (exponent.cast("bigint") + F.length(unpadded) - decimals).alias("power"),
     )
-    return F.when(unpadded == "", "0").otherwise(F.concat(F.regexp_extract(number, "^-?", 0), magnitude))
 
 
-def _with_point_after(digits: Column, whole_digits: Column) -> Column:
+def _spelled_out(number: Column) -> Column:
+    digits, power = number["digits"], number["power"]
     padded = F.concat(digits, F.lit("0" * _MAX_WHOLE_DIGITS))
-    return F.rtrim(F.rtrim(F.overlay(padded, F.lit("."), whole_digits + 1, F.lit(0)), F.lit("0")), F.lit("."))
+    magnitude = (
+        F.when(power < -_MAX_LEADING_ZEROS, F.concat(F.lit("0."), digits, F.lit("E"), power.cast("string")))
+        .when(power <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power.cast("int")), digits))
+        .when(power <= _MAX_WHOLE_DIGITS, without_trailing_zeros(F.overlay(padded, F.lit("."), power.cast("int") + 1, 0)))
+    )
+    return F.when(digits == "", "0").otherwise(F.concat(number["sign"], magnitude))
 
 
 def to_money(exact: Column) -> Column:

@@ -14,19 +14,25 @@ _PADDING = "".join(map(chr, range(0x21)))
 _QUOTE_AWARE_FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
 
 
+
 def trim(text: Column) -> Column:
     """Remove spaces and control characters from both ends."""
     return F.btrim(text, F.lit(_PADDING))
 
 
 def null_if_empty(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
+
+
+def split_strictly(line: Column) -> Column:
+    """The trimmed and unquoted fields between the commas that have an even number of double quotes before them."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_QUOTE_AWARE_FIELD), 1)
+    return F.transform(F.transform(fields, trim), unquote)
 
 
-def split_outside_quotes(line: Column) -> Column:
-    """Split at each comma that has an even number of double quotes before it."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_QUOTE_AWARE_FIELD), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+def split_leniently(line: Column) -> Column:
+    """The trimmed fields between all commas. Quotes are plain text."""
+    return F.transform(F.split(line, ","), trim)
 
 
 def unquote(field: Column) -> Column:

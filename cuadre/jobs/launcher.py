@@ -1,11 +1,11 @@
 """Launching a load job by name, and again after technical faults."""
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
 from functools import partial
+from time import perf_counter, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +90,7 @@ def launch(
     job = LOAD_JOBS[job_name](area, policy)
     counts, seconds = None, 0.0
     for number, wait in enumerate([*waits, None], 1):
-        started, summary_rows, cause, detail = time.perf_counter(), 0, None, None
+        started, summary_rows, cause, detail = perf_counter(), 0, None, None
         try:
             counts = counts or job.load(read_lines(area.spark, data_dir, job.layout, csv_dir))
             if before_gate:
@@ -102,13 +102,13 @@ def launch(
         except Exception as fault:
             log.warning("launch %d of %s met a technical fault: %s", number, job_name, fault)
             cause, detail = TECHNICAL_FAULT, str(fault)
-        seconds += time.perf_counter() - started
+        seconds += perf_counter() - started
 
         result = Launch(job_name, policy, number, seconds, counts, summary_rows, cause, detail)
         _record(area, result)
         if cause != TECHNICAL_FAULT or wait is None:
             break
-        time.sleep(wait)
+        sleep(wait)
     return result
 
 

@@ -13,13 +13,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns whose expressions the optimizer must not copy into later filters.
+    """Add new columns whose expressions the optimizer must not copy into later filters.
 
     Catalyst pushes a filter below a projection by substituting every expression that the filter depends on, which
     repeats costly parsing many times per row. It never pushes a filter on the output of a generator.
     """
     packed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(packed)))
+    return rows.select("*", F.inline(F.array(packed)))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], keep: int = 1) -> DataFrame:

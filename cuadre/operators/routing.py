@@ -5,7 +5,7 @@ fields and names the first check that a bad line fails. The *lenient* one, used
 splits at every comma and keeps whatever has a readable key, date and amount.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -35,17 +35,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def split_fields(lines: DataFrame, layout: Layout, strict: bool = True) -> DataFrame:
     """The data lines with their ``FIELD_COUNT`` and the ``raw`` text of each field."""
-    content = F.col("contenido")
-    parts = text.split_outside_quotes(content) if strict else F.split(content, ",")
-    trimmed = {f"texto_{name}": text.trim(F.get("_parts", i)) for i, name in enumerate(layout.fields)}
-    cleaned = {name: text.null_if_empty(text.unquote(F.col(name)) if strict else F.col(name)) for name in trimmed}
-    return (
-        data_lines(lines)
-        .withColumn("_parts", parts)
-        .withColumns({FIELD_COUNT: F.size("_parts"), **trimmed})
-        .withColumns(cleaned)
-        .drop("_parts")
-    )
+    fields = (f"nullif(get(_fields, {position}), '') AS texto_{name}" for position, name in enumerate(layout.fields))
+    split = data_lines(lines).select("*", _cleaned_fields(strict).alias("_fields"))
+    return split.selectExpr("* EXCEPT (_fields)", f"size(_fields) AS {FIELD_COUNT}", *fields)
 
 
 def route_strict(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -53,25 +45,8 @@ def route_strict(lines: DataFrame, layout: Layout) -> DataFrame:
 
     A discarded line has null fields, and ``etapa``, ``campo`` and ``motivo`` tell its first failed check.
     """
-    exact = F.col(EXACT_AMOUNT)
-    checks = _strict_checks(layout)
-    first_failed = F.coalesce(*(F.when(failed, i) for i, (_, _, failed, _) in enumerate(checks)))
-    judged = evaluate_once(_parsed(lines, layout, strict=True), _failed=first_failed)
-
-    failed = F.col("_failed")
-    outcome = F.when(failed.isNotNull(), DISCARDED)
-    if layout.positive_only:
-        outcome = outcome.when(~amounts.is_positive(exact), FILTERED)
-    stages, fields, _, reasons = zip(*checks)
-    return judged.withColumns(
-        {
-            "desenlace": outcome.otherwise(WRITTEN),
-            "etapa": F.get(F.lit(list(stages)), failed),
-            "campo": F.get(F.lit(list(fields)), failed),
-            "motivo": F.elt(failed + 1, *reasons),
-            **{name: F.when(failed.isNull(), F.col(name)) for name in (*layout.fields, EXACT_AMOUNT)},
-        }
-    ).drop("_failed")
+    first_failed, outcome = _strict_routing(layout)
+    return evaluate_once(_parsed(lines, layout, strict=True), _failed=first_failed).withColumns(outcome).drop("_failed")
 
 
 def written(routed: DataFrame) -> DataFrame:
@@ -85,12 +60,12 @@ def discarded(routed: DataFrame) -> DataFrame:
 def route_lenient(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add ``desenlace`` (kept, discarded or ignored) and the typed fields, null unless kept. Types stay as read."""
     required = [name for name, kind in layout.fields.items() if kind in (Kind.LONG, Kind.DATE, Kind.AMOUNT)]
-    unusable = reduce(or_, (F.col(name).isNull() for name in required))
+    unusable = reduce(or_, (F.isnull(name) for name in required))
     if layout.positive_only:
         unusable |= ~amounts.is_positive(F.col(EXACT_AMOUNT))
     outcome = F.when(F.col(FIELD_COUNT) < len(layout.fields), IGNORED).when(unusable, DISCARDED).otherwise(KEPT)
-    judged = evaluate_once(_parsed(lines, layout, strict=False), desenlace=outcome)
-    return judged.withColumns({name: F.when(F.col("desenlace") == KEPT, F.col(name)) for name in layout.fields})
+    judged, is_kept = evaluate_once(_parsed(lines, layout, strict=False), desenlace=outcome), F.col("desenlace") == KEPT
+    return judged.withColumns({name: F.when(is_kept, F.col(name)) for name in layout.fields})
 
 
 def kept(routed: DataFrame) -> DataFrame:
@@ -98,7 +73,18 @@ def kept(routed: DataFrame) -> DataFrame:
 
 
 def _parsed(lines: DataFrame, layout: Layout, strict: bool) -> DataFrame:
-    """One typed column per field, null where the text cannot be read."""
+    exact, typed = _readers(layout, strict)
+    return split_fields(lines, layout, strict).withColumn(EXACT_AMOUNT, exact).withColumns(typed)
+
+
+@cache
+def _cleaned_fields(strict: bool) -> Column:
+    return (text.split_strictly if strict else text.split_leniently)(F.col("contenido"))
+
+
+@cache
+def _readers(layout: Layout, strict: bool) -> tuple[Column, dict[str, Column]]:
+    """The exact amount, and one typed column per field, null where its text cannot be read."""
     readers = {
         Kind.LONG: text.parse_integer,
         Kind.INT: lambda field: text.parse_integer(field, "int"),
@@ -108,11 +94,25 @@ def _parsed(lines: DataFrame, layout: Layout, strict: bool) -> DataFrame:
         Kind.NAME: lambda field: field,
         Kind.OPTIONAL_TEXT: lambda field: field,
     }
-    return (
-        split_fields(lines, layout, strict)
-        .withColumn(EXACT_AMOUNT, amounts.exact_amount(raw(layout.amount)))
-        .withColumns({name: readers[kind](raw(name)) for name, kind in layout.fields.items()})
-    )
+    typed = {name: readers[kind](raw(name)) for name, kind in layout.fields.items()}
+    return amounts.exact_amount(raw(layout.amount)), typed
+
+
+@cache
+def _strict_routing(layout: Layout) -> tuple[Column, dict[str, Column]]:
+    """The position of the first failed check, and the columns that follow from it once it is in ``_failed``."""
+    stages, fields, conditions, reasons = zip(*_strict_checks(layout))
+    failed = F.col("_failed")
+    outcome = F.when(failed.isNotNull(), DISCARDED)
+    if layout.positive_only:
+        outcome = outcome.when(~amounts.is_positive(F.col(EXACT_AMOUNT)), FILTERED)
+    return F.coalesce(*(F.when(condition, position) for position, condition in enumerate(conditions))), {
+        "desenlace": outcome.otherwise(WRITTEN),
+        "etapa": F.get(F.lit(list(stages)), failed),
+        "campo": F.get(F.lit(list(fields)), failed),
+        "motivo": F.elt(failed + 1, *reasons),
+        **{name: F.when(failed.isNull(), F.col(name)) for name in (*layout.fields, EXACT_AMOUNT)},
+    }
 
 
 def _strict_checks(layout: Layout) -> list[tuple[str, str, Column, Column]]:

@@ -47,18 +47,20 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``GROUP`` key, its ``SLICE`` number and whether its group is ``SPLIT`` over slices."""
-        key, number = F.col("_slice_key"), F.col(SLICE)
-        rows = rows.withColumns({"_slice_key": self.key, SLICE: F.lit(0)})
+        key, number = F.col("_sort_key"), F.col("_cuts_passed")
+        rows = rows.withColumns({"_sort_key": self.key, "_cuts_passed": F.lit(0)})
         # A binary search over the cuts, unrolled so that it stays inside generated code.
         for bit in reversed(range((self.count - 1).bit_length())):
             further = number + 2**bit
-            rows = rows.withColumn(SLICE, F.when(F.get(self.cuts, further - 1) <= key, further).otherwise(number))
+            passed = F.when(F.get(self.cuts, further - 1) <= key, further).otherwise(number)
+            rows = rows.withColumn("_cuts_passed", passed)
 
         def lies_inside_group(cut: Column) -> Column:
             return cut["order"].isNotNull() & (cut["group"] == key["group"])
 
         split = lies_inside_group(F.get(self.cuts, number - 1)) | lies_inside_group(F.get(self.cuts, number))
-        return evaluate_once(rows, **{GROUP: key["group"], SLICE: number, SPLIT: split}).drop("_slice_key")
+        assigned = evaluate_once(rows, **{GROUP: key["group"], SLICE: number, SPLIT: split})
+        return assigned.drop("_sort_key", "_cuts_passed")
 
 
 def plan_slices(

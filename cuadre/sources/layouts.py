@@ -21,7 +21,7 @@ class Kind(Enum):
     OPTIONAL_TEXT = "un texto opcional"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
     """The fields of one export in file order. Each layout has exactly one amount and one type field."""
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +70,6 @@ MESSAGE_SCHEMA = "secuencia bigint, topico string, tipo string, cuerpo string, r
 DEAD_LETTER_SCHEMA = "secuencia bigint, topico_original string, tipo string, motivo string, cuerpo string"
 
 _INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?Z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRITTEN_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -95,28 +96,29 @@ def decode(messages: DataFrame) -> DataFrame:
 
     A column is null if its field is absent, null or not part of the message's type, and on undecodable messages.
     """
-    body = F.col("cuerpo")
-    # Spark's JSON parser stops after the first value. Reading the body as the first element of an array that must
-    # end in the body's own hash also catches whatever follows that value.
-    seal = F.xxhash64(body)
-    sealed = F.concat(F.lit("["), body, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    members = ", ".join(f"{name} variant" for name, _ in BODY_FIELDS.values())
-    parsed = messages.withColumn("_json", F.from_json(sealed, f"array<struct<{members}, _seal string>>", _STRICT_JSON))
-    whole = F.get("_json", 1)["_seal"] == seal.cast("string")
-    parsed = evaluate_once(parsed, _json=F.when(whole, F.get("_json", 0)))
+    fault, fields = _verdict()
+    for step in _reading_steps():
+        messages = messages.withColumns(step)
+    return evaluate_once(messages, **{FAULT: fault}).withColumns(fields).drop("_sealed", "_body")
+
 
-    values, faults = {}, []
-    for column, (name, sql_type) in BODY_FIELDS.items():
-        field = F.when(is_type(*(kind for kind in EVENT_TYPES if column in kind.fields)), F.col("_json")[name])
-        values[column] = _typed(field, sql_type)
-        present = F.lit(True) if column in _REQUIRED else field.isNotNull()
-        faults.append(F.when(present & F.col(column).isNull(), "CAMPO"))
+@cache
+def _reading_steps() -> list[dict[str, Column]]:
+    """From the text to ``_body``, a struct of JSON values that is null unless it is an object, and on to typed values.
 
-    topic_of = F.create_map(*(F.lit(part) for kind in EVENT_TYPES for part in (kind.name, kind.topic)))
-    misrouted = ~F.try_element_at(topic_of, F.col("tipo")).eqNullSafe(F.col("topico"))
-    fault = F.coalesce(F.when(misrouted, "TIPO").when(F.col("_json").isNull(), "JSON"), *faults)
-    judged = evaluate_once(parsed.withColumns(values), **{FAULT: fault})
-    return judged.withColumns({name: F.when(F.col(FAULT).isNull(), F.col(name)) for name in values}).drop("_json")
+    The parser is strict: an object that repeats a name is ambiguous and counts as malformed.
+    """
+    text, body = F.col("cuerpo"), F.col("_body")
+    members = ", ".join(f"{name} variant" for name, _ in BODY_FIELDS.values())
+    # The parser stops after the first value. Reading the body as the first element of an array that must end in the
+    # body's own hash also catches whatever follows that value.
+    seal = F.xxhash64(text)
+    whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    return [
+        {"_sealed": F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))},
+        {"_body": F.when(whole, F.try_variant_get("_sealed", "$[0]", f"struct<{members}>"))},
+        {column: _typed(body[name], sql_type) for column, (name, sql_type) in BODY_FIELDS.items()},
+    ]
 
 
 def _typed(value: Column, sql_type: str) -> Column:
@@ -125,9 +127,23 @@ def _typed(value: Column, sql_type: str) -> Column:
     if sql_type == "bigint":
         return F.when(json_type == "BIGINT", value.try_cast(sql_type))
     if sql_type == MONEY:
-        return F.when(json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL"), value.try_cast(sql_type))
+        return F.when(~json_type.isin("STRING", "BOOLEAN"), value.try_cast(sql_type))
     string = F.when(json_type == "STRING", value.cast("string"))
-    return string if sql_type == "string" else F.when(string.rlike(rf"^{_INSTANT}\z"), string.try_cast(sql_type))
+    return string if sql_type == "string" else F.regexp_extract(string, rf"^{_INSTANT}\z", 0).try_cast(sql_type)
+
+
+@cache
+def _verdict() -> tuple[Column, dict[str, Column]]:
+    """The first fault of a message that has been read, and the fields of its type once that is in ``FAULT``."""
+    body, fields, unreadable = F.col("_body"), {}, []
+    for column, (name, _) in BODY_FIELDS.items():
+        belongs = is_type(*(kind for kind in EVENT_TYPES if column in kind.fields))
+        fields[column] = F.when(F.isnull(FAULT) & belongs, F.col(column))
+        given = body[name].isNotNull() & ~F.is_variant_null(body[name]) & belongs
+        unreadable.append(F.isnull(column) if column in _REQUIRED else F.isnull(column) & given)
+    routed = reduce(or_, (is_type(kind) & (F.col("topico") == kind.topic) for kind in EVENT_TYPES))
+    in_body = F.when(body.isNull(), "JSON").when(reduce(or_, unreadable), "CAMPO")
+    return F.when(routed, in_body).otherwise("TIPO"), fields
 
 
 def decodable(decoded: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cuadre.sources.tables import no_rows
-from cuadre.storage import Folder
+from cuadre.storage import Folder, materialize
 
 DEFAULT_INSTALMENTS = 2
 
@@ -24,13 +24,9 @@ def consumer(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful query hands over its batch in a session without adaptive execution, which hot keys need.
-        rows = no_rows(area.spark, batch.schema.toNullable()).unionByName(batch).persist()
-        try:
-            # Every partition must run once for the state stores to commit, even if all output exists already.
-            rows.write.format("noop").mode("append").save()
-            handle(batch_id, rows)
-        finally:
-            rows.unpersist()
+        in_main_session = no_rows(area.spark, batch.schema.toNullable()).unionByName(batch)
+        # Computing it here makes the state stores commit exactly once, however often the handler reads the batch.
+        handle(batch_id, materialize(in_main_session).rows)
 
     return stream.writeStream.outputMode(mode).option("checkpointLocation", (area / "checkpoint").path).foreachBatch(on_batch)
 
