@@ -41,11 +41,11 @@ def _scientific(number: Column) -> Column:
 
 def _spelled_out(number: Column) -> Column:
     digits, power = number["digits"], number["power"]
-    padded = F.concat(digits, F.lit("0" * _MAX_WHOLE_DIGITS))
+    pointed = F.overlay(F.concat(digits, F.lit("0" * _MAX_WHOLE_DIGITS)), F.lit("."), power.cast("int") + 1, 0)
     magnitude = (
         F.when(power < -_MAX_LEADING_ZEROS, F.concat(F.lit("0."), digits, F.lit("E"), power.cast("string")))
         .when(power <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power.cast("int")), digits))
-        .when(power <= _MAX_WHOLE_DIGITS, without_trailing_zeros(F.overlay(padded, F.lit("."), power.cast("int") + 1, 0)))
+        .when(power <= _MAX_WHOLE_DIGITS, without_trailing_zeros(pointed))
     )
     return F.when(digits == "", "0").otherwise(F.concat(number["sign"], magnitude))
 

@@ -8,6 +8,9 @@ BUSINESS_ZONE = "America/Santiago"
 # The date forms that legacy files use. When the year comes last, the day comes first.
 DATE_FORMS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy", "dd/MM/yyyy")
 
+# JSON options under which instants keep their microseconds and end in Z.
+EXACT_JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 _YEAR = "(?!0000)[0-9]{4}"
 _MONTH = "(?:0[1-9]|1[0-2])"
 _DAY = "(?:0[1-9]|[12][0-9]|3[01])"

@@ -71,7 +71,9 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str, work_dir: str | No
     """
     job, ledger = _ledger_job(spark, data_dir, work_dir)
     run_together(
-        spark, lambda: job.summary.upsert(summaries.summarise_days(ledger), ["fecha"]), lambda: _merge_export(job, data_dir)
+        spark,
+        lambda: job.summary.upsert(summaries.summarise_days(ledger), ["fecha"]),
+        lambda: _merge_export(job, data_dir),
     )
     figures = ("total_debitos", "total_creditos", "cantidad_transacciones")
     before = job.summary.read().select("fecha", F.struct(*figures).alias("anterior"))
@@ -88,7 +90,12 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str, work_dir: str | No
         job.summary.read()
         .join(before, "fecha", "left")
         .join(current_days.select("fecha", F.lit(True).alias("vigente")), "fecha", "left")
-        .select("fecha", action.alias("accion"), *figures, F.col("anterior.cantidad_transacciones").alias("cantidad_anterior"))
+        .select(
+            "fecha",
+            action.alias("accion"),
+            *figures,
+            F.col("anterior.cantidad_transacciones").alias("cantidad_anterior"),
+        )
     )
 
 
@@ -97,7 +104,9 @@ def movement_append(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
     ``delivery`` numbers the exports appended in one work area; one that is there already is not appended again.
     """
-    table = BatchLog(work_area(spark, work_dir, "movements") / "movimiento_anual", f"secuencia bigint, {MOVEMENT_SCHEMA}")
+    table = BatchLog(
+        work_area(spark, work_dir, "movements") / "movimiento_anual", f"secuencia bigint, {MOVEMENT_SCHEMA}"
+    )
 
     def highest_id() -> int:
         table.start_from(read_table(spark, data_dir, "movimiento_anual"))

@@ -39,7 +39,8 @@ def load_in_ranges(lines: DataFrame, layout: Layout, area: Folder, wanted: int =
     size = positions.count()
     ranges = balanced_ranges(size, wanted)
     opens_range = (F.col("line") - 1).isin([part.start for part in ranges[1:]])
-    cuts = sorted(row.secuencia for row in numbered(positions, [], ["secuencia"], "line", size).where(opens_range).collect())
+    first_lines = numbered(positions, [], ["secuencia"], "line", size).where(opens_range)
+    cuts = sorted(line.secuencia for line in first_lines.collect())
 
     def load(number: int, first: int | None, beyond: int | None) -> DataFrame:
         own = lines if first is None else lines.where(F.col("secuencia") >= first)
@@ -54,7 +55,9 @@ def _load_range(lines: DataFrame, layout: Layout, area: Folder, name: str, numbe
     """Write a range's typed lines and error files, and last the record that marks it as finished."""
     record = Table(area / "terminada", _RECORD_SCHEMA)
     if not record.exists():
-        judged = route_strict(lines, layout).select(*lines.columns, "desenlace", "etapa", "campo", "motivo", *layout.fields)
+        judged = route_strict(lines, layout).select(
+            *lines.columns, "desenlace", "etapa", "campo", "motivo", *layout.fields
+        )
         routed = materialize(judged, **load_counters(DEFAULT_POLICY))
         counts = LoadCounts(**routed.metrics)
         typed = written(routed.rows).select("secuencia", *layout.fields)

@@ -62,7 +62,9 @@ class ServiceTables:
 
     def audit(self) -> DataFrame:
         """Whether each required table is missing, empty or filled right now, with its size and control total."""
-        return stack(conform(self._audit(name).withColumn("tabla", F.lit(name)), _AUDIT_SCHEMA) for name in REQUIRED_TABLES)
+        return stack(
+            conform(self._audit(name).withColumn("tabla", F.lit(name)), _AUDIT_SCHEMA) for name in REQUIRED_TABLES
+        )
 
     def _copy(self, name: str, rows: DataFrame) -> None:
         key, _ = REQUIRED_TABLES[name]
@@ -144,7 +146,9 @@ def job_legacy_migration(
     interest, annual = InterestJob(area / "lote", policy), AnnualJob(area / "lote", policy)
     service, profiles = ServiceTables(area / "servicio"), Table(area / "servicio" / "ficha_cuenta", _PROFILE_SCHEMA)
 
-    loads = run_together(spark, *(partial(job.load, read_lines(spark, data_dir, job.layout)) for job in (interest, annual)))
+    loads = run_together(
+        spark, *(partial(job.load, read_lines(spark, data_dir, job.layout)) for job in (interest, annual))
+    )
     if all(counts.passed for counts in loads):
         service.receive({"cuenta": interest.accounts.read(), "movimiento_anual": annual.movements.read()})
         profiles.replace(account_profiles(service["cuenta"].read(), service["movimiento_anual"].read()))

@@ -20,12 +20,14 @@ from cuadre.sinks.tables import BatchLog, Table
 from cuadre.sources.tables import SCHEMAS, read_table
 from cuadre.storage import Folder, materialize, work_area
 
-_AUDIT_SCHEMA = "evento_id string, topico string, tipo string, transferencia_id string, cuerpo string, ocurrido_en timestamp"
+_AUDIT_SCHEMA = """
+    evento_id string, topico string, tipo string, transferencia_id string, cuerpo string, ocurrido_en timestamp"""
 _SAGA_SCHEMA = """
     solicitud_id bigint, recibida_en timestamp, fecha date, clave_idempotencia string, cuenta_origen bigint,
     cuenta_destino bigint, monto decimal(19,2), resultado string, aplicada boolean, motivo string,
     saldo_origen decimal(38,2), saldo_destino decimal(38,2), cupo_liberado decimal(19,2)"""
-_ATM_JOURNAL_SCHEMA = "operacion_id bigint, cuenta_id bigint, codigo string, monto_entregado decimal(19,2), saldo decimal(19,2)"
+_ATM_JOURNAL_SCHEMA = """
+    operacion_id bigint, cuenta_id bigint, codigo string, monto_entregado decimal(19,2), saldo decimal(19,2)"""
 
 
 def job_transfer_intake(
@@ -62,8 +64,8 @@ def run_sagas(requests: DataFrame, accounts: DataFrame, policy: Policy = DEFAULT
     A transfer that the account service rejects has claimed its key, but its quota is back at once.
     """
     prepared = settlement.with_account_checks(intake.without_history(intake.with_date_and_key(requests)), accounts)
-    limits = [*intake.intake_limits(policy, key_spent_from=settlement.ACCOUNT_CHECKS), *settlement.funds_limits()]
-    cleared = clear(prepared, "cuenta_origen", intake.ARRIVAL_ORDER, limits, payee=F.col("cuenta_destino"))
+    checks = [*intake.intake_checks(policy, key_spent_from=settlement.ACCOUNT_CHECKS), *settlement.funds_checks()]
+    cleared = clear(prepared, "cuenta_origen", intake.ARRIVAL_ORDER, checks, payee="cuenta_destino")
     result = F.coalesce(intake.intake_refusal(), F.when(F.col("aplicada"), COMPLETED).otherwise(DECLINED))
     released = F.when(result == DECLINED, F.col("monto")).when(result == COMPLETED, 0).cast(MONEY)
     settled = settlement.with_balances_after(cleared, intake.ARRIVAL_ORDER)
@@ -106,7 +108,9 @@ def job_transfer_saga(
     """Run every request through intake, settlement and closing; write transfers, balances, quota and audit log."""
     area = work_area(spark, work_dir, "saga")
     requests, accounts = read_table(spark, data_dir, "solicitud_transferencia"), read_table(spark, data_dir, "cuenta")
-    outcomes = BatchLog(area / "saga", _SAGA_SCHEMA).append(0, lambda: run_sagas(requests.drop("lote_id"), accounts, policy))
+    outcomes = BatchLog(area / "saga", _SAGA_SCHEMA).append(
+        0, lambda: run_sagas(requests.drop("lote_id"), accounts, policy)
+    )
 
     sagas = outcomes.where(F.col("resultado").isin(COMPLETED, DECLINED))
     transfers = intake.new_transfers(sagas, F.col("resultado"))
@@ -123,10 +127,12 @@ def job_transfer_saga(
 def job_atm_operations(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Answer the whole cash-machine log in order, write the journal and the closing balances, and return the journal."""
+    """Answer the whole cash-machine log in order, write the closing balances, and return the stored journal."""
     area = work_area(spark, work_dir, "atm")
     log, accounts = read_table(spark, data_dir, "operacion_cajero"), read_table(spark, data_dir, "cuenta")
-    journal = BatchLog(area / "diario_cajero", _ATM_JOURNAL_SCHEMA).append(0, lambda: atm.answer_requests(log, accounts, policy))
+    journal = BatchLog(area / "diario_cajero", _ATM_JOURNAL_SCHEMA).append(
+        0, lambda: atm.answer_requests(log, accounts, policy)
+    )
     payouts = journal.where(F.col("codigo") == atm.AUTHORISED).selectExpr(
         "cuenta_id AS cuenta_origen", "CAST(NULL AS bigint) AS cuenta_destino", "monto_entregado AS monto"
     )
@@ -140,9 +146,16 @@ def settle_all_channels(spark: SparkSession, data_dir: str, work_dir: str | None
     At equal times transfers go first. Keys, quota, session validity and dispensing rules play no part.
     """
     accounts = read_table(spark, data_dir, "cuenta")
-    transfers = settlement.with_account_checks(read_table(spark, data_dir, "solicitud_transferencia"), accounts).selectExpr(
-        "recibida_en AS momento", "0 AS canal", "solicitud_id AS numero", "cuenta_origen", "cuenta_destino", "monto",
-        "apertura_origen", "motivo",
+    requests = read_table(spark, data_dir, "solicitud_transferencia")
+    transfers = settlement.with_account_checks(requests, accounts).select(
+        F.col("recibida_en").alias("momento"),
+        F.lit(0).alias("canal"),
+        F.col("solicitud_id").alias("numero"),
+        "cuenta_origen",
+        "cuenta_destino",
+        "monto",
+        "apertura_origen",
+        "motivo",
     )
     cash_requests = atm.requests_in_sessions(read_table(spark, data_dir, "operacion_cajero"), [atm.WITHDRAWAL])
     withdrawals = atm.with_account(cash_requests, accounts).select(
@@ -158,8 +171,10 @@ def settle_all_channels(spark: SparkSession, data_dir: str, work_dir: str | None
         stack([transfers, withdrawals]),
         "cuenta_origen",
         ["momento", "canal", "numero"],
-        settlement.funds_limits(),
-        payee=F.col("cuenta_destino"),
+        settlement.funds_checks(),
+        payee="cuenta_destino",
     )
     books = close_books(accounts, cleared.rows.where(F.isnull(REFUSED_BY)), work_area(spark, work_dir, "books"))
-    return books.selectExpr("cuenta_id", "saldo_final AS saldo_apertura", "recibido", "enviado", "retirado", "saldo_cierre")
+    return books.selectExpr(
+        "cuenta_id", "saldo_final AS saldo_apertura", "recibido", "enviado", "retirado", "saldo_cierre"
+    )

@@ -28,7 +28,9 @@ def learn_rejection_risk(spark: SparkSession, data_dir: str, train_before: date
     The features are known when a transfer is requested: how much it strains the origin's balance, and whether
     either account is unusable. Nothing about its outcome goes in.
     """
-    transfers = with_opening_balances(read_table(spark, data_dir, "transferencia"), read_table(spark, data_dir, "cuenta"))
+    transfers = with_opening_balances(
+        read_table(spark, data_dir, "transferencia"), read_table(spark, data_dir, "cuenta")
+    )
     rejected = F.when(F.col("estado").isin(COMPLETED, DECLINED), F.col("estado") == DECLINED)
     unusable = F.isnull("apertura_origen") | F.isnull("apertura_destino")
     # Squashed, so that a few empty accounts with enormous ratios cannot flatten the slope for all the others.
@@ -44,7 +46,9 @@ def learn_rejection_risk(spark: SparkSession, data_dir: str, train_before: date
         labelled=F.count_if(training),
         rejections=F.count_if(training & F.col("rechazada")),
     )
-    rows = examples.rows.withColumns({"features": array_to_vector(F.col("rasgos")), "label": F.col("rechazada").cast("double")})
+    rows = examples.rows.withColumns(
+        {"features": array_to_vector(F.col("rasgos")), "label": F.col("rechazada").cast("double")}
+    )
     labelled, rejections = examples.metrics["labelled"], examples.metrics["rejections"]
     if 0 < rejections < labelled:
         regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3, predictionCol="riesgo")
@@ -63,7 +67,10 @@ def score_requests(requests: DataFrame, transfers: DataFrame, movements: DataFra
     a sound score. ``motivo`` names the largest of the three.
     """
     spending = stack(
-        [transfers.select("cuenta_origen", "monto"), movements.selectExpr("cuenta_id AS cuenta_origen", "-monto AS monto")]
+        [
+            transfers.select("cuenta_origen", "monto"),
+            movements.selectExpr("cuenta_id AS cuenta_origen", "-monto AS monto"),
+        ]
     ).where("monto > 0 AND cuenta_origen IS NOT NULL")
     size = F.log("monto")
     payees = transfers.groupBy("cuenta_origen", "cuenta_destino").agg(F.count("*").alias("pagos_previos"))
@@ -94,12 +101,15 @@ def score_requests(requests: DataFrame, transfers: DataFrame, movements: DataFra
             "fraccion_saldo": F.round(F.when(F.col("monto") > 0, F.exp(_strain())).otherwise(0.0), 6),
         }
     )
+    chance_of_new_payee = blended("destinos", "pagos", "new_payee_share")
     surprises = {
         "MONTO_ATIPICO": F.pow(F.greatest("desvio_monto", F.lit(0.0)), 2) / 2,
-        "DESTINO_NUEVO": F.when(F.col("destino_nuevo"), -F.log(blended("destinos", "pagos", "new_payee_share"))).otherwise(0.0),
+        "DESTINO_NUEVO": F.when(F.col("destino_nuevo"), -F.log(chance_of_new_payee)).otherwise(0.0),
         "VACIA_LA_CUENTA": -F.log1p(-F.least("fraccion_saldo", F.lit(0.9))),
     }
-    largest = F.greatest(*(F.struct(value.alias("nats"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    largest = F.greatest(
+        *(F.struct(value.alias("nats"), F.lit(name).alias("name")) for name, value in surprises.items())
+    )
     return evidence.select(
         "solicitud_id",
         "cuenta_origen",

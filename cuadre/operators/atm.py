@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import micros_between
 from cuadre.functions.money import MONEY, cents, not_payable, total
 from cuadre.functions.rules import dispensing_fault
-from cuadre.operators.clearing import REFUSED_BY, Limit, clear, veto
+from cuadre.operators.clearing import REFUSED_BY, Check, Limit, Veto, clear
 from cuadre.operators.keyed import first_per_key, lookup
 from cuadre.operators.ordered import running_totals
 from cuadre.operators.settlement import INSUFFICIENT_FUNDS, NOT_POSITIVE
@@ -81,7 +81,7 @@ def authorise_withdrawals(log: DataFrame, accounts: DataFrame) -> DataFrame:
     requests = with_account(requests_in_sessions(log, [WITHDRAWAL]), accounts).select(
         *LOG_ORDER, "cuenta_id", "monto", "apertura", withdrawal_fault().alias("falta")
     )
-    paid = _pay_out(requests, [veto("account checks", F.isnotnull("falta"))])
+    paid = _pay_out(requests, [Veto("account checks", F.isnotnull("falta"))])
     return paid.select(
         "operacion_id",
         "cuenta_id",
@@ -102,7 +102,7 @@ def answer_requests(log: DataFrame, accounts: DataFrame, policy: Policy = DEFAUL
         *LOG_ORDER, "cuenta_id", "sesion", "monto", "apertura", fixed_answer.alias("respuesta")
     )
     one_payout = Limit(NO_SESSION, need=1, opening=1, per=F.col("sesion"))
-    paid = _pay_out(requests, [one_payout, veto("fixed answer", F.isnotnull("respuesta"))])
+    paid = _pay_out(requests, [one_payout, Veto("fixed answer", F.isnotnull("respuesta"))])
 
     refused_by = F.col(REFUSED_BY)
     code = (
@@ -119,7 +119,7 @@ def answer_requests(log: DataFrame, accounts: DataFrame, policy: Policy = DEFAUL
     )
 
 
-def _pay_out(requests: DataFrame, checks: Sequence[Limit]) -> DataFrame:
+def _pay_out(requests: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Clear requests against ``checks`` and then the balance, and add ``saldo``, the balance after each."""
     funds = Limit(INSUFFICIENT_FUNDS, need=cents(F.col("monto")), opening=cents(F.col("apertura")))
     cleared = clear(requests, "cuenta_id", LOG_ORDER, [*checks, funds])

@@ -58,9 +58,12 @@ def flag_anomalies(transactions: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 def add_review_notes(accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add ``duplicado_de`` and ``observacion`` to written account lines."""
     owner, age = F.col("duplicado_de").cast("string"), F.col("edad")
-    age_note = F.concat(F.lit("edad "), age.cast("string"), F.lit(f" alcanza el limite de revision ({policy.review_age})"))
+    age_note = F.concat(
+        F.lit("edad "), age.cast("string"), F.lit(f" alcanza el limite de revision ({policy.review_age})")
+    )
+    shared_values = F.concat_ws("|", *ACCOUNT_MATCH)
     notes = join_notes(
-        F.concat(F.lit("posible duplicado de la cuenta "), owner, F.lit(" ("), F.concat_ws("|", *ACCOUNT_MATCH), F.lit(")")),
+        F.concat(F.lit("posible duplicado de la cuenta "), owner, F.lit(" ("), shared_values, F.lit(")")),
         F.when(F.col("saldo") == 0, "saldo inicial en cero, interes 0"),
         F.when(age >= policy.review_age, age_note),
     )
@@ -112,7 +115,9 @@ def lenient_account_rows(lines: DataFrame) -> DataFrame:
 def lenient_transaction_rows(lines: DataFrame) -> DataFrame:
     """The ledger for leniently kept lines. Nothing is marked as an anomaly."""
     kind = F.coalesce(one_of(F.col("tipo"), TRANSACTION_TYPES), F.lit(UNKNOWN_TYPE))
-    return last_line_wins(lines, "id").select("id", "fecha", "monto", kind.alias("tipo"), F.lit(False).alias("anomalia"))
+    return last_line_wins(lines, "id").select(
+        "id", "fecha", "monto", kind.alias("tipo"), F.lit(False).alias("anomalia")
+    )
 
 
 def lenient_movement_rows(lines: DataFrame) -> DataFrame:

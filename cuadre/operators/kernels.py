@@ -12,22 +12,13 @@ from pyspark import cloudpickle
 # The code travels with each task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def _values(column: pa.Array) -> list:
     """A column as Python values; whole decimals become integers of any size."""
-    if pa.types.is_decimal(column.type):
-        try:
-            column = column.cast(pa.int64())
-        except pa.ArrowInvalid:
-            return [int(value) for value in column.to_pylist()]
-    return column.to_numpy(zero_copy_only=False).tolist()
-
-
-def _decimals(values: list[int]) -> pa.Array:
-    try:
-        return pa.array(values, pa.int64()).cast(pa.decimal128(38, 0))
-    except OverflowError:
-        return pa.array(values, pa.decimal128(38, 0))
+    values = column.to_numpy(zero_copy_only=False).tolist()
+    return list(map(int, values)) if pa.types.is_decimal(column.type) else values
 
 
 class _Pot:
@@ -39,41 +30,40 @@ class _Pot:
         self.settled = self.low = self.high = 0
 
 
-def _judge(draws: list[tuple[int, _Pot, int, int]], spent_from: Sequence[int]) -> tuple[int, int]:
+def _judge(draws: list[tuple[int, _Pot, int, int]], best: int, spent_from: Sequence[int]) -> tuple[int, int]:
     """The worst and best outcome that a request can have; its pots are updated to cover both."""
-    accepted = best = len(spent_from)
-    may_refuse = []
-    for limit, pot, need, level in draws:
+    in_doubt = []
+    for check, pot, need, level in draws:
         if level + pot.low < need:
-            may_refuse.append(limit)
+            in_doubt.append(check)
             if level + pot.high < need:
-                best = limit
+                best = check
                 break
-    worst = may_refuse[0] if may_refuse else accepted
+    worst = in_doubt[0] if in_doubt else best
 
-    for limit, pot, need, level in draws:
-        if worst >= spent_from[limit]:
+    for check, pot, need, level in draws:
+        if worst >= spent_from[check]:
             pot.low -= need
             pot.high -= need
-        elif best >= spent_from[limit]:
+        elif best >= spent_from[check]:
             # A pot never pays more than it holds. If it alone is in doubt, it either paid or held too little.
             pot.low = max(pot.low - need, min(pot.low, -level))
-            if may_refuse == [limit]:
+            if in_doubt == [check]:
                 pot.high = max(pot.high - need, need - 1 - level)
     return worst, best
 
 
-def sweep(batches: Iterator[pa.RecordBatch], spent_from: Sequence[int], columns: list[str]) -> Iterator[pa.RecordBatch]:
+def sweep(batches: Batches, limits: Sequence[int], spent_from: Sequence[int], columns: Sequence[str]) -> Batches:
     """Walk one slice of requests and postings in order, and return the requests with every outcome that is certain."""
     accepted = len(spent_from)
     pots = defaultdict(_Pot)
     verdicts = {}
     for batch in batches:
         requests = batch.filter(pc.invert(batch["is_posting"]))
-        postings = batch.filter(batch["is_posting"])
-        next_request = enumerate(_values(requests["id"]))
-        next_posting = zip(*(_values(postings[name]) for name in ("id", "pot", "settled", "low", "high")))
-        limits = [(i, *(_values(requests[f"{c}{i}"]) for c in ("pot", "need", "level"))) for i in range(accepted)]
+        postings = batch.select(["id", "pot", "settled", "low", "high"]).filter(batch["is_posting"])
+        next_request = enumerate(zip(_values(requests["id"]), _values(requests["at_best"])))
+        next_posting = zip(*map(_values, postings.columns))
+        drawn = [(i, *(_values(requests[f"{part}{i}"]) for part in ("pot", "need", "level"))) for i in limits]
         outcomes = []
 
         for is_posting in _values(batch["is_posting"]):
@@ -86,22 +76,23 @@ def sweep(batches: Iterator[pa.RecordBatch], spent_from: Sequence[int], columns:
                 pot.low += high if worst == accepted else low
                 pot.high += high if best == accepted else low
                 continue
-            row, request_id = next(next_request)
+            row, (request_id, at_best) = next(next_request)
             draws = []
-            for limit, names, needs, levels in limits:
+            for check, names, needs, levels in drawn:
                 if names[row] is not None:
                     pot = pots[names[row]]
                     levels[row] += pot.settled
-                    draws.append((limit, pot, needs[row], levels[row]))
-            worst, best = verdicts[request_id] = _judge(draws, spent_from)
+                    draws.append((check, pot, needs[row], levels[row]))
+            worst, best = verdicts[request_id] = _judge(draws, at_best, spent_from)
             outcomes.append(worst if worst == best else None)
 
-        updated = {f"level{limit}": _decimals(levels) for limit, _, _, levels in limits}
-        updated["outcome"] = pa.array(outcomes, pa.int32())
-        yield pa.record_batch({name: updated[name] if name in updated else requests[name] for name in columns})
+        updated = {f"level{check}": levels for check, _, _, levels in drawn} | {"outcome": outcomes}
+        yield pa.record_batch(
+            {c: pa.array(updated[c], requests[c].type) if c in updated else requests[c] for c in columns}
+        )
 
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def label_components(batches: Batches) -> Batches:
     """Give every end of the links ``(a, b)`` the lowest node that it is connected to."""
     batches = list(batches)
     if not batches:

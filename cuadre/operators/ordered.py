@@ -5,18 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.operators.slices import GROUP, SLICE, SPLIT, plan_slices, small_rows
+from cuadre.operators.slices import GROUP, SLICE, SPLIT, Slices, plan_slices, small_rows
 
 
-def _sliced_if_needed(
+def _slices_if_needed(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int | None
-) -> DataFrame | None:
-    """The rows with their slices, or None when no group is too large for a plain window."""
+) -> Slices | None:
+    """Slices for the rows, or None when no group is too large for a plain window."""
     size = rows.count() if size is None else size
     if by and size <= small_rows(rows.sparkSession):
         return None
     slices = plan_slices(rows, by, order, size)
-    return slices.assign(rows) if slices.splits_groups or not by else None
+    return slices if slices.splits_groups or not by else None
 
 
 def running_totals(
@@ -32,11 +32,12 @@ def running_totals(
     summed on its own and then raised by the total of the slices before it, so the rows are shuffled once.
     Pass ``size`` if the row count, or a close upper bound, is known.
     """
-    sliced = _sliced_if_needed(rows, by, order, size)
-    if sliced is None:
+    slices = _slices_if_needed(rows, by, order, size)
+    if slices is None:
         so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
 
+    sliced = slices.assign(rows)
     earlier_slices = Window.partitionBy(GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.where(SPLIT)
@@ -48,7 +49,8 @@ def running_totals(
         (F.sum(term).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name, term in terms.items()
     ]
     # Only the first and last group of a slice can be split, so at most 2 * MAX_SLICES rows are broadcast.
-    return sliced.join(F.broadcast(carried), [GROUP, SLICE], "left").select(*rows.columns, *totals)
+    raised = sliced.join(F.broadcast(carried), [GROUP, SLICE], "left")
+    return raised.repartitionById(slices.count, SLICE).select(*rows.columns, *totals)
 
 
 def numbered(
@@ -76,17 +78,17 @@ def trailing_totals(
         trailing = Window.partitionBy(*partition).orderBy(*order).rowsBetween(1 - span, 0)
         return frame.withColumns({name: F.sum(term).over(trailing) for name, term in terms.items()})
 
-    sliced = _sliced_if_needed(rows, by, order, size)
-    if sliced is None:
+    slices = _slices_if_needed(rows, by, order, size)
+    if slices is None:
         return with_totals(rows, by)
 
-    in_slice = Window.partitionBy(GROUP, SLICE).orderBy(*order)
-    marked = sliced.withColumns(
+    in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
+    marked = slices.assign(rows).repartitionById(slices.count, SLICE).withColumns(
         {
             "_head": F.lag(SLICE, span - 1).over(in_slice).isNull(),
             "_tail": F.lead(SLICE, span - 1).over(in_slice).isNull(),
         }
     )
-    inner = with_totals(marked, [GROUP, SLICE]).where("NOT _head")
-    heads = with_totals(marked.where("_head OR _tail"), [GROUP]).where("_head")
+    inner = with_totals(marked, [*by, SLICE]).where("NOT _head")
+    heads = with_totals(marked.where("_head OR _tail"), by).where("_head")
     return inner.unionByName(heads).select(*rows.columns, *terms)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import newest_first
-from cuadre.operators.keyed import lookup, stack
+from cuadre.operators.keyed import first_rows, lookup, stack
 from cuadre.operators.ordered import numbered, running_totals
 from cuadre.storage import materialize
 
@@ -15,6 +15,8 @@ DEFAULT_LAST_DAY = date(2024, 12, 31)
 DEFAULT_PAGE_SIZE = 25
 MAX_PAGE_SIZE = 200
 
+_FRONT_PAGES = 10
+
 
 def clamp_page_size(size: Column | int) -> Column:
     return F.least(F.greatest(F.lit(size), F.lit(1)), F.lit(MAX_PAGE_SIZE))
@@ -39,9 +41,25 @@ def with_offsets(ledger: DataFrame, size: int | None = None) -> DataFrame:
 
 def paginate(ledger: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Add ``pagina`` (from 0), ``posicion`` (from 1), ``total_paginas`` and ``hay_siguiente`` to every transaction."""
-    rows, size = ledger.count(), clamp_page_size(page_size)
+    rows = ledger.count()
+    return _on_pages(with_offsets(ledger, rows), rows, page_size)
+
+
+def one_page(ledger: DataFrame, page: int, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """The rows of ``paginate`` on one page. A page near the front needs only a top-k scan, not a sort."""
+    rows = ledger.count()
+    if 0 <= page < _FRONT_PAGES:
+        front = first_rows(ledger, ledger_order(), (page + 1) * MAX_PAGE_SIZE)
+        placed = front.withColumn("offset", F.col("posicion") - 1)
+    else:
+        placed = with_offsets(ledger, rows)
+    return _on_pages(placed, rows, page_size).where(F.col("pagina") == page)
+
+
+def _on_pages(placed: DataFrame, rows: int, page_size: int) -> DataFrame:
+    size = clamp_page_size(page_size)
     page, pages = whole_quotient(F.col("offset"), size), page_count(F.lit(rows).cast("bigint"), size)
-    return with_offsets(ledger, rows).withColumns(
+    return placed.withColumns(
         {
             "pagina": page,
             "posicion": (F.col("offset") % size + 1).cast("int"),

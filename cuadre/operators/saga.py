@@ -5,7 +5,7 @@ Topics are not ordered among themselves, so events are applied in *fact order*:
 their step in the saga, then by arrival.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import micros_between
@@ -62,41 +62,39 @@ def timeline(entry: Column) -> Column:
 
 
 def rebuild_states(events: DataFrame) -> DataFrame:
-    """One row per transfer, with its state and a narrated step per event."""
-    return events.groupBy("transferencia_id").agg(
-        current_state().alias("estado"),
-        last_fact(F.coalesce("monto", F.lit(0)).cast(MONEY), is_type(REQUESTED)).alias("monto"),
-        last_fact("procesado_por", is_answer()).alias("procesado_por"),
-        last_fact("motivo", is_type(REJECTED)).alias("motivo"),
-        was_compensated().alias("compensada"),
-        timeline(_step()).alias("pasos"),
-    ).withColumn("pasos", _narrated(F.col("pasos")))
-
+    """One row per transfer, with its state and a narrated step per event.
 
-def _step() -> Column:
-    """What an event adds to the narration. For a closing, ``text`` is what follows the state."""
+    The list of steps puts all events of a transfer in one row. Use ``project_states`` where it is not needed.
+    """
+    return (
+        events.withColumn("paso", _narration())
+        .groupBy("transferencia_id")
+        .agg(
+            current_state().alias("estado"),
+            last_fact(F.zeroifnull("monto").cast(MONEY), is_type(REQUESTED)).alias("monto"),
+            last_fact("procesado_por", is_answer()).alias("procesado_por"),
+            last_fact("motivo", is_type(REJECTED)).alias("motivo"),
+            was_compensated().alias("compensada"),
+            timeline(F.col("paso")).alias("pasos"),
+        )
+    )
 
-    def shown(column: str) -> Column:
-        return F.coalesce(column, F.lit("null"))
 
-    released = F.concat(F.lit(": COMPENSACION, cupo liberado "), without_trailing_zeros(F.col("cupo_liberado")))
-    text = (
+def _narration() -> Column:
+    """The sentence that an event adds to its transfer's story. A closing without a state repeats the one before it."""
+    so_far = Window.partitionBy("transferencia_id").orderBy(*fact_order()).rowsBetween(Window.unboundedPreceding, 0)
+    state = F.coalesce(F.last(_state_set(), ignorenulls=True).over(so_far), F.lit(UNKNOWN))
+    instance, reason = (F.coalesce(name, F.lit("null")) for name in ("procesado_por", "motivo"))
+    released = F.col("cupo_liberado")
+    compensation = F.when(
+        released > 0, F.concat(F.lit(": COMPENSACION, cupo liberado "), without_trailing_zeros(released))
+    )
+    return (
         F.when(is_type(REQUESTED), "1. solicitada: cupo reservado")
-        .when(is_type(APPLIED), F.concat(F.lit("2. aplicada por "), shown("procesado_por")))
-        .when(is_type(REJECTED), F.concat(F.lit("2. rechazada por "), shown("procesado_por"), F.lit(": "), shown("motivo")))
-        .when(F.col("cupo_liberado") > 0, released)
-        .otherwise("")
+        .when(is_type(APPLIED), F.concat(F.lit("2. aplicada por "), instance))
+        .when(is_type(REJECTED), F.concat(F.lit("2. rechazada por "), instance, F.lit(": "), reason))
+        .otherwise(F.concat_ws("", F.lit("3. cerrada "), state, compensation))
     )
-    return F.struct(is_type(CLOSED).alias("closes"), _state_set().alias("state"), text.alias("text"))
-
-
-def _narrated(steps: Column) -> Column:
-    def sentence(step: Column, index: Column) -> Column:
-        inherited = F.try_element_at(F.array_compact(F.slice(steps["state"], 1, index)), F.lit(-1))
-        closing = F.concat(F.lit("3. cerrada "), F.coalesce(step["state"], inherited, F.lit(UNKNOWN)), step["text"])
-        return F.when(step["closes"], closing).otherwise(step["text"])
-
-    return F.transform(steps, sentence)
 
 
 def project_states(events: DataFrame) -> DataFrame:
@@ -112,9 +110,15 @@ def project_states(events: DataFrame) -> DataFrame:
 
 def answer_deadlines(events: DataFrame, seconds: int) -> DataFrame:
     """Each request with its earliest answer within ``seconds`` either way, as clocks may be skewed, or ``vencida``."""
-    requests = events.where(is_type(REQUESTED)).selectExpr("evento_id", "transferencia_id", "ocurrido_en AS solicitada_en")
+    requests = events.where(is_type(REQUESTED)).selectExpr(
+        "evento_id", "transferencia_id", "ocurrido_en AS solicitada_en"
+    )
     answers = events.where(is_answer()).selectExpr(
-        "causa_evento_id AS evento_id", "evento_id AS respuesta_id", "tipo AS respuesta_tipo", "ocurrido_en", "secuencia"
+        "causa_evento_id AS evento_id",
+        "evento_id AS respuesta_id",
+        "tipo AS respuesta_tipo",
+        "ocurrido_en",
+        "secuencia",
     )
     in_time = F.abs(micros_between("solicitada_en", "ocurrido_en")) <= seconds * 1_000_000
     timely = lookup(answers, requests, ["evento_id"], "inner").where(in_time)
@@ -132,8 +136,9 @@ def arrival_inversions(events: DataFrame) -> DataFrame:
     """
     identity = ["evento_id", "transferencia_id", "tipo"]
     stored = materialize(events.select(*identity, "ocurrido_en", "secuencia"))
-    by_fact = numbered(stored.rows, ["transferencia_id"], fact_order(), "posicion_hecho", stored.size)
-    placed = materialize(numbered(by_fact, ["transferencia_id"], ["secuencia"], "posicion_llegada", stored.size)).rows
+    for name, order in (("posicion_hecho", fact_order()), ("posicion_llegada", ["secuencia"])):
+        stored = materialize(numbered(stored.rows, ["transferencia_id"], order, name, stored.size))
+    placed = stored.rows
 
     disordered = (
         placed.where("posicion_hecho != posicion_llegada")
@@ -152,9 +157,8 @@ def arrival_inversions(events: DataFrame) -> DataFrame:
             "getbit(posicion_llegada, bit) AS digit",
         )
     )
-    counted = running_totals(
-        digits.rows, ["transferencia_id", "bit", "higher_bits"], ["posicion_hecho"], {"ones": F.col("digit")}, digits.size
-    )
+    same_prefix = ["transferencia_id", "bit", "higher_bits"]
+    counted = running_totals(digits.rows, same_prefix, ["posicion_hecho"], {"ones": F.col("digit")}, digits.size)
     return (
         counted.where("digit = 0 AND ones > 0")
         .groupBy(*identity, "posicion_hecho", "posicion_llegada")

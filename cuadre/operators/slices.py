@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cuadre.functions.dates import EXACT_JSON_TIMES
 from cuadre.operators.keyed import evaluate_once
 
 GROUP = "_group"
@@ -76,11 +77,11 @@ def plan_slices(
     keys = rows.select(key.alias("key")).select("key.*")
 
     quantiles = _sampled_quantiles(keys, size, min(wanted, MAX_SLICES, size))
-    cuts_in = Counter(group for group, _ in quantiles)
-    # A group that only one cut falls in is no larger than two slices, so the cut moves to the group's start.
-    cuts = [f'{{"group":{group},"order":{place if cuts_in[group] > 1 else "null"}}}' for group, place in quantiles]
-    literal = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema)))
-    return Slices(key, literal, len(cuts) + 1, splits_groups=len(cuts_in) < len(cuts))
+    # A group that only one cut falls in is no larger than two slices, so that cut moves to the group's start.
+    split = {group for group, hits in Counter(group for group, _ in quantiles).items() if hits > 1 or not by}
+    cuts = [f'{{"group":{group},"order":{place if group in split else "null"}}}' for group, place in quantiles]
+    literal = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema), EXACT_JSON_TIMES))
+    return Slices(key, literal, len(cuts) + 1, splits_groups=bool(split))
 
 
 def _packed(columns: Sequence[Column | str]) -> Column:
@@ -93,5 +94,5 @@ def _sampled_quantiles(keys: DataFrame, size: int, slices: int) -> list[tuple[st
         return []
     expected = slices * _SAMPLES_PER_SLICE
     drawn = keys.sample(min(1.0, expected / size), seed=0).orderBy("group", "order").limit(2 * expected)
-    sample = drawn.select(F.to_json("group"), F.to_json("order")).collect()
+    sample = drawn.select(F.to_json("group", EXACT_JSON_TIMES), F.to_json("order", EXACT_JSON_TIMES)).collect()
     return [tuple(sample[len(sample) * cut // slices]) for cut in range(1, slices)] if sample else []

@@ -76,4 +76,6 @@ def recent_movements(movements: DataFrame, entry: Column, name: str) -> DataFram
     """Per account with movements, a list of ``entry`` for its five newest: null dates last, ties by lower id."""
     ranked = movements.select("cuenta_id", newest_first("fecha").alias("age"), "id", entry.alias("entry"))
     newest = first_per_key(ranked, ["cuenta_id"], ["age", "id"], RECENT_MOVEMENTS)
-    return newest.groupBy("cuenta_id").agg(F.sort_array(F.collect_list(F.struct("age", "id", "entry")))["entry"].alias(name))
+    return newest.groupBy("cuenta_id").agg(
+        F.sort_array(F.collect_list(F.struct("age", "id", "entry")))["entry"].alias(name)
+    )

@@ -109,7 +109,9 @@ def unknown_account_references(spark: SparkSession, data_dir: str) -> DataFrame:
     uses = stack(
         [
             calls.select("cuenta_id", F.lit("llamadas").alias("uso")),
-            read_table(spark, data_dir, "movimiento_anual").select("cuenta_id", F.lit("movimientos").alias("uso"), "monto"),
+            read_table(spark, data_dir, "movimiento_anual").select(
+                "cuenta_id", F.lit("movimientos").alias("uso"), "monto"
+            ),
             read_table(spark, data_dir, "solicitud_transferencia").select(F.explode(sides).alias("uso", "cuenta_id")),
         ]
     )

@@ -36,4 +36,6 @@ def atm_session_audit(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
 
 def settle_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each withdrawal authorised or refused by its account's running balance. A refusal leaves room for later ones."""
-    return atm.authorise_withdrawals(read_table(spark, data_dir, "operacion_cajero"), read_table(spark, data_dir, "cuenta"))
+    return atm.authorise_withdrawals(
+        read_table(spark, data_dir, "operacion_cajero"), read_table(spark, data_dir, "cuenta")
+    )

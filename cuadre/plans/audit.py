@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import micros_between
 from cuadre.functions.money import MONEY, TOTAL, or_zero, total
 from cuadre.operators import saga
-from cuadre.operators.keyed import lookup, stack
+from cuadre.operators.keyed import first_per_key, lookup, stack
 from cuadre.sources.messages import (
     APPLIED,
     CLOSED,
@@ -20,8 +20,6 @@ from cuadre.sources.messages import (
 from cuadre.sources.tables import read_table
 from cuadre.storage import materialize
 
-_ALL_TYPES = "TOTAL"
-
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return saga.events_of(read_decodable(spark, data_dir))
@@ -86,11 +84,12 @@ def saga_state_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     reported, implied = F.col("estado"), F.col("estado_reconstruido")
+    answered = implied.isin(saga.APPLIED_IN_ACCOUNTS, saga.REJECTED_IN_ACCOUNTS)
     verdict = (
         F.when(reported.isNull(), "SIN_REGISTRO")
         .when(implied.isNull(), "SIN_EVENTOS")
         .when(reported == implied, "COINCIDE")
-        .when((reported == saga.PENDING) & implied.isin(saga.APPLIED_IN_ACCOUNTS, saga.REJECTED_IN_ACCOUNTS), "EN_CURSO")
+        .when((reported == saga.PENDING) & answered, "EN_CURSO")
         .otherwise("DIFIERE")
     )
     return (
@@ -123,60 +122,58 @@ def cause_effect_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         *identity, "causa_id", link.alias("enlace"), micros_between("pedida_en", "ocurrido_en").alias("demora_us")
     )
     named = answers.select(F.col("causa_id").alias("evento_id")).distinct()
-    unanswered = requests.join(named, "evento_id", "left_anti").select(*identity, F.lit("SIN_RESPUESTA").alias("enlace"))
-    return stack([linked, unanswered])
-
-
-def _tallies(messages: DataFrame, attribute: str) -> DataFrame:
-    """Per event id, type and ``attribute``: the number of ``mensajes``, and in ``eventos`` 1 if they hold the event.
-
-    Copies collapse on the map side first. Only the ids whose copies disagree need a second look to find the first.
-    """
-    variants = messages.groupBy("evento_id", "tipo", attribute).agg(
-        F.min("secuencia").alias("secuencia"), F.count("*").alias("mensajes")
-    )
-    disputed = (
-        variants.groupBy("evento_id")
-        .agg(F.min("secuencia").alias("primera"), (F.sum("mensajes") > F.max("mensajes")).alias("disputado"))
-        .where("disputado")
+    unanswered = requests.join(named, "evento_id", "left_anti").select(
+        *identity, F.lit("SIN_RESPUESTA").alias("enlace")
     )
-    holds_event = F.isnull("primera") | (F.col("primera") == F.col("secuencia"))
-    return lookup(variants, disputed, ["evento_id"]).withColumn("eventos", holds_event.cast("bigint"))
+    return stack([linked, unanswered])
 
 
 def event_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, repeats and distinct transfers per event type and in total. A type that never occurred shows zeros."""
-    per_transfer = (
-        _tallies(read_decodable(spark, data_dir), "transferencia_id")
-        .withColumn("tipo", F.explode(F.array("tipo", F.lit(_ALL_TYPES))))
-        .groupBy("tipo", "transferencia_id")
-        .agg(F.sum("eventos").alias("eventos"), F.sum("mensajes").alias("mensajes"))
-    )
-    names = F.lit([*(kind.name for kind in EVENT_TYPES), _ALL_TYPES])
-    zeros = spark.tvf.explode(names).selectExpr("col AS tipo", "0 AS eventos", "0 AS mensajes")
-    return (
-        stack([per_transfer, zeros])
-        .groupBy("tipo")
+    names = [kind.name for kind in EVENT_TYPES]
+    lines = {name: [name] for name in names} | {"TOTAL": names}
+    first = F.min_by(F.struct("tipo", "transferencia_id"), "secuencia")
+    per_event = (
+        read_decodable(spark, data_dir)
+        .groupBy("evento_id")
         .agg(
-            F.sum("eventos").alias("eventos"),
-            F.sum(F.col("mensajes") - F.col("eventos")).alias("repetidos"),
-            F.count_if(F.col("eventos") > 0).alias("transferencias"),
+            first.alias("evento"), *(F.count_if(F.col("tipo").isin(kinds)).alias(line) for line, kinds in lines.items())
         )
     )
 
+    def tally(line: str) -> Column:
+        events = F.count_if(F.col("evento.tipo").isin(lines[line]))
+        return F.struct(events.alias("events"), F.sum(line).alias("messages")).alias(line)
+
+    def figures(line: str) -> Column:
+        events, messages = F.col(line)["events"], F.col(line)["messages"]
+        return F.struct(
+            F.lit(line).alias("tipo"),
+            F.zeroifnull(F.sum(events)).alias("eventos"),
+            F.zeroifnull(F.sum(messages - events)).alias("repetidos"),
+            F.count_if(events > 0).alias("transferencias"),
+        )
+
+    per_transfer = per_event.groupBy("evento.transferencia_id").agg(*map(tally, lines))
+    return per_transfer.agg(F.array(*map(figures, lines)).alias("lines")).select(F.inline("lines"))
+
 
 def instance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applied, rejected and replayed answers per instance of the account service, and its share of all answers."""
-    events = F.col("eventos")
+    decoded = read_decodable(spark, data_dir).selectExpr("evento_id", "secuencia", "tipo", "procesado_por AS instancia")
+    messages = materialize(decoded).rows
+    events = first_per_key(messages, ["evento_id"], ["secuencia"]).withColumn("es_evento", F.lit(True))
+    applied, rejected = (F.count_if(F.col("es_evento") & is_type(kind)) for kind in (APPLIED, REJECTED))
+    handled = F.count_if(F.isnull("es_evento"))
     instances = materialize(
-        _tallies(read_decodable(spark, data_dir), "procesado_por")
+        stack([messages, events])
         .where(is_answer())
-        .groupBy(F.col("procesado_por").alias("instancia"))
+        .groupBy("instancia")
         .agg(
-            F.count_if(is_type(APPLIED) & (events > 0)).alias("aplicadas"),
-            F.count_if(is_type(REJECTED) & (events > 0)).alias("rechazadas"),
-            F.sum(F.col("mensajes") - events).alias("duplicados"),
-            F.sum("mensajes").alias("procesados"),
+            applied.alias("aplicadas"),
+            rejected.alias("rechazadas"),
+            (handled - applied - rejected).alias("duplicados"),
+            handled.alias("procesados"),
         ),
         answers=F.sum("procesados"),
     )

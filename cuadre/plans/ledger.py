@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import format_pesos
@@ -24,17 +24,26 @@ def latest_transactions(spark: SparkSession, data_dir: str, count: int = 5) -> D
     return first_rows(read_table(spark, data_dir, "transaccion"), paging.ledger_order(), count)
 
 
-def _as_shown_on_the_web(policy: Policy) -> list[Column]:
+def _period(spark: SparkSession, data_dir: str, first_day: date, last_day: date) -> DataFrame:
+    return read_table(spark, data_dir, "transaccion").where(F.col("fecha").between(first_day, last_day))
+
+
+def _as_shown_on_the_web(pages: DataFrame, policy: Policy) -> DataFrame:
     """The web channel applies the threshold again, as older loads left large amounts unmarked."""
     high = F.coalesce(F.col("monto") > policy.anomaly_threshold, F.lit(False))
-    return [
-        F.col("fecha"),
-        F.col("monto"),
+    return pages.select(
+        "id",
+        "pagina",
+        "posicion",
+        "fecha",
+        "monto",
         format_pesos(F.col("monto")).alias("monto_formateado"),
-        F.col("tipo"),
+        "tipo",
         (F.col("anomalia") | high).alias("anomalia"),
         F.col("tipo").eqNullSafe(UNKNOWN_TYPE).alias("tipo_desconocido"),
-    ]
+        "total_paginas",
+        "hay_siguiente",
+    )
 
 
 def web_ledger_export(
@@ -46,10 +55,20 @@ def web_ledger_export(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Every transaction of a period on the page and in the place where the web channel shows it."""
-    period = read_table(spark, data_dir, "transaccion").where(F.col("fecha").between(first_day, last_day))
-    return paging.paginate(period, page_size).select(
-        "id", "pagina", "posicion", *_as_shown_on_the_web(policy), "total_paginas", "hay_siguiente"
-    )
+    return _as_shown_on_the_web(paging.paginate(_period(spark, data_dir, first_day, last_day), page_size), policy)
+
+
+def ledger_page(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = paging.DEFAULT_FIRST_DAY,
+    last_day: date = paging.DEFAULT_LAST_DAY,
+    page: int = 0,
+    page_size: int = paging.DEFAULT_PAGE_SIZE,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """One page of a period's transactions as the web channel shows it, with the number of pages."""
+    return _as_shown_on_the_web(paging.one_page(_period(spark, data_dir, first_day, last_day), page, page_size), policy)
 
 
 def web_ledger_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ SELECT id, n // 25 AS pagina, (n % 25 + 1)::INT AS posicion, fecha, monto, {peso
     pages AS total_paginas, n // 25 + 1 < pages AS hay_siguiente
 FROM placed"""
 
+FIRST_PAGE = f"SELECT * FROM ({PAGED_LEDGER}) WHERE pagina = 0"
+
 PAGE_ANSWERS = """
 WITH requests AS (
     SELECT DISTINCT llamada_id, coalesce(consulta.desde, DATE '2024-01-01') AS desde,

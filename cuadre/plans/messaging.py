@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import micros_between
-from cuadre.operators.keyed import first_rows
-from cuadre.sources.messages import FAULT, decode, read_decodable
+from cuadre.operators.keyed import first_rows, lookup
+from cuadre.sources.messages import FAULT, REQUESTED, decode, is_type, read_decodable
 from cuadre.sources.tables import read_table
 
 OUTBOX_BATCH = 100
@@ -53,6 +53,32 @@ def outbox_delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outbox_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether subscribers can use each outbox event: its payload decodes and agrees with its row and its transfer.
+
+    ``datos`` is the payload; one found to be malformed JSON is wrapped as ``ilegible`` so that a viewer can show it.
+    """
+    outbox = read_table(spark, data_dir, "evento_saliente").selectExpr(
+        "evento_id AS fila", "transferencia_id AS id", "topico", "tipo", "payload AS cuerpo"
+    )
+    terms = F.struct(*REQUESTED.details)
+    transfers = read_table(spark, data_dir, "transferencia").select("id", terms.alias("guardada"))
+    finding = (
+        F.when(F.isnotnull(FAULT), F.concat(F.lit("ILEGIBLE_"), FAULT))
+        .when((F.col("evento_id") != F.col("fila")) | (F.col("transferencia_id") != F.col("id")), "OTRO_ID")
+        .when(F.isnull("guardada"), "SIN_TRANSFERENCIA")
+        .when(is_type(REQUESTED) & (terms != F.col("guardada")), "OTROS_DATOS")
+        .otherwise("CORRECTO")
+    )
+    shown = F.when(F.col(FAULT) == "JSON", F.to_json(F.struct(F.col("cuerpo").alias("ilegible"))))
+    return lookup(decode(outbox), transfers, ["id"]).select(
+        F.col("fila").alias("evento_id"),
+        F.col("id").alias("transferencia_id"),
+        finding.alias("hallazgo"),
+        F.coalesce(shown, "cuerpo").alias("datos"),
+    )
+
+
 def subscription_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries received, acknowledged, dead and pending per topic and subscription, and the consumers involved."""
     delivery = F.col("entrega")

@@ -1,6 +1,6 @@
 """The reports of ``messaging`` in plain DuckDB SQL, which the tests compare them with."""
 
-from cuadre.sources.messages_sql import MESSAGES
+from cuadre.sources.messages_sql import MESSAGES, decoded
 
 NEXT_BATCH = """
 SELECT (row_number() OVER (ORDER BY creado_en, evento_id))::INT AS posicion, evento_id, topico, transferencia_id,
@@ -15,6 +15,17 @@ SELECT evento_id,
     count(secuencia) AS recibidos, epoch_us(min(recibido_en)) - epoch_us(creado_en) AS demora_us
 FROM evento_saliente LEFT JOIN decodable USING (evento_id) GROUP BY evento_id, publicado_en, creado_en"""
 
+PAYLOAD_FINDINGS = f"""
+WITH queued AS (SELECT evento_id AS fila, transferencia_id AS id, topico, tipo, payload AS cuerpo FROM evento_saliente),
+{decoded("queued")}
+SELECT fila AS evento_id, e.id AS transferencia_id,
+    CASE WHEN fault IS NOT NULL THEN 'ILEGIBLE_' || fault
+        WHEN e.evento_id <> fila OR e.transferencia_id <> e.id THEN 'OTRO_ID' WHEN t.id IS NULL THEN 'SIN_TRANSFERENCIA'
+        WHEN kind <> 'S' OR (e.cuenta_origen = t.cuenta_origen AND e.cuenta_destino = t.cuenta_destino
+            AND e.monto = t.monto) THEN 'CORRECTO' ELSE 'OTROS_DATOS' END AS hallazgo,
+    if(fault = 'JSON', json_object('ilegible', cuerpo)::VARCHAR, cuerpo) AS datos
+FROM judged e LEFT JOIN transferencia t ON t.id = e.id"""
+
 SUBSCRIPTION_COUNTERS = """
 WITH deliveries AS (
     SELECT topico, recibido_en, entry.*,

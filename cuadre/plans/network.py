@@ -58,9 +58,12 @@ def funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
         ["cuenta_origen"],
     )
     reached = Limit("not reached", need=1, opening=F.coalesce("es_fuente", F.lit(0)), reusable=True)
-    traced = clear(transfers, "cuenta_origen", ["creada_en"], [reached], payee=F.col("cuenta_destino")).rows
+    traced = clear(transfers, "cuenta_origen", ["creada_en"], [reached], payee="cuenta_destino").rows
     arrivals = traced.where(F.isnull(REFUSED_BY)).selectExpr(
-        "cuenta_destino AS cuenta_id", "creada_en AS alcanzada_en", "id AS transferencia_id", "cuenta_origen AS desde_cuenta"
+        "cuenta_destino AS cuenta_id",
+        "creada_en AS alcanzada_en",
+        "id AS transferencia_id",
+        "cuenta_origen AS desde_cuenta",
     )
     earliest = first_per_key(arrivals, ["cuenta_id"], ["alcanzada_en", "transferencia_id"])
     return earliest.join(overdrawn, "cuenta_id", "left_anti")

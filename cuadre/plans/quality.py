@@ -44,11 +44,17 @@ def error_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_check.withColumn("proporcion", share).where(F.isnotnull("etapa"))
 
 
+def step_metrics(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """A dry run of the three loads: the counters and the gate's verdict per export that has data lines."""
+    counters = [counter.alias(name) for name, counter in load_counters(policy).items()]
+    return _outcomes(spark, data_dir).groupBy("fuente").agg(*counters)
+
+
 def quality_gate_by_file(spark: SparkSession, data_dir: str, policy: Policy = PER_FILE_POLICY) -> DataFrame:
     """Each file's counters and verdict, and in ``aborta_en`` the line at which it passes the skip limit."""
     outcomes = materialize(_outcomes(spark, data_dir).drop("campo"), bad=F.count_if(F.col("desenlace") == DISCARDED))
     headers = [
-        read_table(spark, data_dir, layout.source).where("linea = 1").select(F.lit(layout.source).alias("fuente"), "archivo")
+        read_table(spark, data_dir, layout.source).where("linea = 1").withColumn("fuente", F.lit(layout.source))
         for layout in LAYOUTS
     ]
     file = ["fuente", "archivo"]
@@ -91,7 +97,10 @@ def loader_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def both_readings(layout: Layout) -> DataFrame:
         strict = route_strict(read_lines(spark, data_dir, layout), layout).select(
-            "linea", "contenido", F.col("desenlace").alias("estricto"), F.coalesce("campo", F.lit("ninguno")).alias("campo")
+            "linea",
+            "contenido",
+            F.col("desenlace").alias("estricto"),
+            F.coalesce("campo", F.lit("ninguno")).alias("campo"),
         )
         return route_lenient(strict, layout).select(
             F.lit(layout.source).alias("fuente"),

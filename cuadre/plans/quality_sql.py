@@ -8,17 +8,25 @@ SELECT fuente, etapa, campo, count(*) AS lineas, count(DISTINCT archivo) AS arch
     min(secuencia) AS primera_secuencia, count(*) / max(total) AS proporcion
 FROM sized WHERE desenlace = 'DESCARTADA' GROUP BY ALL"""
 
+_COUNTERS = """
+    count(desenlace) AS total,
+    count(*) FILTER (etapa = 'LECTURA') AS descartes_lectura, count(*) FILTER (etapa = 'PROCESO') AS descartes_proceso,
+    count(*) FILTER (desenlace = 'FILTRADA') AS filtradas, count(*) FILTER (desenlace = 'ESCRITA') AS escritas"""
+
+_VERDICT = """
+    CASE WHEN total > 0 AND escritas = 0 THEN 'SIN_FILAS' WHEN count(etapa) * 4 > total * 3 THEN 'SOBRE_TOLERANCIA'
+    ELSE 'CONTINUAR' END"""
+
+SOURCE_VERDICTS = f"""
+WITH {STRICT_ALL} SELECT fuente, {_COUNTERS}, {_VERDICT} AS veredicto FROM all_lines GROUP BY fuente"""
+
 FILE_VERDICTS = f"""
 WITH {STRICT_ALL},
 files AS (
     SELECT 'archivo_transacciones' AS fuente, archivo FROM archivo_transacciones
     UNION SELECT 'archivo_cuentas', archivo FROM archivo_cuentas
     UNION SELECT 'archivo_movimientos', archivo FROM archivo_movimientos)
-SELECT fuente, archivo, count(desenlace) AS total,
-    count(*) FILTER (etapa = 'LECTURA') AS descartes_lectura, count(*) FILTER (etapa = 'PROCESO') AS descartes_proceso,
-    count(*) FILTER (desenlace = 'FILTRADA') AS filtradas, count(*) FILTER (desenlace = 'ESCRITA') AS escritas,
-    CASE WHEN count(etapa) > 900 THEN 'LIMITE' WHEN total > 0 AND escritas = 0 THEN 'SIN_FILAS'
-        WHEN count(etapa) * 4 > total * 3 THEN 'SOBRE_TOLERANCIA' ELSE 'CONTINUAR' END AS veredicto,
+SELECT fuente, archivo, {_COUNTERS}, if(count(etapa) > 900, 'LIMITE', {_VERDICT}) AS veredicto,
     (list(secuencia ORDER BY secuencia) FILTER (etapa IS NOT NULL))[901] AS aborta_en
 FROM files LEFT JOIN all_lines USING (fuente, archivo) GROUP BY fuente, archivo"""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.operators import intake, settlement
-from cuadre.operators.keyed import stack
+from cuadre.operators.keyed import first_per_key, lookup, stack
 from cuadre.operators.saga import COMPLETED, DECLINED, PENDING
 from cuadre.policy import DEFAULT_POLICY, Policy
 from cuadre.sources.tables import read_table
@@ -32,12 +32,35 @@ def transfer_account_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settle_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole backlog settled in order of arrival. Money received funds later requests; keys and quota are ignored."""
+    """The whole backlog settled in order of arrival, ignoring keys and quota. Money received funds later requests."""
     requests = read_table(spark, data_dir, "solicitud_transferencia").drop("lote_id", "clave")
     settled = settlement.settle(requests, read_table(spark, data_dir, "cuenta"), intake.ARRIVAL_ORDER)
     return settled.select("solicitud_id", "aplicada", "motivo", "saldo_origen", "saldo_destino")
 
 
+def idempotent_request(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each retried request with the transfer that answers it: the stored or newly accepted one that took its key.
+
+    ``coincide`` is false where the client reused a key for another payee or amount, and so will not get what it asked.
+    """
+    stored = read_table(spark, data_dir, "transferencia")
+    requests = intake.with_date_and_key(read_table(spark, data_dir, "solicitud_transferencia").drop("lote_id"))
+    answers = intake.admit(intake.with_history(requests, stored, intake.daily_quotas(stored, policy)), policy=policy)
+
+    terms = F.struct("cuenta_destino", "monto")
+    transfers = stack([stored, intake.new_transfers(answers.where(intake.is_accepted()))])
+    owners = first_per_key(transfers, ["clave_idempotencia"], ["creada_en", "id"]).select(
+        "clave_idempotencia", F.col("id").alias("transferencia_id"), "estado", terms.alias("original")
+    )
+    return lookup(answers.where(F.col("resultado") == intake.REPEATED), owners, ["clave_idempotencia"]).select(
+        "solicitud_id",
+        "clave_idempotencia",
+        "transferencia_id",
+        "estado",
+        (terms == F.col("original")).alias("coincide"),
+    )
+
+
 def quota_usage(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Quota requested, given back by rejections, reserved and still available, per account and business date."""
     return intake.daily_quotas(read_table(spark, data_dir, "transferencia"), policy)
@@ -45,7 +68,9 @@ def quota_usage(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POL
 
 def transfer_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for the status board: the outbox backlog and the transfers in each state."""
-    outbox = read_table(spark, data_dir, "evento_saliente").select(F.isnull("publicado_en").alias("espera"), "creado_en")
+    outbox = read_table(spark, data_dir, "evento_saliente").select(
+        F.isnull("publicado_en").alias("espera"), "creado_en"
+    )
     waiting, state = F.col("espera"), F.col("estado")
     return stack([outbox, read_table(spark, data_dir, "transferencia").select(state)]).agg(
         F.count_if(waiting).alias("pendientes_de_publicar"),

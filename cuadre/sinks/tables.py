@@ -49,7 +49,9 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
         current = self.versions.current()
-        return self.spark.read.schema(self.schema).parquet(current.path) if current else no_rows(self.spark, self.schema)
+        if current is None:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(current.path)
 
     def replace(self, rows: DataFrame) -> None:
         self.versions.publish(conform(rows, self.schema).write.parquet)
@@ -156,6 +158,12 @@ class KeyedLog:
             return [n for n in log.batches() if before is None or n < before]
 
         snapshot = visible(self.snapshots)[-1:]
-        changes = self.changes.scan([n for n in visible(self.changes) if not snapshot or n > snapshot[0]])
-        latest = first_per_key(matching(changes, keys), self.key, [F.desc("batch")])
-        return upsert(matching(self.snapshots.scan(snapshot), keys), latest, self.key).drop("batch")
+        batches = [n for n in visible(self.changes) if not snapshot or n > snapshot[0]]
+        if not batches:
+            return matching(self.snapshots.scan(snapshot), keys).drop("batch")
+        rows = matching(self.changes.scan(batches), keys)
+        if len(batches) > 1:
+            rows = first_per_key(rows, self.key, [F.desc("batch")])
+        if snapshot:
+            rows = upsert(matching(self.snapshots.scan(snapshot), keys), rows, self.key)
+        return rows.drop("batch")

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.functions.dates import EXACT_JSON_TIMES
 from cuadre.functions.money import MONEY
 from cuadre.operators.keyed import evaluate_once
 from cuadre.sources.tables import read_for_parsing
@@ -70,7 +71,7 @@ MESSAGE_SCHEMA = "secuencia bigint, topico string, tipo string, cuerpo string, r
 DEAD_LETTER_SCHEMA = "secuencia bigint, topico_original string, tipo string, motivo string, cuerpo string"
 
 _INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?Z"
-_WRITTEN_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_WRITTEN_JSON = {"ignoreNullFields": "false", **EXACT_JSON_TIMES}
 
 
 def body_schema(columns: Iterable[str]) -> str:

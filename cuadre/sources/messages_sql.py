@@ -16,7 +16,8 @@ def _money(name: str) -> str:
 
 def _instant(name: str) -> str:
     shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?Z"
-    return f"CASE WHEN regexp_full_match({_string(name)}, '{shape}') THEN TRY_CAST(body ->> '{name}' AS TIMESTAMPTZ) END"
+    well_shaped = f"regexp_full_match({_string(name)}, '{shape}')"
+    return f"CASE WHEN {well_shaped} THEN TRY_CAST(body ->> '{name}' AS TIMESTAMPTZ) END"
 
 
 # Column, JSON name, reader, and the initials of the event types that have the field.
@@ -42,7 +43,10 @@ _WRONG_TYPE = "\nOR ".join(
     for column, name, _, kinds in _OPTIONAL_FIELDS
 )
 
-MESSAGES = f"""
+
+def decoded(messages: str) -> str:
+    """The relation ``judged``: the messages with their typed fields and ``fault``."""
+    return f"""
     bodies AS (
         SELECT *,
             CASE WHEN json_valid(cuerpo) THEN CASE WHEN json_type(cuerpo) = 'OBJECT' THEN cuerpo::JSON END END AS body,
@@ -51,14 +55,17 @@ MESSAGES = f"""
                 WHEN 'TransferenciaAplicada banco.transferencia.aplicada' THEN 'A'
                 WHEN 'TransferenciaRechazada banco.transferencia.rechazada' THEN 'R'
                 WHEN 'TransferenciaCerrada banco.transferencia.cerrada' THEN 'C' END AS kind
-        FROM mensaje),
+        FROM {messages}),
     typed AS (
         SELECT *, {_string("eventoId")} AS evento_id, {_string("transferenciaId")} AS transferencia_id, {_VALUES}
         FROM bodies),
     judged AS (
         SELECT *, CASE WHEN kind IS NULL THEN 'TIPO' WHEN body IS NULL THEN 'JSON'
             WHEN evento_id IS NULL OR transferencia_id IS NULL OR {_WRONG_TYPE} THEN 'CAMPO' END AS fault
-        FROM typed),
+        FROM typed)"""
+
+
+MESSAGES = f"""{decoded("mensaje")},
     decodable AS (
         SELECT *, secuencia > min(secuencia) OVER (PARTITION BY evento_id) AS is_repeat
         FROM judged WHERE fault IS NULL),

@@ -77,9 +77,9 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
 def conform(rows: DataFrame, schema: str | StructType) -> DataFrame:
     """Select and cast the columns of ``schema``; those that ``rows`` lacks are null."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    present = set(rows.columns)
-    return rows.select(
-        [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
+    present = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        [f"CAST({present.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields]
     )
 
 

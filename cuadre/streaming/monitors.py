@@ -17,6 +17,13 @@ from cuadre.sources.tables import LINE_SCHEMA, SCHEMAS, read_table
 from cuadre.storage import work_area
 from cuadre.streaming.runner import DEFAULT_INSTALMENTS, Replay, consumer
 
+_ALERT_SCHEMA = """
+    secuencia bigint, id bigint, fecha date, monto decimal(19,2), tipo string, duplicado_de bigint,
+    sobre_umbral boolean"""
+_SESSION_SCHEMA = """
+    sesion string, cuenta_id bigint, terminal string, abierta_en timestamp, consultas bigint, retiros bigint,
+    monto_pedido decimal(38,2), invalidas bigint"""
+
 
 def stream_daily_summary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, instalments: int = DEFAULT_INSTALMENTS
@@ -45,10 +52,7 @@ def stream_transaction_alerts(
     area = work_area(spark, work_dir, "transaction-alerts")
     lines = Replay(read_table(spark, data_dir, TRANSACTIONS.source), "secuencia", area, instalments)
     errors = BatchLog(area / "errores", f"{LINE_SCHEMA}, etapa string, campo string, motivo string")
-    alerts = BatchLog(
-        area / "alerta",
-        "secuencia bigint, id bigint, fecha date, monto decimal(19,2), tipo string, duplicado_de bigint, sobre_umbral boolean",
-    )
+    alerts = BatchLog(area / "alerta", _ALERT_SCHEMA)
     routed = route_strict(lines.stream, TRANSACTIONS).select(
         *lines.stream.columns, "desenlace", "etapa", "campo", "motivo", *TRANSACTIONS.fields, EXACT_AMOUNT
     )
@@ -87,10 +91,7 @@ def stream_atm_sessions(
     area = work_area(spark, work_dir, "atm-sessions")
     log = Replay(read_table(spark, data_dir, "operacion_cajero"), "operacion_id", area, instalments)
     seen = BatchLog(area / "operacion_cajero", SCHEMAS["operacion_cajero"])
-    schema = """
-        sesion string, cuenta_id bigint, terminal string, abierta_en timestamp, consultas bigint, retiros bigint,
-        monto_pedido decimal(38,2), invalidas bigint"""
-    sessions = KeyedLog(area / "sesion", schema, ["sesion"])
+    sessions = KeyedLog(area / "sesion", _SESSION_SCHEMA, ["sesion"])
 
     def summarise(batch_id: int, rows: DataFrame) -> None:
         touched = seen.append(batch_id, rows).select("sesion")
@@ -131,7 +132,9 @@ def stream_service_health(
 ) -> DataFrame:
     """Keep a table of ``health_windows`` current as the call log arrives."""
     area = work_area(spark, work_dir, "service-health")
-    calls = read_table(spark, data_dir, "llamada").select("llamada_id", "terminada_en", "canal", "servicio", "codigo", "duracion_ms")
+    calls = read_table(spark, data_dir, "llamada").select(
+        "llamada_id", "terminada_en", "canal", "servicio", "codigo", "duracion_ms"
+    )
     log = Replay(calls, "llamada_id", area, instalments)
     changed = health_windows(log.stream, lateness)
     windows = KeyedLog(area / "salud_servicio", changed.schema.toNullable().toDDL(), ["canal", "servicio", "inicio"])

@@ -28,7 +28,8 @@ def consumer(
         # Computing it here makes the state stores commit exactly once, however often the handler reads the batch.
         handle(batch_id, materialize(in_main_session).rows)
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", (area / "checkpoint").path).foreachBatch(on_batch)
+    checkpoint = (area / "checkpoint").path
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
 
 
 @contextmanager
@@ -53,7 +54,9 @@ def catch_up(*queries: StreamingQuery) -> None:
 class Replay:
     """A stored table as a stream, for backfills: its rows land in instalments that follow a numeric order."""
 
-    def __init__(self, rows: DataFrame, order: Column | str, area: Folder, instalments: int = DEFAULT_INSTALMENTS) -> None:
+    def __init__(
+        self, rows: DataFrame, order: Column | str, area: Folder, instalments: int = DEFAULT_INSTALMENTS
+    ) -> None:
         self.rows = rows
         self.order = F.col(order) if isinstance(order, str) else order
         self.instalments = instalments
@@ -64,7 +67,9 @@ class Replay:
     def arrivals(self) -> Iterator[int]:
         """Land one instalment per step, each by a single rename. After a stop it goes on with the next one."""
         if not self.waiting.exists():
-            self.waiting.publish(self.rows.withColumn("instalment", self._number()).write.partitionBy("instalment").parquet)
+            self.waiting.publish(
+                self.rows.withColumn("instalment", self._number()).write.partitionBy("instalment").parquet
+            )
         numbers = [int(name.partition("=")[2]) for name in self.waiting.names() if name.startswith("instalment=")]
         for number in sorted(numbers):
             (self.waiting / f"instalment={number}").move_to(self.landed / f"instalment={number}")

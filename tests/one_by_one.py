@@ -17,7 +17,9 @@ def balances_in(folder: str) -> dict[int, Decimal | None]:
 
 def requests_in(folder: str, *order: str) -> list[dict]:
     """The transfer requests in order of arrival, or in another order, each with its business date."""
-    requests = sorted(read_rows(folder, "solicitud_transferencia"), key=itemgetter(*order or ("recibida_en", "solicitud_id")))
+    requests = sorted(
+        read_rows(folder, "solicitud_transferencia"), key=itemgetter(*order or ("recibida_en", "solicitud_id"))
+    )
     return [{**r, "fecha": r["recibida_en"].astimezone(ZoneInfo("America/Santiago")).date()} for r in requests]
 
 

@@ -86,7 +86,9 @@ class OddBank:
         return START + timedelta(minutes=self.random.randrange(0, 3000, 20), microseconds=self.mostly(0, 1, -1))
 
     def money(self, unit: int) -> Decimal:
-        return Decimal(self.mostly(unit * self.random.randrange(1, 11), 0, -unit, "0.01", "-0.49", "1234.50", "2500.01"))
+        return Decimal(
+            self.mostly(unit * self.random.randrange(1, 11), 0, -unit, "0.01", "-0.49", "1234.50", "2500.01")
+        )
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         return rows + self.random.sample(rows, len(rows) // 10) + rows[:1] * (len(rows) // 3)
@@ -129,7 +131,9 @@ class OddBank:
     def archivo_movimientos(self):
         def fields():
             kind = self.mostly(self.pick("deposito", "retiro", "compra"), "Retiro", "depósito", "")
-            return self.account(), self.date_text(), kind, self.amount_text(), self.mostly("pago", "", "a, b", "x" * 5000)
+            return self.account(), self.date_text(), kind, self.amount_text(), self.mostly(
+                "pago", "", "a, b", "x" * 5000
+            )
 
         return self.export(fields)
 
@@ -148,7 +152,9 @@ class OddBank:
         for number in [*range(self.size), 2**63 - 1, -(2**63)]:
             yield {
                 "id": number,
-                "fecha": self.mostly(self.day(), None, date(2024, 1, 1), date(2024, 12, 31), date(2022, 1, 1 + number % 28)),
+                "fecha": self.mostly(
+                    self.day(), None, date(2024, 1, 1), date(2024, 12, 31), date(2022, 1, 1 + number % 28)
+                ),
                 "monto": self.mostly(self.money(500), None),
                 "tipo": self.mostly(self.pick("debito", "credito"), None, "Debito", "desconocido", " ñ ", ""),
                 "anomalia": self.mostly(False, True),
@@ -160,7 +166,9 @@ class OddBank:
                 "id": 5 * number,
                 "cuenta_id": self.mostly(self.account(), None),
                 "fecha": self.mostly(self.day(), None),
-                "tipo_transaccion": self.mostly(self.pick("deposito", "retiro", "compra"), None, "RETIRO", " compra", "retİro"),
+                "tipo_transaccion": self.mostly(
+                    self.pick("deposito", "retiro", "compra"), None, "RETIRO", " compra", "retİro"
+                ),
                 "monto": self.mostly(self.money(self.pick(333, -333)), None),
                 "descripcion": self.pick("Abono sueldo", "Giro caja", "", None),
             }
@@ -187,12 +195,13 @@ class OddBank:
     def evento_saliente(self):
         for number in range(self.size):
             kind = self.pick(*KINDS)
+            body = self.body(number, kind)
             yield {
                 "evento_id": self.mostly("e", "É", "E", "😀") + str(number),
                 "topico": self.mostly(f"banco.transferencia.{kind.lower()}", "", "otro/tópico"),
                 "tipo": f"Transferencia{kind}",
-                "transferencia_id": self.transfer_id(),
-                "payload": self.pick("{}", "not json", ""),
+                "transferencia_id": body["transferenciaId"],
+                "payload": self.mostly(json.dumps(body), "{}", 'not "json"', ""),
                 "creado_en": self.skewed(START, self.instant()),
                 "publicado_en": self.pick(None, START),
                 "intentos": self.pick(0, 3, 2**31 - 1),
@@ -203,14 +212,20 @@ class OddBank:
             return self.mostly(10_000 * self.random.randrange(11), None, -5, 0.005, 800.5)
 
         cause = {"causaEventoId": self.mostly(self.skewed("e1", f"e{self.random.randrange(2 * self.size)}"), None)}
-        transfer = {"cuentaOrigen": self.mostly(self.account(), None), "cuentaDestino": self.account(), "monto": amount()}
+        transfer = {
+            "cuentaOrigen": self.mostly(self.account(), None),
+            "cuentaDestino": self.account(),
+            "monto": amount(),
+        }
         instance = {"procesadoPor": self.pick("i1", "i2", "I1", None)}
         reason = {"motivo": self.pick("Saldo insuficiente", ' con "comillas", ñ ', "", None)}
         details = {
             "Solicitada": transfer,
             "Aplicada": cause | transfer | {"saldoOrigen": amount(), "saldoDestino": amount()} | instance,
             "Rechazada": cause | reason | instance,
-            "Cerrada": {"estadoFinal": self.pick("COMPLETADA", "RECHAZADA", None)} | reason | {"cupoLiberado": amount()},
+            "Cerrada": {
+                "estadoFinal": self.pick("COMPLETADA", "RECHAZADA", None)
+            } | reason | {"cupoLiberado": amount()},
         }[kind]
         when = START + timedelta(seconds=self.random.randrange(0, 150, 30), microseconds=self.mostly(0, 1))
         body = {
@@ -219,7 +234,14 @@ class OddBank:
             **details,
             "ocurridoEn": self.mostly(when.isoformat().replace("+00:00", "Z"), None),
         }
-        spoilers = ({"monto": "12"}, {"eventoId": 5}, {"ocurridoEn": "ayer"}, {"motivo": 1}, {"cuentaOrigen": 1.5}, {"x": [{}]})
+        spoilers = (
+            {"monto": "12"},
+            {"eventoId": 5},
+            {"ocurridoEn": "ayer"},
+            {"motivo": 1},
+            {"cuentaOrigen": 1.5},
+            {"x": [{}]},
+        )
         return body | self.mostly({}, *spoilers)
 
     def mensaje(self):
@@ -263,7 +285,9 @@ class OddBank:
         for number in range(2 * self.size):
             session = self.skewed(0, self.random.randrange(self.size // 4))
             kind = self.pick("apertura", "saldo", "retiro", "retiro")
-            seconds = self.mostly(0, 30, -1) if kind == "apertura" else self.mostly(self.pick(0, 30, 120), -1, 120.000001)
+            seconds = self.mostly(0, 30, -1) if kind == "apertura" else self.mostly(
+                self.pick(0, 30, 120), -1, 120.000001
+            )
             rows.append(
                 {
                     "operacion_id": number,

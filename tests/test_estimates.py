@@ -34,7 +34,10 @@ def check_active_accounts(session, folder):
     for row in read_rows(folder, "movimiento_anual"):
         if row["fecha"] and row["cuenta_id"] is not None:
             months[12 * row["fecha"].year + row["fecha"].month].append(row["cuenta_id"])
-    estimated = {12 * row["mes"].year + row["mes"].month: row for row in rows_of(estimates.approx_active_accounts(session, folder))}
+    estimated = {
+        12 * row["mes"].year + row["mes"].month: row
+        for row in rows_of(estimates.approx_active_accounts(session, folder))
+    }
     assert estimated.keys() == months.keys()
     for month, row in estimated.items():
         assert row["movimientos"] == len(months[month])
@@ -86,7 +89,12 @@ def test_sketches_hold_with_far_more_values_than_they_can_keep(spark, tmp_path):
         return -1 if number % 100 == 0 else -2 if number % 130 == 1 else number
 
     rows = [
-        {"id": number, "cuenta_id": account(number), "fecha": date(2024, 1, 1), "monto": Decimal(number * 7919 % 40_009) / 4}
+        {
+            "id": number,
+            "cuenta_id": account(number),
+            "fecha": date(2024, 1, 1),
+            "monto": Decimal(number * 7919 % 40_009) / 4,
+        }
         for number in range(40_000)
     ]
     folder = write_tables(tmp_path, transaccion=rows, movimiento_anual=rows)

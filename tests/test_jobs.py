@@ -2,7 +2,6 @@
 
 import csv
 from dataclasses import replace
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -121,7 +120,9 @@ def test_error_files_are_plain_quoted_csv(spark, tmp_path, area):
     maintenance.dead_letter_file(spark, folder, area.path)
     files = Path(Versions(area / "errores" / TRANSACTIONS.source).current().path).glob("*.csv")
     header, record = max((file.read_text("utf-8").splitlines() for file in files), key=len)
-    assert record.endswith('"2","LECTURA","id","el campo \'id\' no es un entero de 64 bits: \'7x\'"," ""7x"" ,2024-01-01,1\\,ñ "')
+    assert record.endswith(
+        '"2","LECTURA","id","el campo \'id\' no es un entero de 64 bits: \'7x\'"," ""7x"" ,2024-01-01,1\\,ñ "'
+    )
     values = dict(zip(*csv.reader([header, record])))
     assert values["registrado_en"] and values["trabajador"].startswith("tarea-")
 
@@ -165,11 +166,15 @@ def test_a_lasting_fault_is_relaunched_three_times_with_growing_waits(area, tmp_
     result = launcher.launch("intereses", area, csv_dir=str(tmp_path / "missing"))
     assert (waits, result.exit_code) == ([5, 10, 20], 1)
     history = launcher.launch_history(area, "intereses").read()
-    assert_rows(history.select("lanzamientos", "estado", "causa"), [(number, "FAILED", "TECNICA") for number in (1, 2, 3, 4)])
+    assert_rows(
+        history.select("lanzamientos", "estado", "causa"), [(number, "FAILED", "TECNICA") for number in (1, 2, 3, 4)]
+    )
 
 
 def test_database_gives_back_exactly_what_it_was_given(on_all_tables):
-    on_all_tables(lambda session, folder: assert_rows(job_database_exchange(session, folder), read_rows(folder, "transaccion")))
+    on_all_tables(
+        lambda session, folder: assert_rows(job_database_exchange(session, folder), read_rows(folder, "transaccion"))
+    )
 
 
 def test_database_exchange_resumes_a_partial_write_whatever_the_ranges(spark, odd_dir, area):

@@ -37,7 +37,9 @@ def trains_on_transfer(transfer: dict) -> bool:
 def test_rejection_risk_beats_the_base_rate_and_ranks_like_the_balance_ratio(spark, sample_dir):
     transfers, balances = {row["id"]: row for row in read_rows(sample_dir, "transferencia")}, balances_in(sample_dir)
     base_rate = np.mean([row["estado"] == "RECHAZADA" for row in transfers.values() if trains_on_transfer(row)])
-    held_out = [transfers[row["transferencia_id"]] | row for row in rows_of(learn_rejection_risk(spark, sample_dir).dropna())]
+    held_out = [
+        transfers[row["transferencia_id"]] | row for row in rows_of(learn_rejection_risk(spark, sample_dir).dropna())
+    ]
     risk, rejected = (np.array([row[name] for row in held_out]) for name in ("riesgo", "rechazada"))
     ratio = np.array([float(row["monto"] / max(balances.get(row["cuenta_origen"]) or 1, 1)) for row in held_out])
     assert np.mean((risk - rejected) ** 2) < np.mean((base_rate - rejected) ** 2)
@@ -47,7 +49,9 @@ def test_rejection_risk_beats_the_base_rate_and_ranks_like_the_balance_ratio(spa
 def test_every_other_transfer_gets_a_risk(on_all_tables):
     def check(session, folder):
         scored = learn_rejection_risk(session, folder).selectExpr("transferencia_id", "riesgo BETWEEN 0 AND 1")
-        assert_rows(scored, [(row["id"], True) for row in read_rows(folder, "transferencia") if not trains_on_transfer(row)])
+        assert_rows(
+            scored, [(row["id"], True) for row in read_rows(folder, "transferencia") if not trains_on_transfer(row)]
+        )
 
     on_all_tables(check)
 
@@ -85,8 +89,14 @@ def test_movement_types_are_as_accurate_as_a_lookup_by_sign_and_first_word(spark
 def test_every_other_movement_gets_a_type(on_all_tables):
     def check(session, folder):
         scored = learn_movement_type(session, folder)
-        expected = [(row["id"], label_of(row), True) for row in read_rows(folder, "movimiento_anual") if not trains_on_movement(row)]
-        assert_rows(scored.selectExpr("id", "tipo_real", f"tipo_predicho IN {TYPES} AND confianza BETWEEN 0 AND 1"), expected)
+        expected = [
+            (row["id"], label_of(row), True)
+            for row in read_rows(folder, "movimiento_anual")
+            if not trains_on_movement(row)
+        ]
+        assert_rows(
+            scored.selectExpr("id", "tipo_real", f"tipo_predicho IN {TYPES} AND confianza BETWEEN 0 AND 1"), expected
+        )
 
     on_all_tables(check)
 
@@ -132,7 +142,9 @@ def test_volume_forecast_is_the_least_squares_fit(on_all_tables):
             design = np.column_stack([np.eye(7)[days % 7], days])
             fitted = design @ np.linalg.lstsq(design[:-28], totals)[0]
             expected |= {(side, last + timedelta(ahead)): value for ahead, value in enumerate(fitted[-28:], 1)}
-        forecast = {(row["lado"], row["fecha"]): row["monto_previsto"] for row in rows_of(learn_daily_volume(session, folder))}
+        forecast = {
+            (row["lado"], row["fecha"]): row["monto_previsto"] for row in rows_of(learn_daily_volume(session, folder))
+        }
         assert forecast == pytest.approx(expected, rel=1e-9)
 
     on_all_tables(check)
@@ -148,7 +160,11 @@ def test_unusual_means_unusual_for_that_payer(spark, tmp_path):
     def payment(origin, destination, amount):
         return {"cuenta_origen": origin, "cuenta_destino": destination, "monto": Decimal(amount)}
 
-    history = [payment(payer, 9, usual + usual * step // 100) for payer, usual in ((1, 1_000), (2, 400_000)) for step in range(60)]
+    history = [
+        payment(payer, 9, usual + usual * step // 100)
+        for payer, usual in ((1, 1_000), (2, 400_000))
+        for step in range(60)
+    ]
     requests = [payment(1, 9, 1_200), payment(2, 9, 450_000), payment(1, 9, 450_000), payment(1, 8, 1_200)]
     folder = write_tables(
         tmp_path,
@@ -163,7 +179,9 @@ def test_unusual_means_unusual_for_that_payer(spark, tmp_path):
 
 def test_every_request_gets_a_score(on_all_tables):
     def check(session, folder):
-        scored = learn_unusual_transfers(session, folder).selectExpr("solicitud_id", "puntaje >= 0 AND NOT isnan(puntaje)")
+        scored = learn_unusual_transfers(session, folder).selectExpr(
+            "solicitud_id", "puntaje >= 0 AND NOT isnan(puntaje)"
+        )
         assert_rows(scored, [(row["solicitud_id"], True) for row in read_rows(folder, "solicitud_transferencia")])
 
     on_all_tables(check)

@@ -64,6 +64,9 @@ def test_money_flows_only_forward_in_time(on_all_tables):
             origin, at = row["cuenta_origen"], row["creada_en"]
             if origin in sources or (origin in reached and reached[origin][0] < at):
                 reached.setdefault(row["cuenta_destino"], (at, row["id"], origin))
-        assert_rows(funds_trace(session, folder), [(account, *how) for account, how in reached.items() if account not in sources])
+        assert_rows(
+            funds_trace(session, folder),
+            [(account, *how) for account, how in reached.items() if account not in sources],
+        )
 
     on_all_tables(check)

@@ -62,16 +62,19 @@ REPORTS = {
     ingest.validate_transactions: ingest_sql.VALIDATED_TRANSACTIONS,
     ledger.daily_summary: ledger_sql.DAILY_SUMMARY,
     ledger.latest_transactions: ledger_sql.LATEST_TRANSACTIONS,
+    ledger.ledger_page: ledger_sql.FIRST_PAGE,
     ledger.web_ledger_export: ledger_sql.PAGED_LEDGER,
     ledger.web_ledger_page_requests: ledger_sql.PAGE_ANSWERS,
     messaging.dead_queue_browse: messaging_sql.DEAD_DELIVERIES,
     messaging.outbox_delivery_reconcile: messaging_sql.OUTBOX_DELIVERIES,
     messaging.outbox_next_batch: messaging_sql.NEXT_BATCH,
+    messaging.outbox_payload_audit: messaging_sql.PAYLOAD_FINDINGS,
     messaging.subscription_counters: messaging_sql.SUBSCRIPTION_COUNTERS,
     quality.date_format_report: quality_sql.DATE_FORMS,
     quality.error_reason_breakdown: quality_sql.ERROR_REASONS,
     quality.loader_divergence: quality_sql.READING_DIFFERENCES,
     quality.quality_gate_by_file: quality_sql.FILE_VERDICTS,
+    quality.step_metrics: quality_sql.SOURCE_VERDICTS,
     transfers.quota_usage: transfers_sql.QUOTA_USAGE,
     transfers.transfer_account_check: transfers_sql.ACCOUNT_CHECKS,
     transfers.transfer_status_summary: transfers_sql.STATUS_BOARD,
@@ -81,3 +84,9 @@ REPORTS = {
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_report_matches_its_sql(on_all_tables, report):
     on_all_tables(lambda session, folder: assert_matches_sql(report(session, folder), REPORTS[report], folder))
+
+
+@pytest.mark.parametrize("page", [-1, 9, 10, 10**6])
+def test_any_single_page_is_that_page_of_the_export(spark, sample_dir, page):
+    sql = f"SELECT * FROM ({ledger_sql.PAGED_LEDGER}) WHERE pagina = {page}"
+    assert_matches_sql(ledger.ledger_page(spark, sample_dir, page=page), sql, sample_dir)

@@ -3,14 +3,18 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
+from itertools import pairwise
+from operator import itemgetter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from cuadre.jobs import transfers as jobs
+from cuadre.operators import clearing
 from cuadre.operators.settlement import MoneyNotConserved
 from cuadre.plans.atm import settle_withdrawals
-from cuadre.plans.transfers import settle_transfers
+from cuadre.plans.transfers import idempotent_request, settle_transfers
 from cuadre.services.intake import QUOTA_SCHEMA, IntakeService
 from cuadre.sinks.tables import Table
 from cuadre.sources.messages import decodable, decode
@@ -27,7 +31,9 @@ def assert_balances(area, balances):
 
 def check_transfers(session, folder):
     balances = balances_in(folder)
-    assert_rows(settle_transfers(session, folder), [(r["solicitud_id"], *transfer(balances, r)) for r in requests_in(folder)])
+    assert_rows(
+        settle_transfers(session, folder), [(r["solicitud_id"], *transfer(balances, r)) for r in requests_in(folder)]
+    )
 
 
 def backlog(folder, balances, payments):
@@ -55,7 +61,9 @@ def test_transfers(on_all_tables):
 def test_a_long_chain_of_payments_stands_or_falls_with_its_first_link(strained, tmp_path, first_balance):
     accounts = [number * 7919 % 1009 for number in range(200)]
     balances = dict.fromkeys(accounts, 0) | {accounts[0]: first_balance}
-    check_transfers(strained, backlog(tmp_path, balances, [(a, b, 100) for a, b in zip(accounts, accounts[1:])]))
+    with patch.object(clearing, "materialize", wraps=clearing.materialize) as steps:
+        check_transfers(strained, backlog(tmp_path, balances, [(a, b, 100) for a, b in pairwise(accounts)]))
+    assert steps.call_count < 15
 
 
 def test_balances_beyond_64_bits_of_cents_stay_exact(spark, tmp_path):
@@ -67,7 +75,9 @@ def test_balances_beyond_64_bits_of_cents_stay_exact(spark, tmp_path):
 def test_withdrawals(on_all_tables):
     def check(session, folder):
         balances = balances_in(folder)
-        expected = [(r["operacion_id"], r["cuenta_id"], *withdraw(balances, r)) for r in atm_requests_in(folder, "retiro")]
+        expected = [
+            (r["operacion_id"], r["cuenta_id"], *withdraw(balances, r)) for r in atm_requests_in(folder, "retiro")
+        ]
         assert_rows(settle_withdrawals(session, folder), expected)
 
     on_all_tables(check)
@@ -106,7 +116,9 @@ def test_all_channels_share_the_balances(on_all_tables):
 def test_books_that_lose_money_are_not_written(spark, tmp_path):
     folder, area = backlog(tmp_path, {1: 10}, [(1, 404, 5)]), work_area(spark, None, "test")
     with pytest.raises(MoneyNotConserved):
-        jobs.close_books(read_table(spark, folder, "cuenta"), read_table(spark, folder, "solicitud_transferencia"), area)
+        jobs.close_books(
+            read_table(spark, folder, "cuenta"), read_table(spark, folder, "solicitud_transferencia"), area
+        )
     assert not area.exists()
 
 
@@ -127,8 +139,31 @@ def test_intake_keeps_transfers_quota_and_outbox_in_step(on_all_tables):
         assert_rows(service.quota.read().where("reservado != 0").select("cupo_id", "reservado"), desk.quota_rows())
         transfers = service.transfers.read().selectExpr("id AS transferencia_id", "estado")
         assert transfers.count() == len(stored) + len(accepted)
-        queued = decode(service.outbox.read().where("publicado_en IS NULL").selectExpr("topico", "tipo", "payload AS cuerpo"))
-        assert_rows(queued.join(transfers, "transferencia_id").select("cuenta_origen", "cuenta_destino", "monto", "estado"), accepted)
+        queued = decode(
+            service.outbox.read().where("publicado_en IS NULL").selectExpr("topico", "tipo", "payload AS cuerpo")
+        )
+        assert_rows(
+            queued.join(transfers, "transferencia_id").select("cuenta_origen", "cuenta_destino", "monto", "estado"),
+            accepted,
+        )
+
+    on_all_tables(check)
+
+
+def test_a_retry_is_answered_with_the_transfer_that_took_its_key(on_all_tables):
+    def check(session, folder):
+        stored = sorted(read_rows(folder, "transferencia"), key=itemgetter("creada_en", "id"))
+        desk, owners, expected = Desk(stored), {row["clave_idempotencia"]: row for row in reversed(stored)}, []
+        terms = itemgetter("cuenta_destino", "monto")
+        for request in requests_in(folder):
+            key, result = f"{request['cuenta_origen']}:{request['clave']}", desk.take(request)
+            if result == "ACEPTADA":
+                owners[key] = request | {"estado": "PENDIENTE"}
+            elif result == "REPETIDA":
+                expected.append(
+                    (request["solicitud_id"], key, owners[key]["estado"], terms(request) == terms(owners[key]))
+                )
+        assert_rows(idempotent_request(session, folder).drop("transferencia_id"), expected)
 
     on_all_tables(check)
 
@@ -138,8 +173,12 @@ def test_bulk_submissions_share_the_quota(on_all_tables):
         desk, amounts = Desk(), defaultdict(list)
         for request in requests_in(folder):
             if request["lote_id"] is not None:
-                amounts[request["lote_id"]].append(request["monto"] if desk.take(request | {"clave": None}) == "ACEPTADA" else 0)
-        expected = [(batch, len(taken) - taken.count(0), taken.count(0), sum(taken)) for batch, taken in amounts.items()]
+                amounts[request["lote_id"]].append(
+                    request["monto"] if desk.take(request | {"clave": None}) == "ACEPTADA" else 0
+                )
+        expected = [
+            (batch, len(taken) - taken.count(0), taken.count(0), sum(taken)) for batch, taken in amounts.items()
+        ]
         assert_rows(jobs.job_bulk_transfers(session, folder), expected)
 
     on_all_tables(check)
@@ -164,7 +203,9 @@ def test_whole_saga(on_all_tables):
         quota = Table(area / "cupo_diario", QUOTA_SCHEMA).read()
         assert_rows(quota.where("reservado != 0").select("cupo_id", "reservado"), desk.quota_rows())
         assert_rows(Table(area / "transferencia", SCHEMAS["transferencia"]).read().select("estado", "motivo"), endings)
-        events = decodable(decode(session.read.parquet((area / "evento_registrado").path).select("topico", "tipo", "cuerpo")))
+        events = decodable(
+            decode(session.read.parquet((area / "evento_registrado").path).select("topico", "tipo", "cuerpo"))
+        )
         sagas = events.groupBy("transferencia_id").agg(F.max("estado_final"), F.max("motivo"), F.count("*"))
         assert_rows(sagas.drop("transferencia_id"), [(*ending, 3) for ending in endings])
 

@@ -33,7 +33,9 @@ STREAMS = {
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 def test_stream_matches_its_sql(on_all_tables, stream):
-    on_all_tables(lambda session, folder: assert_matches_sql(stream(session, folder, instalments=3), STREAMS[stream], folder))
+    on_all_tables(
+        lambda session, folder: assert_matches_sql(stream(session, folder, instalments=3), STREAMS[stream], folder)
+    )
 
 
 def test_relay_sends_in_order_and_marks_everything(on_all_tables):
@@ -85,7 +87,14 @@ def test_quota_is_enforced_in_logging_order(on_all_tables):
             if Desk().take(request) in ("ACEPTADA", "CUPO_EXCEDIDO"):
                 tallies[request["cuenta_origen"], request["fecha"]][desk.take(request)] += 1
         expected = [
-            (*day, tally["ACEPTADA"], tally["REPETIDA"], tally["CUPO_EXCEDIDO"], desk.reserved[day], QUOTA - desk.reserved[day])
+            (
+                *day,
+                tally["ACEPTADA"],
+                tally["REPETIDA"],
+                tally["CUPO_EXCEDIDO"],
+                desk.reserved[day],
+                QUOTA - desk.reserved[day],
+            )
             for day, tally in tallies.items()
         ]
         assert_rows(saga.stream_daily_quota(session, folder), expected)
@@ -105,7 +114,9 @@ def check_settlement(session, folder, area=None):
     replies, service = saga.stream_settlement(session, folder, area.path), AccountService(area)
     assert_rows(replies.drop("respuesta_id"), expected)
     assert_rows(service.accounts.read().select("cuenta_id", "saldo_final"), balances.items())
-    answers = [tuple(row.values()) for row in rows_of(replies.select("respuesta_id", "evento_id", "motivo", "saldo_origen"))]
+    answers = [
+        tuple(row.values()) for row in rows_of(replies.select("respuesta_id", "evento_id", "motivo", "saldo_origen"))
+    ]
     assert len(set(answers)) == len({answer[0] for answer in answers}) == len(handled)
     assert_rows(decode(service.topics.read()).select("evento_id", "causa_evento_id", "motivo", "saldo_origen"), answers)
 
@@ -133,5 +144,7 @@ def test_live_saga_ends_like_one_handled_instalment_by_instalment(spark, odd_dir
                 if not applied:
                     desk.release(request)
             expected.append((request["solicitud_id"], result, *ending))
-    assert_rows(outcomes.select("solicitud_id", "resultado", "estado", "motivo", "estado_auditado", "eventos"), expected)
+    assert_rows(
+        outcomes.select("solicitud_id", "resultado", "estado", "motivo", "estado_auditado", "eventos"), expected
+    )
     assert_rows(live.accounts.accounts.read().select("cuenta_id", "saldo_final"), balances.items())
