@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 from importlib import import_module
 
 from cuadre import jobs, learning, plans, streaming
@@ -37,9 +38,10 @@ def _list(_: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    function = catalogue()[options.name]
-    writes = "work_dir" in inspect.signature(function).parameters
-    result = function(build_session(), options.data_dir, **({"work_dir": options.work_dir} if writes else {}))
+    spark, function = build_session(options.master), catalogue()[options.name]
+    if "work_dir" in inspect.signature(function).parameters:
+        function = partial(function, work_dir=options.work_dir)
+    result = function(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -49,7 +51,7 @@ def _run(options: argparse.Namespace) -> int:
 
 def _launch(options: argparse.Namespace) -> int:
     policy = replace(DEFAULT_POLICY, discard_tolerance=options.tolerance, skip_limit=options.skip_limit)
-    area = Folder(build_session(), options.work_dir)
+    area = Folder(build_session(options.master), options.work_dir)
     result = launch(options.job, area, options.data_dir, options.csv_dir, policy, options.waits)
     print(json.dumps(result.as_record(), default=str))
     return result.exit_code
@@ -57,6 +59,7 @@ def _launch(options: argparse.Namespace) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cuadre", description=__doc__)
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name and describe everything that can be run").set_defaults(action=_list)
 

@@ -69,5 +69,7 @@ def join_notes(*notes: Column) -> Column:
 
 def stable_id(purpose: str, source: Column) -> Column:
     """A UUID-shaped id derived from ``source``, so that a retried task or rerun hands out the same ids."""
-    digest = F.sha2(F.concat(F.lit(f"{purpose}|"), source.cast("string")), 256)
-    return F.regexp_replace(digest, r"^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    shaped = F.sha2(F.concat(F.lit(f"{purpose}|"), source.cast("string")), 256).substr(1, 32)
+    for position in (9, 14, 19, 24):
+        shaped = F.overlay(shaped, F.lit("-"), position, 0)
+    return shaped

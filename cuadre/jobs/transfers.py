@@ -17,6 +17,7 @@ from cuadre.services.accounts import DEFAULT_INSTANCE
 from cuadre.services.intake import QUOTA_SCHEMA, IntakeService
 from cuadre.session import run_together
 from cuadre.sinks.tables import BatchLog, Table
+from cuadre.sources.messages import REQUESTED, envelope
 from cuadre.sources.tables import SCHEMAS, read_table
 from cuadre.storage import Folder, materialize, work_area
 
@@ -74,16 +75,18 @@ def run_sagas(requests: DataFrame, accounts: DataFrame, policy: Policy = DEFAULT
 
 def _saga_events(sagas: DataFrame) -> DataFrame:
     """The request, answer and closing event of each saga."""
-    transfer, at = F.col("transferencia_id"), F.col("recibida_en")
-    request = intake.request_event(transfer, at)
-    answer = settlement.answer_event(
-        evento_id=settlement.answer_id(request["evento_id"]),
-        causa_evento_id=request["evento_id"],
-        procesado_por=F.lit(DEFAULT_INSTANCE),
-        ocurrido_en=at,
+    transfer = F.col("transferencia_id")
+    identified = (
+        sagas.withColumns({"transferencia_id": intake.transfer_id(), "ocurrido_en": F.col("recibida_en")})
+        .withColumn("causa_evento_id", intake.request_event_id(transfer))
+        .withColumn("respuesta_id", settlement.answer_id(F.col("causa_evento_id")))
     )
-    events = F.array(request, answer, intake.closing_event(transfer, "resultado", at))
-    return sagas.withColumn("transferencia_id", intake.transfer_id()).select(F.inline(events), at.alias("ocurrido_en"))
+    events = F.array(
+        envelope(REQUESTED, evento_id="causa_evento_id"),
+        settlement.answer_event(evento_id="respuesta_id", procesado_por=F.lit(DEFAULT_INSTANCE)),
+        intake.closing_event(transfer, "resultado", "ocurrido_en"),
+    )
+    return identified.select(F.inline(events), "ocurrido_en")
 
 
 def close_books(accounts: DataFrame, payments: DataFrame, area: Folder) -> DataFrame:

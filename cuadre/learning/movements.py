@@ -20,12 +20,10 @@ _FALLBACK_TYPE = "compra"
 
 
 def _tokens() -> Column:
-    """Every word of the description, the amount's sign, and the sign paired with the leading word and the size."""
-    words = F.split(lower_ascii(F.coalesce("descripcion", F.lit(""))), " ")
-    sign = F.coalesce(F.signum("monto").cast("int").cast("string"), F.lit("none"))
-    digits = F.floor(F.log10(F.abs("monto"))).cast("string")
-    traits = (("sign",), ("lead", F.get(words, 0)), ("size", digits))
-    return F.concat(words, F.array(*(F.concat_ws(" ", F.lit(name), sign, *parts) for name, *parts in traits)))
+    """Every word of the description and the amount's number of digits. The leading word carries the amount's sign."""
+    sign = F.coalesce(F.signum("monto").cast("string"), F.lit("none"))
+    words = F.split(F.concat_ws("|", sign, lower_ascii(F.col("descripcion"))), " ")
+    return F.array_append(words, F.concat_ws(" ", F.lit("digits"), F.floor(F.log10(F.abs("monto"))).cast("string")))
 
 
 def learn_movement_type(spark: SparkSession, data_dir: str, train_before: date = date(2024, 7, 1)) -> DataFrame:

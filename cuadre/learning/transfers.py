@@ -22,24 +22,30 @@ def _strain() -> Column:
     return F.log(F.greatest("monto", F.lit(1))) - F.log(F.greatest("apertura_origen", F.lit(1)))
 
 
+def _risk_features() -> Column:
+    balance = F.col("apertura_origen")
+    missing = F.isnull("existe_origen") | F.isnull("existe_destino")
+    flags = (missing, ~missing & (balance.isNull() | F.isnull("apertura_destino")), balance < 1)
+    # The strain is squashed, so that a few enormous ratios cannot flatten the slope for all the others.
+    measures = (F.log(F.greatest("monto", F.lit(1))), F.when(balance >= 1, F.tanh(_strain() / 2)))
+    return F.array(*(F.zeroifnull(feature.cast("double")) for feature in (*measures, *flags)))
+
+
 def learn_rejection_risk(spark: SparkSession, data_dir: str, train_before: date = date(2024, 8, 28)) -> DataFrame:
     """Fit a logistic regression on transfers closed before a date, and score all other transfers.
 
-    The features are known when a transfer is requested: how much it strains the origin's balance, and whether
-    either account is unusable. Nothing about its outcome goes in.
+    The features are known when a transfer is requested: its size, how much it strains the origin's balance, and
+    whether an account is missing, has no balance or is empty. Nothing about its outcome goes in.
     """
     transfers = with_opening_balances(
         read_table(spark, data_dir, "transferencia"), read_table(spark, data_dir, "cuenta")
     )
     rejected = F.when(F.col("estado").isin(COMPLETED, DECLINED), F.col("estado") == DECLINED)
-    unusable = F.isnull("apertura_origen") | F.isnull("apertura_destino")
-    # Squashed, so that a few empty accounts with enormous ratios cannot flatten the slope for all the others.
-    features = F.array(F.tanh(_strain() / 2), unusable.cast("double"))
     training = F.col("entrena")
     examples = materialize(
         transfers.select(
             F.col("id").alias("transferencia_id"),
-            features.alias("rasgos"),
+            _risk_features().alias("rasgos"),
             rejected.alias("rechazada"),
             (rejected.isNotNull() & (F.col("fecha") < train_before)).alias("entrena"),
         ),

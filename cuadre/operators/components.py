@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cuadre.operators import kernels
 from cuadre.operators.keyed import lookup
 from cuadre.operators.slices import small_rows
-from cuadre.storage import materialize
+from cuadre.storage import materialize_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,17 +17,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     the graph, so chains take logarithmically many passes, and a hub costs only a map-side minimum. Once few
     links remain, one task labels them, and the labels are handed back down through the passes.
     """
-    remaining = materialize(_simplified(links))
+    remaining = materialize_table(_simplified(links))
     merges = []
     while not merges or remaining.size > small_rows(links.sparkSession):
-        merged_into = materialize(_lowest_neighbours(remaining.rows, seed=len(merges))).rows
+        merged_into = materialize_table(_lowest_neighbours(remaining.rows, seed=len(merges))).rows
         merges.append(merged_into)
         contracted = _relabelled(_relabelled(remaining.rows, "a", merged_into), "b", merged_into)
-        remaining = materialize(_simplified(contracted))
+        remaining = materialize_table(_simplified(contracted))
 
     labels = remaining.rows.coalesce(1).mapInArrow(kernels.label_components, "node bigint, label bigint")
     for merged_into in reversed(merges):
-        labels = materialize(_relabelled(merged_into, "label", labels)).rows
+        labels = materialize_table(_relabelled(merged_into, "label", labels)).rows
     return labels
 
 

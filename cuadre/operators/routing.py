@@ -5,7 +5,7 @@ fields and names the first check that a bad line fails. The *lenient* one, used
 splits at every comma and keeps whatever has a readable key, date and amount.
 """
 
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions import amounts, dates, text
 from cuadre.operators.keyed import evaluate_once
+from cuadre.session import built_once
 from cuadre.sources.layouts import Kind, Layout
 
 WRITTEN, FILTERED, DISCARDED = "ESCRITA", "FILTRADA", "DESCARTADA"
@@ -77,12 +78,12 @@ def _parsed(lines: DataFrame, layout: Layout, strict: bool) -> DataFrame:
     return split_fields(lines, layout, strict).withColumn(EXACT_AMOUNT, exact).withColumns(typed)
 
 
-@cache
+@built_once
 def _cleaned_fields(strict: bool) -> Column:
     return (text.split_strictly if strict else text.split_leniently)(F.col("contenido"))
 
 
-@cache
+@built_once
 def _readers(layout: Layout, strict: bool) -> tuple[Column, dict[str, Column]]:
     """The exact amount, and one typed column per field, null where its text cannot be read."""
     readers = {
@@ -98,7 +99,7 @@ def _readers(layout: Layout, strict: bool) -> tuple[Column, dict[str, Column]]:
     return amounts.exact_amount(raw(layout.amount)), typed
 
 
-@cache
+@built_once
 def _strict_routing(layout: Layout) -> tuple[Column, dict[str, Column]]:
     """The position of the first failed check, and the columns that follow from it once it is in ``_failed``."""
     stages, fields, conditions, reasons = zip(*_strict_checks(layout))

@@ -94,5 +94,9 @@ def _sampled_quantiles(keys: DataFrame, size: int, slices: int) -> list[tuple[st
         return []
     expected = slices * _SAMPLES_PER_SLICE
     drawn = keys.sample(min(1.0, expected / size), seed=0).orderBy("group", "order").limit(2 * expected)
-    sample = drawn.select(F.to_json("group", EXACT_JSON_TIMES), F.to_json("order", EXACT_JSON_TIMES)).collect()
-    return [tuple(sample[len(sample) * cut // slices]) for cut in range(1, slices)] if sample else []
+    # Arrow export lets one task sort the sample; ``collect`` would merge it here once per input partition.
+    sample = drawn.select([F.to_json(name, EXACT_JSON_TIMES).alias(name) for name in keys.columns]).toArrow()
+    if not len(sample):
+        return []
+    picked = sample.take([len(sample) * cut // slices for cut in range(1, slices)])
+    return [(key["group"], key["order"]) for key in picked.to_pylist()]

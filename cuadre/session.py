@@ -1,10 +1,11 @@
-"""A Spark session with the settings that suit this library, and a way to overlap independent actions."""
+"""A Spark session with the settings that suit this library, and two ways to spend less time waiting for it."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they only affect speed and housekeeping.
@@ -15,14 +16,36 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_PLAIN_CHECKPOINT_FILES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+
+# Streams remember every id that they have seen, which outgrows the heap on real volumes.
+CLUSTER_SETTINGS = {"spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider"}
+
+# On one machine files are cheap to open, and the default checkpoint manager starts a process for every rename.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_FILES,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("cuadre").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    """Return a session with the recommended settings, overridden by ``settings``.
+
+    Without a ``master``, that of ``spark-submit`` applies and the session is set up for a cluster.
+    """
+    for_machine = LOCAL_SETTINGS if master and master.startswith("local") else CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName("cuadre").config(
+        map=RECOMMENDED_SETTINGS | for_machine | dict(settings or {})
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -34,3 +57,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def built_once(build: Callable) -> Callable:
+    """Keep the expressions that ``build`` returns for as long as the Spark context lives.
+
+    A large expression takes thousands of calls into the JVM to put together.
+    """
+    per_context = lru_cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: per_context(SparkContext.getOrCreate(), *arguments))

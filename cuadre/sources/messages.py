@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import EXACT_JSON_TIMES
 from cuadre.functions.money import MONEY
 from cuadre.operators.keyed import evaluate_once
+from cuadre.session import built_once
 from cuadre.sources.tables import read_for_parsing
 
 # Column, name in the JSON body, and type of every body field.
@@ -103,7 +104,7 @@ def decode(messages: DataFrame) -> DataFrame:
     return evaluate_once(messages, **{FAULT: fault}).withColumns(fields).drop("_sealed", "_body")
 
 
-@cache
+@built_once
 def _reading_steps() -> list[dict[str, Column]]:
     """From the text to ``_body``, a struct of JSON values that is null unless it is an object, and on to typed values.
 
@@ -133,7 +134,7 @@ def _typed(value: Column, sql_type: str) -> Column:
     return string if sql_type == "string" else F.regexp_extract(string, rf"^{_INSTANT}\z", 0).try_cast(sql_type)
 
 
-@cache
+@built_once
 def _verdict() -> tuple[Column, dict[str, Column]]:
     """The first fault of a message that has been read, and the fields of its type once that is in ``FAULT``."""
     body, fields, unreadable = F.col("_body"), {}, []

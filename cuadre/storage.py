@@ -97,8 +97,29 @@ class Materialized:
 def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     """Compute ``rows`` once into a reliable checkpoint, counting them and evaluating ``metrics`` on the way."""
     shared_folder(rows.sparkSession)
+    return _measured(rows, metrics, lambda observed: observed.checkpoint())
+
+
+def materialize_table(rows: DataFrame, **metrics: Column) -> Materialized:
+    """Like ``materialize``, but into a new Parquet table that lasts until the application ends.
+
+    Use it in loops over joins. A checkpoint inherits its plan's size estimate, which each join multiplies, until
+    planning grinds to a halt on numbers with millions of digits; a table has its true size.
+    """
+
+    def as_table(observed: DataFrame) -> DataFrame:
+        folder = work_area(rows.sparkSession, None, "scratch")
+        observed.write.parquet(folder.path)
+        files, path = folder._hadoop()
+        files.deleteOnExit(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+    return _measured(rows, metrics, as_table)
+
+
+def _measured(rows: DataFrame, metrics: dict[str, Column], store: Callable[[DataFrame], DataFrame]) -> Materialized:
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    stored = rows.observe(observation, F.count("*").alias("_size"), *aggregates).checkpoint()
+    stored = store(rows.observe(observation, F.count("*").alias("_size"), *aggregates))
     measured = observation.get
     return Materialized(stored, measured.pop("_size"), measured)

@@ -13,6 +13,7 @@ from cuadre.policy import DEFAULT_POLICY, Policy
 from cuadre.session import run_together
 from cuadre.sinks.tables import BatchLog, KeyedLog
 from cuadre.sources.layouts import TRANSACTIONS
+from cuadre.sources.legacy_files import read_lines
 from cuadre.sources.tables import LINE_SCHEMA, SCHEMAS, read_table
 from cuadre.storage import work_area
 from cuadre.streaming.runner import DEFAULT_INSTALMENTS, Replay, consumer
@@ -50,7 +51,7 @@ def stream_transaction_alerts(
     touches the combination, so earlier lines are never read again.
     """
     area = work_area(spark, work_dir, "transaction-alerts")
-    lines = Replay(read_table(spark, data_dir, TRANSACTIONS.source), "secuencia", area, instalments)
+    lines = Replay(read_lines(spark, data_dir, TRANSACTIONS), "secuencia", area, instalments)
     errors = BatchLog(area / "errores", f"{LINE_SCHEMA}, etapa string, campo string, motivo string")
     alerts = BatchLog(area / "alerta", _ALERT_SCHEMA)
     routed = route_strict(lines.stream, TRANSACTIONS).select(

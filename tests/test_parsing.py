@@ -63,7 +63,9 @@ def test_amounts_are_exact_at_any_length(spark):
     values = values.withColumn("exact", amounts.exact_amount(values.value))
     exact, rounded = F.col("exact"), amounts.to_money(F.col("exact"))
     facts = F.struct(exact, rounded, amounts.is_positive(exact), amounts.exceeds(exact, rounded, Decimal(2500)))
-    assert_rows(values.select("value", F.when(exact.isNotNull(), facts)), [(number, read(number)) for number in numbers])
+    assert_rows(
+        values.select("value", F.when(exact.isNotNull(), facts)), [(number, read(number)) for number in numbers]
+    )
 
 
 def test_absurd_exponents_cost_nothing(spark):

@@ -6,7 +6,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from cuadre.operators.intake import daily_quotas
+from cuadre.operators.intake import daily_quotas, request_event_id, transfer_id
 from cuadre.services.accounts import AccountService
 from cuadre.services.closing import ClosingService
 from cuadre.services.relay import OutboxRelay
@@ -132,9 +132,12 @@ def test_live_saga_ends_like_one_handled_instalment_by_instalment(spark, odd_dir
     live = saga.LiveSaga(area)
     desk, balances, expected = Desk(), balances_in(odd_dir), []
     assert live.intake.answers.batches() == [0, 1]
+    # Requests that arrive at the same instant leave the outbox in the order of their event ids.
+    event_ids = dict(live.intake.answers.read().select("solicitud_id", request_event_id(transfer_id())).collect())
     for batch in (0, 1):
         ids = {row["solicitud_id"] for row in rows_of(live.intake.answers.scan([batch]))}
         answered = [(request, desk.take(request)) for request in requests_in(odd_dir) if request["solicitud_id"] in ids]
+        answered.sort(key=lambda pair: (pair[0]["recibida_en"], event_ids[pair[0]["solicitud_id"]]))
         for request, result in answered:
             ending = [None] * 4
             if result == "ACEPTADA":
