@@ -9,8 +9,8 @@ from cuadre.jobs.loads import MOVEMENT_SCHEMA, TransactionsJob
 from cuadre.operators import enrichment, summaries
 from cuadre.operators.keyed import stack
 from cuadre.operators.ordered import numbered
-from cuadre.operators.routing import EXACT_AMOUNT, raw, route_strict
-from cuadre.plans.ingest import read_written
+from cuadre.operators.routing import route_strict
+from cuadre.plans.ingest import parse_once, read_written
 from cuadre.session import run_together
 from cuadre.sinks.error_files import ErrorFiles
 from cuadre.sinks.statement_report import StatementReport
@@ -42,8 +42,7 @@ def _ledger_job(spark: SparkSession, data_dir: str, work_dir: str | None) -> tup
 
 def _merge_export(job: TransactionsJob, data_dir: str) -> DataFrame:
     """Upsert the written transaction lines into the job's ledger, and return those lines."""
-    lines = read_written(job.area.spark, data_dir, TRANSACTIONS)
-    lines = materialize(lines.select("secuencia", *TRANSACTIONS.fields, EXACT_AMOUNT, raw("monto"))).rows
+    lines = parse_once(job.area.spark, data_dir, TRANSACTIONS).rows
     job.store(lines)
     return lines
 
@@ -113,8 +112,7 @@ def movement_append(spark: SparkSession, data_dir: str, work_dir: str | None = N
         return table.read().agg(F.max("id")).first()[0] or 0
 
     def with_new_ids() -> DataFrame:
-        lines = read_written(spark, data_dir, MOVEMENTS).select("secuencia", *MOVEMENTS.fields, EXACT_AMOUNT)
-        parsed, last_id = run_together(spark, lambda: materialize(lines), highest_id)
+        parsed, last_id = run_together(spark, lambda: parse_once(spark, data_dir, MOVEMENTS), highest_id)
         counted = numbered(parsed.rows, [], ["secuencia"], "id", parsed.size)
         return enrichment.add_sign_notes(counted).withColumn("id", F.col("id") + last_id)
 

@@ -29,6 +29,11 @@ def raw(field: str) -> Column:
     return F.col(f"texto_{field}")
 
 
+def parsed_columns(layout: Layout) -> list[Column | str]:
+    """What the rules for a written line need of it."""
+    return ["secuencia", *layout.fields, EXACT_AMOUNT, raw(layout.amount)]
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """All lines but each file's header."""
     return lines.where(F.col("linea") != 1)

@@ -20,9 +20,13 @@ APPLIED_IN_ACCOUNTS, REJECTED_IN_ACCOUNTS, UNKNOWN = "APLICADA_EN_CUENTAS", "REC
 
 
 def events_of(messages: DataFrame) -> DataFrame:
-    """The events among decodable messages. ``ocurrido_en`` falls back to the time of arrival."""
-    first = first_per_key(messages, ["evento_id"], ["secuencia"])
-    return first.withColumn("ocurrido_en", F.coalesce("ocurrido_en", "recibido_en"))
+    """The events among decodable messages."""
+    return with_event_time(first_per_key(messages, ["evento_id"], ["secuencia"]))
+
+
+def with_event_time(messages: DataFrame) -> DataFrame:
+    """Fill a missing ``ocurrido_en`` with the time of arrival."""
+    return messages.withColumn("ocurrido_en", F.coalesce("ocurrido_en", "recibido_en"))
 
 
 def fact_order() -> list[Column]:

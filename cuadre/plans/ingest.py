@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.operators import enrichment
-from cuadre.operators.routing import kept, route_lenient, route_strict, written
+from cuadre.operators.routing import kept, parsed_columns, route_lenient, route_strict, written
 from cuadre.policy import DEFAULT_POLICY, Policy
 from cuadre.sources.layouts import ACCOUNTS, MOVEMENTS, TRANSACTIONS, Layout
 from cuadre.sources.legacy_files import read_lines
+from cuadre.storage import Materialized, materialize
 
 
 def _validated(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
@@ -20,6 +21,11 @@ def read_written(spark: SparkSession, data_dir: str, layout: Layout) -> DataFram
     return written(route_strict(read_lines(spark, data_dir, layout), layout))
 
 
+def parse_once(spark: SparkSession, data_dir: str, layout: Layout) -> Materialized:
+    """The written lines without their raw text, stored for plans that read them twice. That is cheaper than parsing."""
+    return materialize(read_written(spark, data_dir, layout).select(parsed_columns(layout)))
+
+
 def read_kept(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """The lines of an export that lenient reading keeps, with their typed fields."""
     return kept(route_lenient(read_lines(spark, data_dir, layout), layout))
@@ -42,13 +48,13 @@ def validate_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_transaction_anomalies(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Incoming transactions, marked with a reason if they repeat another id's values or exceed the threshold."""
-    flagged = enrichment.flag_anomalies(read_written(spark, data_dir, TRANSACTIONS), policy)
+    flagged = enrichment.flag_anomalies(parse_once(spark, data_dir, TRANSACTIONS).rows, policy)
     return flagged.select("secuencia", *TRANSACTIONS.fields, "duplicado_de", "anomalia", "motivo_anomalia")
 
 
 def account_review_notes(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Incoming account lines that someone should look at: possible duplicates, zero balances and high ages."""
-    noted = enrichment.add_review_notes(read_written(spark, data_dir, ACCOUNTS), policy)
+    noted = enrichment.add_review_notes(parse_once(spark, data_dir, ACCOUNTS).rows, policy)
     return noted.where(F.isnotnull("observacion")).select("secuencia", "cuenta_id", "duplicado_de", "observacion")
 
 

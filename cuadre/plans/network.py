@@ -9,7 +9,7 @@ from cuadre.operators.components import connected_components
 from cuadre.operators.enrichment import ACCOUNT_MATCH, mark_duplicates
 from cuadre.operators.keyed import first_per_key, lookup
 from cuadre.operators.saga import COMPLETED
-from cuadre.plans.ingest import read_written
+from cuadre.plans.ingest import parse_once
 from cuadre.sources.layouts import ACCOUNTS
 from cuadre.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each line is linked only to the first of its matches, which connects the same accounts as linking every pair.
     """
-    lines = mark_duplicates(read_written(spark, data_dir, ACCOUNTS), ACCOUNT_MATCH, "cuenta_id")
+    lines = mark_duplicates(parse_once(spark, data_dir, ACCOUNTS).rows, ACCOUNT_MATCH, "cuenta_id")
     members = connected_components(lines.selectExpr("cuenta_id AS a", "duplicado_de AS b"))
     cases = members.groupBy("label").agg(F.min("node").alias("caso"), F.count("*").alias("cuentas"))
     return lookup(members, cases, ["label"], "inner").select(F.col("node").alias("cuenta_id"), "caso", "cuentas")

@@ -14,9 +14,9 @@ from cuadre.session import run_together
 from cuadre.sinks.tables import BatchLog, KeyedLog
 from cuadre.sources.layouts import TRANSACTIONS
 from cuadre.sources.legacy_files import read_lines
-from cuadre.sources.tables import LINE_SCHEMA, SCHEMAS, read_table
+from cuadre.sources.tables import LINE_SCHEMA, SCHEMAS, conform, read_table
 from cuadre.storage import work_area
-from cuadre.streaming.runner import DEFAULT_INSTALMENTS, Replay, consumer
+from cuadre.streaming.runner import DEFAULT_INSTALMENTS, Replay, consumer, first_copies
 
 _ALERT_SCHEMA = """
     secuencia bigint, id bigint, fecha date, monto decimal(19,2), tipo string, duplicado_de bigint,
@@ -24,6 +24,7 @@ _ALERT_SCHEMA = """
 _SESSION_SCHEMA = """
     sesion string, cuenta_id bigint, terminal string, abierta_en timestamp, consultas bigint, retiros bigint,
     monto_pedido decimal(38,2), invalidas bigint"""
+_CALL_SCHEMA = "llamada_id bigint, terminada_en timestamp, canal string, servicio string, codigo int, duracion_ms int"
 
 
 def stream_daily_summary(
@@ -98,21 +99,20 @@ def stream_atm_sessions(
         touched = seen.append(batch_id, rows).select("sesion")
         sessions.upsert(batch_id, atm.summarise_sessions(matching(seen.read(before=batch_id + 1), touched), policy))
 
-    log.feed(consumer(log.stream.where(F.isnotnull("sesion")).dropDuplicates(["operacion_id"]), area, summarise))
+    log.feed(consumer(first_copies(log.stream.where(F.isnotnull("sesion"))), area, summarise, "update"))
     return sessions.read()
 
 
 def health_windows(calls: DataFrame, lateness: str | None = None) -> DataFrame:
     """Calls, refusals, failures and slow calls per channel and service, in ten-minute windows every five minutes.
 
-    By default every late call counts. A ``lateness`` such as ``"1 day"`` sets a watermark that bounds the state.
+    By default every late call counts. A ``lateness`` such as ``"1 day"`` sets a watermark that closes old windows.
     """
     if lateness:
         calls = calls.withWatermark("terminada_en", lateness)
     status, duration = F.col("codigo"), F.col("duracion_ms")
     return (
-        calls.dropDuplicates(["llamada_id", "terminada_en"])
-        .groupBy("canal", "servicio", F.window("terminada_en", "10 minutes", "5 minutes").alias("inicio"))
+        calls.groupBy("canal", "servicio", F.window("terminada_en", "10 minutes", "5 minutes").alias("inicio"))
         .agg(
             F.count("*").alias("llamadas"),
             F.count_if(status == rules.BUSY_STATUS).alias("ocupadas"),
@@ -131,13 +131,17 @@ def stream_service_health(
     instalments: int = DEFAULT_INSTALMENTS,
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep a table of ``health_windows`` current as the call log arrives."""
+    """Keep failures and slowness per channel and service current, over sliding ten-minute windows.
+
+    One query drops the copies from the call log, and a second one aggregates what the first has written.
+    """
     area = work_area(spark, work_dir, "service-health")
-    calls = read_table(spark, data_dir, "llamada").select(
-        "llamada_id", "terminada_en", "canal", "servicio", "codigo", "duracion_ms"
-    )
-    log = Replay(calls, "llamada_id", area, instalments)
-    changed = health_windows(log.stream, lateness)
+    log = Replay(conform(read_table(spark, data_dir, "llamada"), _CALL_SCHEMA), "llamada_id", area, instalments)
+    calls = BatchLog(area / "llamada", _CALL_SCHEMA)
+    changed = health_windows(calls.stream(), lateness)
     windows = KeyedLog(area / "salud_servicio", changed.schema.toNullable().toDDL(), ["canal", "servicio", "inicio"])
-    log.feed(consumer(changed, area, windows.upsert, "update"))
+    log.feed(
+        consumer(first_copies(log.stream), area / "sin_copias", calls.append, "update"),
+        consumer(changed, area, windows.upsert, "update"),
+    )
     return windows.read()

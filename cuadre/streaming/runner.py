@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,6 +12,8 @@ from cuadre.storage import Folder, materialize
 
 DEFAULT_INSTALMENTS = 2
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def consumer(
     stream: DataFrame, area: Folder, handle: Callable[[int, DataFrame], object], mode: str = "append"
@@ -32,17 +34,39 @@ def consumer(
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
 
 
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. The query must run in update mode.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies on the map side, so a row that was sent over and over does
+    not flood one task. In a stream the current time is that of the batch, also when the batch is repeated.
+    """
+    stamped = stream.withColumn("_seen_at", F.current_timestamp())
+    seen = stamped.groupBy(stream.columns).agg(F.min("_seen_at").alias("_seen_at"))
+    return seen.where(F.col("_seen_at") == F.current_timestamp()).drop("_seen_at")
+
+
 @contextmanager
-def running(consumers: Sequence[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
+def running(spark: SparkSession, consumers: Sequence[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
     """Start the consumers side by side, and stop them all on the way out."""
     with ExitStack() as cleanup:
         queries = []
         for writer in consumers:
-            queries.append(writer.trigger(processingTime="50 milliseconds").start())
+            queries.append(_start(spark, writer.trigger(processingTime="50 milliseconds")))
             cleanup.callback(queries[-1].stop)
         yield queries
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query commits one state store per shuffle partition in every batch. If no number is set, take one per core."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        return writer.start()
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
+
+
 def catch_up(*queries: StreamingQuery) -> None:
     """Wait until each query in turn has handled everything that has reached its source."""
     for query in queries:
@@ -77,7 +101,7 @@ class Replay:
 
     def feed(self, *consumers: DataStreamWriter) -> None:
         """Run the consumers, listed from upstream to downstream, until they have handled the whole table."""
-        with running(consumers) as queries:
+        with running(self.rows.sparkSession, consumers) as queries:
             catch_up(*queries)
             for _ in self.arrivals():
                 catch_up(*queries)

@@ -45,9 +45,10 @@ def stopped_before_publishing(name: str):
         (loads.job_annual_statements, loads_sql.STATEMENTS_AFTER_LOAD, "/informe_anual/"),
         (provisioning.job_initial_load, provisioning_sql.INITIAL_LOAD_REPORT, "/movimiento_anual/"),
         (monitors.stream_daily_summary, monitors_sql.DAILY_SUMMARY, "/changes/batch=1"),
+        (monitors.stream_service_health, monitors_sql.HEALTH_WINDOWS, "/llamada/batch=0"),
         (topics.stream_audit_log, topics_sql.AUDIT_LOG, "/evento_registrado/batch=0"),
     ],
-    ids=["daily", "interest", "annual", "initial", "summary stream", "audit stream"],
+    ids=["daily", "interest", "annual", "initial", "summary stream", "health stream", "audit stream"],
 )
 def test_rerun_after_a_stop(spark, odd_dir, area, run, sql, stop):
     with stopped_before_publishing(stop):

@@ -10,10 +10,12 @@ from cuadre.operators.intake import daily_quotas, request_event_id, transfer_id
 from cuadre.services.accounts import AccountService
 from cuadre.services.closing import ClosingService
 from cuadre.services.relay import OutboxRelay
+from cuadre.sinks.tables import BatchLog
 from cuadre.sources.messages import REQUESTED, decode, is_type, read_decodable
 from cuadre.sources.tables import read_table
 from cuadre.storage import work_area
 from cuadre.streaming import monitors, monitors_sql, saga, saga_sql, topics, topics_sql
+from cuadre.streaming.runner import catch_up, consumer, first_copies, running
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.one_by_one import QUOTA, Desk, balances_in, requests_in, transfer
 from tests.tables import read_rows
@@ -38,6 +40,16 @@ def test_stream_matches_its_sql(on_all_tables, stream):
     )
 
 
+def test_a_copy_in_a_later_batch_is_dropped(spark):
+    area = work_area(spark, None, "test")
+    arriving, distinct = BatchLog(area / "arriving", "id bigint"), BatchLog(area / "distinct", "id bigint")
+    with running(spark, [consumer(first_copies(arriving.stream()), area, distinct.append, "update")]) as queries:
+        for size in (2, 4):
+            arriving.append_next(spark.range(size).union(spark.range(size)))
+            catch_up(*queries)
+    assert_rows(distinct.scan([0, 1]), [(0, 0), (1, 0), (2, 1), (3, 1)])
+
+
 def test_relay_sends_in_order_and_marks_everything(on_all_tables):
     def check(session, folder):
         area = work_area(session, None, "test")
