@@ -27,7 +27,8 @@ def null_if_empty(text: Column) -> Column:
 def split_strictly(line: Column) -> Column:
     """The trimmed and unquoted fields between the commas that have an even number of double quotes before them."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_QUOTE_AWARE_FIELD), 1)
-    return F.transform(F.transform(fields, trim), unquote)
+    unquoted = F.transform(F.transform(fields, trim), unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(split_leniently(line))
 
 
 def split_leniently(line: Column) -> Column:

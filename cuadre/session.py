@@ -25,8 +25,12 @@ RECOMMENDED_SETTINGS = {
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _PLAIN_CHECKPOINT_FILES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
-# Streams remember every id that they have seen, which outgrows the heap on real volumes.
-CLUSTER_SETTINGS = {"spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider"}
+CLUSTER_SETTINGS = {
+    # Streams remember every id that they have seen, which outgrows the heap on real volumes.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    # Observed counts arrive as listener events, which must not be dropped among those of many thousands of tasks.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
+}
 
 # On one machine files are cheap to open, and the default checkpoint manager starts a process for every rename.
 LOCAL_SETTINGS = {

@@ -18,7 +18,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def consumer(
     stream: DataFrame, area: Folder, handle: Callable[[int, DataFrame], object], mode: str = "append"
 ) -> DataStreamWriter:
-    """A query, not yet started, that passes each micro-batch with its number to ``handle``.
+    """A query, not yet started, that passes each micro-batch that has rows, with its number, to ``handle``.
 
     Its checkpoint lies in ``area``. After a stop Spark offers the unfinished batch again under the same number,
     which makes output exactly-once as long as ``handle`` writes by batch number.
@@ -28,7 +28,9 @@ def consumer(
         # A stateful query hands over its batch in a session without adaptive execution, which hot keys need.
         in_main_session = no_rows(area.spark, batch.schema.toNullable()).unionByName(batch)
         # Computing it here makes the state stores commit exactly once, however often the handler reads the batch.
-        handle(batch_id, materialize(in_main_session).rows)
+        computed = materialize(in_main_session)
+        if computed.size:
+            handle(batch_id, computed.rows)
 
     checkpoint = (area / "checkpoint").path
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)

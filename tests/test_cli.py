@@ -1,4 +1,4 @@
-"""The command line, end to end from CSV files."""
+"""The command line, end to end from CSV files that are made up for the test."""
 
 import json
 from datetime import date

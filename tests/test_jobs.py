@@ -42,6 +42,7 @@ JOBS = {
     provisioning.job_initial_load: provisioning_sql.INITIAL_LOAD_REPORT,
     provisioning.job_legacy_migration: provisioning_sql.MIGRATED_PROFILES,
 }
+# Lines made up for the tests, one for each outcome.
 GOOD, FILTERED, BAD = "1,2024-01-01,10,debito", "2,2024-01-01,0,debito", "3,2024-01-01,10,otro"
 
 
