@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.summaries import summarise_days
 from cuadre.sources.tables import read_table
+from cuadre.storage import materialize
 
 _MIN_DAYS = 14
 
@@ -15,7 +16,7 @@ def learn_daily_volume(spark: SparkSession, data_dir: str, weeks: int = 4) -> Da
     Least squares has a closed form here: the trend is the slope pooled within weekdays, and each weekday's line runs
     through its own means. So the fit is two small aggregates over the daily totals, in which quiet days count as 0.
     """
-    days = summarise_days(read_table(spark, data_dir, "transaccion"))
+    days = materialize(summarise_days(read_table(spark, data_dir, "transaccion"))).rows
     calendar = (
         days.agg(F.min("fecha").alias("first"), F.max("fecha").alias("last"))
         .where(F.datediff("last", "first") + 1 >= _MIN_DAYS)

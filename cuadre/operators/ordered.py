@@ -30,7 +30,9 @@ def running_totals(
 
     ``order`` lists ascending keys that leave no ties, and terms must not be null. Each slice of a large group is
     summed on its own and then raised by the total of the slices before it, so the rows are shuffled once.
-    Pass ``size`` if the row count, or a close upper bound, is known.
+
+    Finding the slices and their totals takes extra scans of the keys, so ``rows`` should be stored data and not the
+    result of a shuffle. Pass ``size`` if the row count, or a close upper bound, is known.
     """
     slices = _slices_if_needed(rows, by, order, size)
     if slices is None:

@@ -16,11 +16,11 @@ from cuadre.sources.tables import read_table
 
 def account_movement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known account's movements by date, null dates last, numbered and with the net amount so far."""
-    movements = read_table(spark, data_dir, "movimiento_anual").drop("descripcion")
-    known = movements.join(read_table(spark, data_dir, "cuenta"), "cuenta_id", "left_semi")
-    terms = {"posicion": F.lit(1), "acumulado": F.coalesce("monto", F.lit(0))}
-    history = running_totals(known, ["cuenta_id"], [oldest_first("fecha"), "id"], terms, movements.count())
-    return history.select(
+    movements = read_table(spark, data_dir, "movimiento_anual").where(F.isnotnull("cuenta_id"))
+    terms = {"posicion": F.lit(1), "acumulado": F.zeroifnull("monto")}
+    history = running_totals(movements, ["cuenta_id"], [oldest_first("fecha"), "id"], terms)
+    known = history.join(read_table(spark, data_dir, "cuenta"), "cuenta_id", "left_semi")
+    return known.select(
         "id", "cuenta_id", "posicion", "fecha", "tipo_transaccion", "monto", F.col("acumulado").cast(TOTAL)
     )
 

@@ -1,5 +1,6 @@
 """Running consumers, and replaying a stored table to them as a stream."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
@@ -7,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cuadre.operators.slices import slice_rows
 from cuadre.sources.tables import no_rows
 from cuadre.storage import Folder, materialize
 
 DEFAULT_INSTALMENTS = 2
 
+_MAX_INSTALMENTS = 500
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -78,7 +81,10 @@ def catch_up(*queries: StreamingQuery) -> None:
 
 
 class Replay:
-    """A stored table as a stream, for backfills: its rows land in instalments that follow a numeric order."""
+    """A stored table as a stream, for backfills: its rows land in instalments that follow a numeric order.
+
+    A large table takes more than the given number of ``instalments``, so that each holds about one slice per core.
+    """
 
     def __init__(
         self, rows: DataFrame, order: Column | str, area: Folder, instalments: int = DEFAULT_INSTALMENTS
@@ -93,9 +99,8 @@ class Replay:
     def arrivals(self) -> Iterator[int]:
         """Land one instalment per step, each by a single rename. After a stop it goes on with the next one."""
         if not self.waiting.exists():
-            self.waiting.publish(
-                self.rows.withColumn("instalment", self._number()).write.partitionBy("instalment").parquet
-            )
+            divided = self.rows.withColumn("instalment", self._number())
+            self.waiting.publish(divided.write.partitionBy("instalment").parquet)
         numbers = [int(name.partition("=")[2]) for name in self.waiting.names() if name.startswith("instalment=")]
         for number in sorted(numbers):
             (self.waiting / f"instalment={number}").move_to(self.landed / f"instalment={number}")
@@ -109,6 +114,9 @@ class Replay:
                 catch_up(*queries)
 
     def _number(self) -> Column:
-        shares = [part / self.instalments for part in range(1, self.instalments)]
-        cuts = self.rows.agg(F.percentile_approx(self.order, shares, 1000)).first()[0] if shares else None
-        return sum(((self.order > cut).cast("int") for cut in cuts or []), F.lit(0))
+        spark = self.rows.sparkSession
+        full_batch = spark.sparkContext.defaultParallelism * slice_rows(spark)
+        count = max(self.instalments, min(math.ceil(self.rows.count() / full_batch), _MAX_INSTALMENTS))
+        shares = [part / count for part in range(1, count)]
+        cuts = self.rows.agg(F.percentile_approx(self.order, shares)).first()[0] if shares else None
+        return F.size(F.filter(F.lit(cuts), lambda cut: cut < self.order)) if cuts else F.lit(0)

@@ -1,5 +1,8 @@
 """Every report that SQL can state returns what its SQL does."""
 
+from dataclasses import replace
+from decimal import Decimal
+
 import pytest
 
 from cuadre.plans import (
@@ -24,6 +27,7 @@ from cuadre.plans import (
     transfers,
     transfers_sql,
 )
+from cuadre.policy import DEFAULT_POLICY
 from tests.comparing import assert_matches_sql
 
 REPORTS = {
@@ -90,3 +94,18 @@ def test_report_matches_its_sql(on_all_tables, report):
 def test_any_single_page_is_that_page_of_the_export(spark, sample_dir, page):
     sql = f"SELECT * FROM ({ledger_sql.PAGED_LEDGER}) WHERE pagina = {page}"
     assert_matches_sql(ledger.ledger_page(spark, sample_dir, page=page), sql, sample_dir)
+
+
+@pytest.mark.parametrize(
+    ("report", "setting", "value"),
+    [
+        (ingest.flag_transaction_anomalies, "anomaly_threshold", Decimal("800.5")),
+        (accounts.interest_projection, "loan_rate", Decimal("0.012345")),
+        (atm.atm_rule_breakdown, "withdrawal_cap", Decimal(60_000)),
+        (atm.atm_session_audit, "session_seconds", 30),
+    ],
+)
+def test_reports_follow_the_policy(spark, odd_dir, report, setting, value):
+    sql = REPORTS[report].replace(str(getattr(DEFAULT_POLICY, setting)), str(value))
+    assert sql != REPORTS[report]
+    assert_matches_sql(report(spark, odd_dir, policy=replace(DEFAULT_POLICY, **{setting: value})), sql, odd_dir)

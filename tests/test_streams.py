@@ -40,6 +40,11 @@ def test_stream_matches_its_sql(on_all_tables, stream):
     )
 
 
+def test_a_watermark_changes_nothing_for_calls_within_it(spark, odd_dir):
+    windows = monitors.stream_service_health(spark, odd_dir, lateness="3 days")
+    assert_matches_sql(windows, monitors_sql.HEALTH_WINDOWS, odd_dir)
+
+
 def test_a_copy_in_a_later_batch_is_dropped(spark):
     area = work_area(spark, None, "test")
     arriving, distinct = BatchLog(area / "arriving", "id bigint"), BatchLog(area / "distinct", "id bigint")
