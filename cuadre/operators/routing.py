@@ -70,8 +70,8 @@ def route_lenient(lines: DataFrame, layout: Layout) -> DataFrame:
     if layout.positive_only:
         unusable |= ~amounts.is_positive(F.col(EXACT_AMOUNT))
     outcome = F.when(F.col(FIELD_COUNT) < len(layout.fields), IGNORED).when(unusable, DISCARDED).otherwise(KEPT)
-    judged, is_kept = evaluate_once(_parsed(lines, layout, strict=False), desenlace=outcome), F.col("desenlace") == KEPT
-    return judged.withColumns({name: F.when(is_kept, F.col(name)) for name in layout.fields})
+    routed = evaluate_once(_parsed(lines, layout, strict=False), desenlace=outcome)
+    return routed.withColumns({name: F.when(F.col("desenlace") == KEPT, F.col(name)) for name in layout.fields})
 
 
 def kept(routed: DataFrame) -> DataFrame:

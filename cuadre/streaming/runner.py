@@ -1,9 +1,12 @@
 """Running consumers, and replaying a stored table to them as a stream."""
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from time import sleep
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +15,8 @@ from cuadre.operators.slices import slice_rows
 from cuadre.sources.tables import no_rows
 from cuadre.storage import Folder, materialize
 
+log = logging.getLogger(__name__)
+
 DEFAULT_INSTALMENTS = 2
 
 _MAX_INSTALMENTS = 500
@@ -50,34 +55,63 @@ def first_copies(stream: DataFrame) -> DataFrame:
     return seen.where(F.col("_seen_at") == F.current_timestamp()).drop("_seen_at")
 
 
+class Supervised:
+    """A running consumer that is restarted on its own, from its checkpoint, after each of the ``waits`` in seconds."""
+
+    def __init__(self, spark: SparkSession, writer: DataStreamWriter, waits: Sequence[float]) -> None:
+        self.spark = spark
+        self.writer = writer.trigger(processingTime="50 milliseconds")
+        self.waits = waits
+        self.query = self._start()
+
+    def catch_up(self) -> None:
+        """Wait until the consumer has handled everything that has reached its source."""
+        for wait in self.waits:
+            try:
+                return self._drain()
+            except StreamingQueryException as fault:
+                log.warning("restarting query %s in %s s: %s", self.query.id, wait, fault)
+                self.stop()
+                sleep(wait)
+                self.query = self._start()
+        return self._drain()
+
+    def stop(self) -> None:
+        self.query.stop()
+
+    def _drain(self) -> None:
+        # The first wait can be ended by a file listing that began before the latest files arrived.
+        self.query.processAllAvailable()
+        self.query.processAllAvailable()
+
+    def _start(self) -> StreamingQuery:
+        """Every batch commits one state store per shuffle partition. If no number is set, take one per core."""
+        if self.spark.conf.get(_SHUFFLE_PARTITIONS, None):
+            return self.writer.start()
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
+        try:
+            return self.writer.start()
+        finally:
+            self.spark.conf.unset(_SHUFFLE_PARTITIONS)
+
+
 @contextmanager
-def running(spark: SparkSession, consumers: Sequence[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
+def running(
+    spark: SparkSession, consumers: Sequence[DataStreamWriter], restart_waits: Sequence[float] = ()
+) -> Iterator[list[Supervised]]:
     """Start the consumers side by side, and stop them all on the way out."""
     with ExitStack() as cleanup:
-        queries = []
+        started = []
         for writer in consumers:
-            queries.append(_start(spark, writer.trigger(processingTime="50 milliseconds")))
-            cleanup.callback(queries[-1].stop)
-        yield queries
+            started.append(Supervised(spark, writer, restart_waits))
+            cleanup.callback(started[-1].stop)
+        yield started
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """A query commits one state store per shuffle partition in every batch. If no number is set, take one per core."""
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
-        return writer.start()
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
-
-
-def catch_up(*queries: StreamingQuery) -> None:
-    """Wait until each query in turn has handled everything that has reached its source."""
-    for query in queries:
-        # The first wait can be ended by a file listing that began before the latest files arrived.
-        query.processAllAvailable()
-        query.processAllAvailable()
+def catch_up(*consumers: Supervised) -> None:
+    """Let each consumer catch up in turn, from upstream to downstream."""
+    for supervised in consumers:
+        supervised.catch_up()
 
 
 class Replay:

@@ -142,9 +142,19 @@ def test_settlement_moves_money_once_and_repeats_its_answers(on_all_tables):
     on_all_tables(check_settlement)
 
 
-def test_live_saga_ends_like_one_handled_instalment_by_instalment(spark, odd_dir):
+def test_live_saga_ends_like_one_handled_in_turn_although_a_party_fails_once(spark, odd_dir, monkeypatch):
+    close, attempts = ClosingService.handle, []
+
+    def close_then_fail_once(service, batch_id, answers):
+        close(service, batch_id, answers)
+        attempts.append(batch_id)
+        if len(attempts) == 1:
+            raise OSError("outage made up for the test")
+
+    monkeypatch.setattr(ClosingService, "handle", close_then_fail_once)
     area = work_area(spark, None, "test")
     outcomes = saga.stream_live_saga(spark, odd_dir, area.path)
+    assert attempts == [0, 0, 1]
 
     live = saga.LiveSaga(area)
     desk, balances, expected = Desk(), balances_in(odd_dir), []
