@@ -6,18 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character up to U+0020 counts as padding.
-_PADDING = "".join(map(chr, range(0x21)))
+# Every character up to U+0020, the one before "!", counts as padding.
+_WITHOUT_PADDING = r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?"
 
 # A comma and the field after it. An unclosed quote runs to the end of the line. The quantifiers are
 # possessive, so lines of any length are matched in one pass without backtracking.
 _QUOTE_AWARE_FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
 
 
-
 def trim(text: Column) -> Column:
     """Remove spaces and control characters from both ends."""
-    return F.btrim(text, F.lit(_PADDING))
+    unpadded = (text >= "!") & (F.substring(text, -1, 1) >= "!")
+    return F.when(unpadded, text).otherwise(F.regexp_extract(text, _WITHOUT_PADDING, 0))
 
 
 def null_if_empty(text: Column) -> Column:

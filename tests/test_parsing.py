@@ -35,7 +35,7 @@ def test_strict_splitting_follows_the_parity_of_quotes(spark):
         fields = [line[start + 1 : end].strip(padding) for start, end in zip([-1, *commas], [*commas, len(line)])]
         return [f[1:-1].replace('""', '"').strip(padding) if len(f) > 1 and f[0] == f[-1] == '"' else f for f in fields]
 
-    lines = random_texts('aa,,""" \t\n\x00\xa0ñ\\', 12) | {'"a""b"' * 50_000 + ",c"}
+    lines = random_texts('aa,,""" \t\n\x00\xa0ñ\\', 12) | {'"a""b"' * 50_000 + ",c", " a😀\n" * 50_000, " " * 200_000}
     assert_maps(spark, text.split_strictly, {line: fields_of(line) for line in lines})
 
 
