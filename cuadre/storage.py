@@ -26,6 +26,12 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme, as libraries other than Spark need it."""
+        files, path = self._hadoop()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         files, path = self._hadoop()
         return files.exists(path)
