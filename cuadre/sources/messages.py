@@ -71,7 +71,8 @@ FAULT = "fallo"
 MESSAGE_SCHEMA = "secuencia bigint, topico string, tipo string, cuerpo string, recibido_en timestamp"
 DEAD_LETTER_SCHEMA = "secuencia bigint, topico_original string, tipo string, motivo string, cuerpo string"
 
-_INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?Z"
+_INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "1000000"}
 _WRITTEN_JSON = {"ignoreNullFields": "false", **EXACT_JSON_TIMES}
 
 
@@ -108,7 +109,7 @@ def decode(messages: DataFrame) -> DataFrame:
 def _reading_steps() -> list[dict[str, Column]]:
     """From the text to ``_body``, a struct of JSON values that is null unless it is an object, and on to typed values.
 
-    The parser is strict: an object that repeats a name is ambiguous and counts as malformed.
+    An object that repeats the name of a known field is ambiguous and counts as malformed.
     """
     text, body = F.col("cuerpo"), F.col("_body")
     members = ", ".join(f"{name} variant" for name, _ in BODY_FIELDS.values())
@@ -116,20 +117,40 @@ def _reading_steps() -> list[dict[str, Column]]:
     # body's own hash also catches whatever follows that value.
     seal = F.xxhash64(text)
     whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    parsed = F.when(whole, F.try_variant_get("_sealed", "$[0]", f"struct<{members}>"))
     return [
         {"_sealed": F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))},
-        {"_body": F.when(whole, F.try_variant_get("_sealed", "$[0]", f"struct<{members}>"))},
-        {column: _typed(body[name], sql_type) for column, (name, sql_type) in BODY_FIELDS.items()},
+        {"_body": parsed.when(F.isnull("_sealed"), _known_fields_only(text, members))},
+        {column: _typed(body, name, sql_type) for column, (name, sql_type) in BODY_FIELDS.items()},
     ]
 
 
-def _typed(value: Column, sql_type: str) -> Column:
-    """A JSON value as ``sql_type``; null if it is of another JSON type or does not fit."""
+def _known_fields_only(text: Column, members: str) -> Column:
+    """A slower reading that skips unknown fields, for bodies that the fast parser refuses for what those hold."""
+    known = "|".join(name for name, _ in BODY_FIELDS.values())
+    names = F.regexp_extract_all(text, F.lit(rf'"({known})"\s*:'))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"all":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    read = F.from_json(sealed, f"all array<struct<{members}, _seal bigint>>, _corrupt_record string", _STRICT_JSON)
+
+    def checked(result: Column) -> Column:
+        whole = result["_corrupt_record"].isNull() & (F.get(result["all"], 1)["_seal"] == seal)
+        return F.when(whole, F.get(result["all"], 0).dropFields("_seal"))
+
+    return F.when(names == F.array_distinct(names), F.transform(F.array(read), checked)[0])
+
+
+def _typed(body: Column, name: str, sql_type: str) -> Column:
+    """A field's JSON value as ``sql_type``; null if it is of another JSON type or does not fit."""
+    value = body[name]
     json_type = F.schema_of_variant(value)
     if sql_type == "bigint":
         return F.when(json_type == "BIGINT", value.try_cast(sql_type))
     if sql_type == MONEY:
-        return F.when(~json_type.isin("STRING", "BOOLEAN"), value.try_cast(sql_type))
+        # A number with an exponent or over 38 digits was parsed as a double, so its own digits are read again.
+        rounded = (json_type == "DOUBLE") & F.abs(value.try_cast("double")).between(1e-3, 1e18)
+        exact = F.from_json("cuerpo", f"{name} {sql_type}", _STRICT_JSON)[name]
+        return F.when(rounded, exact).when(~json_type.isin("STRING", "BOOLEAN"), value.try_cast(sql_type))
     string = F.when(json_type == "STRING", value.cast("string"))
     return string if sql_type == "string" else F.regexp_extract(string, rf"^{_INSTANT}\z", 0).try_cast(sql_type)
 

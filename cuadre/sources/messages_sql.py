@@ -15,7 +15,7 @@ def _money(name: str) -> str:
 
 
 def _instant(name: str) -> str:
-    shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?Z"
+    shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)"
     well_shaped = f"regexp_full_match({_string(name)}, '{shape}')"
     return f"CASE WHEN {well_shaped} THEN TRY_CAST(body ->> '{name}' AS TIMESTAMPTZ) END"
 

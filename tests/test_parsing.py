@@ -119,9 +119,13 @@ def test_message_faults(spark):
         ["{}", '{"eventoId":1,"transferenciaId":"t"}', '{"EventoId":"e","transferenciaId":"t"}'], "CAMPO"
     )
     extras = {
-        None: ['"monto":null', '"motivo":7', '"x":{"monto":"a"}', '"monto":99999999999999999.994'],
-        "JSON": ['"monto":NaN', '"monto":01', '"x":"\t"'],
+        None: [
+            *('"monto":null', '"motivo":7', '"x":{"monto":"a"}', '"monto":99999999999999999.994'),
+            *('"x":{"a":1,"a":2}', '"x":1,"x":2', f'"x":{"7" * 1200}', '"monto":1e-999999999'),
+        ],
+        "JSON": ['"monto":NaN', '"monto":01', '"x":"\t"', '"monto":tru', '"monto":1,"monto":2', '"x":1,"x":"\\q"'],
         "CAMPO": [
+            '"x":1,"x":2,"monto":"12"',
             *(f'"monto":{value}' for value in ('"12"', "true", "[1]", "1e17", "1e999999999", "99999999999999999.995")),
             *(f'"cuentaOrigen":{value}' for value in ('"1"', "1.5", 2**63)),
             *(f'"ocurridoEn":{value}' for value in ("1724687098", '""', '"2024-08-26"', '"2024-02-30T00:00:00Z"')),
@@ -150,6 +154,15 @@ def test_message_values_are_exact(strained):
     assert_rows(decoded.select(*expected), [expected])
 
 
+def test_exponents_offsets_and_odd_unknown_fields_cost_no_precision(spark):
+    body = """{"eventoId":"e", "transferenciaId":"t", "monto":1.234567890123456789E16, %s
+        "saldoOrigen":1.00499999999999999E0, "saldoDestino":null, "ocurridoEn":"2024-08-26T12:00:00-03:00"}"""
+    messages = [message(0, "Aplicada", body % unknown) for unknown in ("", '"x":{"a":1,"a":2},', f'"x":{"7" * 1200},')]
+    decoded = decode(spark.createDataFrame(messages, MESSAGE_SCHEMA))
+    expected = (None, Decimal("12345678901234567.89"), Decimal("1.00"), None, datetime(2024, 8, 26, 15, tzinfo=UTC))
+    assert_rows(decoded.select(FAULT, "monto", "saldo_origen", "saldo_destino", "ocurrido_en"), [expected] * 3)
+
+
 def test_csv_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     files = {"a b+c.csv": ["head", "", *(f"{n},ñ" for n in range(500))], "b.csv": ["head"], "c.csv": ["head", "x"]}
     for name, lines in files.items():
