@@ -1,15 +1,21 @@
 """Quantiles, distinct counts and heavy hitters from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import business_date
+from cuadre.functions.money import MONEY
+from cuadre.operators.keyed import lookup
 from cuadre.policy import DEFAULT_POLICY, Policy
 from cuadre.sources.tables import read_table
+from cuadre.storage import materialize
 
 # The rank error of a quantile is at most one over its accuracy; these leave a margin below 0.005 and 0.001.
 _LATENCY_ACCURACY = 1_000
 _AMOUNT_ACCURACY = 5_000
+_AMOUNT_SHARES = {"p90": 0.9, "p99": 0.99}
+# The sketch holds doubles, which keep 15 digits: any amount below ten trillion.
+_EXACT_AS_DOUBLE = 1e13
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _DISTINCT_REGISTER_BITS = 14
 
@@ -36,20 +42,33 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_anomaly_thresholds(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Upper amount quantiles per month and type (rank error below 0.001), beside the count over the fixed threshold."""
-    amount = F.col("monto")
-    # The sketch holds doubles, which keep up to 15 digits exactly: any amount below ten trillion.
-    quantiles = F.percentile_approx(amount, [0.9, 0.99], _AMOUNT_ACCURACY)
-    return (
-        read_table(spark, data_dir, "transaccion")
-        .dropna(subset=["fecha", "monto"])
-        .groupBy(_month(), "tipo")
-        .agg(
-            F.count("*").alias("transacciones"),
-            F.count_if(amount > policy.anomaly_threshold).alias("sobre_umbral"),
-            quantiles[0].alias("p90"),
-            quantiles[1].alias("p99"),
-        )
+    amount, group = F.col("monto"), F.struct(_month(), "tipo").alias("grupo")
+    rows = read_table(spark, data_dir, "transaccion").dropna(subset=["fecha", "monto"]).select(group, amount)
+    estimates = rows.groupBy("grupo").agg(
+        F.count("*").alias("transacciones"),
+        F.count_if(amount > policy.anomaly_threshold).alias("sobre_umbral"),
+        F.percentile_approx(amount.cast("double"), list(_AMOUNT_SHARES.values()), _AMOUNT_ACCURACY).alias("cuantiles"),
     )
+    estimates = materialize(estimates, largest=F.max(F.array_max(F.transform("cuantiles", F.abs))))
+    result = estimates.rows
+    for place, (name, share) in enumerate(_AMOUNT_SHARES.items()):
+        estimate = F.col("cuantiles")[place]
+        if (estimates.metrics["largest"] or 0) < _EXACT_AS_DOUBLE:
+            result = result.withColumn(name, estimate.cast(MONEY))
+        else:
+            stored = _stored_amounts(lookup(rows, estimates.rows, ["grupo"]), estimate, share)
+            result = result.join(stored.toDF("grupo", name), "grupo")
+    return result.select("grupo.*", "transacciones", "sobre_umbral", *_AMOUNT_SHARES)
+
+
+def _stored_amounts(rows: DataFrame, estimate: Column, share: float) -> DataFrame:
+    """Per group, that of the amounts which a double cannot tell from ``estimate`` whose rank is nearest ``share``."""
+    blurred = F.col("monto").cast("double")
+    candidate = F.when(blurred == estimate, F.col("monto")).alias("monto")
+    counted = rows.where(blurred <= estimate).groupBy("grupo", "transacciones", candidate).count()
+    reached = F.sum("count").over(Window.partitionBy("grupo").orderBy("monto")) >= share * F.col("transacciones")
+    ranked = counted.withColumn("enough", F.when(reached, F.col("monto")))
+    return ranked.groupBy("grupo").agg(F.coalesce(F.min("enough"), F.max("monto")))
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,3 +100,15 @@ def test_sketches_hold_with_far_more_values_than_they_can_keep(spark, tmp_path):
     folder = write_tables(tmp_path, transaccion=rows, movimiento_anual=rows)
     for check in (check_amount_quantiles, check_active_accounts, check_heavy_accounts):
         check(spark, folder)
+
+
+def test_quantiles_of_amounts_beyond_a_doubles_digits_are_stored_amounts(spark, tmp_path):
+    top = Decimal("99999999999999999.99")
+    amounts = {"a": [Decimal("999999999999999.99")], "b": [top], None: [top - Decimal(n) / 100 for n in range(100)]}
+    ledger = [{"fecha": date(2024, 1, 1), "tipo": kind, "monto": one} for kind, many in amounts.items() for one in many]
+    found = estimates.approx_anomaly_thresholds(spark, write_tables(tmp_path, transaccion=ledger))
+    assert {row["tipo"]: (row["p90"], row["p99"]) for row in rows_of(found)} == {
+        "a": (amounts["a"][0],) * 2,
+        "b": (top, top),
+        None: (Decimal("99999999999999999.89"), Decimal("99999999999999999.98")),
+    }
