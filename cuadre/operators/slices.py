@@ -6,6 +6,7 @@ a group larger than a slice is spread over several consecutive ones. The cuts on
 sample, results are the same.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import ArrayType
 from cuadre.functions.dates import EXACT_JSON_TIMES
 from cuadre.operators.keyed import evaluate_once
 
+log = logging.getLogger(__name__)
+
 GROUP = "_group"
 SLICE = "_slice"
 SPLIT = "_split"
@@ -65,14 +68,21 @@ class Slices:
 
 
 def plan_slices(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int, at_least: int | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    size: int,
+    at_least: int | None = None,
+    at_most: int | None = None,
 ) -> Slices:
     """Choose cuts for about ``size`` rows: ``at_least`` slices (one per core by default), more if they are large.
 
-    ``order`` lists ascending sort keys in which null comes first.
+    ``order`` lists ascending sort keys in which null comes first. With ``at_most``, slices grow instead beyond that.
     """
     spark = rows.sparkSession
     wanted = max(at_least or spark.sparkContext.defaultParallelism, math.ceil(size / slice_rows(spark)))
+    if (wanted := min(wanted, at_most or wanted)) > MAX_SLICES:
+        log.warning("%d rows need more than %d slices; each will hold about %d", size, MAX_SLICES, size // MAX_SLICES)
     key = F.struct(_packed(by or [F.lit(0)]).alias("group"), _packed(order).alias("order"))
     keys = rows.select(key.alias("key")).select("key.*")
 

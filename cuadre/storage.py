@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass, field
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -52,6 +54,23 @@ class Folder:
         summary = files.getContentSummary(path)
         return summary.getFileCount(), summary.getLength()
 
+    def stamp(self) -> str:
+        """A name for the present state of the path, which changes when a file is added, removed or replaced."""
+        files, path = self._hadoop()
+        state = (self.uri, files.getFileStatus(path).getModificationTime(), self.usage())
+        return sha256(repr(state).encode()).hexdigest()
+
+    def write_text(self, text: str) -> None:
+        """Make the path a small new file."""
+        files, path = self._hadoop()
+        with closing(files.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        files, path = self._hadoop()
+        with closing(files.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder. The target must not exist: nothing is ever replaced."""
         files, path = self._hadoop()
@@ -106,16 +125,17 @@ def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     return _measured(rows, metrics, lambda observed: observed.checkpoint())
 
 
-def materialize_table(rows: DataFrame, **metrics: Column) -> Materialized:
+def materialize_table(rows: DataFrame, *split_by: str, **metrics: Column) -> Materialized:
     """Like ``materialize``, but into a new Parquet table that lasts until the application ends.
 
     Use it in loops over joins. A checkpoint inherits its plan's size estimate, which each join multiplies, until
-    planning grinds to a halt on numbers with millions of digits; a table has its true size.
+    planning grinds to a halt on numbers with millions of digits; a table has its true size. A filter on one of the
+    ``split_by`` columns, which come last, reads only the rows that it selects.
     """
 
     def as_table(observed: DataFrame) -> DataFrame:
         folder = work_area(rows.sparkSession, None, "scratch")
-        observed.write.parquet(folder.path)
+        observed.write.partitionBy(*split_by).parquet(folder.path)
         files, path = folder._hadoop()
         files.deleteOnExit(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
