@@ -75,3 +75,8 @@ def newest_first(date: Column | str) -> Column:
 def oldest_first(date: Column | str) -> Column:
     """An ascending sort key that puts earlier dates first and null dates last."""
     return F.coalesce(F.unix_date(date).cast("bigint"), F.lit(2**32))
+
+
+def periods_between(first: Column, last: Column, length: int) -> Column:
+    """The starts of the periods of ``length`` that a span no longer than one of them touches, all in microseconds."""
+    return F.array_distinct(F.array(*(end - F.pmod(end, F.lit(max(length, 1))) for end in (first, last))))

@@ -9,15 +9,16 @@ from cuadre.jobs.loads import MOVEMENT_SCHEMA, TransactionsJob
 from cuadre.operators import enrichment, summaries
 from cuadre.operators.keyed import stack
 from cuadre.operators.ordered import numbered
-from cuadre.operators.routing import route_strict
+from cuadre.operators.routing import parsed_columns, route_strict, written
 from cuadre.plans.ingest import parse_once, read_written
 from cuadre.session import run_together
 from cuadre.sinks.error_files import ErrorFiles
 from cuadre.sinks.statement_report import StatementReport
 from cuadre.sinks.tables import BatchLog
+from cuadre.sources.deliveries import Deliveries
 from cuadre.sources.layouts import LAYOUTS, MOVEMENTS, TRANSACTIONS, Layout
 from cuadre.sources.legacy_files import read_lines
-from cuadre.sources.tables import read_table
+from cuadre.sources.tables import read_table, spread_for_parsing
 from cuadre.storage import materialize, work_area
 
 
@@ -69,15 +70,16 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str, work_dir: str | No
     A correction can move a day's last transaction elsewhere. That day keeps its old figures and shows as HUERFANO.
     """
     job, ledger = _ledger_job(spark, data_dir, work_dir)
+    days_before = job.current_days() if job.ledger.exists() else summaries.summarise_days(ledger)
     run_together(
         spark,
-        lambda: job.summary.upsert(summaries.summarise_days(ledger), ["fecha"]),
+        lambda: job.store_days(days_before),
         lambda: _merge_export(job, data_dir),
     )
     figures = ("total_debitos", "total_creditos", "cantidad_transacciones")
     before = job.summary.read().select("fecha", F.struct(*figures).alias("anterior"))
-    current_days = materialize(summaries.summarise_days(job.ledger.read())).rows
-    job.summary.upsert(current_days, ["fecha"])
+    current_days = materialize(job.current_days()).rows
+    job.store_days(current_days)
 
     action = (
         F.when(F.isnull("anterior"), "NUEVO")
@@ -98,30 +100,34 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str, work_dir: str | No
     )
 
 
-def movement_append(spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: int = 0) -> DataFrame:
-    """Append the movement export to the movement table under the next free ids, and return the new rows.
+def movement_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append the movement export to the movement table under the next free ids, and return all rows so appended.
 
-    ``delivery`` numbers the exports appended in one work area; one that is there already is not appended again.
+    Run again in the same work area, it appends just the lines that the export has gained.
     """
-    table = BatchLog(
-        work_area(spark, work_dir, "movements") / "movimiento_anual", f"secuencia bigint, {MOVEMENT_SCHEMA}"
-    )
+    area = work_area(spark, work_dir, "movements")
+    table = BatchLog(area / "movimiento_anual", f"secuencia bigint, {MOVEMENT_SCHEMA}")
 
     def highest_id() -> int:
         table.start_from(read_table(spark, data_dir, "movimiento_anual"))
-        return table.read().agg(F.max("id")).first()[0] or 0
+        return table.latest(F.max("id")) or 0
 
-    def with_new_ids() -> DataFrame:
-        parsed, last_id = run_together(spark, lambda: parse_once(spark, data_dir, MOVEMENTS), highest_id)
+    def with_new_ids(lines: DataFrame) -> DataFrame:
+        routed = route_strict(spread_for_parsing(lines, data_dir, MOVEMENTS.source), MOVEMENTS)
+        parsed, last_id = run_together(
+            spark, lambda: materialize(written(routed).select(parsed_columns(MOVEMENTS))), highest_id
+        )
         counted = numbered(parsed.rows, [], ["secuencia"], "id", parsed.size)
         return enrichment.add_sign_notes(counted).withColumn("id", F.col("id") + last_id)
 
-    return table.append(delivery, with_new_ids).drop("descripcion")
+    for number, lines in Deliveries(area, data_dir, MOVEMENTS.source).unfinished():
+        table.append(number, partial(with_new_ids, lines))
+    return table.scan([n for n in table.batches() if n != table.INITIAL_BATCH]).drop("batch", "descripcion")
 
 
 def annual_report_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the annual statement report straight from the movement export, and return its numbered lines."""
     movements = enrichment.add_sign_notes(read_written(spark, data_dir, MOVEMENTS))
     report = StatementReport(summaries.annual_statements(movements))
-    report.write(work_area(spark, work_dir, "annual-report") / "informe_anual")
+    report.write(work_area(spark, work_dir, "annual-report"))
     return report.lines()

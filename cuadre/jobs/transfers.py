@@ -1,7 +1,8 @@
 """Batch runs of the transfer and cash-machine services over a whole backlog.
 
-A work area stands for one run. Balances always start from the stored accounts, which are never changed, and all
-ids are derived from the requests, so repeating a run after a stop cannot move money twice.
+Balances always start from the stored accounts, which are never changed, and all ids are derived from the requests, so
+repeating a run after a stop cannot move money twice. Intake takes further requests into the same work area. The other
+jobs decide one backlog as a whole, and refuse a work area that belongs to other input.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,11 @@ from cuadre.operators.keyed import stack
 from cuadre.operators.saga import COMPLETED, DECLINED
 from cuadre.policy import DEFAULT_POLICY, Policy
 from cuadre.services.accounts import DEFAULT_INSTANCE
-from cuadre.services.intake import QUOTA_SCHEMA, IntakeService
+from cuadre.services.intake import IntakeService
+from cuadre.services.quota import QUOTA_SCHEMA
 from cuadre.session import run_together
 from cuadre.sinks.tables import BatchLog, Table
+from cuadre.sources.deliveries import Deliveries, require_same_input
 from cuadre.sources.messages import REQUESTED, envelope
 from cuadre.sources.tables import SCHEMAS, read_table
 from cuadre.storage import Folder, materialize, work_area
@@ -34,10 +37,15 @@ _ATM_JOURNAL_SCHEMA = """
 def job_transfer_intake(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Take in all requests on top of the stored transfers, and return each one's answer and the quota then reserved."""
+    """Take in all requests on top of the stored transfers, and return each one's answer and the quota then reserved.
+
+    Run again in the same work area, it takes in the requests that were logged since, after all earlier ones.
+    """
     service = IntakeService(work_area(spark, work_dir, "intake"), policy)
     service.start_from(read_table(spark, data_dir, "transferencia"))
-    answers = service.handle(0, read_table(spark, data_dir, "solicitud_transferencia"))
+    for number, requests in Deliveries(service.area, data_dir, "solicitud_transferencia").unfinished():
+        service.handle(number, requests)
+    answers = service.answers.scan(service.answers.batches())
     return intake.with_reserved(answers).select("solicitud_id", "fecha", "resultado", "reservado")
 
 
@@ -46,6 +54,7 @@ def job_bulk_transfers(
 ) -> DataFrame:
     """Take in the bulk submissions, which share the daily quota and carry no keys, and return a tally for each."""
     service = IntakeService(work_area(spark, work_dir, "bulk"), policy)
+    require_same_input(service.area, data_dir, ["solicitud_transferencia"], policy)
     submitted = read_table(spark, data_dir, "solicitud_transferencia").where(F.isnotnull("lote_id"))
     accepted = intake.is_accepted()
     return (
@@ -60,13 +69,8 @@ def job_bulk_transfers(
 
 
 def run_sagas(requests: DataFrame, accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The end of every request's saga when each one finishes before the next begins.
-
-    A transfer that the account service rejects has claimed its key, but its quota is back at once.
-    """
-    prepared = settlement.with_account_checks(intake.without_history(intake.with_date_and_key(requests)), accounts)
-    checks = [*intake.intake_checks(policy, key_spent_from=settlement.ACCOUNT_CHECKS), *settlement.funds_checks()]
-    cleared = clear(prepared, "cuenta_origen", intake.ARRIVAL_ORDER, checks, payee="cuenta_destino")
+    """The end of every request's saga when each one finishes before the next begins."""
+    cleared = intake.clear_sagas(intake.without_history(intake.with_date_and_key(requests)), accounts, policy)
     result = F.coalesce(intake.intake_refusal(), F.when(F.col("aplicada"), COMPLETED).otherwise(DECLINED))
     released = F.when(result == DECLINED, F.col("monto")).when(result == COMPLETED, 0).cast(MONEY)
     settled = settlement.with_balances_after(cleared, intake.ARRIVAL_ORDER)
@@ -110,6 +114,7 @@ def job_transfer_saga(
 ) -> DataFrame:
     """Run every request through intake, settlement and closing; write transfers, balances, quota and audit log."""
     area = work_area(spark, work_dir, "saga")
+    require_same_input(area, data_dir, ["solicitud_transferencia", "cuenta"], policy)
     requests, accounts = read_table(spark, data_dir, "solicitud_transferencia"), read_table(spark, data_dir, "cuenta")
     outcomes = BatchLog(area / "saga", _SAGA_SCHEMA).append(
         0, lambda: run_sagas(requests.drop("lote_id"), accounts, policy)
@@ -132,6 +137,7 @@ def job_atm_operations(
 ) -> DataFrame:
     """Answer the whole cash-machine log in order, write the closing balances, and return the stored journal."""
     area = work_area(spark, work_dir, "atm")
+    require_same_input(area, data_dir, ["operacion_cajero", "cuenta"], policy)
     log, accounts = read_table(spark, data_dir, "operacion_cajero"), read_table(spark, data_dir, "cuenta")
     journal = BatchLog(area / "diario_cajero", _ATM_JOURNAL_SCHEMA).append(
         0, lambda: atm.answer_requests(log, accounts, policy)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import micros_between
-from cuadre.functions.money import MONEY, cents, not_payable, total
+from cuadre.functions.dates import micros_between, periods_between
+from cuadre.functions.money import MONEY, TOTAL, cents, not_payable
 from cuadre.functions.rules import dispensing_fault
 from cuadre.operators.clearing import REFUSED_BY, Check, Limit, Veto, clear
-from cuadre.operators.keyed import first_per_key, lookup
+from cuadre.operators.keyed import first_per_key, lookup, stack
 from cuadre.operators.ordered import running_totals
 from cuadre.operators.settlement import INSUFFICIENT_FUNDS, NOT_POSITIVE
 from cuadre.policy import DEFAULT_POLICY, Policy
@@ -45,19 +45,68 @@ def session_state(policy: Policy = DEFAULT_POLICY) -> Column:
     )
 
 
-def summarise_sessions(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Valid and invalid requests per opened session, from a log without repeated rows."""
-    valid, kind = session_state(policy) == VALID, F.col("tipo")
-    return (
-        lookup(log.drop("cuenta_id"), sessions(log), ["sesion"], "inner")
-        .groupBy("sesion", "cuenta_id", "terminal_sesion", "abierta_en")
+def requests_after_openings(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Openings that may be their session's first, each with the requests that are valid if it is.
+
+    The log has no repeated rows, and may be a stream in any order. An opening is kept under its terminal and the period
+    of its time, and a request under the two periods in which its session can have opened. A group therefore holds what
+    one machine did in a few minutes, however long its session is used.
+    """
+    span, time, kind = policy.session_seconds * 1_000_000, F.unix_micros("ocurrido_en"), F.col("tipo")
+    periods = F.when(kind == OPENING, periods_between(time, time, span)).when(
+        kind.isin(INQUIRY, WITHDRAWAL), periods_between(time - span, time, span)
+    )
+    groups = (
+        log.withColumn("periodo", F.explode(periods))
+        .groupBy("sesion", "terminal", "periodo")
         .agg(
-            F.count_if(valid & (kind == INQUIRY)).alias("consultas"),
-            F.count_if(valid & (kind == WITHDRAWAL)).alias("retiros"),
-            total("monto", valid & (kind == WITHDRAWAL)).alias("monto_pedido"),
-            F.count_if(~valid & kind.isin(INQUIRY, WITHDRAWAL)).alias("invalidas"),
+            F.min(F.when(kind == OPENING, F.struct(*LOG_ORDER, "cuenta_id"))).alias("opening"),
+            F.collect_list(F.when(kind != OPENING, F.struct(time.alias("time"), "tipo", "monto"))).alias("requests"),
+        )
+    )
+    opened = F.unix_micros("opening.ocurrido_en")
+
+    def valid(wanted: str) -> Column:
+        return F.filter("requests", lambda one: (one["tipo"] == wanted) & one["time"].between(opened, opened + span))
+
+    asked = F.aggregate(valid(WITHDRAWAL), F.lit(0).cast(TOTAL), lambda so_far, one: _plus(so_far, one["monto"]))
+    return groups.where(F.isnotnull("opening")).select(
+        "sesion",
+        "terminal",
+        "opening.*",
+        F.size(valid(INQUIRY)).cast("bigint").alias("consultas"),
+        F.size(valid(WITHDRAWAL)).cast("bigint").alias("retiros"),
+        asked.alias("monto_pedido"),
+    )
+
+
+def _plus(so_far: Column, amount: Column) -> Column:
+    """Spark rounds the sum of a 38-digit decimal to fewer places, so one digit is left free."""
+    return (so_far.cast("decimal(37,2)") + F.zeroifnull(amount)).cast(TOTAL)
+
+
+def summarise_sessions(log: DataFrame, openings: DataFrame) -> DataFrame:
+    """Valid and invalid requests per opened session, from a log and its ``requests_after_openings``.
+
+    Both may be streams, in which an opening comes again whenever it has gained requests; its fullest row counts.
+    """
+    valid = F.col("consultas") + F.col("retiros")
+    figures = ("cuenta_id", "terminal", "consultas", "retiros", "monto_pedido")
+    candidates = openings.select("sesion", F.struct(*LOG_ORDER, (-valid).alias("fullest"), *figures).alias("opening"))
+    requests = log.where(F.col("tipo").isin(INQUIRY, WITHDRAWAL)).select("sesion")
+    return (
+        stack([requests, candidates])
+        .groupBy("sesion")
+        .agg(F.min("opening").alias("first"), F.count_if(F.isnull("opening")).alias("requests"))
+        .where(F.isnotnull("first"))
+        .select("sesion", "first.*", "requests")
+        .select(
+            "sesion",
+            *figures[:2],
+            F.col("ocurrido_en").alias("abierta_en"),
+            *figures[2:],
+            (F.col("requests") - valid).alias("invalidas"),
         )
-        .withColumnRenamed("terminal_sesion", "terminal")
     )
 
 

@@ -39,8 +39,11 @@ def mark_duplicates(lines: DataFrame, match: Sequence[str], identity: str) -> Da
     return lookup(lines, owners, match).withColumn("duplicado_de", F.nullif("duplicado_de", identity))
 
 
-def flag_anomalies(transactions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add ``duplicado_de``, ``anomalia`` and ``motivo_anomalia`` to written transaction lines."""
+def flag_anomalies(transactions: DataFrame, policy: Policy = DEFAULT_POLICY, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``duplicado_de``, ``anomalia`` and ``motivo_anomalia`` to written transaction lines.
+
+    Only lines that also agree on the columns ``within`` are duplicates of each other.
+    """
     threshold = policy.anomaly_threshold
     duplicate = F.col("duplicado_de").isNotNull()
     high = amounts.exceeds(F.col(EXACT_AMOUNT), F.col("monto"), threshold)
@@ -50,7 +53,7 @@ def flag_anomalies(transactions: DataFrame, policy: Policy = DEFAULT_POLICY) ->
         F.when(high, f") y monto sobre el umbral {threshold}").otherwise(")"),
     )
     high_reason = F.concat(F.lit("monto "), raw("monto"), F.lit(f" supera el umbral {threshold}"))
-    return mark_duplicates(transactions, TRANSACTION_MATCH, "id").withColumns(
+    return mark_duplicates(transactions, [*TRANSACTION_MATCH, *within], "id").withColumns(
         {"anomalia": duplicate | high, "motivo_anomalia": F.when(duplicate, duplicate_reason).when(high, high_reason)}
     )
 

@@ -5,10 +5,10 @@ Topics are not ordered among themselves, so events are applied in *fact order*:
 their step in the saga, then by arrival.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import micros_between
+from cuadre.functions.dates import periods_between
 from cuadre.functions.money import MONEY, without_trailing_zeros
 from cuadre.operators.keyed import first_per_key, lookup
 from cuadre.operators.ordered import numbered, running_totals
@@ -70,37 +70,45 @@ def rebuild_states(events: DataFrame) -> DataFrame:
 
     The list of steps puts all events of a transfer in one row. Use ``project_states`` where it is not needed.
     """
-    return (
-        events.withColumn("paso", _narration())
-        .groupBy("transferencia_id")
-        .agg(
-            current_state().alias("estado"),
-            last_fact(F.zeroifnull("monto").cast(MONEY), is_type(REQUESTED)).alias("monto"),
-            last_fact("procesado_por", is_answer()).alias("procesado_por"),
-            last_fact("motivo", is_type(REJECTED)).alias("motivo"),
-            was_compensated().alias("compensada"),
-            timeline(F.col("paso")).alias("pasos"),
-        )
+    step = F.struct(_state_set().alias("state"), is_type(CLOSED).alias("closes"), _narration().alias("text"))
+    rebuilt = events.groupBy("transferencia_id").agg(
+        current_state().alias("estado"),
+        last_fact(F.zeroifnull("monto").cast(MONEY), is_type(REQUESTED)).alias("monto"),
+        last_fact("procesado_por", is_answer()).alias("procesado_por"),
+        last_fact("motivo", is_type(REJECTED)).alias("motivo"),
+        was_compensated().alias("compensada"),
+        timeline(step).alias("pasos"),
     )
+    return rebuilt.withColumn("pasos", _story(F.col("pasos")))
 
 
 def _narration() -> Column:
-    """The sentence that an event adds to its transfer's story. A closing without a state repeats the one before it."""
-    so_far = Window.partitionBy("transferencia_id").orderBy(*fact_order()).rowsBetween(Window.unboundedPreceding, 0)
-    state = F.coalesce(F.last(_state_set(), ignorenulls=True).over(so_far), F.lit(UNKNOWN))
+    """The sentence that an event adds to its transfer's story; for a closing, what follows the state."""
     instance, reason = (F.coalesce(name, F.lit("null")) for name in ("procesado_por", "motivo"))
     released = F.col("cupo_liberado")
-    compensation = F.when(
-        released > 0, F.concat(F.lit(": COMPENSACION, cupo liberado "), without_trailing_zeros(released))
-    )
     return (
         F.when(is_type(REQUESTED), "1. solicitada: cupo reservado")
         .when(is_type(APPLIED), F.concat(F.lit("2. aplicada por "), instance))
         .when(is_type(REJECTED), F.concat(F.lit("2. rechazada por "), instance, F.lit(": "), reason))
-        .otherwise(F.concat_ws("", F.lit("3. cerrada "), state, compensation))
+        .when(released > 0, F.concat(F.lit(": COMPENSACION, cupo liberado "), without_trailing_zeros(released)))
     )
 
 
+def _story(steps: Column) -> Column:
+    """The sentences of some steps in fact order. A closing without a state repeats the last one before it."""
+    setters = F.array_compact(F.transform(steps, lambda step, place: F.when(step["state"].isNotNull(), place)))
+    spells = F.zip_with(
+        F.array_prepend(setters, 0),
+        F.array_append(setters, F.size(steps)),
+        lambda start, end: F.array_repeat(F.coalesce(F.get(steps, start)["state"], F.lit(UNKNOWN)), end - start),
+    )
+
+    def sentence(step: Column, state: Column) -> Column:
+        return F.concat_ws("", F.when(step["closes"], F.concat(F.lit("3. cerrada "), state)), step["text"])
+
+    return F.zip_with(steps, F.flatten(spells), sentence)
+
+
 def project_states(events: DataFrame) -> DataFrame:
     """One small row per transfer with its state so far. Works on a stream as well."""
     return events.groupBy("transferencia_id").agg(
@@ -113,22 +121,36 @@ def project_states(events: DataFrame) -> DataFrame:
 
 
 def answer_deadlines(events: DataFrame, seconds: int) -> DataFrame:
-    """Each request with its earliest answer within ``seconds`` either way, as clocks may be skewed, or ``vencida``."""
-    requests = events.where(is_type(REQUESTED)).selectExpr(
-        "evento_id", "transferencia_id", "ocurrido_en AS solicitada_en"
+    """Each request with its earliest answer within ``seconds`` either way, as clocks may be skewed, or ``vencida``.
+
+    Works on a stream as well, whichever comes first. A request is kept under the period of its time, and an answer
+    under the two periods in which it would be timely, so an id that is answered without end is still split by time.
+    """
+    reach, time = seconds * 1_000_000, F.unix_micros("ocurrido_en")
+    is_request = is_type(REQUESTED)
+    periods = F.when(is_request, periods_between(time, time, 2 * reach)).when(
+        is_answer() & F.isnotnull("causa_evento_id"), periods_between(time - reach, time + reach, 2 * reach)
+    )
+    answer = F.struct(time.alias("time"), "secuencia", "evento_id", "tipo")
+    met = (
+        events.withColumn("periodo", F.explode(periods))
+        .groupBy(F.coalesce("causa_evento_id", "evento_id").alias("solicitud"), "periodo")
+        .agg(
+            F.max(F.when(is_request, F.col("transferencia_id"))).alias("transferencia_id"),
+            F.max(F.when(is_request, F.col("ocurrido_en"))).alias("solicitada_en"),
+            F.collect_list(F.when(~is_request, answer)).alias("respuestas"),
+        )
     )
-    answers = events.where(is_answer()).selectExpr(
-        "causa_evento_id AS evento_id",
-        "evento_id AS respuesta_id",
-        "tipo AS respuesta_tipo",
-        "ocurrido_en",
-        "secuencia",
+    asked = F.unix_micros("solicitada_en")
+    earliest = F.array_min(F.filter("respuestas", lambda one: F.abs(one["time"] - asked) <= reach))
+    return met.where(F.isnotnull("solicitada_en")).select(
+        F.col("solicitud").alias("evento_id"),
+        "transferencia_id",
+        "solicitada_en",
+        earliest["evento_id"].alias("respuesta_id"),
+        earliest["tipo"].alias("respuesta_tipo"),
+        earliest.isNull().alias("vencida"),
     )
-    in_time = F.abs(micros_between("solicitada_en", "ocurrido_en")) <= seconds * 1_000_000
-    timely = lookup(answers, requests, ["evento_id"], "inner").where(in_time)
-    earliest = first_per_key(timely, ["evento_id"], ["ocurrido_en", "secuencia"])
-    verdicts = requests.join(earliest.select("evento_id", "respuesta_id", "respuesta_tipo"), "evento_id", "left")
-    return verdicts.withColumn("vencida", F.isnull("respuesta_id"))
 
 
 def arrival_inversions(events: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Aggregates over the ledger and the account movements. All combine on the map side."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,11 @@ def is_debit() -> Column:
     return F.col("tipo").eqNullSafe("debito")
 
 
-def summarise_days(ledger: DataFrame) -> DataFrame:
+def summarise_days(ledger: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Debits, credits, transactions and anomalies per date. Works on a stream as well."""
     return (
         ledger.where("fecha IS NOT NULL")
-        .groupBy("fecha")
+        .groupBy("fecha", *also_by)
         .agg(
             total("monto", is_debit()).alias("total_debitos"),
             total("monto", ~is_debit()).alias("total_creditos"),

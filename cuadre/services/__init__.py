@@ -3,4 +3,6 @@
 A service first stores the decisions of a batch in one table and derives its other tables from what it stored. Every
 write is keyed by the batch number and every read excludes that batch, so handling a batch again after a stop at any
 point completes the missing tables and changes nothing else.
+
+As a stream ``consumer``, a service finds what it knows of earlier batches in Spark's state store, not in its tables.
 """

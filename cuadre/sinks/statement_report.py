@@ -39,9 +39,13 @@ class StatementReport:
         """The report as rows of ``numero`` and ``texto``."""
         return numbered(self._unordered(), [], _LINE_ORDER, "numero", self.statements.size).select("numero", "texto")
 
-    def write(self, folder: Folder) -> None:
-        """Publish the report as UTF-8 text. A large one takes several part files, in order by their names."""
-        Versions(folder).publish(self._unordered().orderBy(*_LINE_ORDER).select("texto").write.text)
+    def write(self, area: Folder) -> None:
+        """Publish the report as UTF-8 text in place of any earlier one, which goes to ``historial``.
+
+        A large one takes several part files, in order by their names.
+        """
+        versions = Versions(area / "informe_anual", history=area / "historial" / "informe_anual")
+        versions.publish(self._unordered().orderBy(*_LINE_ORDER).select("texto").write.text)
 
     def _unordered(self) -> DataFrame:
         net, movements = self.statements.metrics["net"], self.statements.metrics["movements"] or 0

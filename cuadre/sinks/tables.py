@@ -1,30 +1,35 @@
 """Parquet tables that are never seen half written.
 
-A table is a folder of numbered subfolders, each published by one rename. Nothing is overwritten or deleted: readers
-that are under way keep their files, and expiring superseded versions is left to the storage's retention rules.
-Each table has one writer at a time.
+A table is a folder of numbered subfolders, each published by one rename. Nothing is overwritten or deleted, so readers
+that are under way keep their files. Each table has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre.operators.keyed import first_per_key, matching, stack, upsert
 from cuadre.sources.tables import conform, no_rows
-from cuadre.storage import Folder
+from cuadre.storage import Folder, materialize
 
 
 def _numbers(folder: Folder, label: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in folder.names() if name.startswith(f"{label}="))
 
 
+def _part(value: Column) -> Column:
+    return F.url_encode(value.cast("string"))
+
+
 class Versions:
     """Successive versions of one output in any format. The highest number is the current one."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, history: Folder | None = None) -> None:
+        """With a ``history``, superseded versions are kept there, and whoever reads ``folder`` sees only one."""
         self.folder = folder
+        self.history = history
 
     def current(self) -> Folder | None:
         versions = _numbers(self.folder, "version")
@@ -32,7 +37,10 @@ class Versions:
 
     def publish(self, write: Callable[[str], None]) -> None:
         """Let ``write`` fill the next version."""
-        (self.folder / f"version={max(_numbers(self.folder, 'version'), default=0) + 1}").publish(write)
+        earlier = _numbers(self.folder, "version")
+        (self.folder / f"version={max(earlier, default=0) + 1}").publish(write)
+        for number in earlier if self.history else ():
+            (self.folder / f"version={number}").move_to(self.history.create() / f"version={number}")
 
 
 class Table:
@@ -56,17 +64,67 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         self.versions.publish(conform(rows, self.schema).write.parquet)
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], initial: DataFrame | None = None, latest_by: str | None = None
-    ) -> None:
+
+class ClusteredTable:
+    """A table that batch jobs upsert. Each file holds a range of the key, and an upsert rewrites only those it hits.
+
+    A version consists of its own files and of those earlier ones that its ``_kept`` file lists.
+    """
+
+    FILE = "_file"
+
+    def __init__(self, folder: Folder, schema: str, key: str) -> None:
+        self.spark = folder.spark
+        self.versions = Versions(folder)
+        self.schema = schema
+        self.key = key
+
+    def exists(self) -> bool:
+        return self.versions.current() is not None
+
+    def files(self) -> list[str]:
+        """The current data files, each as ``version=N/<name>``."""
+        if (current := self.versions.current()) is None:
+            return []
+        version, names = current.path.rpartition("/")[2], current.names()
+        kept = (current / "_kept").read_text().split() if "_kept" in names else []
+        return kept + [f"{version}/{name}" for name in names if name.endswith(".parquet")]
+
+    @staticmethod
+    def version_of(file: str) -> int:
+        return int(file.partition("/")[0].removeprefix("version="))
+
+    def read(self) -> DataFrame:
+        """The current rows; none if the table was never written."""
+        return self.scan(self.files()).drop(self.FILE)
+
+    def scan(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, with the name of their ``FILE``."""
+        if not files:
+            return no_rows(self.spark, f"{self.schema}, {self.FILE} string")
+        rows = self.spark.read.schema(self.schema).parquet(*((self.versions.folder / name).path for name in files))
+        return rows.withColumn(self.FILE, F.substring_index("_metadata.file_path", "/", -2))
+
+    def upsert(self, rows: DataFrame, initial: DataFrame | None = None, latest_by: Sequence[str] = ()) -> None:
         """Insert or replace ``rows`` by key. A table that was never written starts as a copy of ``initial``.
 
-        If ``rows`` can repeat a key, name in ``latest_by`` the column whose highest value wins.
+        If ``rows`` can repeat a key, name in ``latest_by`` the columns whose highest values win.
         """
-        stored = self.read() if initial is None or self.exists() else initial
-        winners = first_per_key(rows, key, [F.desc(latest_by)]) if latest_by else rows
-        untouched = stored.join(rows.select(*key).distinct(), list(key), "left_anti")
-        self.replace(stack([winners, untouched]))
+        winners = first_per_key(rows, [self.key], list(map(F.desc, latest_by))) if latest_by else rows
+        winners = materialize(conform(winners, self.schema), low=F.min(self.key), high=F.max(self.key))
+        kept, stored = self.files(), self.read() if initial is None or self.exists() else initial
+        if kept:
+            near = self.scan(kept).where(F.col(self.key).between(winners.metrics["low"], winners.metrics["high"]))
+            hit = {name for (name,) in near.join(winners.rows, self.key, "semi").select(self.FILE).distinct().collect()}
+            kept, stored = [name for name in kept if name not in hit], self.scan(sorted(hit))
+        merged = conform(upsert(stored, winners.rows, [self.key]), self.schema)
+
+        def write(path: str) -> None:
+            merged.orderBy(self.key).write.parquet(path)
+            if kept:
+                (Folder(self.spark, path) / "_kept").write_text("\n".join(kept))
+
+        self.versions.publish(write)
 
 
 class BatchLog:
@@ -75,14 +133,14 @@ class BatchLog:
     INITIAL_BATCH = -1
 
     def __init__(self, folder: Folder, schema: str, split_by: str | None = None) -> None:
-        """With ``split_by``, each batch has one subfolder per value of that text column."""
+        """With ``split_by``, each batch has one subfolder per value of that column, which ``scan`` can skip."""
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
         self.split_by = split_by
 
-    def batches(self) -> list[int]:
-        return _numbers(self.folder, "batch")
+    def batches(self, before: int | None = None) -> list[int]:
+        return [number for number in _numbers(self.folder, "batch") if before is None or number < before]
 
     def append(self, batch_id: int, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored.
@@ -93,7 +151,7 @@ class BatchLog:
         if not target.exists():
             rows = conform(rows() if callable(rows) else rows, self.schema)
             if self.split_by:
-                target.publish(rows.withColumn("part", F.url_encode(self.split_by)).write.partitionBy("part").parquet)
+                target.publish(rows.withColumn("part", _part(F.col(self.split_by))).write.partitionBy("part").parquet)
             else:
                 target.publish(rows.write.parquet)
         return self.scan([batch_id]).drop("batch")
@@ -108,30 +166,46 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or only those of earlier batches: the state that batch ``before`` starts from, also on a retry."""
-        return self.scan([n for n in self.batches() if before is None or n < before]).drop("batch")
+        return self.scan(self.batches(before)).drop("batch")
+
+    def latest(self, aggregate: Column, before: int | None = None):
+        """``aggregate`` over the last batch in which it is not null, such as the highest of ids that only grow."""
+        values = (self.scan([n]).agg(aggregate).first()[0] for n in reversed(self.batches(before)))
+        return next((value for value in values if value is not None), None)
+
+    def size(self, batches: Sequence[int]) -> int:
+        return sum((self.folder / f"batch={n}").usage()[1] for n in batches)
 
     def stream(self) -> DataFrame:
         """The rows as a stream, for a consumer with its own checkpoint."""
         return self.spark.readStream.schema(self.schema).parquet(self.folder.create().path, recursiveFileLookup=True)
 
-    def scan(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with their number in ``batch``."""
+    def scan(self, batches: Sequence[int], parts: Sequence | None = None) -> DataFrame:
+        """The rows of the given batches, with their number in ``batch``; with ``parts``, only those ``split_by``."""
         schema = f"{self.schema}, batch bigint"
         if not batches:
             return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(f"{schema}, part string" if self.split_by else schema)
         paths = [(self.folder / f"batch={n}").path for n in batches]
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).drop("part")
+        rows = reader.option("basePath", self.folder.path).parquet(*paths)
+        if parts is not None:
+            rows = rows.where(F.col("part").isin([_part(F.lit(value)) for value in parts]))
+        return rows.drop("part")
 
 
 class KeyedLog:
     """A keyed table that streams update. A batch writes only the rows it changes, and the latest row of a key wins.
 
-    Every ``compact_every`` batches a full snapshot is written as well, so a read never merges more than that many.
+    A full snapshot is written once at least ``compact_every`` batches together outweigh the last one. So a read merges
+    little more than twice the table, and all snapshots together cost no more than twice the changes.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], compact_every: int = 20) -> None:
-        self.changes = BatchLog(folder / "changes", schema)
-        self.snapshots = BatchLog(folder / "snapshots", schema)
+    def __init__(
+        self, folder: Folder, schema: str, key: Sequence[str], compact_every: int = 4, split_by: str | None = None
+    ) -> None:
+        """``split_by`` names a key column of few values, such as a date. A read by key then skips the other values."""
+        self.changes = BatchLog(folder / "changes", schema, split_by)
+        self.snapshots = BatchLog(folder / "snapshots", schema, split_by)
         self.key = list(key)
         self.compact_every = compact_every
 
@@ -141,7 +215,8 @@ class KeyedLog:
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the new rows of a batch, one per key, unless it is there already, and return them as stored."""
         stored = self.changes.append(batch_id, rows)
-        if (batch_id + 1) % self.compact_every == 0:
+        snapshot, batches = self._layers(batch_id + 1)
+        if len(batches) >= self.compact_every and self.changes.size(batches) >= self.snapshots.size(snapshot):
             self.snapshots.append(batch_id, lambda: self.read(before=batch_id + 1))
         return stored
 
@@ -153,17 +228,19 @@ class KeyedLog:
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` starts from; with ``keys``, only the rows they name."""
-
-        def visible(log: BatchLog) -> list[int]:
-            return [n for n in log.batches() if before is None or n < before]
-
-        snapshot = visible(self.snapshots)[-1:]
-        batches = [n for n in visible(self.changes) if not snapshot or n > snapshot[0]]
+        (snapshot, batches), parts = self._layers(before), None
+        if self.changes.split_by and keys is not None and (snapshot or batches):
+            parts = keys.agg(F.collect_set(F.col(self.changes.split_by).cast("string"))).first()[0]
         if not batches:
-            return matching(self.snapshots.scan(snapshot), keys).drop("batch")
-        rows = matching(self.changes.scan(batches), keys)
+            return matching(self.snapshots.scan(snapshot, parts), keys).drop("batch")
+        rows = matching(self.changes.scan(batches, parts), keys)
         if len(batches) > 1:
             rows = first_per_key(rows, self.key, [F.desc("batch")])
         if snapshot:
-            rows = upsert(matching(self.snapshots.scan(snapshot), keys), rows, self.key)
+            rows = upsert(matching(self.snapshots.scan(snapshot, parts), keys), rows, self.key)
         return rows.drop("batch")
+
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The last snapshot before a batch, if any, and the batches of changes since."""
+        snapshot = self.snapshots.batches(before)[-1:]
+        return snapshot, [n for n in self.changes.batches(before) if not snapshot or n > snapshot[0]]

@@ -57,14 +57,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_folder(spark, data_dir, name).path)
 
 
+def read_for_account(spark: SparkSession, data_dir: str, name: str, account: int | None) -> DataFrame:
+    """The rows of one account, filtered at the scan, or with None those of any account."""
+    holder = F.col("cuenta_id")
+    return read_table(spark, data_dir, name).where(holder.isNotNull() if account is None else holder == account)
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text, spread over all cores if it has too few files to keep them busy.
+    return spread_for_parsing(read_table(spark, data_dir, name), data_dir, name)
+
+
+def spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Rows of a table of raw text, spread over all cores if it has too few files to keep them busy.
 
     Parsing costs far more than scanning. A table with enough files or bytes is left unshuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    files, size = table_folder(spark, data_dir, name).usage()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = table_folder(rows.sparkSession, data_dir, name).usage()
     return rows.repartition(cores, "secuencia") if max(files, size / _SPLIT_BYTES) < cores / 2 else rows
 
 

@@ -1,29 +1,29 @@
 """Live summaries and alerts over the ledger, the legacy files and the two operational logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cuadre.functions import amounts, rules
 from cuadre.operators import atm
 from cuadre.operators.enrichment import TRANSACTION_MATCH
-from cuadre.operators.keyed import lookup, matching, stack
+from cuadre.operators.keyed import lookup, stack
 from cuadre.operators.routing import EXACT_AMOUNT, discarded, route_strict, written
 from cuadre.operators.summaries import summarise_days
 from cuadre.policy import DEFAULT_POLICY, Policy
 from cuadre.session import run_together
-from cuadre.sinks.tables import BatchLog, KeyedLog
+from cuadre.sinks.error_files import DISCARDED_LINE_SCHEMA
+from cuadre.sinks.tables import BatchLog
 from cuadre.sources.layouts import TRANSACTIONS
-from cuadre.sources.legacy_files import read_lines
-from cuadre.sources.tables import LINE_SCHEMA, SCHEMAS, conform, read_table
-from cuadre.storage import work_area
-from cuadre.streaming.runner import DEFAULT_INSTALMENTS, Replay, consumer, first_copies
+from cuadre.sources.tables import SCHEMAS, conform, spread_for_parsing
+from cuadre.storage import Folder, work_area
+from cuadre.streaming.runner import DEFAULT_INSTALMENTS, LiveTable, Replay, consumer, distinct_consumer
 
 _ALERT_SCHEMA = """
     secuencia bigint, id bigint, fecha date, monto decimal(19,2), tipo string, duplicado_de bigint,
     sobre_umbral boolean"""
-_SESSION_SCHEMA = """
-    sesion string, cuenta_id bigint, terminal string, abierta_en timestamp, consultas bigint, retiros bigint,
-    monto_pedido decimal(38,2), invalidas bigint"""
 _CALL_SCHEMA = "llamada_id bigint, terminada_en timestamp, canal string, servicio string, codigo int, duracion_ms int"
 
 
@@ -32,75 +32,96 @@ def stream_daily_summary(
 ) -> DataFrame:
     """Keep the daily summary current. The state is one row per date, so no transaction is ever too late."""
     area = work_area(spark, work_dir, "daily-summary")
-    ledger = Replay(read_table(spark, data_dir, "transaccion"), "id", area, instalments)
-    changed_days = summarise_days(ledger.stream)
-    summary = KeyedLog(area / "resumen_diario", changed_days.schema.toNullable().toDDL(), ["fecha"])
-    ledger.feed(consumer(changed_days, area, summary.upsert, "update"))
+    ledger = Replay(area, data_dir, "transaccion", "id", instalments)
+    summary = LiveTable(area / "resumen_diario", summarise_days(ledger.stream), ["fecha"])
+    ledger.feed(summary.consumer())
     return summary.read()
 
 
-def stream_transaction_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    instalments: int = DEFAULT_INSTALMENTS,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Validate transaction lines as they land, and alert on high amounts and on duplicates of any earlier line.
+class TransactionAlerts:
+    """Validates transaction lines, and alerts on high amounts and on duplicates of any earlier line."""
 
-    The state store remembers the first id of each date, amount and type, and reports it with every batch that
-    touches the combination, so earlier lines are never read again.
-    """
-    area = work_area(spark, work_dir, "transaction-alerts")
-    lines = Replay(read_lines(spark, data_dir, TRANSACTIONS), "secuencia", area, instalments)
-    errors = BatchLog(area / "errores", f"{LINE_SCHEMA}, etapa string, campo string, motivo string")
-    alerts = BatchLog(area / "alerta", _ALERT_SCHEMA)
-    routed = route_strict(lines.stream, TRANSACTIONS).select(
-        *lines.stream.columns, "desenlace", "etapa", "campo", "motivo", *TRANSACTIONS.fields, EXACT_AMOUNT
-    )
-    first_ids = written(routed).groupBy(*TRANSACTION_MATCH).agg(F.min_by("id", "secuencia").alias("primer_id"))
+    def __init__(self, area: Folder, policy: Policy = DEFAULT_POLICY) -> None:
+        self.area = area
+        self.policy = policy
+        self.errors = BatchLog(area / "errores", DISCARDED_LINE_SCHEMA)
+        self.alerts = BatchLog(area / "alerta", _ALERT_SCHEMA)
+
+    def consumer(self, lines: DataFrame) -> DataStreamWriter:
+        """Watch a stream of lines that come in order of ``secuencia``.
 
-    def raise_alerts(batch_id: int, rows: DataFrame) -> None:
+        The state store remembers the first id of each date, amount and type, and reports it with every batch that
+        touches the combination, so earlier lines are never read again.
+        """
+        routed = route_strict(lines, TRANSACTIONS).select(
+            *lines.columns, "desenlace", "etapa", "campo", "motivo", *TRANSACTIONS.fields, EXACT_AMOUNT
+        )
+        first_ids = written(routed).groupBy(*TRANSACTION_MATCH).agg(F.min_by("id", "secuencia").alias("primer_id"))
+        return consumer(stack([routed, first_ids]), self.area, self._raise_alerts, "update")
+
+    def _raise_alerts(self, batch_id: int, rows: DataFrame) -> None:
         owners = rows.where(F.isnotnull("primer_id")).select(*TRANSACTION_MATCH, "primer_id")
         judged = lookup(written(rows).drop("primer_id"), owners, TRANSACTION_MATCH).withColumns(
             {
                 "duplicado_de": F.nullif("primer_id", "id"),
-                "sobre_umbral": amounts.exceeds(F.col(EXACT_AMOUNT), F.col("monto"), policy.anomaly_threshold),
+                "sobre_umbral": amounts.exceeds(F.col(EXACT_AMOUNT), F.col("monto"), self.policy.anomaly_threshold),
             }
         )
         run_together(
-            spark,
-            lambda: alerts.append(batch_id, judged.where("sobre_umbral OR duplicado_de IS NOT NULL")),
-            lambda: errors.append(batch_id, discarded(rows)),
+            self.area.spark,
+            lambda: self.alerts.append(batch_id, judged.where("sobre_umbral OR duplicado_de IS NOT NULL")),
+            lambda: self.errors.append(batch_id, discarded(rows)),
         )
 
-    lines.feed(consumer(stack([routed, first_ids]), area, raise_alerts, "update"))
-    return alerts.read()
 
-
-def stream_atm_sessions(
+def stream_transaction_alerts(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
     instalments: int = DEFAULT_INSTALMENTS,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Summarise each cash-machine session as the log arrives.
+    """Validate transaction lines as they land, and alert on high amounts and on duplicates of any earlier line."""
+    area = work_area(spark, work_dir, "transaction-alerts")
+    spread = partial(spread_for_parsing, data_dir=data_dir, name=TRANSACTIONS.source)
+    lines = Replay(area, data_dir, TRANSACTIONS.source, "secuencia", instalments, spread)
+    watch = TransactionAlerts(area, policy)
+    lines.feed(watch.consumer(lines.stream))
+    return watch.alerts.read()
 
-    An earlier opening that turns up late changes which requests were valid, so each batch summarises the sessions
-    that it touches afresh from the rows seen so far.
-    """
-    area = work_area(spark, work_dir, "atm-sessions")
-    log = Replay(read_table(spark, data_dir, "operacion_cajero"), "operacion_id", area, instalments)
-    seen = BatchLog(area / "operacion_cajero", SCHEMAS["operacion_cajero"])
-    sessions = KeyedLog(area / "sesion", _SESSION_SCHEMA, ["sesion"])
 
-    def summarise(batch_id: int, rows: DataFrame) -> None:
-        touched = seen.append(batch_id, rows).select("sesion")
-        sessions.upsert(batch_id, atm.summarise_sessions(matching(seen.read(before=batch_id + 1), touched), policy))
+class SessionMonitor:
+    """A table of cash-machine sessions. An earlier opening that turns up late changes which requests were valid."""
 
-    log.feed(consumer(first_copies(log.stream.where(F.isnotnull("sesion"))), area, summarise, "update"))
-    return sessions.read()
+    def __init__(self, area: Folder, policy: Policy = DEFAULT_POLICY) -> None:
+        self.area = area
+        self.operations = BatchLog(area / "operacion_cajero", SCHEMAS["operacion_cajero"])
+        self._matched = atm.requests_after_openings(self.operations.stream(), policy)
+        self.openings = BatchLog(area / "apertura", self._matched.schema.toNullable().toDDL())
+        summaries = atm.summarise_sessions(self.operations.stream(), self.openings.stream())
+        self.sessions = LiveTable(area / "sesion", summaries, ["sesion"])
+
+    def consumers(self, log: DataFrame) -> list[DataStreamWriter]:
+        """Three queries, which drop copies, match requests with openings, and choose each session's first opening."""
+        return [
+            distinct_consumer(log.where(F.isnotnull("sesion")), self.area / "sin_copias", self.operations.append),
+            consumer(self._matched, self.area / "emparejadas", self.openings.append, "update"),
+            self.sessions.consumer(),
+        ]
+
+
+def stream_atm_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    instalments: int = DEFAULT_INSTALMENTS,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Summarise each cash-machine session as the log arrives."""
+    area = work_area(spark, work_dir, "atm-sessions")
+    log, monitor = Replay(area, data_dir, "operacion_cajero", "operacion_id", instalments), SessionMonitor(area, policy)
+    log.feed(*monitor.consumers(log.stream))
+    return monitor.sessions.read()
 
 
 def health_windows(calls: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -136,12 +157,9 @@ def stream_service_health(
     One query drops the copies from the call log, and a second one aggregates what the first has written.
     """
     area = work_area(spark, work_dir, "service-health")
-    log = Replay(conform(read_table(spark, data_dir, "llamada"), _CALL_SCHEMA), "llamada_id", area, instalments)
+    log = Replay(area, data_dir, "llamada", "llamada_id", instalments, partial(conform, schema=_CALL_SCHEMA))
     calls = BatchLog(area / "llamada", _CALL_SCHEMA)
     changed = health_windows(calls.stream(), lateness)
-    windows = KeyedLog(area / "salud_servicio", changed.schema.toNullable().toDDL(), ["canal", "servicio", "inicio"])
-    log.feed(
-        consumer(first_copies(log.stream), area / "sin_copias", calls.append, "update"),
-        consumer(changed, area, windows.upsert, "update"),
-    )
+    windows = LiveTable(area / "salud_servicio", changed, ["canal", "servicio", "inicio"])
+    log.feed(distinct_consumer(log.stream, area / "sin_copias", calls.append), windows.consumer())
     return windows.read()

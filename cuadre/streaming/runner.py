@@ -1,4 +1,4 @@
-"""Running consumers, and replaying a stored table to them as a stream."""
+"""Running consumers, and feeding a stored table to them as a stream while it grows."""
 
 import logging
 import math
@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cuadre.operators.keyed import stack
 from cuadre.operators.slices import slice_rows
+from cuadre.session import is_single_process
+from cuadre.sinks.tables import KeyedLog
+from cuadre.sources.deliveries import Deliveries
 from cuadre.sources.tables import no_rows
 from cuadre.storage import Folder, materialize
 
@@ -19,40 +23,84 @@ log = logging.getLogger(__name__)
 
 DEFAULT_INSTALMENTS = 2
 
+Handler = Callable[[int, DataFrame], object]
+
 _MAX_INSTALMENTS = 500
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def consumer(
-    stream: DataFrame, area: Folder, handle: Callable[[int, DataFrame], object], mode: str = "append"
+    stream: DataFrame, area: Folder, handle: Handler, mode: str = "append", needs: Column | None = None
 ) -> DataStreamWriter:
     """A query, not yet started, that passes each micro-batch that has rows, with its number, to ``handle``.
 
     Its checkpoint lies in ``area``. After a stop Spark offers the unfinished batch again under the same number,
-    which makes output exactly-once as long as ``handle`` writes by batch number.
+    which makes output exactly-once as long as ``handle`` writes by batch number. With ``needs``, only rows that meet
+    that condition make a batch worth handling.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful query hands over its batch in a session without adaptive execution, which hot keys need.
         in_main_session = no_rows(area.spark, batch.schema.toNullable()).unionByName(batch)
         # Computing it here makes the state stores commit exactly once, however often the handler reads the batch.
-        computed = materialize(in_main_session)
-        if computed.size:
+        computed = materialize(in_main_session, needed=F.count_if(F.lit(True) if needs is None else needs))
+        if computed.metrics["needed"]:
             handle(batch_id, computed.rows)
 
     checkpoint = (area / "checkpoint").path
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. The query must run in update mode.
+def distinct_consumer(stream: DataFrame, area: Folder, handle: Handler) -> DataStreamWriter:
+    """A consumer that passes on each distinct row once, in the batch that first brings it.
+
+    A row is new if its batch holds all the copies ever counted. Unlike ``dropDuplicates``, an aggregate merges copies
+    on the map side, so a row that was sent over and over does not flood one task.
+    """
+    copies_ever = stream.groupBy(stream.columns).agg(F.count("*").alias("_ever"))
+
+    def keep_new(batch_id: int, rows: DataFrame) -> None:
+        counted = rows.groupBy(stream.columns).agg((F.count_if(F.isnull("_ever")) == F.max("_ever")).alias("_new"))
+        handle(batch_id, counted.where("_new").drop("_new"))
+
+    return consumer(stack([stream, copies_ever]), area, keep_new, "update")
+
+
+def recalling_consumer(
+    stream: DataFrame,
+    key: Column,
+    memory: DataFrame,
+    area: Folder,
+    handle: Callable[[int, DataFrame, DataFrame], object],
+) -> DataStreamWriter:
+    """A consumer whose ``handle`` gets, beside each batch, the rows of ``memory`` that the batch's keys name.
 
-    Unlike ``dropDuplicates``, an aggregate merges copies on the map side, so a row that was sent over and over does
-    not flood one task. In a stream the current time is that of the batch, also when the batch is repeated.
+    ``memory`` is a stream over tables that ``handle`` may itself append to, keyed by its first column; of several rows
+    for a key the greatest counts. Each row is read once, into Spark's state store, and looked up there from then on, so
+    a batch costs the same however long the history. A batch sees what all earlier ones wrote and, also when it is
+    repeated, nothing of its own. The rows that were remembered last may come along unasked.
     """
-    stamped = stream.withColumn("_seen_at", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(F.min("_seen_at").alias("_seen_at"))
-    return seen.where(F.col("_seen_at") == F.current_timestamp()).drop("_seen_at")
+    asked = stream.select(key.alias("_key"))
+    told = memory.select(F.col(memory.columns[0]).alias("_key"), F.struct(*memory.columns).alias("_recalled"))
+    states = stack([asked, told]).where(F.isnotnull("_key")).groupBy("_key").agg(F.max("_recalled").alias("_recalled"))
+    arrived = F.isnull("_recalled")
+
+    def separate(batch_id: int, rows: DataFrame) -> None:
+        handle(batch_id, rows.where(arrived).select(stream.columns), rows.where(~arrived).select("_recalled.*"))
+
+    return consumer(stack([stream, states.where(~arrived)]), area, separate, "update", needs=arrived)
+
+
+class LiveTable(KeyedLog):
+    """A table that holds the current result of a streaming ``aggregate``, with one row per ``key``."""
+
+    def __init__(self, folder: Folder, aggregate: DataFrame, key: Sequence[str]) -> None:
+        super().__init__(folder, aggregate.schema.toNullable().toDDL(), key)
+        self.folder = folder
+        self.aggregate = aggregate
+
+    def consumer(self) -> DataStreamWriter:
+        return consumer(self.aggregate, self.folder, self.upsert, "update")
 
 
 class Supervised:
@@ -85,8 +133,11 @@ class Supervised:
         self.query.processAllAvailable()
 
     def _start(self) -> StreamingQuery:
-        """Every batch commits one state store per shuffle partition. If no number is set, take one per core."""
-        if self.spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        """Every batch commits one state store per shuffle partition, and the checkpoint fixes their number for good.
+
+        So only a single machine, which cannot grow, takes one per core if no number is set.
+        """
+        if self.spark.conf.get(_SHUFFLE_PARTITIONS, None) or not is_single_process(self.spark):
             return self.writer.start()
         self.spark.conf.set(_SHUFFLE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
         try:
@@ -115,42 +166,55 @@ def catch_up(*consumers: Supervised) -> None:
 
 
 class Replay:
-    """A stored table as a stream, for backfills: its rows land in instalments that follow a numeric order.
+    """A stored table as a stream. Its rows land in instalments that follow a numeric ``order``.
 
-    A large table takes more than the given number of ``instalments``, so that each holds about one slice per core.
+    Rows that the table gains, during a run or between two, land after them, once each. Large deliveries take more
+    than the given number of ``instalments``, so that each holds about one slice per core; no result depends on that.
+    ``prepare`` may reshape each delivery before it is divided.
     """
 
     def __init__(
-        self, rows: DataFrame, order: Column | str, area: Folder, instalments: int = DEFAULT_INSTALMENTS
+        self,
+        area: Folder,
+        data_dir: str,
+        table: str,
+        order: Column | str,
+        instalments: int = DEFAULT_INSTALMENTS,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        self.rows = rows
+        self.spark = area.spark
+        self.deliveries = Deliveries(area, data_dir, table)
         self.order = F.col(order) if isinstance(order, str) else order
         self.instalments = instalments
+        self.prepare = prepare
         self.waiting = area / "replay" / "waiting"
         self.landed = (area / "replay" / "landed").create()
-        self.stream = area.spark.readStream.schema(rows.schema).parquet(self.landed.path, recursiveFileLookup=True)
+        schema = prepare(no_rows(self.spark, self.deliveries.schema)).schema
+        self.stream = self.spark.readStream.schema(schema).parquet(self.landed.path, recursiveFileLookup=True)
 
     def arrivals(self) -> Iterator[int]:
         """Land one instalment per step, each by a single rename. After a stop it goes on with the next one."""
-        if not self.waiting.exists():
-            divided = self.rows.withColumn("instalment", self._number())
-            self.waiting.publish(divided.write.partitionBy("instalment").parquet)
-        numbers = [int(name.partition("=")[2]) for name in self.waiting.names() if name.startswith("instalment=")]
-        for number in sorted(numbers):
-            (self.waiting / f"instalment={number}").move_to(self.landed / f"instalment={number}")
-            yield number
+        for delivery, rows in self.deliveries.unfinished():
+            waiting = self.waiting / str(delivery)
+            if not waiting.exists():
+                rows = self.prepare(rows)
+                divided = rows.withColumn("instalment", self._number(rows))
+                waiting.publish(divided.write.partitionBy("instalment").parquet)
+            numbers = [int(name.partition("=")[2]) for name in waiting.names() if name.startswith("instalment=")]
+            for number in sorted(numbers):
+                (waiting / f"instalment={number}").move_to(self.landed / f"{delivery}-{number}")
+                yield number
 
     def feed(self, *consumers: DataStreamWriter) -> None:
         """Run the consumers, listed from upstream to downstream, until they have handled the whole table."""
-        with running(self.rows.sparkSession, consumers) as queries:
+        with running(self.spark, consumers) as queries:
             catch_up(*queries)
             for _ in self.arrivals():
                 catch_up(*queries)
 
-    def _number(self) -> Column:
-        spark = self.rows.sparkSession
-        full_batch = spark.sparkContext.defaultParallelism * slice_rows(spark)
-        count = max(self.instalments, min(math.ceil(self.rows.count() / full_batch), _MAX_INSTALMENTS))
+    def _number(self, rows: DataFrame) -> Column:
+        full_batch = self.spark.sparkContext.defaultParallelism * slice_rows(self.spark)
+        count = max(self.instalments, min(math.ceil(rows.count() / full_batch), _MAX_INSTALMENTS))
         shares = [part / count for part in range(1, count)]
-        cuts = self.rows.agg(F.percentile_approx(self.order, shares)).first()[0] if shares else None
+        cuts = rows.agg(F.percentile_approx(self.order, shares)).first()[0] if shares else None
         return F.size(F.filter(F.lit(cuts), lambda cut: cut < self.order)) if cuts else F.lit(0)

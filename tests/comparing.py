@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterable
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cuadre.sources.tables import SCHEMAS
@@ -29,12 +30,16 @@ def assert_rows(actual: DataFrame, expected: Iterable) -> None:
         raise AssertionError(f"{len(surplus)} unexpected: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}")
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
-    """The frame has the columns and rows that DuckDB returns for ``sql`` over the tables in ``folder``."""
+def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS.keys() - {"evento_procesado"}:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        expected = database.sql(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+    """The frame has the columns and rows that DuckDB returns for ``sql`` over the tables in ``folder``."""
+    expected = run_sql(sql, folder)
     assert actual.columns == expected.column_names
     assert_rows(actual, expected.to_pylist())

@@ -15,7 +15,8 @@ from cuadre.operators import clearing
 from cuadre.operators.settlement import MoneyNotConserved
 from cuadre.plans.atm import settle_withdrawals
 from cuadre.plans.transfers import idempotent_request, settle_transfers
-from cuadre.services.intake import QUOTA_SCHEMA, IntakeService
+from cuadre.services.intake import IntakeService
+from cuadre.services.quota import QUOTA_SCHEMA
 from cuadre.sinks.tables import Table
 from cuadre.sources.messages import decodable, decode
 from cuadre.sources.tables import SCHEMAS, read_table

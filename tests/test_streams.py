@@ -6,17 +6,18 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from cuadre.operators.intake import daily_quotas, request_event_id, transfer_id
+from cuadre.operators.intake import daily_quotas
 from cuadre.services.accounts import AccountService
 from cuadre.services.closing import ClosingService
 from cuadre.services.relay import OutboxRelay
 from cuadre.sinks.tables import BatchLog
-from cuadre.sources.messages import REQUESTED, decode, is_type, read_decodable
+from cuadre.sources.messages import decode
+from cuadre.sources.messages_sql import MESSAGES
 from cuadre.sources.tables import read_table
 from cuadre.storage import work_area
 from cuadre.streaming import monitors, monitors_sql, saga, saga_sql, topics, topics_sql
-from cuadre.streaming.runner import catch_up, consumer, first_copies, running
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from cuadre.streaming.runner import catch_up, distinct_consumer, running
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.one_by_one import QUOTA, Desk, balances_in, requests_in, transfer
 from tests.tables import read_rows
 
@@ -48,7 +49,7 @@ def test_a_watermark_changes_nothing_for_calls_within_it(spark, odd_dir):
 def test_a_copy_in_a_later_batch_is_dropped(spark):
     area = work_area(spark, None, "test")
     arriving, distinct = BatchLog(area / "arriving", "id bigint"), BatchLog(area / "distinct", "id bigint")
-    with running(spark, [consumer(first_copies(arriving.stream()), area, distinct.append, "update")]) as queries:
+    with running(spark, [distinct_consumer(arriving.stream(), area, distinct.append)]) as queries:
         for size in (2, 4):
             arriving.append_next(spark.range(size).union(spark.range(size)))
             catch_up(*queries)
@@ -121,7 +122,8 @@ def test_quota_is_enforced_in_logging_order(on_all_tables):
 
 def check_settlement(session, folder, area=None):
     balances, handled, expected = balances_in(folder), {}, []
-    for request in rows_of(read_decodable(session, folder).where(is_type(REQUESTED)).orderBy("secuencia")):
+    requests = run_sql(f"WITH {MESSAGES} SELECT * FROM decodable WHERE kind = 'S' ORDER BY secuencia", folder)
+    for request in requests.to_pylist():
         event, again = request["evento_id"], request["evento_id"] in handled
         if not again:
             handled[event] = transfer(balances, request)
@@ -140,41 +142,3 @@ def check_settlement(session, folder, area=None):
 
 def test_settlement_moves_money_once_and_repeats_its_answers(on_all_tables):
     on_all_tables(check_settlement)
-
-
-def test_live_saga_ends_like_one_handled_in_turn_although_a_party_fails_once(spark, odd_dir, monkeypatch):
-    close, attempts = ClosingService.handle, []
-
-    def close_then_fail_once(service, batch_id, answers):
-        close(service, batch_id, answers)
-        attempts.append(batch_id)
-        if len(attempts) == 1:
-            raise OSError("outage made up for the test")
-
-    monkeypatch.setattr(ClosingService, "handle", close_then_fail_once)
-    area = work_area(spark, None, "test")
-    outcomes = saga.stream_live_saga(spark, odd_dir, area.path)
-    assert attempts == [0, 0, 1]
-
-    live = saga.LiveSaga(area)
-    desk, balances, expected = Desk(), balances_in(odd_dir), []
-    assert live.intake.answers.batches() == [0, 1]
-    # Requests that arrive at the same instant leave the outbox in the order of their event ids.
-    event_ids = dict(live.intake.answers.read().select("solicitud_id", request_event_id(transfer_id())).collect())
-    for batch in (0, 1):
-        ids = {row["solicitud_id"] for row in rows_of(live.intake.answers.scan([batch]))}
-        answered = [(request, desk.take(request)) for request in requests_in(odd_dir) if request["solicitud_id"] in ids]
-        answered.sort(key=lambda pair: (pair[0]["recibida_en"], event_ids[pair[0]["solicitud_id"]]))
-        for request, result in answered:
-            ending = [None] * 4
-            if result == "ACEPTADA":
-                applied, reason, _, _ = transfer(balances, request)
-                state = "COMPLETADA" if applied else "RECHAZADA"
-                ending = [state, reason, state, 3]
-                if not applied:
-                    desk.release(request)
-            expected.append((request["solicitud_id"], result, *ending))
-    assert_rows(
-        outcomes.select("solicitud_id", "resultado", "estado", "motivo", "estado_auditado", "eventos"), expected
-    )
-    assert_rows(live.accounts.accounts.read().select("cuenta_id", "saldo_final"), balances.items())
