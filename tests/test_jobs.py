@@ -2,12 +2,14 @@
 
 import csv
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cuadre.jobs import (
+    exchange_sql,
     launcher,
     launcher_sql,
     loads,
@@ -18,8 +20,10 @@ from cuadre.jobs import (
     partitioned_sql,
     provisioning,
     provisioning_sql,
+    recovery,
+    recovery_sql,
 )
-from cuadre.jobs.exchange import exchange_ledger, job_database_exchange
+from cuadre.jobs.exchange import exchange_ledger, job_database_exchange, job_database_upsert
 from cuadre.plans.quality import quality_gate_by_file
 from cuadre.policy import DEFAULT_POLICY
 from cuadre.sinks.tables import Versions
@@ -41,6 +45,8 @@ JOBS = {
     provisioning.job_copy_service_tables: provisioning_sql.TABLE_AUDITS,
     provisioning.job_initial_load: provisioning_sql.INITIAL_LOAD_REPORT,
     provisioning.job_legacy_migration: provisioning_sql.MIGRATED_PROFILES,
+    recovery.job_saga_recovery: recovery_sql.RECOVERY_ACTIONS,
+    job_database_upsert: exchange_sql.LEDGER_AFTER_MERGE,
 }
 # Lines made up for the tests, one for each outcome.
 GOOD, FILTERED, BAD = "1,2024-01-01,10,debito", "2,2024-01-01,0,debito", "3,2024-01-01,10,otro"
@@ -194,3 +200,21 @@ def test_database_settings_come_from_the_environment_and_are_not_shown(spark, od
     assert (area / "database").exists()
     shown = repr(database.Database.from_environment(area)) + stored._jdf.queryExecution().toString()
     assert "made-up-secret" not in shown and "jdbc:" not in shown
+
+
+def test_merging_again_in_small_transactions_changes_nothing(spark, odd_dir, area):
+    session = spark.newSession()
+    session.conf.set("spark.cuadre.jdbcConnections", 2)
+    session.conf.set("spark.cuadre.jdbcCommitRows", 40)
+    for _ in range(2):
+        assert_matches_sql(job_database_upsert(session, odd_dir, area.path), exchange_sql.LEDGER_AFTER_MERGE, odd_dir)
+
+
+def test_the_initial_load_reads_csv_folders_leniently(spark, empty_dir, tmp_path, area):
+    # The lines are made up for the test.
+    lines = ["header", " 1 ,2024-02-31,5,OTRO,extra", "2,2024-01-01", '3,2024-01-01,"5",debito', FILTERED, ""]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "export.csv").write_text("\n".join(lines))
+    provisioning.job_initial_load(spark, empty_dir, area.path, csv_dirs={"transaccion": str(tmp_path / "csv")})
+    loaded = spark.read.parquet(str(next((tmp_path / "area").rglob("transaccion/version=1"))))
+    assert_rows(loaded.select("id", "fecha", "monto", "tipo"), [(1, date(2024, 2, 29), 5, "desconocido")])

@@ -1,6 +1,7 @@
 """A job or stream that is stopped between two writes and started again ends as if it had never stopped."""
 
 from contextlib import contextmanager
+from decimal import Decimal
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -8,13 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.jobs import loads, loads_sql, partitioned, partitioned_sql, provisioning, provisioning_sql
-from cuadre.jobs.transfers import job_transfer_intake
+from cuadre.jobs.recovery import job_saga_recovery
+from cuadre.jobs.transfers import job_transfer_intake, job_transfer_saga
 from cuadre.operators.intake import daily_quotas
+from cuadre.services.closing import ClosingService
 from cuadre.services.intake import IntakeService
+from cuadre.services.relay import OutboxRelay
 from cuadre.sinks.tables import KeyedLog, Table
+from cuadre.sources.messages import REQUESTED
 from cuadre.storage import Folder, shared_folder
-from cuadre.streaming import monitors, monitors_sql, saga, topics, topics_sql
+from cuadre.streaming import monitors, monitors_sql, saga, saga_sql, topics, topics_sql
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.tables import START, message, write_tables
 from tests.test_streams import check_settlement
 
 
@@ -47,8 +53,15 @@ def stopped_before_publishing(name: str):
         (monitors.stream_daily_summary, monitors_sql.DAILY_SUMMARY, "/changes/batch=1"),
         (monitors.stream_service_health, monitors_sql.HEALTH_WINDOWS, "/llamada/batch=0"),
         (topics.stream_audit_log, topics_sql.AUDIT_LOG, "/evento_registrado/batch=0"),
+        (topics.stream_saga_projection, topics_sql.PROJECTED_STATES, "/changes/batch=1"),
+        (topics.stream_answer_deadline, topics_sql.ANSWER_DEADLINES, "/changes/batch=1"),
+        (topics.stream_typed_events, topics_sql.TYPED_EVENTS, "/TransferenciaCerrada/batch=0"),
+        (topics.stream_dead_letter, topics_sql.DEAD_LETTERS, "/mensaje_valido/batch=1"),
+        (monitors.stream_atm_sessions, monitors_sql.SESSION_SUMMARIES, "/apertura/batch=1"),
+        (monitors.stream_transaction_alerts, monitors_sql.ALERTS, "/errores/batch=1"),
+        (saga.stream_saga_close, saga_sql.CLOSED_TRANSFERS, "/evento_saliente/"),
     ],
-    ids=["daily", "interest", "annual", "initial", "summary stream", "health stream", "audit stream"],
+    ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_rerun_after_a_stop(spark, odd_dir, area, run, sql, stop):
     with stopped_before_publishing(stop):
@@ -83,6 +96,54 @@ def test_settlement_stopped_after_moving_money_does_not_move_it_again(spark, odd
     check_settlement(spark, odd_dir, area)
 
 
+@pytest.mark.parametrize(
+    ("run", "stop", "table"),
+    [
+        (job_transfer_saga, "/evento_registrado/", "evento_registrado"),
+        (saga.stream_daily_quota, "/evento_saliente/", "transferencia"),
+    ],
+    ids=["saga", "quota"],
+)
+def test_a_run_that_was_stopped_ends_like_one_that_was_not(spark, odd_dir, area, run, stop, table):
+    stopped, straight = area / "stopped", area / "straight"
+    with stopped_before_publishing(stop):
+        run(spark, odd_dir, stopped.path)
+    assert_rows(run(spark, odd_dir, stopped.path), rows_of(run(spark, odd_dir, straight.path)))
+    assert spark.read.parquet((stopped / table).path).count() == spark.read.parquet((straight / table).path).count()
+
+
+def test_stuck_transfers_are_closed_or_sent_again_once(spark, tmp_path):
+    stuck = {"cuenta_origen": 1, "monto": Decimal(10), "fecha": START.date(), "estado": "PENDIENTE"}
+    request = {"topico": REQUESTED.topic, "tipo": REQUESTED.name, "creado_en": START, "intentos": 1}
+    folder = write_tables(
+        tmp_path / "tables",
+        transferencia=[{"id": name, **stuck} for name in "abcd"] + [{**stuck, "id": "e", "estado": "COMPLETADA"}],
+        evento_saliente=[
+            {**request, "evento_id": event, "transferencia_id": event[0], "payload": f"<{event}>", "publicado_en": sent}
+            for event, sent in (("a1", START), ("b2", None), ("b1", START), ("c1", None), ("e1", START))
+        ],
+        mensaje=[
+            message(2, "Aplicada", {"eventoId": "late", "transferenciaId": "a"}),
+            message(1, "Rechazada", {"eventoId": "first", "transferenciaId": "a", "motivo": "no"}),
+            message(3, "Rechazada", {"eventoId": "other", "transferenciaId": "e"}),
+        ],
+    )
+    area = Folder(spark, str(tmp_path / "area"))
+    with stopped_before_publishing("/area/evento_saliente/batch=0"):
+        job_saga_recovery(spark, folder, area.path)
+    expected = [
+        ("a", "CERRAR", "first", "RECHAZADA", "no", 10),
+        ("b", "REENVIAR", "b1", "PENDIENTE", None, None),
+        ("c", "ESPERAR", "c1", "PENDIENTE", None, None),
+        ("d", "REVISAR", None, "PENDIENTE", None, None),
+    ]
+    assert_rows(job_saga_recovery(spark, folder, area.path), expected)
+    assert_rows(ClosingService(area).quota.read().select("reservado"), [(40,)])
+    assert ClosingService(area).outbox.read().count() == 6
+    assert_rows(OutboxRelay(area / "reenvio").topics.read().select("evento_id", "cuerpo"), [("b1", "<b1>")])
+    assert_rows(job_saga_recovery(spark, folder, transfer="b"), expected[1:2])
+
+
 def test_a_failed_write_leaves_the_old_table_complete(spark, area):
     table = Table(area, "id bigint")
     table.replace(spark.range(3))
