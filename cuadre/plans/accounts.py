@@ -11,15 +11,15 @@ from cuadre.operators.keyed import stack
 from cuadre.operators.ordered import running_totals
 from cuadre.policy import DEFAULT_POLICY, Policy
 from cuadre.sources.layouts import ACCOUNT_TYPES, UNKNOWN_TYPE
-from cuadre.sources.tables import read_table
+from cuadre.sources.tables import read_for_account, read_table
 
 
-def account_movement_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each known account's movements by date, null dates last, numbered and with the net amount so far."""
-    movements = read_table(spark, data_dir, "movimiento_anual").where(F.isnotnull("cuenta_id"))
+def account_movement_history(spark: SparkSession, data_dir: str, account: int | None = None) -> DataFrame:
+    """The movements of each known account, or of one, by date, null dates last, with the net amount so far."""
+    movements = read_for_account(spark, data_dir, "movimiento_anual", account)
     terms = {"posicion": F.lit(1), "acumulado": F.zeroifnull("monto")}
     history = running_totals(movements, ["cuenta_id"], [oldest_first("fecha"), "id"], terms)
-    known = history.join(read_table(spark, data_dir, "cuenta"), "cuenta_id", "left_semi")
+    known = history.join(read_for_account(spark, data_dir, "cuenta", account), "cuenta_id", "left_semi")
     return known.select(
         "id", "cuenta_id", "posicion", "fecha", "tipo_transaccion", "monto", F.col("acumulado").cast(TOTAL)
     )

@@ -18,27 +18,33 @@ from cuadre.sources.messages import (
     read_decodable,
 )
 from cuadre.sources.tables import read_table
-from cuadre.storage import materialize
+from cuadre.storage import materialize, materialize_table
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return saga.events_of(read_decodable(spark, data_dir))
+def _events(spark: SparkSession, data_dir: str, transfer: str | None = None) -> DataFrame:
+    """All events, or those of one transfer. A message of that transfer may repeat an event of another."""
+    messages = read_decodable(spark, data_dir)
+    if transfer is None:
+        return saga.events_of(messages)
+    own = F.col("transferencia_id") == transfer
+    ids = materialize_table(messages.where(own).select("evento_id").distinct()).rows
+    return saga.events_of(messages.join(ids, "evento_id", "left_semi")).where(own)
 
 
 def _stored_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transferencia").select(F.col("id").alias("transferencia_id"), "estado", "monto")
 
 
-def saga_state_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transfer's state and narrated steps, from its events in the order they happened."""
-    return saga.rebuild_states(_events(spark, data_dir))
+def saga_state_rebuild(spark: SparkSession, data_dir: str, transfer: str | None = None) -> DataFrame:
+    """The state and narrated steps of each transfer, or of one, from its events in the order they happened."""
+    return saga.rebuild_states(_events(spark, data_dir, transfer))
 
 
-def saga_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transfer's timeline as one document, with the untouched body of every event."""
+def saga_history(spark: SparkSession, data_dir: str, transfer: str | None = None) -> DataFrame:
+    """The timeline of each transfer, or of one, as a document with the untouched body of every event."""
     entry = F.struct("secuencia", "tipo", "ocurrido_en", F.col("cuerpo").alias("datos"))
     return (
-        _events(spark, data_dir)
+        _events(spark, data_dir, transfer)
         .groupBy("transferencia_id")
         .agg(F.count("*").alias("cantidad"), saga.timeline(entry).alias("eventos"))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions import rules
-from cuadre.operators.ordered import trailing_totals
+from cuadre.functions.dates import business_date
+from cuadre.operators.ordered import running_totals, trailing_totals
 from cuadre.sources.tables import read_table
 from cuadre.storage import materialize
 
@@ -77,3 +78,43 @@ def rolling_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.col(name).cast("int") for name in terms),
         ((size >= BREAKER_MINIMUM_CALLS) & unhealthy).alias("abrir"),
     )
+
+
+def peak_concurrent_calls(
+    spark: SparkSession, data_dir: str, limit: int = 20, web_transfers_limit: int = 5
+) -> DataFrame:
+    """Each business date's peak of simultaneous calls per channel and service, and how many calls met the limit.
+
+    A call's load is the number in flight as it starts, itself included. Calls that were turned away or took no time are
+    left out. No calls are paired: starts and ends are netted per instant and summed through time.
+    """
+    end, duration = F.unix_micros("terminada_en"), F.col("duracion_ms").cast("bigint")
+    edges = (
+        F.struct(time.alias("instante"), F.lit(change).alias("cambio"))
+        for time, change in ((end - 1000 * duration, 1), (end, -1))
+    )
+    route = ["canal", "servicio"]
+    instants = materialize(
+        read_table(spark, data_dir, "llamada")
+        .where((duration > 0) & ~F.col("codigo").eqNullSafe(rules.BUSY_STATUS))
+        .select("llamada_id", *route, "terminada_en", "duracion_ms")
+        .distinct()
+        .select(*route, F.inline(F.array(*edges)))
+        .groupBy(*route, "instante")
+        .agg(F.sum("cambio").alias("cambio"), F.count_if(F.col("cambio") > 0).alias("inicios"))
+    )
+    loads = running_totals(instants.rows, route, ["instante"], {"carga": F.col("cambio")}, instants.size)
+    start, load = F.timestamp_micros("instante"), F.col("carga")
+    web_transfers = (F.col("canal") == "web") & (F.col("servicio") == "transferencias")
+    own_limit = F.when(web_transfers, web_transfers_limit).otherwise(limit)
+    return (
+        loads.where(F.col("inicios") > 0)
+        .groupBy(*route, business_date(start).alias("fecha"))
+        .agg(
+            F.sum("inicios").alias("llamadas"),
+            F.max(load).alias("pico"),
+            F.min_by(start, F.struct(-load, "instante")).alias("pico_en"),
+            own_limit.alias("limite"),
+            F.sum(F.when(load >= own_limit, F.col("inicios")).otherwise(0)).alias("al_limite"),
+        )
+    )

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from cuadre.functions import rules
 from cuadre.functions.money import format_pesos
 from cuadre.operators import summaries
-from cuadre.operators.keyed import lookup, stack
+from cuadre.operators.keyed import lookup, matching, stack
 from cuadre.operators.ordered import numbered
-from cuadre.sources.tables import read_table
+from cuadre.sinks.tables import Table
+from cuadre.sources.tables import SCHEMAS, read_for_account, read_table
+from cuadre.storage import materialize_table, work_area
 
 CURRENCY = "CLP"
 
@@ -36,52 +38,93 @@ def web_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def web_account_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged web call for an account's detail. A refused caller learns nothing about it."""
-    calls = (
+def _web_calls(spark: SparkSession, data_dir: str, resource: str) -> DataFrame:
+    """The distinct web calls for a resource. ``visible`` is the account asked for, if the caller may see it."""
+    return (
         read_table(spark, data_dir, "llamada")
-        .where((F.col("canal") == "web") & (F.col("recurso") == "detalle"))
+        .where((F.col("canal") == "web") & (F.col("recurso") == resource))
         .select("llamada_id", "cuenta_id", rules.access_decision().alias("decision"))
         .distinct()
         .withColumn("visible", F.when(rules.access_granted(F.col("decision")), F.col("cuenta_id")))
     )
-    movements = read_table(spark, data_dir, "movimiento_anual")
+
+
+def _served(accounts: DataFrame, movements: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Only the accounts that some caller gets to see, and their movements."""
+    served = materialize_table(matching(accounts, calls.select(F.col("visible").alias("cuenta_id")))).rows
+    return served, lookup(movements, served.select("cuenta_id"), ["cuenta_id"], "left_semi")
+
+
+def _answers(calls: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each call with its HTTP status and its account's ``figures``. A refused caller learns nothing about it."""
+    status = (
+        F.when(F.col("decision") == "SIN_TOKEN", 401)
+        .when(F.isnull("visible"), 403)
+        .when(F.isnull("cantidad_movimientos"), 404)
+        .otherwise(200)
+    )
+    answered = lookup(calls, figures.withColumnRenamed("cuenta_id", "visible"), ["visible"])
+    return answered.select("llamada_id", "cuenta_id", status.alias("estado"), *figures.columns[1:])
+
+
+def web_account_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every logged web call for an account's detail. A refused caller learns nothing about it."""
+    calls = _web_calls(spark, data_dir, "detalle")
+    accounts, movements = _served(
+        read_table(spark, data_dir, "cuenta"), read_table(spark, data_dir, "movimiento_anual"), calls
+    )
     details = (
-        summaries.account_profiles(read_table(spark, data_dir, "cuenta"), movements)
+        summaries.account_profiles(accounts, movements)
         .join(summaries.recent_movements(movements, F.col("id"), "recientes"), "cuenta_id", "left")
         .select(
-            F.col("cuenta_id").alias("visible"),
+            "cuenta_id",
             F.col("nombre").alias("titular"),
             F.col("saldo_final").alias("saldo"),
             "cantidad_movimientos",
             F.coalesce("recientes", F.array()).alias("recientes"),
         )
     )
-    status = (
-        F.when(F.col("decision") == "SIN_TOKEN", 401)
-        .when(F.isnull("visible"), 403)
-        .when(F.isnull("cantidad_movimientos"), 404)
-        .otherwise(200)
-    )
-    return lookup(calls, details, ["visible"]).select(
-        "llamada_id", "cuenta_id", status.alias("estado"), "titular", "saldo", "cantidad_movimientos", "recientes"
-    )
+    return _answers(calls, details)
 
 
-def web_annual_statement(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Every holder's statement for a year: a row per movement, each repeating the statement's totals.
+def _read_year(spark: SparkSession, data_dir: str, year: int, account: int | None) -> tuple[DataFrame, DataFrame]:
+    accounts, movements = (read_for_account(spark, data_dir, name, account) for name in ("cuenta", "movimiento_anual"))
+    return accounts, movements.where(F.col("fecha").between(date(year, 1, 1), date(year, 12, 31)))
 
-    An account without movements in the year gets one row with ``posicion`` 0.
-    """
-    in_year = F.col("fecha").between(date(year, 1, 1), date(year, 12, 31))
-    movements = read_table(spark, data_dir, "movimiento_anual").where(in_year & F.isnotnull("cuenta_id"))
-    headers = summaries.account_profiles(read_table(spark, data_dir, "cuenta"), movements).select(
+
+def _statement_headers(accounts: DataFrame, movements: DataFrame) -> DataFrame:
+    return summaries.account_profiles(accounts, movements).select(
         "cuenta_id",
         F.col("nombre").alias("titular"),
         *summaries.TYPE_TOTALS,
         summaries.web_net_balance().alias("saldo_neto"),
         "cantidad_movimientos",
     )
+
+
+def web_statement_requests(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, year: int = 2024, account: int | None = None
+) -> DataFrame:
+    """The answer to every logged web call for an annual statement, or to those for one account.
+
+    The movements of the accounts served go once, in statement order, to ``movimiento_servido`` in the work area.
+    """
+    calls = _web_calls(spark, data_dir, "estado_anual")
+    if account is not None:
+        calls = calls.where(F.col("cuenta_id") == account)
+    accounts, movements = _served(*_read_year(spark, data_dir, year, account), calls)
+    items = Table(work_area(spark, work_dir, "statements") / "movimiento_servido", SCHEMAS["movimiento_anual"])
+    items.replace(movements.orderBy("cuenta_id", "fecha", "id"))
+    return _answers(calls, _statement_headers(accounts, items.read()))
+
+
+def web_annual_statement(spark: SparkSession, data_dir: str, year: int = 2024, account: int | None = None) -> DataFrame:
+    """The statement for a year of every holder, or of one: a row per movement, each repeating the statement's totals.
+
+    An account without movements in the year gets one row with ``posicion`` 0.
+    """
+    accounts, movements = _read_year(spark, data_dir, year, account)
+    headers = materialize_table(_statement_headers(accounts, movements)).rows
     items = lookup(numbered(movements, ["cuenta_id"], ["fecha", "id"], "posicion"), headers, ["cuenta_id"], "inner")
     idle = headers.where("cantidad_movimientos = 0").withColumn("posicion", F.lit(0))
     return stack([items, idle]).select(

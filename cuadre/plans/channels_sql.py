@@ -21,20 +21,37 @@ FROM (
     SELECT cuenta.*, count(id) AS cantidad_movimientos, {TYPE_TOTALS}, {mean_amount("count(id)")} AS monto_promedio
     FROM cuenta LEFT JOIN movimiento_anual USING (cuenta_id) GROUP BY ALL)"""
 
-ACCOUNT_DETAILS = """
-WITH details AS (
-    SELECT cuenta_id, nombre AS titular, saldo_final AS saldo, count(id) AS cantidad_movimientos,
-        coalesce((list(id ORDER BY fecha DESC NULLS LAST, id) FILTER (id IS NOT NULL))[:5], []) AS recientes
-    FROM cuenta LEFT JOIN movimiento_anual USING (cuenta_id) GROUP BY ALL),
+
+def _answers(resource: str, details: str) -> str:
+    return f"""
+WITH details AS ({details}),
 calls AS (
     SELECT DISTINCT llamada_id, cuenta_id, CASE WHEN usuario IS NULL THEN 401
         WHEN cuenta_id IS NULL THEN 403
         WHEN (cuenta_id = cuenta_token OR list_contains(roles_token, 'EJECUTIVO')) IS NOT TRUE THEN 403
         WHEN cuenta_id NOT IN (SELECT cuenta_id FROM cuenta) THEN 404 ELSE 200 END AS estado
-    FROM llamada WHERE canal = 'web' AND recurso = 'detalle')
+    FROM llamada WHERE canal = 'web' AND recurso = '{resource}')
 SELECT calls.*, details.* EXCLUDE (cuenta_id)
 FROM calls LEFT JOIN details ON details.cuenta_id = CASE WHEN estado = 200 THEN calls.cuenta_id END"""
 
+
+ACCOUNT_DETAILS = _answers(
+    "detalle",
+    """
+    SELECT cuenta_id, nombre AS titular, saldo_final AS saldo, count(id) AS cantidad_movimientos,
+        coalesce((list(id ORDER BY fecha DESC NULLS LAST, id) FILTER (id IS NOT NULL))[:5], []) AS recientes
+    FROM cuenta LEFT JOIN movimiento_anual USING (cuenta_id) GROUP BY ALL""",
+)
+
+REQUESTED_STATEMENTS = _answers(
+    "estado_anual",
+    f"""
+    SELECT cuenta_id, nombre AS titular, {TYPE_TOTALS}, total_depositos - total_retiros - total_compras AS saldo_neto,
+        count(id) AS cantidad_movimientos
+    FROM cuenta LEFT JOIN (SELECT * FROM movimiento_anual WHERE year(fecha) = 2024) USING (cuenta_id)
+    GROUP BY cuenta_id, nombre""",
+)
+
 ITEMISED_STATEMENTS = f"""
 WITH items AS (
     SELECT * FROM cuenta LEFT JOIN (SELECT * FROM movimiento_anual WHERE year(fecha) = 2024) USING (cuenta_id)),

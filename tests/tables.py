@@ -317,7 +317,7 @@ class OddBank:
                     "terminada_en": self.instant(),
                     "canal": self.pick("web", "web", "movil", "cajero"),
                     "servicio": self.mostly("cuentas", "transferencias"),
-                    "recurso": self.pick("detalle", "transacciones", "transferir"),
+                    "recurso": self.pick("detalle", "estado_anual", "transacciones", "transferir"),
                     "usuario": self.mostly("u", None),
                     "cuenta_token": self.pick(account, self.account(), None),
                     "roles_token": self.pick(None, [], ["CLIENTE", None], [None, "EJECUTIVO"], ["ejecutivo"]),

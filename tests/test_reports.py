@@ -52,10 +52,12 @@ REPORTS = {
     calls.access_decisions: calls_sql.ACCESS_DECISIONS,
     calls.request_latency_summary: calls_sql.LATENCIES,
     calls.rolling_failure_rate: calls_sql.BREAKER_WINDOWS,
+    calls.peak_concurrent_calls: calls_sql.CONCURRENCY_PEAKS,
     channels.mobile_summary: channels_sql.MOBILE_SUMMARIES,
     channels.web_account_detail: channels_sql.ACCOUNT_DETAILS,
     channels.web_annual_statement: channels_sql.ITEMISED_STATEMENTS,
     channels.web_portfolio: channels_sql.PORTFOLIO,
+    channels.web_statement_requests: channels_sql.REQUESTED_STATEMENTS,
     ingest.account_review_notes: ingest_sql.REVIEW_NOTES,
     ingest.flag_transaction_anomalies: ingest_sql.FLAGGED_TRANSACTIONS,
     ingest.lenient_accounts: ingest_sql.LENIENT_ACCOUNTS,

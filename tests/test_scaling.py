@@ -4,18 +4,22 @@ import random
 import re
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadre import storage
+from cuadre.operators import clearing
 from cuadre.operators.clearing import REFUSED_BY, Limit, clear
 from cuadre.operators.keyed import lookup
 from cuadre.operators.ordered import running_totals, trailing_totals
 from cuadre.operators.slices import SLICE, plan_slices
-from cuadre.plans import audit, channels, ingest
+from cuadre.plans import accounts, audit, channels, ingest
 from tests.comparing import assert_rows, rows_of
+from tests.tables import HOT_ACCOUNT
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -52,23 +56,63 @@ def test_running_and_trailing_totals_cross_slices_of_any_size(spark, slice_rows)
     assert_rows(trailing_totals(rows, ["key"], ["id"], terms, span=10).drop("key"), trailing)
 
 
-@pytest.mark.parametrize("hot_balance", [0, 3_000, 10**9])
-def test_clearing_a_hot_account_that_is_empty_runs_dry_or_is_rich(strained, hot_balance):
-    generator, balances, requests, expected = random.Random(hot_balance), Counter({0: hot_balance, 1: 500}), [], []
-    opening = balances.copy()
-    for number in range(600):
-        payer, payee = (generator.choice([0, generator.randrange(40)]) for _ in range(2))
-        amount = generator.randrange(1, 60)
+def check_clearing(session, opening, payments):
+    balances, requests, expected = opening.copy(), [], []
+    for number, (payer, payee, amount) in enumerate(payments):
         requests.append({"n": number, "payer": payer, "payee": payee, "amount": amount, "opening": opening[payer]})
         expected.append((number, "funds" if balances[payer] < amount else None))
         if balances[payer] >= amount:
             balances[payer] -= amount
             balances[payee] += amount
     funds = Limit("funds", F.col("amount"), F.col("opening"))
-    cleared = clear(strained.createDataFrame(pa.Table.from_pylist(requests)), "payer", ["n"], [funds], "payee")
+    cleared = clear(session.createDataFrame(pa.Table.from_pylist(requests)), "payer", ["n"], [funds], "payee")
     assert_rows(cleared.rows.select("n", REFUSED_BY), expected)
 
 
+def check_tight_money(spark, size, slice_rows):
+    """Random payments of 1 to 100 among accounts that open with 100 and pay a hundred times each."""
+    session, generator, holders = spark.newSession(), random.Random(size), range(size // 100)
+    session.conf.set("spark.cuadre.sliceRows", slice_rows)
+    session.conf.set("spark.cuadre.smallRows", slice_rows // 5)
+    payments = [(*generator.sample(holders, 2), generator.randint(1, 100)) for _ in range(size)]
+    check_clearing(session, dict.fromkeys(holders, 100), payments)
+
+
+@pytest.mark.parametrize("hot_balance", [0, 3_000, 10**9])
+def test_clearing_a_hot_account_that_is_empty_runs_dry_or_is_rich(strained, hot_balance):
+    generator = random.Random(hot_balance)
+
+    def account():
+        return generator.choice([0, generator.randrange(40)])
+
+    payments = [(account(), account(), generator.randrange(1, 60)) for _ in range(600)]
+    check_clearing(strained, Counter({0: hot_balance, 1: 500}), payments)
+
+
+def test_clearing_tight_money_writes_rows_in_proportion_to_its_requests(spark):
+    measured, written = storage._measured, Counter()
+
+    def counted(*arguments):
+        stored = measured(*arguments)
+        written[size] += stored.size
+        return stored
+
+    with patch.object(storage, "_measured", counted):
+        for size in (2_000, 8_000):
+            check_tight_money(spark, size, 1000)
+    assert written[8_000] < 4.4 * written[2_000]
+
+
+def test_windows_that_are_still_large_are_divided_again(spark):
+    with patch.object(clearing, "_MAX_WINDOWS", 2):
+        check_tight_money(spark, 2_000, 400)
+
+
+def test_requests_that_are_certain_never_enter_python(spark):
+    with patch.object(clearing._Clearing, "_sweep", side_effect=AssertionError):
+        check_clearing(spark, Counter({1: 30, 2: 5}), [(1, 2, 10), (2, 3, 5), (1, 3, 20)])
+
+
 def test_a_lookup_in_a_fresh_aggregate_splits_its_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -94,3 +138,25 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
 def test_text_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     assert plan_of(ingest.validate_transactions(spark, sample_dir).where("monto > 5")).count("regexp_extract_all") == 1
     assert plan_of(audit.saga_latency(spark, sample_dir)).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(
+    "report", [channels.web_annual_statement, channels.web_statement_requests, accounts.account_movement_history]
+)
+def test_one_account_is_filtered_at_the_scan_and_gets_its_rows_of_the_whole(spark, odd_dir, report):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    one = report(session, odd_dir, account=HOT_ACCOUNT)
+    assert f"EqualTo(cuenta_id,{HOT_ACCOUNT})" in plan_of(one) and not one.isEmpty()
+    assert_rows(one, rows_of(report(spark, odd_dir).where(F.col("cuenta_id") == HOT_ACCOUNT)))
+
+
+@pytest.mark.parametrize("report", [audit.saga_history, audit.saga_state_rebuild])
+def test_one_transfer_gets_its_row_of_the_whole(spark, odd_dir, report):
+    expected = rows_of(report(spark, odd_dir).orderBy("transferencia_id").limit(1))
+    assert_rows(report(spark, odd_dir, transfer=expected[0]["transferencia_id"]), expected)
+
+
+def test_statement_totals_and_saga_stories_take_no_second_pass(spark, sample_dir):
+    assert plan_of(channels.web_annual_statement(spark, sample_dir)).count("movimiento_anual.parquet") == 1
+    assert "windowspecdefinition(transferencia_id" not in plan_of(audit.saga_state_rebuild(spark, sample_dir))
