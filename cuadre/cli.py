@@ -6,18 +6,21 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
+from datetime import date
 from decimal import Decimal
-from functools import partial
 from importlib import import_module
+from typing import get_args, get_type_hints
 
 from cuadre import jobs, learning, plans, streaming
 from cuadre.jobs.launcher import RELAUNCH_WAITS, launch
 from cuadre.jobs.loads import LOAD_JOBS
-from cuadre.policy import DEFAULT_POLICY
+from cuadre.policy import DEFAULT_POLICY, Policy
 from cuadre.session import build_session
 from cuadre.storage import Folder
 
+_READERS = {str: str, int: int, float: float, Decimal: Decimal, date: date.fromisoformat}
+
 
 def catalogue() -> dict[str, Callable]:
     """Every public function that needs nothing but a session and the folder of the bank tables, by name."""
@@ -31,17 +34,48 @@ def catalogue() -> dict[str, Callable]:
     return found
 
 
+def parameters_of(function: Callable) -> dict[str, object]:
+    """The names and types of what ``--set`` can change: the function's plain parameters and its policy's fields."""
+    hints = get_type_hints(function)
+    hints |= get_type_hints(Policy) if "policy" in hints else {}
+    plain = [*_READERS, *(kind | None for kind in _READERS)]
+    return {name: hint for name, hint in hints.items() if hint in plain and name not in ("data_dir", "return")}
+
+
+def _arguments(function: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments from settings such as ``year=2023``. An empty value stands for None where that is allowed."""
+    known, arguments = parameters_of(function), {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in known:
+            raise SystemExit(f"unknown parameter {name}; choose from: {', '.join(known) or 'none'}")
+        kind, *optional = get_args(known[name]) or [known[name]]
+        try:
+            arguments[name] = None if optional and not text else _READERS[kind](text)
+        except (ValueError, ArithmeticError):
+            raise SystemExit(f"{name} must be of type {kind.__name__}, not {text!r}") from None
+    if changed := {field.name: arguments.pop(field.name) for field in fields(Policy) if field.name in arguments}:
+        arguments["policy"] = replace(inspect.signature(function).parameters["policy"].default, **changed)
+    return arguments
+
+
 def _list(_: argparse.Namespace) -> int:
     for name, function in catalogue().items():
         print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
     return 0
 
 
+def _describe(options: argparse.Namespace) -> int:
+    function = catalogue()[options.name]
+    print(f"{inspect.getdoc(function)}\n\nParameters: {', '.join(parameters_of(function)) or 'none'}")
+    return 0
+
+
 def _run(options: argparse.Namespace) -> int:
-    spark, function = build_session(options.master), catalogue()[options.name]
-    if "work_dir" in inspect.signature(function).parameters:
-        function = partial(function, work_dir=options.work_dir)
-    result = function(spark, options.data_dir)
+    function = catalogue()[options.name]
+    arguments = _arguments(function, options.set)
+    if "work_dir" in parameters_of(function):
+        arguments.setdefault("work_dir", options.work_dir)
+    result = function(build_session(options.master), options.data_dir, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -51,10 +85,14 @@ def _run(options: argparse.Namespace) -> int:
 
 def _launch(options: argparse.Namespace) -> int:
     policy = replace(DEFAULT_POLICY, discard_tolerance=options.tolerance, skip_limit=options.skip_limit)
-    area = Folder(build_session(options.master), options.work_dir)
-    result = launch(options.job, area, options.data_dir, options.csv_dir, policy, options.waits)
-    print(json.dumps(result.as_record(), default=str))
-    return result.exit_code
+
+    def launch_with(policy: Policy = policy) -> int:
+        area = Folder(build_session(options.master), options.work_dir)
+        result = launch(options.job, area, options.data_dir, options.csv_dir, policy, options.waits)
+        print(json.dumps(result.as_record(), default=str))
+        return result.exit_code
+
+    return launch_with(**_arguments(launch_with, options.set))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -62,6 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name and describe everything that can be run").set_defaults(action=_list)
+    describe = commands.add_parser("describe", help="say what one of them does and which parameters it takes")
+    describe.set_defaults(action=_describe)
+    describe.add_argument("name", choices=catalogue(), metavar="NAME")
 
     run = commands.add_parser("run", help="run one report, job, stream or model over the bank tables")
     run.set_defaults(action=_run)
@@ -80,6 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--tolerance", type=Decimal, default=DEFAULT_POLICY.discard_tolerance, help="share of bad lines")
     load.add_argument("--skip-limit", type=int, help="number of bad lines; unlimited by default")
     load.add_argument("--waits", type=float, nargs="*", default=RELAUNCH_WAITS, help="seconds before each relaunch")
+    for command in (run, load):
+        command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="see describe")
     return parser
 
 

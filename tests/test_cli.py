@@ -4,10 +4,13 @@ import json
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from cuadre.cli import main
 from cuadre.jobs.loads import TransactionsJob
 from cuadre.storage import Folder
 from tests.comparing import assert_rows
+from tests.tables import HOT_ACCOUNT
 
 
 def test_daily_deliveries_build_up_the_ledger_and_a_bad_one_fails(spark, tmp_path, capsys):
@@ -36,3 +39,18 @@ def test_a_listed_report_can_be_run_and_saved(spark, odd_dir, tmp_path, capsys):
     assert "latest_transactions" in capsys.readouterr().out
     assert main(["run", "latest_transactions", "--data-dir", odd_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+
+
+def test_parameters_and_policy_fields_reach_the_query(spark, odd_dir, tmp_path, capsys):
+    def run(name, *settings):
+        main(["run", name, "--data-dir", odd_dir, "--output", str(tmp_path / name), *(f"--set={s}" for s in settings)])
+        return spark.read.parquet(str(tmp_path / name))
+
+    statement = run("web_annual_statement", "year=2023", f"account={HOT_ACCOUNT}")
+    assert_rows(statement.selectExpr("cuenta_id", "year(fecha)").distinct(), [(HOT_ACCOUNT, 2023)])
+    assert_rows(run("approx_anomaly_thresholds", "anomaly_threshold=1e17").select("sobre_umbral").distinct(), [(0,)])
+    for wrong in ("colour=red", "year=soon"):
+        with pytest.raises(SystemExit, match="year"):
+            run("web_annual_statement", wrong)
+    assert main(["describe", "saga_history"]) == 0
+    assert "Parameters: transfer" in capsys.readouterr().out
