@@ -115,7 +115,7 @@ def _invert(batch: pa.RecordBatch, segment: int) -> Columns:
 
 
 class _Phrases:
-    """A block of phrases, where ``p`` has the terms ``codes[bounds[p]:bounds[p + 1]]`` and the id ``ids[labels[p]]``."""
+    """Phrase ``p`` of a block has the terms ``codes[bounds[p]:bounds[p + 1]]`` and the id ``ids[labels[p]]``."""
 
     def __init__(self, rows: pa.Table):
         self.bounds, words = list_parts(rows["words"])

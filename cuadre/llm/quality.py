@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import RollingHash, bounds_of, distinct_pairs, list_array, run_starts, scramble
 from cuadre.llm.corpus import Columns, annotate

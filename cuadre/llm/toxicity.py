@@ -182,7 +182,7 @@ def fit_toxicity(
     for _ in range(refits):
         clean |= {tuple(sorted(words)) for words in _sentences_marked(examined, 0)}
         toxic = _sentences_marked(examined, 1)
-        machine = _fit_machine(basis, toxic + _with_insertions(toxic), sorted(clean), cost)
+        machine = _fit_machine(basis, toxic + _with_insertions(toxic), sorted(clean | _halves(toxic)), cost)
         examined = _examine(sample, machine)
     evidence = np.array(examined["evidence"].to_pylist())
     return ToxicityModel(sample.prior, machine, Calibration.fit(evidence, examined["label"].to_numpy()))
@@ -243,6 +243,13 @@ def _with_insertions(sentences: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
     return altered
 
 
+def _halves(sentences: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """Half an insult is usually a harmless word, which the sample may happen not to hold."""
+    insults = {worst for worst, *_ in sentences}
+    halves = {half for word in insults for half in (word[: (len(word) + 1) // 2], word[len(word) // 2 :])}
+    return {(half,) for half in halves - insults}
+
+
 def _fit_machine(basis: Landmarks, toxic: list[tuple], clean: list[tuple], cost: float) -> _Machine:
     """Fit in the Nyström features, which are kernel values at the landmarks times the inverse root of their own."""
     roots = [_inverse_root(gram) for gram in _powers(basis.similarities(pa.array(basis.words)))]
