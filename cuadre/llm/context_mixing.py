@@ -5,10 +5,13 @@ ones. A *mixer* adds the predictors' log-odds with weights that a *gate* selects
 often, and the bit's place. An *adaptive probability map* then refines the sum. Mixer and map learn online, by a
 gradient step after each few predictions.
 
-A byte's probability depends only on its *gram*, the byte with the four before it. So Spark first counts the grams of
-the whole corpus, and everything after works once per distinct gram, weighted by its count. Shards of grams learn side
-by side and are averaged. While it learns, a gram's own occurrence is taken out of the counts, so that the mixer sees
-the predictors as they behave on new text. Scoring leaves the model unchanged, so no score depends on the order of rows.
+What the trained model says of a byte depends only on its *gram*, the byte with the four before it. So Spark first
+counts the grams of the whole corpus, and training works once per distinct gram, weighted by its count. Shards of grams
+learn side by side and are averaged. While it learns, a gram's own occurrence is taken out of the counts, so that the
+mixer sees the predictors as they behave on new text.
+
+Learning goes on while a text is scored: a last mixer weighs the trained model against two short contexts, by what has
+worked in that text so far. It starts afresh with each text, so no score depends on other rows or their order.
 
 The text modelled is its words, split at ASCII white space and with A-Z lower-cased, joined by spaces and ended by a
 line feed.
@@ -31,6 +34,7 @@ from cuadre.llm.words import Words, text_bytes
 # For each predictor: the bytes of history that it sees, and the bits of its table's size.
 PREDICTORS = ((0, 8), (1, 18), (2, 20), (3, 21), (4, 22))
 SHARD_GRAMS = 250_000
+ADAPTATION_RATE = 0.0005
 
 _HISTORY = max(order for order, _ in PREDICTORS)
 _TABLE_BOUNDS = bounds_of(np.array([1 << bits for _, bits in PREDICTORS]))
@@ -39,7 +43,8 @@ _CONFIDENCE_LEVELS = 6
 _GATES = (len(PREDICTORS) + 1) * _CONFIDENCE_LEVELS * 8
 _MAP_KNOTS, _MAP_REACH = 13, 12.0
 _LEARNING_RATE, _GRAMS_PER_STEP = 0.05, 256
-_GRAMS_AT_ONCE, _GRAMS_PER_TASK = 4096, 1 << 22
+_FALLBACKS, _BYTES_PER_STEP, _SUREST = (1, 2), 256, 40.0
+_TEXTS_IN_STEP, _GRAMS_AT_ONCE, _GRAMS_PER_TASK = 32, 4096, 1 << 22
 _BIT_PLACES = np.arange(8)[:, None]
 
 
@@ -89,21 +94,21 @@ class ContextMixingModel:
     counters: np.ndarray
     mixer: _Mixer
 
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code the last byte of each gram."""
-        lengths = np.zeros(len(grams))
+    def opinions(self, grams: np.ndarray) -> np.ndarray:
+        """The log-odds that the trained model and the ``_FALLBACKS`` give the true value of each bit of each gram."""
+        opinions = np.zeros((1 + len(_FALLBACKS), 8, len(grams)), np.float32)
         for start in range(0, len(grams), _GRAMS_AT_ONCE):
             bits = _observe(self.counters, grams[start : start + _GRAMS_AT_ONCE])
-            against = self.mixer.predict(bits)[1] * (1 - 2 * bits.values)
-            losses = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-            lengths[start : start + _GRAMS_AT_ONCE] = losses.sum(axis=0, dtype=np.float64) / math.log(2)
-        return lengths
+            of_a_one = [self.mixer.predict(bits)[1], *(bits.log_odds[predictor] for predictor in _FALLBACKS)]
+            opinions[..., start : start + _GRAMS_AT_ONCE] = np.stack(of_a_one) * (2 * bits.values - 1)
+        return opinions
 
-    def measure(self, texts: pa.Array) -> Columns:
+    def measure(self, texts: pa.Array, adaptation_rate: float = ADAPTATION_RATE) -> Columns:
         grams, bounds = _grams(texts)
-        grams = pa.array(grams).dictionary_encode()
-        lengths = self.code_lengths(grams.dictionary.to_numpy())[grams.indices.to_numpy()]
-        bits, sizes = np.add.reduceat(lengths, bounds[:-1]), np.diff(bounds)
+        grams, sizes, bits = pa.array(grams).dictionary_encode(), np.diff(bounds), np.zeros(len(texts))
+        opinions, codes = self.opinions(grams.dictionary.to_numpy()), grams.indices.to_numpy()
+        for alike in np.array_split(np.argsort(-sizes), math.ceil(len(texts) / _TEXTS_IN_STEP)):
+            bits[alike] = _code_online(opinions, codes, bounds[alike], sizes[alike], adaptation_rate)
         return {"n_bytes": sizes, "bits_per_byte": bits / sizes, "log10_probability": -bits * math.log10(2)}
 
 
@@ -137,6 +142,28 @@ def score_context_mixing(docs: DataFrame, model: ContextMixingModel) -> DataFram
     return annotate(docs, model.measure, "n_bytes bigint, bits_per_byte double, log10_probability double")
 
 
+def _code_online(
+    opinions: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, rate: float
+) -> np.ndarray:
+    """The bits of some texts, longest first, that are read side by side, each with a last mixer of its own.
+
+    That mixer has weights for each place in the byte. It begins by trusting the trained model alone, and takes a
+    gradient step after every stretch that it has coded.
+    """
+    weights, nats = np.zeros((len(opinions), 8, len(sizes), 1), np.float32), np.zeros(len(sizes))
+    weights[0] = 1
+    for done in range(0, sizes[0], _BYTES_PER_STEP):
+        going = np.count_nonzero(sizes > done)
+        places = np.arange(done, min(done + _BYTES_PER_STEP, sizes[0]))
+        inside = places < sizes[:going, None]
+        inputs = opinions.take(codes[starts[:going, None] + places * inside], axis=2)
+        mixed = np.clip((inputs * weights[:, :, :going]).sum(axis=0), -_SUREST, _SUREST)
+        against = np.exp(-mixed) * inside
+        nats[:going] += np.log1p(against).sum(axis=0).sum(axis=1, dtype=np.float64)
+        weights[:, :, :going, 0] += rate * np.vecdot(inputs, against / (1 + against))
+    return nats / math.log(2)
+
+
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The gram that ends at each modelled byte, with that byte lowest, and the bounds of each text's grams."""
     words = Words(pc.ascii_lower(texts))

@@ -3,9 +3,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cuadre.llm.context_mixing import fit_context_mixing, score_context_mixing
+from cuadre.llm.arrays import sigmoid
+from cuadre.llm.context_mixing import ADAPTATION_RATE, fit_context_mixing, score_context_mixing
 from cuadre.llm.queries import language_model_scores
 from cuadre.llm.unigram import fit_unigram, score_unigram
 from tests.llm.corpora import ODD_ROWS, documents, lowered, prose, with_clashes, words_of
@@ -51,13 +53,22 @@ def test_words_beyond_the_broadcast_table_are_joined(strained):
     rows = [(n, prose(n, 80)) for n in range(30)] + ODD_ROWS[:10]
     docs = with_clashes(documents(strained, rows), "n_known")
     scored = score_unigram(docs, fit_unigram(documents(strained, rows[10:])), broadcast_words=30).collect()
-    assert_close([(str(r.doc_id), r.n_tokens, r.n_known, r.unigram_log10) for r in scored], unigram_scores(rows, rows[10:]))
+    found = [(str(row.doc_id), row.n_tokens, row.n_known, row.unigram_log10) for row in scored]
+    assert_close(found, unigram_scores(rows, rows[10:]))
 
 
 @pytest.mark.parametrize("history", [b" bac", b"\n\n\n\n", b"@@@@"])
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model, history):
     grams = int.from_bytes(history) << 8 | np.arange(256)
-    assert (2 ** -model.code_lengths(grams)).sum() == pytest.approx(1, abs=1e-4)
+    assert sigmoid(model.opinions(grams)).prod(axis=1).sum(axis=1) == pytest.approx(1, abs=1e-4)
+
+
+def test_the_model_adapts_within_an_unfamiliar_text_and_not_across_texts(model):
+    strange = prose(999, 3000)[::-1]
+    adaptive, frozen = (model.measure(pa.array([strange]), rate)["bits_per_byte"][0] for rate in (ADAPTATION_RATE, 0))
+    assert adaptive < 0.9 * frozen
+    together = model.measure(pa.array([strange * 2, strange, "", strange]))["bits_per_byte"]
+    assert together[[1, 3]] == pytest.approx(adaptive)
 
 
 def test_new_prose_codes_shorter_than_by_gzip_and_far_shorter_than_noise(spark, model):
