@@ -42,7 +42,7 @@ def repetition_coverage(docs: DataFrame, limits: RepetitionLimits = RepetitionLi
     - ``n_lines``, ``n_dup_lines``, ``dup_line_chars``: lines with a word, those equal to an earlier line, and the
       word characters of the latter.
     - ``n_repeat_words``: words inside any occurrence of three words that occur twice.
-    - ``dup_<n>gram_chars``: word characters inside any occurrence of n words that occur twice.
+    - ``dup_<n>gram_chars``: word characters inside runs of n words that occurred earlier in the text.
     - ``base_failed``: too few words, or too many repeat words. ``failed_rules``: the other limits exceeded.
     - ``kept``: neither failed. A share equal to its limit passes.
 
@@ -70,32 +70,33 @@ def _measure(texts: pa.Array, widths: list[int]) -> Columns:
     words = Words(texts)
     lengths = words.characters(words.starts, words.ends)
     symbols = np.flatnonzero(among(words.data, SYMBOLS))
-    repeated = _repeated_windows(words, {_REPEAT_WIDTH, *widths})
+    repeated, later = _repeated_windows(words, {_REPEAT_WIDTH, *widths})
     return {
         "n_words": words.counts,
         "word_chars": words.total(lengths),
         "n_symbols": np.diff(np.searchsorted(symbols, words.text_bounds)),
         **_measure_lines(Words(texts, b"\n"), words, lengths),
-        "n_repeat_words": words.total(repeated[_REPEAT_WIDTH]),
-        **{f"dup_{n}gram_chars": words.total(lengths * repeated[n]) for n in widths},
+        "n_repeat_words": words.total(covered(repeated[_REPEAT_WIDTH], _REPEAT_WIDTH, len(words))),
+        **{f"dup_{n}gram_chars": words.total(lengths * covered(later[n], n, len(words))) for n in widths},
     }
 
 
-def _repeated_windows(words: Words, widths: set[int]) -> dict[int, np.ndarray]:
-    """For each width, whether each word lies in a window that its text holds twice.
+def _repeated_windows(words: Words, widths: set[int]) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
+    """For each width, the starts of the windows that their text holds twice: all of them, and all but the first.
 
     A window can only repeat if its beginning does, so each width hashes just what the one before found.
     """
     rolling, salts = RollingHash(words.hashes()), scramble(words.owners.astype(np.uint64))
     text_ends = words.bounds[1:][words.owners]
-    starts, coverage = np.arange(len(words)), {}
+    starts, repeated, later = np.arange(len(words)), {}, {}
     for width in sorted(widths):
         starts = starts[starts + width <= text_ends[starts]]
         hashes = rolling.windows(starts, width) ^ salts[starts]
         _, kinds, occurrences = np.unique(hashes, return_inverse=True, return_counts=True)
-        starts = starts[occurrences[kinds] > 1]
-        coverage[width] = covered(starts, width, len(words))
-    return coverage
+        twice = occurrences[kinds] > 1
+        repeated[width] = starts = starts[twice]
+        later[width] = np.delete(starts, np.unique(kinds[twice], return_index=True)[1])
+    return repeated, later
 
 
 def _measure_lines(lines: Words, words: Words, word_lengths: np.ndarray) -> Columns:

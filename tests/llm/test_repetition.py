@@ -11,6 +11,12 @@ def repeated_words(words, width):
     return [words[place] for place in places]
 
 
+def characters_seen_before(words, width):
+    firsts = {}
+    later = [start for start, window in enumerate(ngrams(words, width)) if firsts.setdefault(window, start) < start]
+    return sum(len(words[place]) for place in {start + step for start in later for step in range(width)})
+
+
 def measures(doc_id, text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     repeats = len(repeated_words(words, 3))
@@ -22,14 +28,15 @@ def measures(doc_id, text):
         len(lines) - len(set(lines)),
         repeats,
         len(words) < 50 or 2 * repeats > len(words),
-        *(sum(map(len, repeated_words(words, width))) for width in (5, 10)),
+        *(characters_seen_before(words, width) for width in (5, 10)),
     )
 
 
 def test_measures_equal_a_plain_count(spark, corpus_dir, sample_rows):
     rows = sample_rows["documents"] + ODD_ROWS + [(9100, "a b\n \na b\n \na b \na b")]
     result = repetition_verdicts(spark, corpus_dir(documents=rows))
-    assert bag(result, *result.columns[:7], "dup_5gram_chars", "dup_10gram_chars") == Counter(measures(*row) for row in rows)
+    measured = bag(result, *result.columns[:7], "dup_5gram_chars", "dup_10gram_chars")
+    assert measured == Counter(measures(*row) for row in rows)
 
 
 def test_verdicts_name_the_limits_exceeded(spark):
@@ -39,8 +46,8 @@ def test_verdicts_name_the_limits_exceeded(spark):
     rows = [
         (1, numbered(0, 50)),
         (2, numbered(0, 49)),
-        (3, f"{numbered(0, 190)} {numbered(0, 10)}"),
-        (4, f"{numbered(0, 189)} {numbered(0, 10)}"),
+        (3, f"{numbered(0, 90)} {numbered(0, 10)}"),
+        (4, f"{numbered(0, 89)} {numbered(0, 10)}"),
         (5, "\n".join([prose(1, 200), "menu", prose(2, 200), "menu", prose(3, 200), "menu"])),
         (6, None),
     ]
