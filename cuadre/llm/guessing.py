@@ -5,10 +5,11 @@ least as plain, and any other character costs the size of its alphabet. Costs mu
 dynamic programming over prefixes finds the cheapest way to spell the whole value (after Wheeler, 2016).
 """
 
+import heapq
 import math
 import re
 import string
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -32,6 +33,7 @@ KEYBOARD = (
 LOOKALIKES = {"@": "a", "4": "a", "3": "e", "1": "i", "!": "i", "0": "o", "$": "s", "5": "s", "7": "t"}
 
 LONGEST_WORD = 24
+BRUTE_FORCE = "brute_force"
 
 _KEY_PLACES = {
     key: (row, shift + column)
@@ -76,45 +78,55 @@ class GuessModel:
         return sum(segment.cost for segment in self.segment(value))
 
     def segment(self, value: str) -> list[Segment]:
-        """The cheapest segmentation, in time linear in the length of ``value``. Ties go to brute force."""
-        ending_at = defaultdict(list)
-        for candidate in self.candidates(value):
-            ending_at[candidate.end].append(candidate)
-        cheapest, last = [0.0], []
-        for end in range(1, len(value) + 1):
-            last.append(min(ending_at[end], key=lambda candidate: cheapest[candidate.start] + candidate.cost))
-            cheapest.append(cheapest[last[-1].start] + last[-1].cost)
+        """The cheapest segmentation, in time linear in the length of ``value`` and with 24 bytes per character."""
+        cheapest = array("d", [0.0]) + array("d", [math.inf]) * len(value)
+        starts, patterns = array("q", [0]) * len(cheapest), [BRUTE_FORCE] * len(cheapest)
+        for start, end, pattern, cost in self.candidates(value):
+            if cheapest[start] + cost < cheapest[end]:
+                cheapest[end], starts[end], patterns[end] = cheapest[start] + cost, start, pattern
 
         backwards, end = [], len(value)
         while end:
-            step = last[end - 1]
-            if backwards and step.pattern == backwards[-1].pattern == "brute_force":
-                following = backwards.pop()
-                step = step._replace(end=following.end, cost=step.cost + following.cost)
-            backwards.append(step)
-            end = step.start
+            start = starts[end]
+            while start and patterns[start] == patterns[end] == BRUTE_FORCE:
+                start = starts[start]
+            backwards.append(Segment(start, end, patterns[end], cheapest[end] - cheapest[start]))
+            end = start
         return backwards[::-1]
 
     def candidates(self, value: str) -> Iterator[Segment]:
-        """Each single character, and every stretch that fits a pattern, which also pays for the choice of pattern."""
-        for place, character in enumerate(value):
-            yield Segment(place, place + 1, "brute_force", _CHARACTER_COSTS.get(character, _FOREIGN_CHARACTER_COST))
-        for found in chain(self._words(value), _dates(value), self._repeats(value), _walks(value)):
-            yield found._replace(cost=found.cost + _PATTERN_CHOICE_COST)
-
-    def _words(self, value: str) -> Iterator[Segment]:
+        """Each single character and every stretch that fits a pattern, in the order of their starts."""
         lowered = value.translate(_LOWER_CASE)
-        for plain in dict.fromkeys([lowered, lowered.translate(_AS_LETTERS)]):
-            for start in range(len(plain)):
-                for end in range(start + 2, len(plain) + 1):
-                    if (word := plain[start:end]) not in self._prefixes:
-                        break
-                    if word in self._word_costs:
-                        yield Segment(start, end, "word", self._word_costs[word] + _disguise(value[start:end], word))
+        sources = [
+            _characters(value),
+            *(self._words(value, plain) for plain in dict.fromkeys([lowered, lowered.translate(_AS_LETTERS)])),
+            *(_dates(value, *form) for form in _DATE_FORMS),
+            *(self._repeats(value, pattern) for pattern in _REPEATS),
+            _walks(value),
+        ]
+        return heapq.merge(*sources)
+
+    def _words(self, value: str, plain: str) -> Iterator[Segment]:
+        for start in range(len(plain)):
+            for end in range(start + 2, len(plain) + 1):
+                if (word := plain[start:end]) not in self._prefixes:
+                    break
+                if word in self._word_costs:
+                    yield _patterned(start, end, "word", self._word_costs[word] + _disguise(value[start:end], word))
+
+    def _repeats(self, value: str, pattern: re.Pattern) -> Iterator[Segment]:
+        for match in pattern.finditer(value):
+            yield _patterned(*match.span(), "repeat", self.cost(match[1]) + math.log10(len(match[0]) / len(match[1])))
+
 
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for match in chain.from_iterable(pattern.finditer(value) for pattern in _REPEATS):
-            yield Segment(*match.span(), "repeat", self.cost(match[1]) + math.log10(len(match[0]) / len(match[1])))
+def _patterned(start: int, end: int, pattern: str, cost: float) -> Segment:
+    """A stretch that also pays for the choice of its pattern."""
+    return Segment(start, end, pattern, cost + _PATTERN_CHOICE_COST)
+
+
+def _characters(value: str) -> Iterator[Segment]:
+    for place, character in enumerate(value):
+        yield Segment(place, place + 1, BRUTE_FORCE, _CHARACTER_COSTS.get(character, _FOREIGN_CHARACTER_COST))
 
 
 def _disguise(typed: str, word: str) -> float:
@@ -125,10 +137,9 @@ def _disguise(typed: str, word: str) -> float:
     return math.log10(sum(math.comb(len(word), n) for n in range(changed + 1)))
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for pattern, guesses in _DATE_FORMS:
-        for match in pattern.finditer(value):
-            yield Segment(*match.span(1), "date", math.log10(guesses if match[1].isdigit() else 4 * guesses))
+def _dates(value: str, form: re.Pattern, guesses: int) -> Iterator[Segment]:
+    for match in form.finditer(value):
+        yield _patterned(*match.span(1), "date", math.log10(guesses if match[1].isdigit() else 4 * guesses))
 
 
 def _walks(value: str) -> Iterator[Segment]:
@@ -144,7 +155,7 @@ def _walks(value: str) -> Iterator[Segment]:
                 walk = value[start : place + 2]
                 shifted = any(key in row[1] for key in walk for row in KEYBOARD)
                 guesses = len(_KEY_PLACES) / 2 * len(walk) * 5**turns * (1 + shifted)
-                yield Segment(start, place + 2, "walk", math.log10(guesses))
+                yield _patterned(start, place + 2, "walk", math.log10(guesses))
 
 
 def _move(first: str, second: str) -> tuple[int, bool] | None:

@@ -40,7 +40,8 @@ def test_fixed_patterns_equal_a_plain_scan(spark, corpus_dir, sample_rows):
     expected, found = Counter(), Counter()
     for doc_id, text in rows:
         spans = fixed_spans(text)
-        expected[doc_id, *(sum(span.startswith(rule[0]) for span in spans) for rule in RULES), digest(spans), *spans] += 1
+        counts = (sum(span.startswith(kind) for span in spans) for kind, *_ in RULES)
+        expected[doc_id, *counts, digest(spans), *spans] += 1
     for row in secret_findings(spark, corpus_dir(documents=rows)).collect():
         found[*row[:5], *re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)] += 1
     assert found == expected
