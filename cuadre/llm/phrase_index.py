@@ -72,15 +72,15 @@ class PhraseIndex:
         """Where the ``phrases`` ``(phrase_id, words)`` occur, as ``(segment, ordinal, doc_id, phrase_id, start, end)``.
 
         A match has a phrase's words in order, with at most ``slop`` other words between them in all. ``start`` and the
-        exclusive ``end`` count the document's words. Phrases may share an id; overlapping matches of one id are
-        returned as one span. Phrases without words match nothing.
+        exclusive ``end`` count the document's words. Overlapping matches of a phrase come as one span, and so may
+        those of phrases that share an id. Phrases without words match nothing.
 
         The phrases are measured first, and broadcast in blocks of about ``block_bytes``, one scan of the index each.
         """
         wanted = phrases.where(F.size("words") > 0).select(F.col("phrase_id").cast("string"), "words").distinct()
         wanted = store(wanted, size=F.sum(F.octet_length(F.concat_ws("", "phrase_id", "words")) + 8 * F.size("words")))
         blocks = math.ceil((wanted.metrics["size"] or 1) / block_bytes)
-        block = F.pmod(F.xxhash64("phrase_id"), F.lit(blocks))
+        block = F.pmod(F.xxhash64("phrase_id", "words"), F.lit(blocks))
         found = [self._search_block(wanted.rows.where(block == number), slop) for number in range(blocks)]
         return reduce(DataFrame.union, found)
 

@@ -63,7 +63,8 @@ def test_search_over_many_segments_and_blocks_equals_a_plain_one(spark, slop):
 
 def test_only_the_contaminated_rows_go(spark):
     clean = [(1, "what is the capital"), (2, "of Chile"), (3, None), (3, None), (None, "harmless")]
-    docs = with_clashes(documents(spark, [*clean, (1, "So: WHAT is the capital of chile"), (None, "what-is-the-capital-of-Chile")]))
-    kept = drop_contaminated(docs, spark.createDataFrame([(1, "What is the capital of Chile?")], "item_id int, text string"))
+    quoting = [(1, "So: WHAT is the capital of chile"), (None, "what-is-the-capital-of-Chile")]
+    docs = with_clashes(documents(spark, clean + quoting))
+    kept = drop_contaminated(docs, spark.createDataFrame([(1, "What is the capital of Chile?")], ["item_id", "text"]))
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter(clean)
