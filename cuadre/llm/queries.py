@@ -56,7 +56,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that occurred earlier in the corpus, and what was cut."""
-    cleaned = remove_repeated_passages(_texts(spark, data_dir)).withColumn("has_repeats", F.size("removed") > 0)
+    cleaned = remove_repeated_passages(_texts(spark, data_dir))
     return cleaned.select("doc_id", "has_repeats", "removed_chars", "removed", "kept_text")
 
 

@@ -45,6 +45,7 @@ def remove_repeated_passages(
     every run of as many words that occurred earlier, except for fewer than ``stride`` words at either end of the run.
     Words are split at ASCII white space, with A-Z lower-cased. Earlier means a smaller ``doc_id``, or further up in
     the same text; null ids come last, and a hash of the text orders rows that share an id.
+    ``has_repeats`` also marks the documents that keep the first occurrence.
 
     Rows equal in id and text count as one document and get the same result. Null and empty texts stay as they are.
     Columns with the names of the results are replaced.
@@ -62,7 +63,8 @@ def remove_repeated_passages(
     repeated = store(units.groupBy("member").count().where(F.col("count") > 1).select("member")).rows
     clusters = repeated.join(labels, "member", "full").select("member", F.coalesce("label", "member").alias("label"))
     occurrences = store(lookup(units.drop("buckets"), clusters, ["member"], "inner").drop("member")).rows
-    return _without(docs, store(_later_spans(occurrences)).rows)
+    spans = occurrences.select("place.key").distinct().join(_later_spans(occurrences), "key", "left")
+    return _without(docs, store(spans.withColumn("spans", F.coalesce("spans", F.array()))).rows)
 
 
 def _paragraph_labels(docs: DataFrame, paragraphs: DataFrame, banding: Banding, tile_members: int) -> DataFrame:
@@ -106,6 +108,7 @@ def _without(docs: DataFrame, spans: DataFrame) -> DataFrame:
     gaps = F.zip_with(starts, ends, lambda start, end: F.substring(whole_text(), start + 1, end - start))
     removed = F.coalesce(found, F.array())
     results = {
+        "has_repeats": F.isnotnull(found),
         "removed": removed,
         "removed_chars": F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]),
         "kept_text": F.coalesce(F.array_join(gaps, ""), "text"),

@@ -36,14 +36,16 @@ def test_the_first_of_each_cluster_of_paragraphs_stays(spark):
     ]
     docs = with_clashes(documents(spark, (case[:2] for case in cases)), "removed", "spans")
     result = remove_repeated_passages(docs)
-    assert result.columns == [*docs.columns, "removed_chars", "kept_text"]
+    assert result.columns == [*docs.columns, "has_repeats", "removed_chars", "kept_text"]
     assert bag(result, "doc_id", "text", "kept_text", "removed_chars") == Counter(
         (*case, len(case[1] or "") - len(case[2] or "")) for case in cases
     )
 
 
 def test_every_long_repeated_run_is_cut_and_unique_documents_are_untouched(strained, corpus_dir, sample_rows):
-    pasted = [(20_000 + n, f"{prose(n, 30 + n)} {prose(100 + n // 3, 50 + n // 3)} {prose(500 + n, 90)}") for n in range(60)]
+    pasted = [
+        (20_000 + n, f"{prose(n, 30 + n)} {prose(100 + n // 3, 50 + n // 3)} {prose(500 + n, 90)}") for n in range(60)
+    ]
     rows = sample_rows["documents"] + pasted
     found = repeated_passages(strained, corpus_dir(documents=rows + ODD_ROWS)).collect()
     assert len(found) == len(rows + ODD_ROWS)
@@ -56,10 +58,11 @@ def test_every_long_repeated_run_is_cut_and_unique_documents_are_untouched(strai
         if runs & seen:
             assert len(words) - len(words_of(row.kept_text)) > MIN_WORDS - EXCERPT_STRIDE
         if len(set(shingles) - seen_shingles) == len(shingles):
-            assert (row.has_repeats, row.kept_text) == (False, text)
+            assert (row.removed, row.kept_text) == ([], text)
         seen |= runs
         seen_shingles.update(shingles)
-    assert [result[doc_id].has_repeats for doc_id, _ in pasted] == [False, True, True] * 20
+    assert [bool(result[doc_id].removed) for doc_id, _ in pasted] == [False, True, True] * 20
+    assert all(result[doc_id].has_repeats for doc_id, _ in pasted) and not result[9006].has_repeats
 
 
 def test_a_crowded_bucket_keeps_every_link_without_listing_all_pairs(spark):
