@@ -18,7 +18,7 @@ DECAY = 0.7
 MAX_GAPS = 2
 
 _OFFSETS = list(combinations(range(1, 3 + MAX_GAPS), 2))
-_WORD_BITS, _KEY_BITS, _GAP_BITS = 16, 44, 3
+_KEY_BITS, _GAP_BITS = 44, 3
 _FILTER_BITS = 20
 _CHARACTERS_AT_ONCE = 4096
 

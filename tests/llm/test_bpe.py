@@ -46,7 +46,7 @@ def test_any_text_encodes_like_the_library_and_decodes_to_itself(tokenizer, libr
 
 def test_every_character_is_classed_like_the_library(tokenizer, library):
     characters = [chr(point) for point in range(sys.maxunicode // 5) if not 0xD800 <= point < 0xE000]
-    texts = [" ".join(f"{character}'s" for character in characters[at : at + 50]) for at in range(0, len(characters), 50)]
+    texts = ["'s ".join(characters[at : at + 50]) + "'s" for at in range(0, len(characters), 50)]
     encoded = tokenizer.encode(pa.array(texts)).to_pylist()
     assert [hex(ord(text[0])) for text, ids in zip(texts, encoded) if ids != ids_by(library, text)] == []
 

@@ -23,14 +23,17 @@ def labels_of(spark, rows):
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "rare", "fold", "least_f1"), [(toxicity_scores, 2, 1, (4, 2), 0.8), (quality_scores, 1, 0, (5, 0), 0.9)]
+    ("query", "column", "rare", "fold", "least_f1"),
+    [(toxicity_scores, 2, 1, (4, 2), 0.8), (quality_scores, 1, 0, (5, 0), 0.9)],
 )
-def test_held_out_labels_are_predicted_without_being_read(spark, corpus_dir, sample_rows, query, column, rare, fold, least_f1):
+def test_held_out_labels_are_predicted_without_being_read(
+    spark, corpus_dir, sample_rows, query, column, rare, fold, least_f1
+):
     def held_out(doc_id):
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % fold[0] == fold[1]
 
     rows = sample_rows["documents"] + ODD_ROWS
-    misleading = [(key, 1 - good, 1 - toxic) if held_out(key) else (key, good, toxic) for key, good, toxic in sample_rows["labels"]]
+    misleading = [(key, good ^ held_out(key), toxic ^ held_out(key)) for key, good, toxic in sample_rows["labels"]]
     odd_labels = [(9001, 0, 0), (9005, 1, 0), (9005, None, None), (None, 1, 1), (123_456, 1, 1)]
     result = query(spark, corpus_dir(documents=rows, labels=misleading + odd_labels)).collect()
     assert Counter(row.doc_id for row in result) == Counter(doc_id for doc_id, _ in rows)
@@ -39,18 +42,20 @@ def test_held_out_labels_are_predicted_without_being_read(spark, corpus_dir, sam
 
     truth = {label[0]: label[column] for label in sample_rows["labels"] if held_out(label[0])}
     outcomes = Counter((truth[row.doc_id] == rare, row.predicted == rare) for row in result if row.doc_id in truth)
-    assert 2 * outcomes[True, True] / (2 * outcomes[True, True] + outcomes[True, False] + outcomes[False, True]) >= least_f1
+    found, wrong = outcomes[True, True], outcomes[True, False] + outcomes[False, True]
+    assert 2 * found / (2 * found + wrong) >= least_f1
 
 
 def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     chance, insults = random.Random(0), ["nincompoop", "dunderhead", "scoundrel", "blockhead"]
     rows = [(n, f"{prose(n, 30)}. {chance.choice(insults) * (n % 3 == 0)} {prose(n + 1000, 20)}") for n in range(240)]
-    model = fit_toxicity(documents(spark, rows), labels_of(spark, ((n, int(n % 3 == 0)) for n in range(240))), landmarks=64)
+    labels = labels_of(spark, ((n, int(n % 3 == 0)) for n in range(240)))
+    model = fit_toxicity(documents(spark, rows), labels, landmarks=64)
     toxic = ["you Scoundrel!", "dunderxhead", "nincompooop", "b.l.o.c.k.h.e.a.d", "such s c o u n d r e l"]
     toxic.append(f"{prose(5, 3000)}. blockhead. scoundrel")
     clean = [prose(2000, 40), prose(2001, 5000), "the head of the block", "", None]
     scored = score_toxicity(with_clashes(documents(spark, enumerate(toxic + clean)), "score"), model)
-    assert [row.score >= 0.3 for row in scored.orderBy("doc_id").collect()] == [True] * len(toxic) + [False] * len(clean)
+    assert {row.text: row.score >= 0.3 for row in scored.collect()} == {text: text in toxic for text in toxic + clean}
 
 
 def test_the_kernel_equals_an_enumeration_of_subsequences():
@@ -62,7 +67,10 @@ def test_the_kernel_equals_an_enumeration_of_subsequences():
         return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
 
     marks, words = ["banana", "ñandú", "a"], ["banana", "bananna", "bandana", "ñan", "", "a", "zzz"]
-    expected = [[sum(w * features(mark).get(key, 0) for key, w in features(word).items()) for mark in marks] for word in words]
+    expected = [
+        [sum(weight * features(mark).get(key, 0) for key, weight in features(word).items()) for mark in marks]
+        for word in words
+    ]
     assert Landmarks(marks).similarities(pa.array(words)) == pytest.approx(np.array(expected), abs=1e-6)
 
 
@@ -79,7 +87,8 @@ def test_dual_coordinate_descent_minimises_the_hinge_objective():
 
 
 def test_the_sample_respects_both_bounds(spark):
-    docs, labels = documents(spark, ((n, f"{n:010}") for n in range(100))), labels_of(spark, ((n, n % 2) for n in range(200)))
+    docs = documents(spark, ((n, f"{n:010}") for n in range(100)))
+    labels = labels_of(spark, ((n, n % 2) for n in range(200)))
     assert labelled_sample(docs, labels, 30, 10_000).rows.count() == 30
     sample = labelled_sample(docs, labels, 30, 125)
     assert sample.rows.count() == sample.positives + sample.negatives == 12
@@ -87,6 +96,6 @@ def test_the_sample_respects_both_bounds(spark):
 
 @pytest.mark.parametrize(("fit", "score"), [(fit_toxicity, score_toxicity), (fit_quality, score_quality)])
 def test_degenerate_labels_still_give_scores(spark, fit, score):
-    docs = documents(spark, [(1, "some words"), (2, None), (3, "")])
+    docs = with_clashes(documents(spark, [(1, "some words"), (2, None), (3, "")]), "score", "features", "size")
     assert {row.score for row in score(docs, fit(docs, labels_of(spark, [(1, 1), (2, 1)]))).collect()} == {1.0}
     assert all(0 <= row.score <= 1 for row in score(docs, fit(docs, labels_of(spark, [(1, 1), (2, 0)]))).collect())

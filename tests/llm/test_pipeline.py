@@ -45,7 +45,8 @@ def test_each_stage_takes_effect(spark, corpus_dir, sample_rows, tmp_path):
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_stages_hand_on_clashing_columns_untouched(spark, corpus_dir, stage):
-    docs = with_clashes(documents(spark, [(1, "plain"), (None, None)]), "score", "fingerprint", "contaminated", "secrets")
+    plain = documents(spark, [(1, "plain"), (None, None)])
+    docs = with_clashes(plain, "score", "fingerprint", "contaminated", "secrets")
     assert set(stage(spark, docs, corpus_dir()).collect()) == set(docs.collect())
 
 

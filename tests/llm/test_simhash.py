@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -55,8 +55,8 @@ def test_a_hot_group_is_cut_into_small_tiles_in_which_all_meet_once(spark):
     seats = {}
     for row in tiles(rows, 10, 30).collect():
         seats.setdefault((row.group, row.tile), ([], []))[row.probe].append(row.member)
-    meetings = Counter((probe, partner) for partners, probes in seats.values() for probe in probes for partner in partners)
-    assert meetings == Counter((probe, partner) for probe in range(100) for partner in range(290))
+    meetings = Counter(pair for partners, probes in seats.values() for pair in product(probes, partners))
+    assert meetings == Counter(product(range(100), range(290)))
     assert max(len(partners) + len(probes) for partners, probes in seats.values()) < 70
 
 

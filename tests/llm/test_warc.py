@@ -2,6 +2,7 @@ import gzip
 import json
 import zlib
 from collections import Counter
+from datetime import UTC, datetime
 from hashlib import sha1
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import PythonException
 from cuadre.llm import warc
 from cuadre.llm.queries import archived_pages
 from cuadre.storage import Folder
-from tests.llm.corpora import bag
+from tests.llm.corpora import bag, with_clashes
 
 LARGE, SMALL = "é" * 500, "é" * 499 + "x"
 
@@ -35,14 +36,24 @@ def test_pages_come_back_with_equal_large_payloads_as_revisits(strained, corpus_
     ]
     expected = Counter()
     for page_id, _, html, refers_to in cases:
-        payload = (html or "").encode()
-        expected[page_id, len(payload), sha1(payload).hexdigest(), "revisit" if refers_to else "response", refers_to] += 1
+        payload, kind = (html or "").encode(), "revisit" if refers_to else "response"
+        expected[page_id, len(payload), sha1(payload).hexdigest(), kind, refers_to] += 1
     result = archived_pages(strained, corpus_dir(pages=[case[:3] for case in cases]))
     assert bag(result.drop("url"), "*") == expected
 
 
+def test_further_columns_of_pages_are_ignored(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "a b", LARGE), (2, None, LARGE)], "page_id int, url string, html string")
+    streams, archives = (Folder(spark, str(tmp_path / name)) for name in ("streams", "archives"))
+    warc.write_pages(with_clashes(pages, "payload", "digest", "refers_to"), streams, datetime(2024, 1, 1, tzinfo=UTC))
+    warc.normalise_archives(streams, archives)
+    expected = [(1, "a%20b", 2, b""), (2, "about:blank", None, LARGE.encode())]
+    assert bag(warc.read_pages(archives), "page_id", "url", "refers_to", "payload") == Counter(expected)
+
+
 def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
-    records = [record(b"warcinfo", b"software: test"), record(b"resource", bytes(range(256)) * 9000), record(b"metadata", b"")]
+    blocks = {b"warcinfo": b"software: test", b"resource": bytes(range(256)) * 9000, b"metadata": b""}
+    records = [record(kind, block) for kind, block in blocks.items()]
     source, target = tmp_path / "raw files", tmp_path / "by record"
     source.mkdir()
     (source / "crawl.warc.gz").write_bytes(gzip.compress(b"".join(records)))
@@ -60,7 +71,7 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
     assert fetched.payload == b"software: test"
 
 
-@pytest.mark.parametrize("content", [record(b"resource", b"abcdef")[:-7], b"<html>", b"WARC/1.1\r\nWARC-Type: x\r\n\r\n"])
+@pytest.mark.parametrize("content", [record(b"resource", b"abcdef")[:-7], b"<html>", b"WARC/1.1\r\nA: x\r\n\r\n"])
 def test_a_damaged_archive_is_refused_and_not_published(spark, tmp_path, content):
     # Deliberately corrupted archives, made up for the test.
     (tmp_path / "raw").mkdir()
