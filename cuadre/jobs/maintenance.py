@@ -100,17 +100,18 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str, work_dir: str | No
     )
 
 
-def movement_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append the movement export to the movement table under the next free ids, and return all rows so appended.
+def movement_append(spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: int = 0) -> DataFrame:
+    """Append the movement export to the movement table under the next free ids, and return its rows there.
 
-    Run again in the same work area, it appends just the lines that the export has gained.
+    Run again in the same work area, it appends just the lines that the export has gained. Give a separate export, whose
+    lines are numbered afresh, another ``delivery`` number.
     """
     area = work_area(spark, work_dir, "movements")
     table = BatchLog(area / "movimiento_anual", f"secuencia bigint, {MOVEMENT_SCHEMA}")
 
     def highest_id() -> int:
         table.start_from(read_table(spark, data_dir, "movimiento_anual"))
-        return table.latest(F.max("id")) or 0
+        return table.read().agg(F.max("id")).first()[0] or 0
 
     def with_new_ids(lines: DataFrame) -> DataFrame:
         routed = route_strict(spread_for_parsing(lines, data_dir, MOVEMENTS.source), MOVEMENTS)
@@ -120,9 +121,9 @@ def movement_append(spark: SparkSession, data_dir: str, work_dir: str | None = N
         counted = numbered(parsed.rows, [], ["secuencia"], "id", parsed.size)
         return enrichment.add_sign_notes(counted).withColumn("id", F.col("id") + last_id)
 
-    for number, lines in Deliveries(area, data_dir, MOVEMENTS.source).unfinished():
-        table.append(number, partial(with_new_ids, lines))
-    return table.scan([n for n in table.batches() if n != table.INITIAL_BATCH]).drop("batch", "descripcion")
+    for number, lines in Deliveries(area / f"entrega-{delivery}", data_dir, MOVEMENTS.source).unfinished():
+        table.append(delivery << 32 | number, partial(with_new_ids, lines))
+    return table.scan([batch for batch in table.batches() if batch >> 32 == delivery]).drop("batch", "descripcion")
 
 
 def annual_report_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
