@@ -101,4 +101,4 @@ class Calibration:
         return cls(weights)
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return sigmoid(evidence @ self.weights[:-1] + self.weights[-1])
+        return sigmoid((evidence * self.weights[:-1]).sum(axis=1) + self.weights[-1])

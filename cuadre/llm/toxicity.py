@@ -93,8 +93,9 @@ class _Machine:
         new, measured = np.flatnonzero(np.isnan(scores[:-1])), [np.zeros(0)]
         for batch in Landmarks.batches(words.take(new)):
             broad, sharp = _powers(self._landmarks.similarities(batch))
-            measured.append(broad @ self._coefficients[0] + sharp @ self._coefficients[1])
-        scores[new] = np.concatenate(measured)
+            measured.append(np.vecdot(broad, self._coefficients[0]) + np.vecdot(sharp, self._coefficients[1]))
+        # On a fixed grid, the scores of a sentence have the same sum in any order.
+        scores[new] = np.round(np.concatenate(measured) * 2**24) / 2**24
         if self._seen_words.nbytes < _REMEMBERED_BYTES:
             self._seen_words = pa.concat_arrays([self._seen_words, words.take(new)])
             self._seen_scores = np.append(self._seen_scores, scores[new])
