@@ -36,7 +36,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     usable = labels.where(F.col("label").cast("int").isin(0, 1))
     marks = usable.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = store(marks.join(docs.select("doc_id"), "doc_id", "semi").orderBy(*order).limit(max_rows)).rows
+    marks = store(marks.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
+    low_enough = order[0] / 2.0**64 + 0.5 <= (2 * max_rows + 100) / max(marks.size, 1)
+    chosen = store(marks.rows.where(low_enough).orderBy(*order).limit(max_rows)).rows
 
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = texts.withColumn("size", F.octet_length("text")).where(F.col("size") <= max_bytes // 10)
