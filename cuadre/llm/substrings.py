@@ -85,7 +85,7 @@ def _later_spans(occurrences: DataFrame) -> DataFrame:
     """Per document ``key``, the joined ``spans`` of the occurrences that come after their cluster's first."""
     placed = lookup(occurrences, occurrences.groupBy("label").agg(F.min("place").alias("first")), ["label"])
     after_first = F.col("place.start") >= F.col("first.start") + F.col("first.length")
-    later = placed.where((F.col("place.key") != F.col("first.key")) | after_first).select("place.*")
+    later = placed.where((F.col("place.key") != F.col("first.key")) | after_first).select("place.*").distinct()
 
     so_far = Window.partitionBy("key").orderBy("start", "end")
     reach = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
