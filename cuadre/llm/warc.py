@@ -99,7 +99,7 @@ def read_records(folder: Folder, index: DataFrame | None = None) -> DataFrame:
     uri, fields = folder.uri, arrow_schema(_RECORDS)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = FileSystem.from_uri(uri)
+        files, path = _locate(uri)
         for batch in batches:
             for part in chunks(batch["size"].to_numpy(), BATCH_BYTES):
                 for name, entries in groupby(batch[part].to_pylist(), itemgetter("archive")):
@@ -162,8 +162,13 @@ def _record_id(page_id: str) -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+
+
 def _normalise(source_uri: str, target_uri: str, level: int) -> dict:
-    (source_files, source), (files, folder) = FileSystem.from_uri(source_uri), FileSystem.from_uri(target_uri)
+    (source_files, source), (files, folder) = _locate(source_uri), _locate(target_uri)
     stem = source.rpartition("/")[2].partition(".")[0]
     name, records = f"{stem}-{xxhash.xxh3_64_hexdigest(source_uri.encode())}.warc.gz", 0
     with (
