@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.llm import bpe
-from cuadre.llm.corpus import read_corpus, unused_name
+from cuadre.llm.corpus import read_corpus, unused_name, whole_text
 from cuadre.llm.credentials import corpus_guess_model, redact_secrets
 from cuadre.llm.decontamination import drop_contaminated
 from cuadre.llm.queries import DECISION_THRESHOLD, load_tokenizer, toxicity_model
@@ -44,9 +44,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in place of each text, and of columns so named."""
-    encoded = bpe.encode(docs, load_tokenizer()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Put ``token_ids`` and ``n_tokens`` in place of each text, and say in ``decoded_ok`` whether they decode to it.
+
+    Columns with those names are replaced, and one named ``decoded`` is dropped.
+    """
+    results = {"n_tokens": F.size("token_ids").cast("bigint"), "decoded_ok": F.col("decoded") == whole_text()}
+    return bpe.round_trip(docs, load_tokenizer()).withColumns(results).drop("text", "decoded")
 
 
 STAGES = [
