@@ -38,6 +38,7 @@ def test_each_stage_takes_effect(spark, corpus_dir, sample_rows, tmp_path):
     survivors = [sorted(row.doc_id % 10 for row in docs.where("doc_id > 20000").collect()) for docs in written]
     assert survivors == [[1, 3, 4, 5], [1, 4, 5], [1, 5], [1, 5], [1, 5]]
     assert all(docs.columns == ["doc_id", "text", "lang", "source", "n_chars"] for docs in written[:-1])
+    assert result.where("NOT decoded_ok").isEmpty()
     last = bpe.decode(result.where("doc_id = 20005"), queries.load_tokenizer()).first()
     assert last.decoded == f"{prose(5, 60)} password=[REDACTED]"
     assert (last.n_chars, last.n_tokens, last.source) == (len(last.decoded), len(last.token_ids), "web")
@@ -50,6 +51,12 @@ def test_stages_hand_on_clashing_columns_untouched(spark, corpus_dir, stage):
     assert set(stage(spark, docs, corpus_dir()).collect()) == set(docs.collect())
 
 
+def test_the_last_stage_replaces_clashing_columns(spark, corpus_dir):
+    docs = with_clashes(documents(spark, [(1, None)]), "token_ids", "n_tokens", "decoded")
+    row = corpus_pipeline.tokenize(spark, docs, corpus_dir()).first()
+    assert (row.token_ids, row.n_tokens, row.decoded_ok, row.label) == ([], 0, True, "clash")
+
+
 def test_empty_tables_give_empty_results(spark, corpus_dir):
     def rows_of(query, folder):
         return query(spark, folder).collect()
