@@ -8,6 +8,7 @@ costs O(n log n), however long it is. The trees of all distinct pieces of a batc
 
 import json
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import bounds_of, chunks, expand_ranges, list_array, list_parts
-from cuadre.llm.corpus import annotate
+from cuadre.llm.corpus import Columns, annotate
 from cuadre.llm.words import text_bytes
 
 # How byte-level tokenizers cut a text into pieces.
@@ -193,8 +194,19 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
 
     @F.arrow_udf("string")
-    def spelled(tokens: pa.Array) -> pa.Array:
-        parts = chunks(tokens.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE)
-        return pa.chunked_array([tokenizer.decode(tokens[part]) for part in parts], pa.string()).combine_chunks()
+    def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for tokens in batches:
+            for part in chunks(tokens.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE):
+                yield pa.array(tokenizer.decode(tokens[part]), pa.string())
 
     return rows.withColumn("decoded", spelled("token_ids"))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        tokens = tokenizer.encode(texts)
+        return {"token_ids": tokens, "decoded": tokenizer.decode(tokens)}
+
+    return annotate(docs, there_and_back, "token_ids array<int>, decoded string")

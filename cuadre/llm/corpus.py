@@ -81,9 +81,10 @@ def per_text(measure: Callable[[pa.Array], Columns], schema: str) -> Column:
     fields = arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
-    def measured(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(measure(texts[part]), fields) for part in _text_chunks(texts, BATCH_BYTES)]
-        return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(fields)).combine_chunks()
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in _text_chunks(texts, BATCH_BYTES):
+                yield pa.record_batch(measure(texts[part]), fields).to_struct_array()
 
     return measured(whole_text())
 

@@ -40,8 +40,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of their ids and of the text they spell."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer).drop("text"), tokenizer).select(
+    return bpe.round_trip(_texts(spark, data_dir), load_tokenizer(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
