@@ -131,14 +131,15 @@ class _Machine:
 
 
 def _evidence(sentences: _Sentences, alarms: np.ndarray) -> np.ndarray:
-    """A row per text: its loudest alarm, and the sum of its alarms, outright and relative to its length.
+    """A row per text: its loudest alarm, its few loudest together, and all of them relative to its length.
 
-    Faint alarms are squared, so that those of a long and harmless text do not add up.
+    Faint alarms are squared, and none of the three grows with the length of a harmless text.
     """
-    loudest = np.zeros(len(sentences.word_counts))
-    np.maximum.at(loudest, sentences.owners, alarms)
-    total = np.bincount(sentences.owners, alarms * np.minimum(alarms, 1), len(loudest))
-    return np.log1p(np.column_stack([loudest, total, total * 200 / (sentences.word_counts + 100)]))
+    owners, count = sentences.owners, len(sentences.word_counts)
+    alarms = (alarms * np.minimum(alarms, 1))[np.lexsort((-alarms, owners))]
+    ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    loudest, few, total = (np.bincount(owners, alarms * (ranks < n), count) for n in (1, _WITNESSES, len(owners)))
+    return np.log1p(np.column_stack([loudest, few, total * 200 / (sentences.word_counts + 100)]))
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     landmarks: int = LANDMARKS,
-    cost: float = 1.0,
+    cost: float = 0.3,
     refits: int = 2,
     max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
