@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cuadre.llm.arrays import chunks
-from cuadre.llm.words import WHITESPACE, Words
 from cuadre.sources.tables import table_folder
 from cuadre.storage import Materialized, materialize_table
 
@@ -108,14 +106,3 @@ def map_batches(
                 yield pa.record_batch(derive(batch[part]), fields)
 
     return rows.mapInArrow(derived, schema)
-
-
-def word_counts(docs: DataFrame, separators: bytes = WHITESPACE) -> DataFrame:
-    """``(word, count)`` over all texts, with A-Z lower-cased. Counts are combined before they are shuffled."""
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        words = Words(pc.ascii_lower(batch["text"]), separators)
-        return {"word": words.vocabulary, "count": np.bincount(words.codes)}
-
-    partial = map_batches(docs.select(whole_text().alias("text")), count, "word string, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))

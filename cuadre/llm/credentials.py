@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.corpus import Columns, annotate, per_text, word_counts
+from cuadre.llm.corpus import Columns, annotate, per_text, store
 from cuadre.llm.guessing import LONGEST_WORD, GuessModel
+from cuadre.llm.vocabulary import most_frequent, word_counts
 
 MIN_LOG10_GUESSES = 8.0
 DICTIONARY_WORDS = 30_000
@@ -59,8 +60,8 @@ def corpus_guess_model(docs: DataFrame, dictionary_words: int = DICTIONARY_WORDS
     """An attacker who also knows the most frequent words of all of ``docs``, in whatever languages it has."""
     separators = bytes(byte for byte in range(128) if not chr(byte).isalpha())
     counts = word_counts(docs, separators).where(F.length("word").between(3, LONGEST_WORD) & (F.col("count") > 1))
-    frequent = counts.orderBy(F.desc("count"), "word").limit(dictionary_words)
-    return GuessModel(row["word"] for row in frequent.collect())
+    frequent = most_frequent(store(counts).rows, dictionary_words).toArrow()
+    return GuessModel(frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist())
 
 
 def find_secrets(docs: DataFrame, model: GuessModel, min_log10_guesses: float = MIN_LOG10_GUESSES) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import bounds_of, list_array
-from cuadre.llm.corpus import Columns, per_text, store, unused_name, word_counts
+from cuadre.llm.corpus import Columns, per_text, store, unused_name
+from cuadre.llm.vocabulary import most_frequent, word_counts
 from cuadre.llm.words import Words
 from cuadre.operators.keyed import lookup
 
@@ -49,7 +50,7 @@ def score_unigram(docs: DataFrame, model: UnigramModel, broadcast_words: int = B
     have one token, their end. Repeated rows and null ids each keep their row.
     """
     short = model.counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(short, broadcast_words).toArrow())
+    frequent = docs.sparkSession.sparkContext.broadcast(most_frequent(short, broadcast_words).toArrow())
     name = unused_name(docs)
     partial = docs.withColumn(name, per_text(_by_broadcast(lambda: frequent.value, model.ends), _PARTIAL)).drop("text")
     row, found = f"{name}row", f"{name}found"
@@ -68,14 +69,6 @@ def score_unigram(docs: DataFrame, model: UnigramModel, broadcast_words: int = B
     return partial.join(rare, row, "left").withColumns(results).drop(name, row, found)
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The words above the lowest power of two as a count that leaves at most ``limit``. No task sorts them all."""
-    magnitude = F.floor(F.log2("count"))
-    sizes = dict(counts.groupBy(magnitude).count().collect())
-    fitting = [level for level in range(65) if sum(n for own, n in sizes.items() if own >= level) <= limit]
-    return counts.where(magnitude >= min(fitting))
-
-
 def _by_broadcast(frequent: Callable[[], pa.Table], ends: int) -> Callable[[pa.Array], Columns]:
     """Score the frequent words. The ``rare`` ones are listed, and count as unknown until the join finds them."""
 
