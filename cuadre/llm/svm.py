@@ -44,8 +44,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     texts = texts.withColumn("size", F.octet_length("text")).where(F.col("size") <= max_bytes // 10)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shortest = texts.groupBy("doc_id", "label").agg(F.min(F.struct("size", "text")).alias("shortest"))
-    distinct = shortest.repartition(cores, "shortest").groupBy("shortest", "label").agg(F.min("doc_id").alias("doc_id"))
-    rows = store(distinct.select("doc_id", "label", "shortest.*")).rows
+    distinct = shortest.groupBy("shortest", "label").agg(F.min("doc_id").alias("doc_id"))
+    rows = store(distinct.select("doc_id", "label", "shortest.*").repartition(cores)).rows
 
     listed = rows.select("doc_id", "label", "size", order[0].alias("rank")).toArrow().sort_by("rank")
     taken = listed[: int(np.searchsorted(np.cumsum(listed["size"].to_numpy()), max_bytes, "right"))]
