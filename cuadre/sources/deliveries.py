@@ -29,16 +29,17 @@ class Deliveries:
     """A growing table as numbered deliveries, each with the rows that no earlier one had.
 
     Rows are known by the table's first column. Those already taken may be dropped from the table, but not altered.
+    Files that were taken are not read again, and of the known keys only the range that new files touch.
     """
 
     def __init__(self, area: Folder, data_dir: str, table: str) -> None:
         self.folder = area / "entrada" / table
         self.data_dir = data_dir
         self.table = table
-        self.schema = self._read().schema
+        self.schema = self._read().drop("_file").schema
         self.key = self.schema.names[0]
         key_type = self.schema[0].dataType.simpleString()
-        self.taken = BatchLog(self.folder / "tomada", f"{self.key} {key_type}, digest bigint")
+        self.taken = BatchLog(self.folder / "tomada", f"{self.key} {key_type}, digest bigint, _file bigint")
 
     def unfinished(self) -> Iterator[tuple[int, DataFrame]]:
         """Any delivery that a stop interrupted, then new ones until the table stops growing.
@@ -56,26 +57,31 @@ class Deliveries:
             number = len(self.taken.batches())
             rows = self._new_rows() if number else self._read()
             if rows is not None:
-                self.taken.append(number, rows.select(self.key, self._digest()))
-                yield number, rows
+                self.taken.append(number, rows.select(self.key, self._digest(), "_file"))
+                yield number, rows.drop("_file")
                 (self.folder / "terminada" / str(number)).create()
             seen.create()
 
     def _read(self) -> DataFrame:
-        return read_table(self.folder.spark, self.data_dir, self.table)
+        file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+        return read_table(self.folder.spark, self.data_dir, self.table).withColumn("_file", file)
 
     def _digest(self) -> Column:
         return F.xxhash64(*self.schema.names, *map(F.isnull, self.schema.names)).alias("digest")
 
     def _new_rows(self) -> DataFrame | None:
-        compared = lookup(self._read(), self.taken.read().distinct(), [self.key])
+        taken = self.taken.read()
+        old_files = ", ".join(str(row[0]) for row in taken.select("_file").distinct().collect())
+        fresh = self._read().where(f"_file NOT IN ({old_files})" if old_files else "true")
+        near = taken.where(F.col(self.key).between(*fresh.agg(F.min(self.key), F.max(self.key)).first()))
+        compared = lookup(fresh, near.drop("_file").distinct(), [self.key])
         unknown = materialize(compared.where(~F.col("digest").eqNullSafe(self._digest())), altered=F.count("digest"))
         if unknown.metrics["altered"]:
             raise InputChanged(f"{unknown.metrics['altered']} rows of {self.table} changed after they were processed")
         return unknown.rows.drop("digest") if unknown.size else None
 
     def _again(self, number: int) -> DataFrame:
-        rows, taken = self._read(), self.taken.scan([number]).drop("batch")
+        rows, taken = self._read().drop("_file"), self.taken.scan([number]).select(self.key, "digest")
         if not taken.subtract(rows.select(self.key, self._digest())).isEmpty():
             raise InputChanged(f"rows of {self.table} changed or vanished while they were being processed")
         return matching(rows, taken.select(self.key))

@@ -1,6 +1,7 @@
 """A work area takes new input exactly once, refuses changed input, and does work in proportion to what is new."""
 
 import json
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +13,7 @@ from cuadre.jobs.recovery import job_saga_recovery
 from cuadre.sinks.tables import BatchLog, ClusteredTable
 from cuadre.sources.deliveries import Deliveries, InputChanged
 from cuadre.sources.messages import MESSAGE_SCHEMA
-from cuadre.sources.tables import SCHEMAS
+from cuadre.sources.tables import SCHEMAS, conform
 from cuadre.storage import Folder
 from cuadre.streaming import monitors, monitors_sql, saga, saga_sql, topics, topics_sql
 from cuadre.streaming.runner import catch_up, running
@@ -74,6 +75,21 @@ def test_rows_that_land_during_a_run_are_taken_and_altered_ones_refused(spark, t
         list(deliveries.unfinished())
 
 
+def test_files_that_were_taken_are_not_opened_again(spark, tmp_path):
+    table = tmp_path / "tables" / "transaccion.parquet"
+    conform(spark.range(0, 3, 1, 1), SCHEMAS["transaccion"]).write.parquet(str(table))
+    deliveries = Deliveries(Folder(spark, str(tmp_path / "area")), str(table.parent), "transaccion")
+    assert [rows.count() for _, rows in deliveries.unfinished()] == [3]
+
+    # Deliberately corrupted for the test, with its size and time kept.
+    (old,) = table.glob("*.parquet")
+    status = old.stat()
+    old.write_bytes(bytes(status.st_size))
+    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    conform(spark.range(2, 5, 1, 1), SCHEMAS["transaccion"]).write.mode("append").parquet(str(table))
+    assert [sorted(row.id for row in rows.collect()) for _, rows in deliveries.unfinished()] == [[3, 4]]
+
+
 @pytest.mark.parametrize(
     "job", [transfers.job_bulk_transfers, transfers.job_transfer_saga, transfers.job_atm_operations, job_saga_recovery]
 )
