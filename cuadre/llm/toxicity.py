@@ -17,14 +17,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import bounds_of, distinct_pairs, expand_ranges, list_array, list_parts, run_starts
-from cuadre.llm.corpus import Columns, annotate, map_batches, per_text
+from cuadre.llm.corpus import Columns, annotate, map_batches, per_text, store
 from cuadre.llm.string_kernel import Landmarks
 from cuadre.llm.svm import Calibration, Sample, fit_hinge, labelled_sample
 from cuadre.llm.words import Words
+from cuadre.operators.keyed import lookup
 
 MAX_TRAINING_ROWS = 12_000
 MAX_TRAINING_BYTES = 40 << 20
@@ -215,16 +216,17 @@ def _suspect_words(sample: Sample, count: int) -> dict[str, float]:
 
     tallies = map_batches(sample.rows, tally, "word string, toxic bigint, clean bigint")
     tallies = tallies.where(F.length("word").between(1, _LONGEST_TRAINING_WORD))
-    words = tallies.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    words = store(tallies.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))).rows
 
     def log_ratio(toxic: Column, clean: Column) -> Column:
         return F.log((toxic + 1) / (clean * sample.positives / sample.negatives + 1))
 
-    stems = [Window.partitionBy(F.left("word", F.lit(_STEMS[0])), F.left("word", F.lit(size))) for size in _STEMS]
-    family = F.greatest(*(log_ratio(F.sum("toxic").over(stem), F.sum("clean").over(stem)) for stem in stems))
+    stemmed = words.withColumn("stem", F.explode(F.array([F.rpad("word", size, " ") for size in _STEMS])))
+    families = stemmed.groupBy("stem").agg(log_ratio(F.sum("toxic"), F.sum("clean")).alias("family"))
     own = log_ratio(F.col("toxic"), F.col("clean"))
-    ranked = words.withColumn("strength", own + family).where(own > 0).orderBy(F.desc("strength"), F.xxhash64("word"))
-    return dict(ranked.select("word", "strength").limit(count).collect())
+    related = lookup(stemmed.where(own > 0), families, ["stem"])
+    strengths = related.groupBy("word").agg(F.max(own + F.col("family")).alias("strength"))
+    return dict(strengths.orderBy(F.desc("strength"), F.xxhash64("word")).limit(count).collect())
 
 
 def _examine(sample: Sample, machine: _Machine) -> pa.Table:
