@@ -32,7 +32,7 @@ MAX_TRAINING_BYTES = 40 << 20
 LANDMARKS = 512
 SENTENCE_WORDS = 32
 
-_LONGEST_TRAINING_WORD = 64
+_LONGEST_WORD, _LONGEST_TRAINING_WORD = 256, 64
 _SPELLED_OUT_LETTERS = 4
 _WITNESSES = 3
 _STEMS = (3, 4, 5, 7)
@@ -42,12 +42,15 @@ _REMEMBERED_BYTES = 16 << 20
 class _Sentences:
     """The sentences of a batch of texts, each as the set of its words, lower-cased and reduced to their letters.
 
-    A sentence ends at a line break, at ``.``, ``!`` or ``?``, and after ``SENTENCE_WORDS`` words. The pairs
-    ``(members, codes)`` say which sentence holds which word of ``vocabulary``; ``owners`` gives each sentence's text.
+    A sentence ends at a line break, at ``.``, ``!`` or ``?``, and after ``SENTENCE_WORDS`` words. An endless word is
+    read as several. The pairs ``(members, codes)`` say which sentence holds which word of ``vocabulary``, and
+    ``owners`` gives each sentence's text.
     """
 
     def __init__(self, texts: pa.Array):
-        words = Words(pc.utf8_lower(texts))
+        words = Words(texts := pc.utf8_lower(texts))
+        if (words.ends - words.starts).max(initial=0) > _LONGEST_WORD:
+            words = Words(pc.replace_substring_regex(texts, rf"[^\s\v]{{{_LONGEST_WORD}}}", r"\0 "))
         self.word_counts = words.counts
         closes = pc.match_substring_regex(words.vocabulary, r"""..[.!?]["')]*$""").to_numpy(zero_copy_only=False)
         opens = run_starts(words.lines())
