@@ -72,6 +72,7 @@ def _paragraph_labels(docs: DataFrame, paragraphs: DataFrame, banding: Banding,
     distinct = paragraphs.groupBy("member").agg(
         F.count("*").alias("copies"), F.first("buckets").alias("buckets"), F.min("place").alias("place")
     )
+    distinct = store(distinct).rows
     colliding = collisions(distinct)
     wanted = matching(distinct.select("member", "place.*"), colliding.select("member"))
     wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("member", "start", "length")).alias("parts"))
