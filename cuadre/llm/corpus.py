@@ -1,6 +1,7 @@
 """The Spark side that all corpus operators share: reading, identifying and storing rows, and batching their texts."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -55,15 +56,23 @@ def unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))
 
 
-def store(rows: DataFrame, **metrics: Column) -> Materialized:
-    """Write ``rows`` to shared storage, then free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each action inside give up its shuffle files as it ends, and not only when garbage is next collected."""
+    if spark.conf.get(_DROP_SHUFFLE_FILES) == "true":
+        yield
+        return
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialize_table(rows, **metrics)
+        yield
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        spark.conf.set(_DROP_SHUFFLE_FILES, "false")
+
+
+def store(rows: DataFrame, **metrics: Column) -> Materialized:
+    """Write ``rows`` to shared storage, where they outlive any executor."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize_table(rows, **metrics)
 
 
 def arrow_schema(schema: str) -> pa.Schema:

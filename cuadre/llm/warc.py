@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import chunks
-from cuadre.llm.corpus import BATCH_BYTES, arrow_schema, store, whole_text
+from cuadre.llm.corpus import BATCH_BYTES, arrow_schema, freeing_shuffles, store, whole_text
 from cuadre.operators.keyed import lookup
 from cuadre.storage import Folder
 
@@ -65,7 +65,8 @@ def write_pages(
 
     records = rows.join(revisits, "key", "left").select(_record(captured_at))
     writer = records.write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(target.path, compression="gzip", lineSep=_RECORD_END.decode())
+    with freeing_shuffles(target.spark):
+        writer.text(target.path, compression="gzip", lineSep=_RECORD_END.decode())
 
 
 def normalise_archives(source: Folder, target: Folder, level: int = 3) -> DataFrame:
