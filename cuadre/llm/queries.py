@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm import bpe, warc
 from cuadre.llm.context_mixing import fit_context_mixing, score_context_mixing
-from cuadre.llm.corpus import read_corpus
+from cuadre.llm.corpus import read_corpus, row_key, store, text_hash
 from cuadre.llm.credentials import FIXED_PATTERNS, corpus_guess_model, find_secrets
 from cuadre.llm.decontamination import contamination
 from cuadre.llm.phrase_index import PhraseIndex
@@ -18,6 +18,7 @@ from cuadre.llm.simhash import near_duplicate_groups
 from cuadre.llm.substrings import remove_repeated_passages
 from cuadre.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from cuadre.llm.unigram import fit_unigram, score_unigram
+from cuadre.operators.keyed import lookup
 from cuadre.storage import work_area
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -124,7 +125,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir).withColumn("held_out", _held_out(*LANGUAGE_MODEL_FOLD))
     training = docs.where(~F.col("held_out"))
     unigram = fit_unigram(training)
-    return score_unigram(score_context_mixing(docs, fit_context_mixing(training)), unigram).select(
+    # Scoring by both models in one pass would take two Python workers per task.
+    docs = docs.withColumn("key", row_key(text_hash()))
+    mixed = score_context_mixing(docs.select("key", "text"), fit_context_mixing(training)).drop("text")
+    return lookup(score_unigram(docs, unigram), store(mixed.dropDuplicates(["key"])).rows, ["key"]).select(
         "doc_id",
         "held_out",
         "n_tokens",
