@@ -5,6 +5,7 @@ import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -110,6 +111,23 @@ def test_a_consumer_follows_any_growing_folder(spark, tmp_path):
     assert_rows(audit.events.read().select("secuencia", "evento_id"), [(5, "a"), (6, "b")])
 
 
+@pytest.mark.parametrize(
+    ("stream", "history"),
+    [
+        (saga.stream_settlement, "evento_procesado"),
+        (saga.stream_daily_quota, "transferencia"),
+        (topics.stream_answer_deadline, "evento_registrado"),
+        (monitors.stream_atm_sessions, "operacion_cajero"),
+    ],
+    ids=["settlement", "quota", "deadlines", "sessions"],
+)
+def test_no_batch_scans_what_earlier_ones_logged(spark, odd_dir, stream, history):
+    with patch.object(BatchLog, "scan", autospec=True, side_effect=BatchLog.scan) as scans:
+        stream(spark, odd_dir, instalments=3)
+    scanned = [n for call in scans.call_args_list if call.args[0].folder.path.endswith(history) for n in call.args[1]]
+    assert len(scanned) == len(set(scanned)) == 3
+
+
 def test_an_upsert_rewrites_only_the_files_that_it_hits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
