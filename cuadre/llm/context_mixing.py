@@ -96,11 +96,11 @@ class ContextMixingModel:
 
     def opinions(self, grams: np.ndarray) -> np.ndarray:
         """The log-odds that the trained model and the ``_FALLBACKS`` give the true value of each bit of each gram."""
-        opinions = np.zeros((1 + len(_FALLBACKS), 8, len(grams)), np.float32)
+        opinions = np.zeros((len(grams), 1 + len(_FALLBACKS), 8), np.float32)
         for start in range(0, len(grams), _GRAMS_AT_ONCE):
             bits = _observe(self.counters, grams[start : start + _GRAMS_AT_ONCE])
             of_a_one = [self.mixer.predict(bits)[1], *(bits.log_odds[predictor] for predictor in _FALLBACKS)]
-            opinions[..., start : start + _GRAMS_AT_ONCE] = np.stack(of_a_one) * (2 * bits.values - 1)
+            opinions[start : start + _GRAMS_AT_ONCE] = np.moveaxis(np.stack(of_a_one) * (2 * bits.values - 1), -1, 0)
         return opinions
 
     def measure(self, texts: pa.Array, adaptation_rate: float = ADAPTATION_RATE) -> Columns:
@@ -150,17 +150,18 @@ def _code_online(
     That mixer has weights for each place in the byte. It begins by trusting the trained model alone, and takes a
     gradient step after every stretch that it has coded.
     """
-    weights, nats = np.zeros((len(opinions), 8, len(sizes), 1), np.float32), np.zeros(len(sizes))
-    weights[0] = 1
+    same_place = np.tile(np.eye(8, dtype=np.float32), (opinions.shape[1], 1))
+    opinions, nats = opinions.reshape(len(opinions), -1), np.zeros(len(sizes))
+    weights = np.tile(np.eye(*same_place.shape, dtype=np.float32), (len(sizes), 1, 1))
     for done in range(0, sizes[0], _BYTES_PER_STEP):
         going = np.count_nonzero(sizes > done)
         places = np.arange(done, min(done + _BYTES_PER_STEP, sizes[0]))
-        inside = places < sizes[:going, None]
-        inputs = opinions.take(codes[starts[:going, None] + places * inside], axis=2)
-        mixed = np.clip((inputs * weights[:, :, :going]).sum(axis=0), -_SUREST, _SUREST)
-        against = np.exp(-mixed) * inside
-        nats[:going] += np.log1p(against).sum(axis=0).sum(axis=1, dtype=np.float64)
-        weights[:, :, :going, 0] += rate * np.vecdot(inputs, against / (1 + against))
+        beyond = places >= sizes[:going, None]
+        inputs = opinions.take(codes[starts[:going, None] + places * ~beyond], axis=0)
+        against = np.exp(np.clip(inputs @ -weights[:going], -_SUREST, _SUREST))
+        against[beyond] = 0
+        nats[:going] += np.log1p(against).sum(axis=(1, 2), dtype=np.float64)
+        weights[:going] += rate * same_place * (inputs.mT @ (against / (1 + against)))
     return nats / math.log(2)
 
 

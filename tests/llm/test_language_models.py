@@ -60,7 +60,7 @@ def test_words_beyond_the_broadcast_table_are_joined(strained):
 @pytest.mark.parametrize("history", [b" bac", b"\n\n\n\n", b"@@@@"])
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model, history):
     grams = int.from_bytes(history) << 8 | np.arange(256)
-    assert sigmoid(model.opinions(grams)).prod(axis=1).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    assert sigmoid(model.opinions(grams)).prod(axis=2).sum(axis=0) == pytest.approx(1, abs=1e-4)
 
 
 def test_the_model_adapts_within_an_unfamiliar_text_and_not_across_texts(model):
