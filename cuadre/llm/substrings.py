@@ -4,12 +4,13 @@ Equal paragraphs collapse first. The distinct ones are banded, verified and clus
 cluster only the first occurrence stays.
 
 A passage pasted into the middle of different paragraphs leaves those paragraphs dissimilar, so whole paragraphs alone
-would miss it. Texts are therefore also cut into *excerpts*, whose boundaries depend on the words around them and not on
-line breaks (mod-minimizers: Groot Koerkamp and Pibiri, 2024). Two texts that share ``min_words`` words in a row always
-share an excerpt, and equal excerpts form clusters like paragraphs.
+would miss it. Texts are therefore also cut into overlapping *excerpts*. Each run of ``min_words`` words picks a
+slightly shorter *core* inside itself by its words alone (mod-minimizers: Groot Koerkamp and Pibiri, 2024), and an
+excerpt spans all runs around one core. The core is the excerpt's bucket, so texts that share a run always collide.
+Equal excerpts form clusters like paragraphs. Only those that collide without being equal, at the edges of a passage,
+are compared run by run.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,17 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.llm.arrays import RollingHash, bounds_of, expand_ranges, list_array, run_starts
+from cuadre.llm.arrays import RollingHash, bounds_of, expand_ranges, list_array, list_parts, run_starts
 from cuadre.llm.corpus import Columns, keyed_texts, map_batches, row_key, store, text_hash, unused_name, whole_text
 from cuadre.llm.minhash import TILE_MEMBERS, Banding, collisions, verified_links
 from cuadre.llm.words import Words
 from cuadre.operators.components import connected_components
-from cuadre.operators.keyed import lookup, matching
+from cuadre.operators.keyed import lookup, matching, stack
 
 MIN_WORDS = 50
 EXCERPT_STRIDE = 9
 
-_UNITS = "doc_id bigint, text_hash bigint, start int, length int, member bigint, buckets array<bigint>"
+_SPANS = "doc_id bigint, text_hash bigint, start int, length int, member bigint"
+_UNITS = f"{_SPANS}, buckets array<bigint>, core bigint"
+_QUOTES = f"{_SPANS}, is_excerpt boolean, text string"
 _SHORTEST_SEED = 4
 
 
@@ -42,10 +45,11 @@ def remove_repeated_passages(
     """``docs`` with ``removed`` spans ``(start, end)`` in code points, ``removed_chars``, and the ``kept_text``.
 
     What goes is every line of at least ``min_words`` words that is connected by similar lines to an earlier one, and
-    every run of as many words that occurred earlier, except for fewer than ``stride`` words at either end of the run.
-    Words are split at ASCII white space, with A-Z lower-cased. Earlier means a smaller ``doc_id``, or further up in
-    the same text; null ids come last, and a hash of the text orders rows that share an id.
-    ``has_repeats`` also marks the documents that keep the first occurrence.
+    every run of as many words that occurred earlier, from its first word to its last. Shorter repeats stay. Words are
+    split at ASCII white space, with A-Z lower-cased. Earlier means a smaller ``doc_id``, or further up in the same
+    text; null ids come last, and a hash of the text orders rows that share an id. A text that repeats itself so closely
+    that the occurrences overlap keeps at most two excerpts' worth of them. ``has_repeats`` also marks the documents
+    that keep the first occurrence.
 
     Rows equal in id and text count as one document and get the same result. Null and empty texts stay as they are.
     Columns with the names of the results are replaced.
@@ -53,38 +57,61 @@ def remove_repeated_passages(
     if min_words - stride + 1 < max(banding.shingle_words, _SHORTEST_SEED + stride - 1):
         raise ValueError("min_words is too small for this stride and shingle length")
     cut = partial(_cut_into_units, min_words=min_words, stride=stride, banding=banding)
-    units = store(map_batches(keyed_texts(docs), cut, _UNITS)).rows
-    key = row_key(F.col("text_hash")).alias("key")
-    units = units.select(
-        "member", "buckets", F.struct(F.isnull("doc_id").alias("nameless"), key, "start", "length").alias("place")
-    )
+    units = _placed(store(map_batches(keyed_texts(docs), cut, _UNITS)).rows, "buckets", "core")
+    paragraphs, excerpts = units.where(F.isnull("core")), _colliding_excerpts(units.where(F.isnotnull("core")))
 
-    labels = _paragraph_labels(docs, units.where(F.size("buckets") > 0), banding, tile_members)
-    repeated = store(units.groupBy("member").count().where(F.col("count") > 1).select("member")).rows
-    clusters = repeated.join(labels, "member", "full").select("member", F.coalesce("label", "member").alias("label"))
-    occurrences = store(lookup(units.drop("buckets"), clusters, ["member"], "inner").drop("member")).rows
-    spans = occurrences.select("place.key").distinct().join(_later_spans(occurrences), "key", "left")
-    return _without(docs, store(spans.withColumn("spans", F.coalesce("spans", F.array()))).rows)
+    distinct = _distinct_paragraphs(paragraphs)
+    colliding = collisions(distinct)
+    edges = excerpts.where("at_edge").groupBy("member").agg(F.min("place").alias("place"))
+    quoted = _quoted(docs, matching(distinct.select("member", "place"), colliding.select("member")), edges)
 
+    texts = quoted.where("NOT is_excerpt").select("member", "text").distinct()
+    labels = connected_components(verified_links(colliding, texts, banding, tile_members)).toDF("member", "label")
+    clusters = distinct.where(F.col("copies") > 1).select("member").join(labels, "member", "full")
+    clustered = lookup(paragraphs.select("member", "place"), clusters, ["member"], "inner")
+    runs = _placed(map_batches(quoted.where("is_excerpt"), partial(_cut_into_runs, min_words=min_words), _SPANS))
+    occurrences = stack([store(stack([clustered, runs])).rows, excerpts])
+    return _without(docs, _repeated_spans(occurrences.select(F.coalesce("label", "member").alias("label"), "place")))
 
-def _paragraph_labels(docs: DataFrame, paragraphs: DataFrame, banding: Banding, tile_members: int) -> DataFrame:
-    """``(member, label)`` for the paragraphs that are similar to a different one."""
-    distinct = paragraphs.groupBy("member").agg(
-        F.count("*").alias("copies"), F.first("buckets").alias("buckets"), F.min("place").alias("place")
-    )
-    distinct = store(distinct).rows
-    colliding = collisions(distinct)
-    wanted = matching(distinct.select("member", "place.*"), colliding.select("member"))
-    wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("member", "start", "length")).alias("parts"))
-    sources = docs.select(row_key(text_hash()).alias("key"), whole_text().alias("text")).join(store(wanted).rows, "key")
-    texts = store(sources.select("text", "parts").mapInArrow(_quote, "member bigint, text string")).rows
-    links = verified_links(colliding, texts.distinct(), banding, tile_members)
-    return connected_components(links).withColumnRenamed("node", "member")
+
+def _placed(spans: DataFrame, *others: str) -> DataFrame:
+    """``member``, the ``others``, and a ``place`` that sorts from earlier to later."""
+    place = F.struct(F.isnull("doc_id").alias("nameless"), row_key(F.col("text_hash")).alias("key"), "start", "length")
+    return spans.select("member", *others, place.alias("place"))
+
+
+def _distinct_paragraphs(paragraphs: DataFrame) -> DataFrame:
+    summary = F.count("*").alias("copies"), F.first("buckets").alias("buckets"), F.min("place").alias("place")
+    return store(paragraphs.groupBy("member").agg(*summary)).rows
+
+
+def _colliding_excerpts(excerpts: DataFrame) -> DataFrame:
+    """``(member, place, at_edge)`` for excerpts that share their core; ``at_edge`` if not all of those are equal."""
+    cores = excerpts.groupBy("core").agg(F.count("*").alias("n"), (F.min("member") < F.max("member")).alias("at_edge"))
+    shared = store(cores.where(F.col("n") > 1).drop("n")).rows
+    return store(lookup(excerpts.drop("buckets"), shared, ["core"], "inner").drop("core")).rows
+
+
+def _quoted(docs: DataFrame, paragraphs: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """The ``_QUOTES`` of paragraphs and excerpts ``(member, place)``, fetched in one pass over the documents."""
+    wanted = stack([paragraphs.withColumn("is_excerpt", F.lit(False)), excerpts.withColumn("is_excerpt", F.lit(True))])
+    parts = F.collect_list(F.struct("place.start", "place.length", "member", "is_excerpt")).alias("parts")
+    wanted = store(wanted.groupBy("place.key").agg(parts)).rows
+    sources = docs.select(row_key(text_hash()).alias("key"), whole_text().alias("text")).join(wanted, "key")
+    return store(map_batches(sources, _quote, _QUOTES)).rows
 
 
-def _later_spans(occurrences: DataFrame) -> DataFrame:
-    """Per document ``key``, the joined ``spans`` of the occurrences that come after their cluster's first."""
-    placed = lookup(occurrences, occurrences.groupBy("label").agg(F.min("place").alias("first")), ["label"])
+def _repeated_spans(occurrences: DataFrame) -> DataFrame:
+    """``(key, spans)`` for each document with a ``label`` that occurs in several places; ``spans`` is what to cut."""
+    ends = occurrences.groupBy("label").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    firsts = store(ends.where(F.col("first") != F.col("last")).drop("last")).rows
+    placed = store(lookup(occurrences, firsts, ["label"], "inner").drop("label")).rows
+    spans = placed.select("place.key").distinct().join(_later_spans(placed), "key", "left")
+    return store(spans.withColumn("spans", F.coalesce("spans", F.array()))).rows
+
+
+def _later_spans(placed: DataFrame) -> DataFrame:
+    """Per document ``key``, the joined ``spans`` of each ``place`` that comes after its cluster's ``first``."""
     after_first = F.col("place.start") >= F.col("first.start") + F.col("first.length")
     later = placed.where((F.col("place.key") != F.col("first.key")) | after_first).select("place.*").distinct()
 
@@ -118,7 +145,7 @@ def _without(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _cut_into_units(batch: pa.RecordBatch, min_words: int, stride: int, banding: Banding) -> Columns:
-    """The long paragraphs with their buckets, then the excerpts, each identified by a hash of its words."""
+    """The long paragraphs with their buckets, then the excerpts with their cores."""
     words = Words(pc.ascii_lower(batch["text"]))
     rolling = RollingHash(words.hashes())
 
@@ -129,23 +156,45 @@ def _cut_into_units(batch: pa.RecordBatch, min_words: int, stride: int, banding:
     shingles = rolling.windows(expand_ranges(lines, counts)[1], banding.shingle_words)
     buckets = banding.buckets(shingles, bounds_of(counts)[:-1])
 
-    excerpts = _excerpt_starts(words, rolling, min_words, stride)
-    firsts, sizes = np.append(lines, excerpts), np.append(sizes, np.full(len(excerpts), min_words - stride + 1))
+    cores = _core_starts(words, rolling, min_words, stride)
+    openings = np.maximum(cores - stride + 1, words.bounds[words.owners[cores]])
+    closings = np.minimum(cores + min_words, words.bounds[words.owners[cores] + 1])
+    firsts, sizes = np.append(lines, openings), np.append(sizes, closings - openings)
+    core_hashes = pa.array(rolling.windows(cores, min_words - stride + 1).view(np.int64))
+    return _spans(batch, words, firsts, sizes) | {
+        # One is added for excerpts, so that none joins the cluster of a paragraph with the same words.
+        "member": rolling.windows(firsts, sizes).view(np.int64) + (np.arange(len(firsts)) >= len(lines)),
+        "buckets": list_array(np.minimum(np.arange(len(firsts) + 1), len(lines)) * banding.bands, buckets.reshape(-1)),
+        "core": pa.concat_arrays([pa.nulls(len(lines), pa.int64()), core_hashes]),
+    }
+
+
+def _cut_into_runs(excerpts: pa.RecordBatch, min_words: int) -> Columns:
+    """Every run of ``min_words`` words of some quoted excerpts, placed in its document and hashed like an excerpt."""
+    words = Words(pc.ascii_lower(excerpts["text"]))
+    firsts = words.window_starts(min_words)
+    runs = _spans(excerpts, words, firsts, min_words)
+    return runs | {
+        "start": runs["start"] + excerpts["start"].to_numpy()[words.owners[firsts]],
+        "member": RollingHash(words.hashes()).windows(firsts, min_words).view(np.int64) + 1,
+    }
+
+
+def _spans(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, sizes: np.ndarray | int) -> dict:
+    """The rows and code points of the stretches of ``sizes`` words that begin with the words ``firsts``."""
     owners, starts = words.owners[firsts], words.starts[firsts]
     return {
         "doc_id": batch["doc_id"].take(owners),
         "text_hash": batch["text_hash"].take(owners),
         "start": words.characters(words.text_bounds[owners], starts),
         "length": words.characters(starts, words.ends[firsts + sizes - 1]),
-        "member": rolling.windows(firsts, sizes).view(np.int64),
-        "buckets": list_array(np.minimum(np.arange(len(firsts) + 1), len(lines)) * banding.bands, buckets.reshape(-1)),
     }
 
 
-def _excerpt_starts(words: Words, rolling: RollingHash, span: int, stride: int) -> np.ndarray:
+def _core_starts(words: Words, rolling: RollingHash, span: int, stride: int) -> np.ndarray:
     """Each run of ``span`` words picks one of its first ``stride`` words, by where its lowest-hashing seed lies.
 
-    Neighbouring runs mostly share that seed and so pick the same word, which makes excerpts about ``stride`` apart.
+    Neighbouring runs mostly share that seed and so pick the same word, which makes cores about ``stride`` apart.
     """
     seed = _SHORTEST_SEED + (span - stride + 1 - _SHORTEST_SEED) % stride
     places = np.arange(max(len(words) - seed + 1, 0))
@@ -159,11 +208,10 @@ def _excerpt_starts(words: Words, rolling: RollingHash, span: int, stride: int)
     return np.flatnonzero(picked)
 
 
-def _quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        quoted = [
-            {"member": part["member"], "text": row["text"][part["start"] : part["start"] + part["length"]]}
-            for row in batch.to_pylist()
-            for part in row["parts"]
-        ]
-        yield pa.RecordBatch.from_pylist(quoted)
+def _quote(sources: pa.RecordBatch) -> Columns:
+    bounds, parts = list_parts(sources["parts"])
+    owners = np.repeat(np.arange(len(sources)), np.diff(bounds))
+    texts, starts, lengths = sources["text"].to_pylist(), parts.field("start").to_pylist(), parts.field("length")
+    quotes = [texts[owner][start : start + size] for owner, start, size in zip(owners, starts, lengths.to_pylist())]
+    keys = sources["key"].take(owners)
+    return {name: held.field(name) for held in (keys, parts) for name in held.type.names} | {"text": quotes}

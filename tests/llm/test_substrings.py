@@ -4,7 +4,7 @@ from itertools import combinations
 
 from cuadre.llm.minhash import Banding, verified_links
 from cuadre.llm.queries import repeated_passages
-from cuadre.llm.substrings import EXCERPT_STRIDE, MIN_WORDS, remove_repeated_passages
+from cuadre.llm.substrings import MIN_WORDS, remove_repeated_passages
 from tests.llm.corpora import ODD_ROWS, bag, documents, lowered, ngrams, partition, prose, with_clashes, words_of
 
 
@@ -56,7 +56,7 @@ def test_every_long_repeated_run_is_cut_and_unique_documents_are_untouched(strai
         runs, shingles = set(ngrams(words, MIN_WORDS)), ngrams(words, 10)
         assert not runs & seen & set(ngrams(words_of(lowered(row.kept_text)), MIN_WORDS))
         if runs & seen:
-            assert len(words) - len(words_of(row.kept_text)) > MIN_WORDS - EXCERPT_STRIDE
+            assert len(words) - len(words_of(row.kept_text)) >= MIN_WORDS
         if len(set(shingles) - seen_shingles) == len(shingles):
             assert (row.removed, row.kept_text) == ([], text)
         seen |= runs
@@ -65,6 +65,34 @@ def test_every_long_repeated_run_is_cut_and_unique_documents_are_untouched(strai
     assert all(result[doc_id].has_repeats for doc_id, _ in pasted) and not result[9006].has_repeats
 
 
+def test_exactly_the_words_in_runs_that_occurred_earlier_are_cut(strained):
+    chance, source = random.Random(0), prose(0, 900).split()
+
+    def in_short_lines(words):
+        return "".join(word + ("\n" if place % 17 == 0 else " ") for place, word in enumerate(words))
+
+    def patchwork(seed):
+        words = []
+        for part in range(chance.randint(1, 4)):
+            first, size = chance.randrange(800), chance.choice([42, 49, 50, 51, 57, 58, 59, 100])
+            words += prose(10 * seed + part, chance.choice([0, 1, 20])).split() + source[first : first + size]
+        return words
+
+    almost, just = prose(-2, MIN_WORDS - 1).split(), prose(-3, MIN_WORDS).split()
+    corpus = [["a", *almost, "b"], ["c", *almost, "d"], ["a", *just, "b"], ["c", *just, "d"], just]
+    corpus += map(patchwork, range(1, 40))
+    docs = documents(strained, enumerate(map(in_short_lines, corpus)))
+    found, seen = remove_repeated_passages(docs).orderBy("doc_id").collect(), set()
+    for words, row in zip(corpus, found, strict=True):
+        cut = set()
+        for first, run in enumerate(ngrams(words, MIN_WORDS)):
+            cut.update(range(first, first + MIN_WORDS) if run in seen else ())
+            seen.add(run)
+        assert words_of(row.kept_text) == [word for place, word in enumerate(words) if place not in cut]
+    assert [row.has_repeats for row in found[:5]] == [False, False, True, True, True]
+    assert [words_of(row.kept_text) for row in found[3:5]] == [["c", "d"], []]
+
+
 def test_a_crowded_bucket_keeps_every_link_without_listing_all_pairs(spark):
     chance, bases = random.Random(0), [prose(seed, 60) for seed in range(3)]
     texts = list({edited(chance.choice(bases), *chance.sample(range(60), chance.randrange(4))) for _ in range(200)})
