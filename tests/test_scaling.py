@@ -108,6 +108,27 @@ def test_windows_that_are_still_large_are_divided_again(spark):
         check_tight_money(spark, 2_000, 400)
 
 
+@pytest.mark.parametrize("large_circle", [0, 600])
+def test_unconnected_circles_with_tight_money_do_not_wait_for_windows(spark, large_circle):
+    session, generator = spark.newSession(), random.Random(0)
+    session.conf.set("spark.cuadre.sliceRows", 600)
+    session.conf.set("spark.cuadre.smallRows", 100)
+    circles = [range(first, 300, 100) for first in range(20)]
+    chosen = circles[1:] * 80 + circles[:1] * large_circle
+    payments = [(*generator.sample(circle, 2), generator.randint(1, 100)) for circle in chosen]
+    payments += [(circle[0], HOT_ACCOUNT + 1000, 5) for circle in circles]
+    generator.shuffle(payments)
+    in_windows, waiting = clearing._Clearing._decide_in_windows, set()
+
+    def watched(self, entries):
+        waiting.update(row["account"] for row in rows_of(entries.rows.select("account")))
+        return in_windows(self, entries)
+
+    with patch.object(clearing._Clearing, "_decide_in_windows", watched):
+        check_clearing(session, Counter(dict.fromkeys(range(300), 100)), payments)
+    assert waiting == (set(circles[0]) if large_circle else set())
+
+
 def test_requests_that_are_certain_never_enter_python(spark):
     with patch.object(clearing._Clearing, "_sweep", side_effect=AssertionError):
         check_clearing(spark, Counter({1: 30, 2: 5}), [(1, 2, 10), (2, 3, 5), (1, 3, 20)])
