@@ -103,10 +103,11 @@ def _quoted(docs: DataFrame, paragraphs: DataFrame, excerpts: DataFrame) -> Data
 
 def _repeated_spans(occurrences: DataFrame) -> DataFrame:
     """``(key, spans)`` for each document with a ``label`` that occurs in several places; ``spans`` is what to cut."""
-    ends = occurrences.groupBy("label").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    firsts = store(ends.where(F.col("first") != F.col("last")).drop("last")).rows
-    placed = store(lookup(occurrences, firsts, ["label"], "inner").drop("label")).rows
-    spans = placed.select("place.key").distinct().join(_later_spans(placed), "key", "left")
+    in_several = (F.min(F.xxhash64("place")) < F.max(F.xxhash64("place"))).alias("in_several")
+    clusters = occurrences.groupBy("label").agg(F.min("place").alias("first"), in_several)
+    firsts = store(clusters.where("in_several").drop("in_several")).rows
+    later = _later_spans(lookup(occurrences, firsts, ["label"], "inner"))
+    spans = firsts.select("first.key").distinct().join(later, "key", "full")
     return store(spans.withColumn("spans", F.coalesce("spans", F.array()))).rows
 
 
