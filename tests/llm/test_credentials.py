@@ -27,7 +27,7 @@ BORDERLINE = [
 
 def fixed_spans(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,6 +47,15 @@ def test_fixed_patterns_equal_a_plain_scan(spark, corpus_dir, sample_rows):
     assert found == expected
 
 
+def test_an_assignment_is_reported_with_its_name_and_redacted_without(spark, corpus_dir):
+    rows = [(1, "😀 Token = 'abcdefgh'"), (2, f"{'0f' * 16}api_key={'1e' * 16}")]
+    spans = {1: ["assign:2:19"], 2: ["hex:0:33", "assign:32:72", "hex:40:72"]}
+    found = bag(secret_findings(spark, corpus_dir(documents=rows)), "doc_id", "spans", "base_sha256")
+    assert found == Counter((doc_id, ",".join(own), digest(own)) for doc_id, own in spans.items())
+    redacted = bag(redact_secrets(documents(spark, rows), GuessModel()), "*")
+    assert redacted == Counter([(1, "😀 Token = '[REDACTED]'"), (2, "[REDACTED]pi_key=[REDACTED]")])
+
+
 @pytest.mark.parametrize(
     ("value", "parts"),
     [
