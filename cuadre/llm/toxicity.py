@@ -187,7 +187,8 @@ def fit_toxicity(
     clean = {()}
     for _ in range(refits):
         clean |= {tuple(sorted(words)) for words in _sentences_marked(examined, 0)}
-        toxic = _sentences_marked(examined, 1)
+        # A sentence whose worst word has no letters holds no insult to learn or to disguise.
+        toxic = [words for words in _sentences_marked(examined, 1) if words[0]]
         machine = _fit_machine(basis, toxic + _with_insertions(toxic), sorted(clean | _halves(toxic)), cost)
         examined = _examine(sample, machine)
     evidence = np.array(examined["evidence"].to_pylist())

@@ -44,6 +44,16 @@ def test_each_stage_takes_effect(spark, corpus_dir, sample_rows, tmp_path):
     assert (last.n_chars, last.n_tokens, last.source) == (len(last.decoded), len(last.token_ids), "web")
 
 
+def test_toxic_labels_on_texts_without_letters_do_not_stop_the_first_stage(spark, corpus_dir):
+    # The insult and the wrong labels are made up for the test.
+    rows = [(n, f"{prose(n, 30)}. {'scoundrel' * (n % 3 == 0)} {prose(n + 1000, 20)}") for n in range(120)]
+    mislabelled = list(enumerate(["555 0199", "!!! ###", "😀", "12\n34"], 120))
+    labels = [(n, 1, int(n % 3 == 0 or n >= 120)) for n in range(124)]
+    folder = corpus_dir(documents=rows + mislabelled, labels=labels)
+    kept = corpus_pipeline.remove_toxic(spark, documents(spark, rows), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(120) if n % 3]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_stages_hand_on_clashing_columns_untouched(spark, corpus_dir, stage):
     plain = documents(spark, [(1, "plain"), (None, None)])
