@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import bounds_of, chunks, list_array, scramble, sigmoid
-from cuadre.llm.corpus import BATCH_BYTES, Columns, annotate, store, whole_text
+from cuadre.llm.corpus import Columns, annotate, store, whole_text
 from cuadre.llm.words import Words, text_bytes
 
 # For each predictor: the bytes of history that it sees, and the bits of its table's size.
@@ -44,7 +44,9 @@ _GATES = (len(PREDICTORS) + 1) * _CONFIDENCE_LEVELS * 8
 _MAP_KNOTS, _MAP_REACH = 13, 12.0
 _LEARNING_RATE, _GRAMS_PER_STEP = 0.05, 256
 _FALLBACKS, _BYTES_PER_STEP, _SUREST = (1, 2), 256, 40.0
-_TEXTS_IN_STEP, _GRAMS_AT_ONCE, _GRAMS_PER_TASK = 32, 4096, 1 << 22
+_TEXTS_IN_STEP, _GRAMS_AT_ONCE, _GRAMS_PER_TASK, _CELLS_AT_ONCE = 32, 4096, 1 << 22, 1 << 18
+# Each byte of text takes an 8-byte gram, and each distinct gram 96 bytes of opinions.
+_BYTES_AT_ONCE = 2 << 20
 _BIT_PLACES = np.arange(8)[:, None]
 
 
@@ -104,12 +106,19 @@ class ContextMixingModel:
         return opinions
 
     def measure(self, texts: pa.Array, adaptation_rate: float = ADAPTATION_RATE) -> Columns:
+        sizes, bits = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for part in _parts(texts):
+            sizes[part], bits[part] = self._code(texts[part], adaptation_rate)
+        return {"n_bytes": sizes, "bits_per_byte": bits / sizes, "log10_probability": -bits * math.log10(2)}
+
+    def _code(self, texts: pa.Array, adaptation_rate: float) -> tuple[np.ndarray, np.ndarray]:
+        """The modelled bytes of each text, and the bits that they take."""
         grams, bounds = _grams(texts)
         grams, sizes, bits = pa.array(grams).dictionary_encode(), np.diff(bounds), np.zeros(len(texts))
         opinions, codes = self.opinions(grams.dictionary.to_numpy()), grams.indices.to_numpy()
         for alike in np.array_split(np.argsort(-sizes), math.ceil(len(texts) / _TEXTS_IN_STEP)):
             bits[alike] = _code_online(opinions, codes, bounds[alike], sizes[alike], adaptation_rate)
-        return {"n_bytes": sizes, "bits_per_byte": bits / sizes, "log10_probability": -bits * math.log10(2)}
+        return sizes, bits
 
 
 def fit_context_mixing(docs: DataFrame, shard_grams: int = SHARD_GRAMS) -> ContextMixingModel:
@@ -139,7 +148,13 @@ def score_context_mixing(docs: DataFrame, model: ContextMixingModel) -> DataFram
 
     Null and empty texts are one byte, their end. Each row is scored alone and whole, so equal texts tie.
     """
-    return annotate(docs, model.measure, "n_bytes bigint, bits_per_byte double, log10_probability double")
+    # Inside the task's code, a worker would hold the counters both pickled and unpickled, anew for every task.
+    counters, mixer = docs.sparkSession.sparkContext.broadcast(model.counters), model.mixer
+
+    def measure(texts: pa.Array) -> Columns:
+        return ContextMixingModel(counters.value, mixer).measure(texts)
+
+    return annotate(docs, measure, "n_bytes bigint, bits_per_byte double, log10_probability double")
 
 
 def _code_online(
@@ -165,6 +180,13 @@ def _code_online(
     return nats / math.log(2)
 
 
+def _parts(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts to work on at once. Arrow first hands back what it has freed, which NumPy cannot reuse."""
+    for part in chunks(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
+        pa.default_memory_pool().release_unused()
+        yield part
+
+
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The gram that ends at each modelled byte, with that byte lowest, and the bounds of each text's grams."""
     words = Words(pc.ascii_lower(texts))
@@ -186,7 +208,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return totals.rename_columns({"count_sum": "count"}).to_batches()
 
     for batch in batches:
-        for part in chunks(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+        for part in _parts(batch["text"]):
             grams, counts = np.unique(_grams(batch["text"][part])[0], return_counts=True)
             held.append(pa.table({"gram": grams, "count": counts}))
             if sum(map(len, held)) > _GRAMS_PER_TASK:
@@ -231,7 +253,8 @@ def _gather_counters(grams: DataFrame) -> np.ndarray:
             values, _, slots = _locate(batch["gram"].to_numpy())
             for places in slots:
                 np.add.at(totals, np.ravel(2 * places + values), np.tile(batch["count"].to_numpy(), 8))
-        for used in np.array_split(np.flatnonzero(totals), 64):
+        for start in range(0, cells, _CELLS_AT_ONCE):
+            used = start + np.flatnonzero(totals[start : start + _CELLS_AT_ONCE])
             yield pa.record_batch({"cell": used.astype(np.int32), "count": totals[used]})
 
     tallies = grams.mapInArrow(tally, "cell int, count bigint")

@@ -1,11 +1,14 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
+from cuadre.llm import context_mixing
 from cuadre.llm.arrays import sigmoid
 from cuadre.llm.context_mixing import ADAPTATION_RATE, fit_context_mixing, score_context_mixing
 from cuadre.llm.queries import language_model_scores
@@ -71,6 +74,33 @@ def test_the_model_adapts_within_an_unfamiliar_text_and_not_across_texts(model):
     assert together[[1, 3]] == pytest.approx(adaptive)
 
 
+def test_scoring_tasks_do_not_carry_the_counters(spark, model, monkeypatch):
+    annotate, sizes = context_mixing.annotate, []
+
+    def weigh_and_annotate(docs, measure, schema):
+        sizes.append(len(cloudpickle.dumps(measure)))
+        return annotate(docs, measure, schema)
+
+    monkeypatch.setattr(context_mixing, "annotate", weigh_and_annotate)
+    text = prose(999, 100)
+    scored = score_context_mixing(documents(spark, [(1, text)]), model).first()
+    assert scored.bits_per_byte == pytest.approx(model.measure(pa.array([text]))["bits_per_byte"][0])
+    assert max(sizes) < 1 << 20
+
+
+def test_working_memory_does_not_grow_with_the_batch(model):
+    text = prose(999, 1000)
+    texts = pa.array([text] * ((4 << 20) // len(text.encode())))
+    tracemalloc.start()
+    try:
+        scores = model.measure(texts)["bits_per_byte"]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert scores == pytest.approx(model.measure(texts[:1])["bits_per_byte"][0])
+    assert peak < 64 << 20
+
+
 def test_new_prose_codes_shorter_than_by_gzip_and_far_shorter_than_noise(spark, model):
     text = prose(999, 3000)
     rows = [(1, text), (2, text[::-1]), (3, text.replace(" ", " \n\t").replace("b", "B")), (4, None)]
