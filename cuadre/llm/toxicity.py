@@ -181,6 +181,9 @@ def fit_toxicity(
         return ToxicityModel(sample.prior)
     strengths = np.array(list(suspects.values()))
     examined = _examine(sample, _Machine(Landmarks(list(suspects)), np.stack([0 * strengths, strengths**2]), -1.0))
+    # A toxic label on a text without letters cannot be explained, and would only flatten the calibration.
+    lettered = np.array([all(words[0] for words in worst) for worst in examined["worst"].to_pylist()])
+    explained = lettered | (examined["label"].to_numpy() == 0)
     blamed = Counter(words[0] for words in _sentences_marked(examined, 0) if words[0] not in suspects)
     basis = Landmarks([*suspects, *(word for word, _ in blamed.most_common(landmarks // 4))])
 
@@ -191,6 +194,7 @@ def fit_toxicity(
         toxic = [words for words in _sentences_marked(examined, 1) if words[0]]
         machine = _fit_machine(basis, toxic + _with_insertions(toxic), sorted(clean | _halves(toxic)), cost)
         examined = _examine(sample, machine)
+    examined = examined.filter(explained)
     evidence = np.array(examined["evidence"].to_pylist())
     return ToxicityModel(sample.prior, machine, Calibration.fit(evidence, examined["label"].to_numpy()))
 
