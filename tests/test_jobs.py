@@ -190,6 +190,13 @@ def test_database_exchange_resumes_a_partial_write_whatever_the_ranges(spark, od
     assert_rows(exchange_ledger(ledger, target, ranges=5), read_rows(odd_dir, "transaccion"))
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_the_embedded_database_lies_in_the_work_folder_however_that_is_spelled(spark, odd_dir, tmp_path, scheme):
+    folder = tmp_path / "work area"
+    assert_rows(job_database_exchange(spark, odd_dir, f"{scheme}{folder}"), read_rows(odd_dir, "transaccion"))
+    assert (folder / "database").is_dir()
+
+
 def test_database_settings_come_from_the_environment_and_are_not_shown(spark, odd_dir, area, monkeypatch):
     # The credentials are made up for the test.
     monkeypatch.setenv(database.URL_VARIABLE, database.Database.embedded(area).url)
