@@ -217,6 +217,10 @@ def test_merging_again_in_small_transactions_changes_nothing(spark, odd_dir, are
         assert_matches_sql(job_database_upsert(session, odd_dir, area.path), exchange_sql.LEDGER_AFTER_MERGE, odd_dir)
 
 
+def test_the_merge_works_in_a_folder_that_is_given_as_a_uri(spark, odd_dir, tmp_path):
+    assert_matches_sql(job_database_upsert(spark, odd_dir, tmp_path.as_uri()), exchange_sql.LEDGER_AFTER_MERGE, odd_dir)
+
+
 def test_the_initial_load_reads_csv_folders_leniently(spark, empty_dir, tmp_path, area):
     # The lines are made up for the test.
     lines = ["header", " 1 ,2024-02-31,5,OTRO,extra", "2,2024-01-01", '3,2024-01-01,"5",debito', FILTERED, ""]
