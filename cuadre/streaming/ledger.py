Keep raw lines out of the shuffles of stream_ledger_deliveries

Symptom: stream_ledger_deliveries wrote 318 MB of shuffle and read 345 MB for 14 MB of input.
Evidence: Lines crossed three exchanges per batch with their raw text and all parsing columns, at 22 to 25 MB each. Each of four readers also searched for the skip-limit stops again and shuffled its lines by file to join them, 67 MB in all.
Fix: Keep only the ledger's columns, the file and its order for a batch's changes, and store the stops once as a table, which Spark broadcasts only if it measures small.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 800 -> 749 s, shuffle 3.00 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.69 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 189 -> 168 MB; at 6 GB of input CPU 3656 -> 2619 s, shuffle 18.81 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.73 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 537 -> 472 MB; with hot keys, at 1 GB of input CPU 920 -> 733 s, shuffle 3.00 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 189 -> 168 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cuadre.functions.money import total
-from cuadre.jobs.loads import TransactionsJob
+from cuadre.jobs.loads import LEDGER_SCHEMA, TransactionsJob
 from cuadre.operators.enrichment import flag_anomalies
 from cuadre.operators.keyed import first_per_key, lookup, matching, stack
 from cuadre.operators.ordered import running_totals
@@ -19,15 +19,16 @@ from cuadre.session import run_together
 from cuadre.sinks.error_files import DISCARDED_LINE_SCHEMA
 from cuadre.sinks.tables import BatchLog
 from cuadre.sources.layouts import TRANSACTIONS
-from cuadre.sources.tables import read_table, spread_for_parsing
+from cuadre.sources.tables import conform, read_table, spread_for_parsing
 from cuadre.storage import Folder, Materialized, materialize, materialize_table, work_area
-from cuadre.streaming.runner import DEFAULT_INSTALMENTS, Replay, consumer
+from cuadre.streaming.runner import DEFAULT_INSTALMENTS, Replay, consumer, unless_none
 
 log = logging.getLogger(__name__)
 
 DELIVERY_POLICY = replace(DEFAULT_POLICY, skip_limit=900)
 
 _CONTROL_TOTALS = ("filas", "total", "anomalias")
+_CHANGE_SCHEMA = f"{LEDGER_SCHEMA}, archivo string, orden bigint"
 _JOURNAL_SCHEMA = """
     archivo string, veredicto string, insertadas bigint, reemplazadas bigint, filas bigint, total decimal(38,2),
     anomalias bigint, orden bigint"""
@@ -61,7 +62,8 @@ class StandingLedger:
         files = materialize(verdicts, last_passed=F.max(F.when(F.col("veredicto") == CONTINUE, F.col("orden"))))
         flagged = flag_anomalies(written(read), self.job.policy, within=["archivo"])
         last_lines = first_per_key(flagged, ["archivo", "id"], [F.desc("secuencia")])
-        changes = materialize(lookup(last_lines, files.rows, ["archivo"]), low=F.min("id"), high=F.max("id"))
+        ledger_rows = conform(lookup(last_lines, files.rows, ["archivo"]), _CHANGE_SCHEMA)
+        changes = materialize(ledger_rows, low=F.min("id"), high=F.max("id"))
         run_together(
             self.area.spark,
             lambda: self.errors.append(batch_id, discarded(read)),
@@ -84,13 +86,18 @@ class StandingLedger:
         return lines.join(again.rows, "archivo", "anti")
 
     def _up_to_skip_limit(self, routed: DataFrame) -> DataFrame:
-        """Each file as far as the discarded line that exceeds the limit."""
+        """Each file as far as the discarded line that exceeds the limit.
+
+        The stops are stored as a table, so they are found once and Spark knows their size before it plans the join.
+        """
         if (limit := self.job.policy.skip_limit) is None:
             return routed
         bad = discarded(routed).select("archivo", "secuencia")
         earliest = first_per_key(bad, ["archivo"], ["secuencia"], limit + 1)
         stops = earliest.groupBy("archivo").agg(F.when(F.count("*") > limit, F.max("secuencia")).alias("parada"))
-        return lookup(routed, stops.dropna(), ["archivo"]).where("parada IS NULL OR secuencia <= parada")
+        stopped = materialize_table(stops.dropna())
+        with_stop = lookup(routed, unless_none(stopped.rows, stopped.size), ["archivo"])
+        return with_stop.where("parada IS NULL OR secuencia <= parada")
 
     def _entries(self, batch_id: int, files: Materialized, changes: Materialized) -> DataFrame:
         """Compare each change with the one before it for its id, and sum the differences through the files."""

@@ -4,17 +4,19 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from cuadre.operators.routing import EXACT_AMOUNT, route_strict
 from cuadre.sources.layouts import TRANSACTIONS
-from cuadre.sources.tables import read_table
-from cuadre.storage import Folder
+from cuadre.sources.tables import LINE_SCHEMA, SCHEMAS, no_rows, read_table
+from cuadre.storage import Folder, materialize
 from cuadre.streaming.ledger import DELIVERY_POLICY, StandingLedger, stream_ledger_deliveries
 from tests.comparing import assert_rows, rows_of
 from tests.tables import file_lines, read_rows, write_tables
 from tests.test_recovery import stopped_before_publishing
+from tests.test_scaling import plan_of
 
 POLICY = replace(DELIVERY_POLICY, skip_limit=4)
 
@@ -85,3 +87,44 @@ def test_every_verdict_by_hand_with_a_stop_halfway(spark, tmp_path, instalments,
     assert_rows(ledger.job.summary.read(), as_of_x)
     assert_rows(ledger.errors.read().groupBy("archivo").count(), [("x", 1), ("w", 1), ("v", 4), ("u", 5)])
     assert_rows(ledger.job.ledger.read().select("id", "monto"), [(1, 2500), (2, 7), (3, 10), (5, 1), (9, 2)])
+
+
+@pytest.fixture
+def empty_ledger(spark, tmp_path) -> StandingLedger:
+    return StandingLedger(Folder(spark, str(tmp_path / "area")), no_rows(spark, SCHEMAS["transaccion"]), POLICY)
+
+
+def test_lines_are_not_shuffled_for_the_skip_limit_nor_with_their_text(spark, tmp_path, empty_ledger):
+    folder = write_tables(tmp_path / "tables", archivo_transacciones=file_lines(FILES))
+    with (
+        patch("cuadre.streaming.ledger.materialize", wraps=materialize) as steps,
+        patch.object(empty_ledger.errors, "append", wraps=empty_ledger.errors.append) as errors,
+    ):
+        empty_ledger.handle(0, read_table(spark, folder, TRANSACTIONS.source))
+    (changes,) = (call.args[0] for call in steps.call_args_list if "motivo_anomalia" in call.args[0].columns)
+    assert not {"contenido", "texto_fecha", "texto_monto"} & set(changes.columns)
+    assert "hashpartitioning" not in plan_of(errors.call_args.args[1])
+
+
+def test_lines_without_file_or_text_and_lines_that_come_twice(spark, empty_ledger):
+    # The lines are made up for the test.
+    lines = [
+        *[(1, "a", 2, "1,2024-01-01,03000,debito")] * 2,
+        (2, "a", 3, "2,2024-01-01,3000.0,debito"),
+        (3, "a", 4, None),
+        *[(4, "a", 5, "bad"), (5, "a", 6, "")] * 2,
+        (6, "a", 7, "3,2024-01-01,5,debito"),
+        *((number, None, number, "bad") for number in range(7, 13)),
+    ]
+    empty_ledger.handle(0, spark.createDataFrame(lines, LINE_SCHEMA))
+    assert_rows(empty_ledger.errors.read().groupBy("archivo").count(), [("a", 5), (None, 6)])
+    assert_rows(
+        empty_ledger.journal.read(), [("a", "LIMITE", 2, 0, 2, 6000, 2, 1), (None, "LIMITE", 0, 0, 2, 6000, 2, 7)]
+    )
+    assert_rows(
+        empty_ledger.job.ledger.read().select("id", "motivo_anomalia"),
+        [
+            (1, "monto 03000 supera el umbral 2500"),
+            (2, "posible duplicado de (2024-01-01|3000|debito) y monto sobre el umbral 2500"),
+        ],
+    )
