Upsert the ledger of job_daily_transactions in one shuffle

Symptom: job_daily_transactions wrote 89 MB of shuffle and read 101 MB for 14 MB of input.
Evidence: The upsert exchanged rows by id three times: to pick the last line (15.6 MB), for the anti join with the stored rows (12.2 MB, read twice because the sort samples it) and to sort them into files (20.7 MB).
Fix: Partition stored and incoming rows by key range once and decide there which rows stay. Hot ids are first reduced to their winner on the map side, so they never meet in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 472 -> 410 s, shuffle 0.95 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 202 -> 134 MB; at 6 GB of input CPU 1402 -> 1254 s, shuffle 5.84 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.45 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 446 -> 429 s, shuffle 0.95 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 202 -> 134 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cuadre.functions.dates import EXACT_JSON_TIMES
-from cuadre.operators.keyed import evaluate_once
+from cuadre.operators.keyed import evaluate_once, matching
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,10 @@ SPLIT = "_split"
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 24
 
+# A key is hot if it fills about a hundredth of a slice. Only the hottest count, so they can always be broadcast.
+MAX_HOT_KEYS = 1_000
+_HOT_DRAWS, _DRAWS_PER_SLICE = 10, 1_000
+
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows a slice should hold at most."""
@@ -94,6 +98,17 @@ def plan_slices(
     return Slices(key, literal, len(cuts) + 1, splits_groups=bool(split))
 
 
+def rows_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of the keys that are too frequent to meet in one task: usually none, and ``MAX_HOT_KEYS`` at most.
+
+    Like the cuts, these keys come from a sample and only serve to balance work. Drawing it takes an extra scan, so
+    ``rows`` should be stored data. A key with a null is never hot.
+    """
+    drawn = rows.select(*key).dropna().sample(min(1.0, _DRAWS_PER_SLICE / slice_rows(rows.sparkSession)), seed=0)
+    frequent = drawn.groupBy(*key).agg(F.count("*").alias("_draws")).where(F.col("_draws") >= _HOT_DRAWS)
+    return matching(rows, F.broadcast(frequent.orderBy(F.desc("_draws")).limit(MAX_HOT_KEYS).drop("_draws")))
+
+
 def _packed(columns: Sequence[Column | str]) -> Column:
     return F.struct(*((F.col(c) if isinstance(c, str) else c).alias(f"k{i}") for i, c in enumerate(columns)))
 

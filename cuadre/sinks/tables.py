@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuadre.operators.keyed import first_per_key, matching, stack, upsert
+from cuadre.operators.keyed import first_per_key, matching, stack, upsert, upsert_sorted
+from cuadre.operators.slices import rows_of_hot_keys
 from cuadre.sources.tables import conform, no_rows
-from cuadre.storage import Folder, materialize
+from cuadre.storage import Folder, materialize, materialize_table
 
 
 def _numbers(folder: Folder, label: str) -> list[int]:
@@ -110,22 +111,29 @@ class ClusteredTable:
 
         If ``rows`` can repeat a key, name in ``latest_by`` the columns whose highest values win.
         """
-        winners = first_per_key(rows, [self.key], list(map(F.desc, latest_by))) if latest_by else rows
-        winners = materialize(conform(winners, self.schema), low=F.min(self.key), high=F.max(self.key))
+        columns, order = StructType.fromDDL(self.schema), list(map(F.desc, latest_by))
+        needed = StructType([*columns, *(rows.schema[name] for name in latest_by if name not in columns.names)])
+        incoming = materialize(conform(rows, needed), low=F.min(self.key), high=F.max(self.key))
+        changes = self._thinned(incoming.rows, order) if order else incoming.rows
         kept, stored = self.files(), self.read() if initial is None or self.exists() else initial
         if kept:
-            near = self.scan(kept).where(F.col(self.key).between(winners.metrics["low"], winners.metrics["high"]))
-            hit = {name for (name,) in near.join(winners.rows, self.key, "semi").select(self.FILE).distinct().collect()}
+            near = self.scan(kept).where(F.col(self.key).between(incoming.metrics["low"], incoming.metrics["high"]))
+            hit = {name for (name,) in near.join(changes, self.key, "semi").select(self.FILE).distinct().collect()}
             kept, stored = [name for name in kept if name not in hit], self.scan(sorted(hit))
-        merged = conform(upsert(stored, winners.rows, [self.key]), self.schema)
+        merged = conform(upsert_sorted(conform(stored, columns), changes, self.key, order), columns)
 
         def write(path: str) -> None:
-            merged.orderBy(self.key).write.parquet(path)
+            merged.write.parquet(path)
             if kept:
                 (Folder(self.spark, path) / "_kept").write_text("\n".join(kept))
 
         self.versions.publish(write)
 
+    def _thinned(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+        """The rows, with those of each hot key replaced by their winner, so that they never meet in one task."""
+        winners = materialize_table(first_per_key(rows_of_hot_keys(rows, [self.key]), [self.key], order))
+        return upsert(rows, winners.rows if winners.size else winners.rows.limit(0), [self.key])
+
 
 class BatchLog:
     """An append-only table with one folder per batch. Appending a batch number again changes nothing."""
