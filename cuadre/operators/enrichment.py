Mark duplicates in one shuffle for job_launch_and_relaunch

Symptom: job_launch_and_relaunch wrote and read 172 MB of shuffle for about 30 MB of input.
Evidence: Three of its four loads exchanged their lines twice to mark duplicates, 90 MB in all: for an aggregate that hardly shrank them, and to join it back on a second copy of the key.
Fix: Find each line's owner with one window, which carries a transaction's amount only once. Hot combinations, 1,000 at most, get their owner from a broadcast aggregate, and their lines are spread over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 808 -> 835 s, shuffle 1.84 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 202 -> 84 MB; at 6 GB of input CPU 3128 -> 2775 s, shuffle 11.39 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 440 -> 403 MB; with hot keys, at 1 GB of input CPU 878 -> 775 s, shuffle 1.84 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 202 -> 84 MB.

@@ -1,8 +1,10 @@
 """Turning parsed lines into table rows: anomaly marks, interest, review notes, and the last line per key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions import amounts, rules
@@ -10,6 +12,7 @@ from cuadre.functions.money import MONEY
 from cuadre.functions.text import join_notes, one_of
 from cuadre.operators.keyed import first_per_key, lookup
 from cuadre.operators.routing import EXACT_AMOUNT, raw
+from cuadre.operators.slices import rows_of_hot_keys
 from cuadre.policy import DEFAULT_POLICY, Policy
 from cuadre.sources.layouts import ACCOUNT_TYPES, TRANSACTION_TYPES, UNKNOWN_TYPE
 
@@ -27,16 +30,20 @@ def last_line_wins(lines: DataFrame, key: str) -> DataFrame:
 def mark_duplicates(lines: DataFrame, match: Sequence[str], identity: str) -> DataFrame:
     """Add ``duplicado_de``: the identity on the earliest matching line, where it differs from the line's own.
 
-    Owners come from an aggregate, not a window, and only combinations shared by different identities are joined
-    back. Those are usually few enough to spare the lines a shuffle.
+    Matching lines meet in one shuffle. The few hot combinations get their owner from an aggregate instead, and their
+    lines are spread over all tasks, as are those with a null, which match nothing. ``lines`` should be stored data.
     """
-    owners = (
-        lines.groupBy(*match)
-        .agg(F.min_by(identity, "secuencia").alias("duplicado_de"), (F.min(identity) < F.max(identity)).alias("shared"))
-        .where("shared")
-        .drop("shared")
+    earliest, lowest, highest = F.min_by(identity, "secuencia"), F.min(identity), F.max(identity)
+    hot_owners = (
+        rows_of_hot_keys(lines, match)
+        .groupBy(*match)
+        .agg(F.when(lowest < highest, earliest).alias("duplicado_de"), F.lit(True).alias("_hot"))
     )
-    return lookup(lines, owners, match).withColumn("duplicado_de", F.nullif("duplicado_de", identity))
+    spread = reduce(or_, map(F.isnull, match), F.isnotnull("_hot"))
+    alike = Window.partitionBy(*match, F.when(spread, F.col("secuencia")))
+    owner = F.when(spread, F.col("duplicado_de")).when(lowest.over(alike) < highest.over(alike), earliest.over(alike))
+    owned = lookup(lines, F.broadcast(hot_owners), match).withColumn("duplicado_de", owner).drop("_hot")
+    return owned.withColumn("duplicado_de", F.nullif("duplicado_de", identity))
 
 
 def flag_anomalies(transactions: DataFrame, policy: Policy = DEFAULT_POLICY, within: Sequence[str] = ()) -> DataFrame:
@@ -46,16 +53,23 @@ def flag_anomalies(transactions: DataFrame, policy: Policy = DEFAULT_POLICY, wit
     """
     threshold = policy.anomaly_threshold
     duplicate = F.col("duplicado_de").isNotNull()
-    high = amounts.exceeds(F.col(EXACT_AMOUNT), F.col("monto"), threshold)
+    high = F.col("_high_text").isNotNull()
     duplicate_reason = F.concat(
         F.lit("posible duplicado de ("),
         F.concat_ws("|", *TRANSACTION_MATCH),
         F.when(high, f") y monto sobre el umbral {threshold}").otherwise(")"),
     )
-    high_reason = F.concat(F.lit("monto "), raw("monto"), F.lit(f" supera el umbral {threshold}"))
-    return mark_duplicates(transactions, [*TRANSACTION_MATCH, *within], "id").withColumns(
-        {"anomalia": duplicate | high, "motivo_anomalia": F.when(duplicate, duplicate_reason).when(high, high_reason)}
-    )
+    high_reason = F.concat(F.lit("monto "), F.col("_high_text"), F.lit(f" supera el umbral {threshold}"))
+    # Only the exact amount has to be shuffled: the rounded one follows from it, and only high ones are quoted as read.
+    high_text = F.when(amounts.exceeds(F.col(EXACT_AMOUNT), F.col("monto"), threshold), raw("monto"))
+    marked = mark_duplicates(transactions.withColumn("_high_text", high_text), [*TRANSACTION_MATCH, *within], "id")
+    return marked.withColumns(
+        {
+            "monto": amounts.to_money(F.col(EXACT_AMOUNT)),
+            "anomalia": duplicate | high,
+            "motivo_anomalia": F.when(duplicate, duplicate_reason).when(high, high_reason),
+        }
+    ).drop("_high_text")
 
 
 def add_review_notes(accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
