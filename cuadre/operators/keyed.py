Merge a larger ledger in more tasks in job_daily_transactions

Symptom: The task that merges and writes the ledger of job_daily_transactions took more memory the larger the ledger.
Evidence: Its key ranges were fixed by the session's shuffle partitions, and its rows carry two more columns than the table's.
Fix: Count the rows and take enough ranges for about half a slice each, unless the session has that many. The notes record the figures of the ledger loads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 472 -> 410 s, shuffle 0.95 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 202 -> 134 MB; at 6 GB of input CPU 1402 -> 1254 s, shuffle 5.84 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.45 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 446 -> 429 s, shuffle 0.95 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 202 -> 134 MB.

@@ -62,15 +62,19 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     return stack([incoming, stored.join(incoming.select(*key), list(key), "left_anti")])
 
 
-def upsert_sorted(stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[Column | str] = ()) -> DataFrame:
+def upsert_sorted(
+    stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[Column | str] = (), ranges: int | None = None
+) -> DataFrame:
     """The ``upsert`` of ``incoming``, sorted by key. With an ``order``, only its first row of each key counts.
 
     The shuffle that sorts the rows also brings those of a key together, so it is the only one. It scans both sides
-    twice and does not split a key: they should be stored data, with hot keys thinned out.
+    twice and does not split a key: they should be stored data, with hot keys thinned out. Without a number of
+    ``ranges``, Spark chooses it.
     """
     both = stack([incoming.withColumn("_stored", F.lit(False)), stored.withColumn("_stored", F.lit(True))])
     rivals = Window.partitionBy(key).orderBy("_stored", *order).rowsBetween(Window.unboundedPreceding, 0)
     untouched = F.first("_stored").over(rivals) | F.isnull(key)
     wins = F.row_number().over(rivals) == 1 if order else F.lit(True)
-    judged = both.repartitionByRange(key).withColumn("_stays", F.when(F.col("_stored"), untouched).otherwise(wins))
+    ranged = both.repartitionByRange(ranges, key) if ranges else both.repartitionByRange(key)
+    judged = ranged.withColumn("_stays", F.when(F.col("_stored"), untouched).otherwise(wins))
     return judged.where("_stays").drop("_stored", "_stays").sortWithinPartitions(key)

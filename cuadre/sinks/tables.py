@@ -4,6 +4,7 @@ A table is a folder of numbered subfolders, each published by one rename. Nothin
 that are under way keep their files. Each table has one writer at a time.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre.operators.keyed import first_per_key, matching, stack, upsert, upsert_sorted
-from cuadre.operators.slices import rows_of_hot_keys
+from cuadre.operators.slices import rows_of_hot_keys, slice_rows
 from cuadre.sources.tables import conform, no_rows
 from cuadre.storage import Folder, materialize, materialize_table
 
@@ -120,7 +121,8 @@ class ClusteredTable:
             near = self.scan(kept).where(F.col(self.key).between(incoming.metrics["low"], incoming.metrics["high"]))
             hit = {name for (name,) in near.join(changes, self.key, "semi").select(self.FILE).distinct().collect()}
             kept, stored = [name for name in kept if name not in hit], self.scan(sorted(hit))
-        merged = conform(upsert_sorted(conform(stored, columns), changes, self.key, order), columns)
+        ranges = self._ranges(stored.count() + incoming.size)
+        merged = conform(upsert_sorted(conform(stored, columns), changes, self.key, order, ranges), columns)
 
         def write(path: str) -> None:
             merged.write.parquet(path)
@@ -129,6 +131,11 @@ class ClusteredTable:
 
         self.versions.publish(write)
 
+    def _ranges(self, size: int) -> int | None:
+        """Enough key ranges for each task to merge about half a slice; None if the session has that many anyway."""
+        needed = math.ceil(2 * size / slice_rows(self.spark))
+        return needed if needed > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else None
+
     def _thinned(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
         """The rows, with those of each hot key replaced by their winner, so that they never meet in one task."""
         winners = materialize_table(first_per_key(rows_of_hot_keys(rows, [self.key]), [self.key], order))

@@ -36,6 +36,13 @@ def test_one_shuffle_merges_the_rows_and_sorts_them_into_files(spark, tmp_path):
     assert len(files) == 8 and [key for keys in files for key in keys] == list(range(800))
 
 
+def test_a_larger_table_is_merged_by_more_tasks(strained, tmp_path):
+    table = table_in(strained, tmp_path)
+    table.upsert(strained.range(100).selectExpr("id", "1 AS n"), strained.range(1400).selectExpr("id", "0 AS n"), ["n"])
+    assert len(table.files()) == 20
+    assert_rows(table.read(), [(key, int(key < 100)) for key in range(1400)])
+
+
 def test_a_hot_key_reaches_the_merge_as_one_row(spark, tmp_path):
     table = table_in(spark, tmp_path)
     rows = spark.range(60_000).selectExpr("IF(id % 1000 = 0, id, 7) AS id", "id AS n")
